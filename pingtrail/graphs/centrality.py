@@ -1,0 +1,109 @@
+"""Which nodes matter most: PageRank and betweenness."""
+
+from __future__ import annotations
+
+import functools
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pingtrail.functions.aggregates import share_within
+from pingtrail.graphs.edges import nodes_of, with_ends
+from pingtrail.operators.skew import broadcast_if_small, spread
+from pingtrail.sources.scratch import materialize
+
+# A graph gets one block of nodes for every this many edges, which bounds what a task holds.
+BLOCK_EDGES = 1_000_000
+
+
+def _settle_blocks(flows: DataFrame, by: Sequence[str], sweeps: int) -> DataFrame:
+    """Within each block, solve ``visits[dst] = sum(weight * visits[src])``, where a null ``src`` counts as 1."""
+
+    def settle(block: pd.DataFrame) -> pd.DataFrame:
+        targets, nodes = pd.factorize(block["dst"])
+        sources, weights = nodes.get_indexer(block["src"]), block["weight"].to_numpy()
+        visits = np.ones(len(nodes) + 1)
+        for _ in range(sweeps):
+            visits[:-1] = np.bincount(targets, weights * visits[sources])
+        return pd.DataFrame({**{key: block[key].iloc[0] for key in by}, "node": nodes, "visits": visits[:-1]})
+
+    schema = flows.select(*by, F.col("dst").alias("node"), F.col("weight").alias("visits")).schema
+    return spread(flows, *by, "block").groupBy(*by, "block").applyInPandas(settle, schema)
+
+
+def pagerank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """``node, pagerank`` for each weighted graph; a node without a way out hands its share to all nodes.
+
+    The ranks are proportional to the expected visits of walkers that start once in every node and go on with
+    probability ``damping``. Nodes are hashed into blocks of bounded size. Tasks settle the visits within each
+    block, and a join passes on what crosses between blocks until that stops changing. A graph that needs one
+    block is thus done in one pass, where a join per step would take over a hundred shuffles.
+    """
+
+    def block_of(end: str) -> Column:
+        return F.pmod(F.hash(end), F.col("blocks"))
+
+    edges = materialize(edges.withColumn("weight", damping * share_within("weight", "src", *by)))
+    sizes = edges.groupBy(*by).agg(F.ceil(F.count("*") / BLOCK_EDGES).alias("blocks"))
+    edges = edges.join(broadcast_if_small(sizes), list(by)).withColumn("block", block_of("dst"))
+    inside = edges.where(block_of("src") == F.col("block")).drop("blocks")
+    crossing = edges.where(block_of("src") != F.col("block"))
+    starts = nodes_of(edges, [*by, "blocks"]).select(
+        *by, block_of("node").alias("block"), F.col("node").alias("dst"), F.lit(1.0).alias("weight")
+    )
+    fixed = inside.unionByName(starts, allowMissingColumns=True)
+    sweeps = math.ceil(math.log(tolerance, damping))
+
+    visits = materialize(_settle_blocks(fixed, by, sweeps))
+    settled = crossing.isEmpty()
+    while not settled:
+        sent = crossing.join(visits.withColumnRenamed("node", "src"), [*by, "src"])
+        arriving = sent.groupBy(*by, "block", "dst").agg(F.sum(F.col("weight") * F.col("visits")).alias("weight"))
+        before = visits.withColumnRenamed("visits", "before")
+        visits = materialize(_settle_blocks(fixed.unionByName(arriving, allowMissingColumns=True), by, sweeps))
+        settled = visits.join(before, [*by, "node"]).where(F.col("visits") > F.col("before") * (1 + tolerance)).isEmpty()
+    return visits.select(*by, "node", share_within("visits", *by).alias("pagerank"))
+
+
+def _shortest_path_levels(sources: DataFrame, steps: DataFrame) -> list[DataFrame]:
+    """A table of ``source, id, paths`` per distance: the nodes that far away and their number of shortest paths."""
+    levels = []
+    level = sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("paths"))
+    while not level.isEmpty():
+        levels.append(level)
+        onward = spread(level, "source").join(steps, F.col("id") == F.col("src_id"))
+        reached = onward.groupBy("source", F.col("dst_id").alias("id")).agg(F.sum("paths").alias("paths"))
+        level = materialize(reached.join(functools.reduce(DataFrame.union, levels), ["source", "id"], "left_anti"))
+    return levels
+
+
+def betweenness(edges: DataFrame) -> DataFrame:
+    """``node, betweenness``: the mean share of shortest directed paths between other nodes that pass through it.
+
+    This is Brandes' algorithm, exact and for all sources at once: one join per distance outwards counts the
+    shortest paths, and one per distance inwards hands the credit back. The work is partitioned by source.
+    """
+    edges = materialize(edges.select("src", "dst"))
+    nodes = materialize(nodes_of(edges).withColumn("id", F.monotonically_increasing_id()))
+    steps = broadcast_if_small(materialize(with_ends(edges, nodes, "id").select("src_id", "dst_id")))
+    credits = [nodes.select("id", F.lit(0.0).alias("credit"))]
+    farther = None
+    for level in reversed(_shortest_path_levels(nodes, steps)[1:]):
+        if farther is None:
+            farther = level.withColumn("credit", F.lit(0.0))
+            continue
+        handed = spread(farther, "source").join(steps, F.col("id") == F.col("dst_id"))
+        per_path = F.sum((1 + F.col("credit")) / F.col("paths")).alias("per_path")
+        received = handed.groupBy("source", F.col("src_id").alias("id")).agg(per_path)
+        credit = F.col("paths") * F.coalesce("per_path", F.lit(0.0))
+        farther = materialize(level.join(received, ["source", "id"], "left").select(*level.columns, credit.alias("credit")))
+        credits.append(farther.select("id", "credit"))
+    count = nodes.count()
+    totals = functools.reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("credit").alias("credit"))
+    return nodes.join(totals, "id").select(
+        "node", (F.col("credit") / max(1, (count - 1) * (count - 2))).alias("betweenness")
+    )
