@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.graphs.edges import both_directions, with_ends
+from pingtrail.operators.skew import spread
 from pingtrail.sources.scratch import materialize
 
 
@@ -43,7 +44,8 @@ def clustering_coefficients(links: DataFrame) -> DataFrame:
     ranked = with_ends(both_directions(links), degrees, "degree")
     upward = materialize(ranked.where(F.expr("(src_degree, src) < (dst_degree, dst)")).select("src", "dst"))
     ahead = upward.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("ahead"))
-    triangles = with_ends(upward, ahead, "ahead").withColumn("apex", F.explode(F.array_intersect("src_ahead", "dst_ahead")))
+    apex = F.explode(F.array_intersect("src_ahead", "dst_ahead"))
+    triangles = with_ends(spread(upward, "src"), ahead, "ahead").withColumn("apex", apex)
     corners = triangles.select(F.explode(F.array("src", "dst", "apex")).alias("node"))
     counted = degrees.join(corners.groupBy("node").agg(F.count("*").alias("triangles")), "node", "left").fillna(0)
     coefficient = F.try_divide(2 * F.col("triangles"), F.col("degree") * (F.col("degree") - 1))

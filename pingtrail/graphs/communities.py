@@ -1,4 +1,4 @@
-"""Communities of an undirected weighted graph, and how they change from one date to the next."""
+"""Communities of an undirected weighted graph: groups with more weight inside than chance would give."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.graphs.components import connected_components
-from pingtrail.graphs.edges import both_directions, nodes_of, with_ends
-from pingtrail.operators.skew import broadcast_if_small
+from pingtrail.graphs.edges import both_directions, nodes_of, relabelled, with_ends, with_graph_total
 from pingtrail.sources.scratch import materialize
 
 # The memberships gather one join per turn and are stored after this many.
@@ -49,10 +48,7 @@ def _profitable_joins(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _edges_with_total(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both directions of every link, each with its graph's ``total`` weight over all such edges."""
-    totals = links.groupBy(*by).agg((2 * F.sum("weight")).alias("total"))
-    if by:
-        return both_directions(links).join(broadcast_if_small(totals), list(by))
-    return both_directions(links).withColumn("total", totals.scalar())
+    return with_graph_total(both_directions(links), F.sum("weight").alias("total"), by)
 
 
 def grow_communities(links: DataFrame, by: Sequence[str] = (), seeds: DataFrame | None = None) -> DataFrame:
@@ -66,10 +62,7 @@ def grow_communities(links: DataFrame, by: Sequence[str] = (), seeds: DataFrame
     joins = seeds
     for turn in itertools.count(1):
         if joins is not None:
-            edges = _contract(edges, joins, by)
-            moved = joins.select(*by, F.col("node").alias("community"), F.col("community").alias("joined"))
-            members = members.join(moved, [*by, "community"], "left")
-            members = members.select(*by, "node", F.coalesce("joined", "community").alias("community"))
+            edges, members = _contract(edges, joins, by), relabelled(members, joins, "community", by)
         if turn % TURNS_PER_CHECKPOINT == 0:
             members = materialize(members)
         edges = materialize(edges)
@@ -103,29 +96,3 @@ def best_communities(links: DataFrame, prefix_lengths: Sequence[int] = ()) -> Da
             best = grow_communities(links, seeds=pieces.select("node", F.col("component").alias("community")))
             score = modularity(links, best)
     return best
-
-
-def community_events(members: DataFrame, min_overlap: float = 0.5) -> DataFrame:
-    """What becomes of the daily communities ``obs_date, node, community`` from each date with data to the next.
-
-    Two communities are related if they share more than ``min_overlap`` of the smaller one. Each related pair is a
-    row whose ``event`` is ``split`` if the earlier one has several successors, ``merge`` if the later one has
-    several predecessors, ``regroup`` if both hold and ``continue`` if neither does. A community without a
-    predecessor has an ``appear`` row, and one without a successor a ``dissolve`` row on the following date.
-    """
-    dates = members.agg(F.sort_array(F.collect_set("obs_date"))).scalar()
-    sized = members.withColumn("size", F.count("*").over(Window.partitionBy("community", "obs_date")))
-    sized = materialize(sized.withColumn("next_date", F.get(dates, F.array_position(dates, F.col("obs_date")).cast("int"))))
-    current, previous = ["obs_date", "community", "size"], ["obs_date", "previous_community", "previous_size"]
-    later = sized.select("node", *current)
-    earlier = sized.select("node", "next_date", "community", "size").toDF("node", *previous).dropna()
-
-    overlaps = later.join(earlier, ["node", "obs_date"]).groupBy(*current, *previous[1:]).agg(F.count("*").alias("shared"))
-    related = materialize(overlaps.where(F.col("shared") > min_overlap * F.least("size", "previous_size")))
-    splits, merges = (F.count("*").over(Window.partitionBy(*side)) > 1 for side in (previous, current))
-    event = F.when(splits & merges, "regroup").when(splits, "split").when(merges, "merge").otherwise("continue")
-    events = related.withColumn("event", event)
-    for side, keys, name in ((later, current, "appear"), (earlier, previous, "dissolve")):
-        unrelated = side.select(*keys).distinct().join(related, keys, "left_anti").withColumn("event", F.lit(name))
-        events = events.unionByName(unrelated, allowMissingColumns=True)
-    return events.select("obs_date", "event", "community", "previous_community", "size", "previous_size", "shared").fillna(0)

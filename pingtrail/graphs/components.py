@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import highest_scoring
-from pingtrail.graphs.edges import both_directions, nodes_of, reversed_edges, with_ends
+from pingtrail.graphs.blocks import is_crossing, with_block_count, within_blocks
+from pingtrail.graphs.edges import both_directions, nodes_of, relabelled, reversed_edges, with_ends
 from pingtrail.graphs.propagation import least_fixed_point
 from pingtrail.sources.scratch import materialize
 
 
-def _smallest_upstream(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _smallest_upstream(edges: DataFrame, by: Sequence[str], symmetric: bool = False) -> DataFrame:
     """As ``value``, the smallest node from which each node can be reached, itself included."""
 
     def with_shortcuts(_: DataFrame, labels: DataFrame) -> DataFrame:
-        # A node hears straight from its label, so a long chain takes a logarithmic number of turns.
-        return edges.unionByName(labels.select(*by, F.col("value").alias("src"), F.col("node").alias("dst")))
+        # A node hears straight from its label and, where edges go both ways, answers it. That folds up long chains.
+        shortcuts = labels.select(*by, F.col("value").alias("src"), F.col("node").alias("dst"))
+        return edges.unionByName(both_directions(shortcuts) if symmetric else shortcuts)
 
     labels = nodes_of(edges, by).withColumn("value", F.col("node"))
     return least_fixed_point(labels, edges, F.col("value"), by, with_shortcuts)
@@ -32,31 +35,65 @@ def _with_size(members: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``node, component, component_size`` with the direction of links ignored."""
-    labels = _smallest_upstream(both_directions(materialize(links.select(*by, "src", "dst"))), by)
+    labels = _smallest_upstream(both_directions(materialize(links.select(*by, "src", "dst"))), by, symmetric=True)
     return _with_size(labels.withColumnRenamed("value", "component"), by)
 
 
-def strong_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``node, component, component_size`` for groups in which every node can reach every other.
+def _cycles_within_blocks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``node, component`` under the edges that stay inside a block, by Kosaraju's two searches."""
+
+    def find(block: pd.DataFrame) -> pd.DataFrame:
+        def finishing_order(root: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
+            path = [] if root in seen else [root]
+            seen.add(root)
+            while path:
+                if not neighbours[path[-1]]:
+                    yield path.pop()
+                elif (node := neighbours[path[-1]].pop()) not in seen:
+                    seen.add(node)
+                    path.append(node)
+
+        forward, backward, visited, assigned = defaultdict(list), defaultdict(list), set(), set()
+        for src, dst in zip(block["src"], block["dst"]):
+            forward[src].append(dst)
+            backward[dst].append(src)
+        order = [node for root in list(forward) for node in finishing_order(root, forward, visited)]
+        groups = [sorted(finishing_order(root, backward, assigned)) for root in reversed(order)]
+        return pd.DataFrame([(node, group[0]) for group in groups for node in group], columns=["node", "component"])
+
+    return within_blocks(edges.where(~is_crossing()), by, find, "node string, component string")
+
+
+def _cycles_by_joins(edges: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+    """Yield ``node, component`` for more and more of the nodes that lie on a cycle, until none is left.
 
     Each node learns the smallest node upstream and the smallest downstream. If they are the same, that node
     names its component. Otherwise it can only share a component with nodes that learnt the same two, so all
     other edges are cut and the search repeats on what is left.
     """
-    edges = materialize(edges.select(*by, "src", "dst"))
-    named = [nodes_of(edges, by).withColumn("component", F.col("node"))]
-    while not edges.isEmpty():
-        two_ways = edges.withColumn("way", F.lit("up")).unionByName(
-            reversed_edges(edges).withColumn("way", F.lit("down"))
-        )
+    while not (edges := materialize(edges)).isEmpty():
+        upward, downward = edges.withColumn("way", F.lit("up")), reversed_edges(edges).withColumn("way", F.lit("down"))
         found = [F.min(F.when(F.col("way") == way, F.col("value"))).alias(way) for way in ("up", "down")]
-        labels = _smallest_upstream(two_ways, [*by, "way"]).groupBy("node", *by).agg(F.struct(*found).alias("ends"))
-        labels, decided = materialize(labels), F.col("ends.up") == F.col("ends.down")
-        named.append(labels.where(decided).select(*by, "node", F.col("ends.up").alias("component")))
+        labels = _smallest_upstream(upward.unionByName(downward), [*by, "way"]).groupBy("node", *by)
+        labels, decided = materialize(labels.agg(F.struct(*found).alias("ends"))), F.expr("ends.up = ends.down")
+        yield labels.where(decided).select(*by, "node", F.col("ends.up").alias("component"))
         undecided = with_ends(edges, labels.where(~decided), "ends", by)
-        edges = materialize(undecided.where(F.col("src_ends") == F.col("dst_ends")).select(edges.columns))
-    members = functools.reduce(DataFrame.unionByName, named).groupBy("node", *by)
-    return _with_size(members.agg(F.min("component").alias("component")), by)
+        edges = undecided.where(F.col("src_ends") == F.col("dst_ends")).select(edges.columns)
+
+
+def strong_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``node, component, component_size`` for groups in which every node can reach every other.
+
+    Cycles within a block are first shrunk to single nodes. Joins then find those that span blocks.
+    """
+    edges = with_block_count(materialize(edges.select(*by, "src", "dst")), by)
+    members = nodes_of(edges, by).withColumn("component", F.col("node"))
+    members = materialize(relabelled(members, _cycles_within_blocks(edges, by), "component", by))
+    shrunk = with_ends(edges.where(F.col("blocks") > 1), members, "component", by)
+    shrunk = shrunk.select(*by, F.col("src_component").alias("src"), F.col("dst_component").alias("dst"))
+    for found in _cycles_by_joins(shrunk.where(F.col("src") != F.col("dst")).distinct(), by):
+        members = materialize(relabelled(members, found, "component", by))
+    return _with_size(members, by)
 
 
 def strongest_partner_regions(links: DataFrame) -> DataFrame:

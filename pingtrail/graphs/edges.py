@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail.operators.skew import broadcast_if_small
+
 
 def nodes_of(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every ``node`` at either end of an edge."""
@@ -29,3 +31,17 @@ def with_ends(edges: DataFrame, nodes: DataFrame, value: str, by: Sequence[str]
         values = nodes.select(*by, F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
         edges = edges.join(values, [*by, end], how)
     return edges
+
+
+def relabelled(members: DataFrame, merges: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """``node, <label>`` after groups have merged. ``merges`` lists old labels as ``node`` beside their new ones."""
+    moves = merges.select(*by, F.col("node").alias(label), F.col(label).alias("merged"))
+    return members.join(moves, [*by, label], "left").select(*by, "node", F.coalesce("merged", label).alias(label))
+
+
+def with_graph_total(edges: DataFrame, total: Column, by: Sequence[str]) -> DataFrame:
+    """Add an aliased aggregate over all edges of the same graph. ``edges`` is read twice."""
+    totals = edges.groupBy(*by).agg(total)
+    if by:
+        return edges.join(broadcast_if_small(totals), list(by))
+    return edges.withColumn(totals.columns[0], totals.scalar())

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.clock import on_own_day, utc_hour
@@ -14,6 +14,10 @@ from pingtrail.operators.prepare import DEVICE_DAY, located
 from pingtrail.sources.scratch import materialize
 
 HOURS = range(24)
+# The clustering is done when at most this share of the tracts would still change type.
+UNSETTLED_SHARE = 0.01
+# Differences in distance below this are rounding error.
+_NEGLIGIBLE = 1e-12
 
 
 def hourly_profiles(pings: DataFrame, min_presences: int = 30) -> DataFrame:
@@ -25,22 +29,41 @@ def hourly_profiles(pings: DataFrame, min_presences: int = 30) -> DataFrame:
     return profiles.where(F.col("presences") >= min_presences)
 
 
-def activity_types(profiles: DataFrame, types: int = 4, seed: int = 0) -> DataFrame:
+def _daytime_quantile(profiles: DataFrame, groups: int) -> Column:
+    """A tract's group when all are cut into equal groups by their share of working hours."""
+    tie_break = F.hash("cvegeo") * 1e-20
+    daytime = sum((F.col("profile")[hour] for hour in range(*WORKING_HOURS)), tie_break)
+    cuts = profiles.agg(F.percentile_approx(daytime, [cut / groups for cut in range(1, groups)])).first()[0]
+    return sum(((daytime > cut).cast("int") for cut in cuts or []), F.lit(0))
+
+
+def _distances(means: list[list[float]]) -> Column:
+    """The Euclidean distance from a tract's profile to each of ``means``."""
+
+    def distance(mean: Column) -> Column:
+        squares = F.zip_with("profile", mean, lambda own, typical: (own - typical) * (own - typical))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    return F.transform(F.from_json(F.lit(json.dumps(means)), "array<array<double>>"), distance)
+
+
+def activity_types(profiles: DataFrame, types: int = 4) -> DataFrame:
     """Cluster the profiles with k-means: ``cvegeo, presences, activity_type, distance`` to the type's mean.
 
-    Types are numbered by their share of working hours, so 0 is the most residential.
+    Types are numbered by their share of working hours, so 0 is the most residential. Starting from quantiles of
+    that share, instead of random seeds, gives the same types on every run and for any number of tracts.
     """
-    profiles = materialize(profiles.sortWithinPartitions("cvegeo"))
-    if profiles.isEmpty():
-        return profiles.select("cvegeo", "presences", F.lit(0).alias("activity_type"), F.lit(0.0).alias("distance"))
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=types, seed=seed, maxIter=100, predictionCol="cluster").fit(vectors)
-    clustered = materialize(model.transform(vectors).drop("features"))
-
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
-    clusters = clustered.groupBy("cluster").agg(mean.alias("mean")).collect()
-    clusters.sort(key=lambda row: sum(row.mean[slice(*WORKING_HOURS)]))
-    number = (F.array_position(F.lit([row.cluster for row in clusters]), F.col("cluster")) - 1).cast("int")
-    gaps = F.zip_with("profile", F.lit([row.mean for row in clusters])[number], lambda own, typical: own - typical)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return clustered.select("cvegeo", "presences", number.alias("activity_type"), distance.alias("distance"))
+    profiles = materialize(profiles)
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean")
+    group, tolerated = _daytime_quantile(profiles, types), UNSETTLED_SHARE * profiles.count()
+    centres = profiles.groupBy(group.alias("group")).agg(mean).collect()
+    while True:
+        centres.sort(key=lambda row: sum(row.mean[slice(*WORKING_HOURS)]))
+        number = F.array_position(F.lit([row.group for row in centres]), group).cast("int") - 1
+        distances = _distances([row.mean for row in centres])
+        typed = profiles.withColumns({"activity_type": number, "distance": distances[number]})
+        nearest = F.array_min(distances)
+        group, moves = F.array_position(distances, nearest), F.col("distance") - nearest > _NEGLIGIBLE
+        centres = typed.groupBy(group.alias("group")).agg(mean, F.count_if(moves).alias("movers")).collect()
+        if sum(row.movers for row in centres) <= tolerated:
+            return typed.drop("profile")

@@ -38,4 +38,5 @@ def forecast_outflow(outflow: DataFrame, first_day: date, horizon: int = 5, hist
     history = on_dates(past.select("zone").distinct(), [row.obs_date for row in recent])
     levels = history.groupBy("zone").agg(F.median(F.col("leavers") / rhythm).alias("level"))
     future = on_dates(levels, [first_day + timedelta(days=ahead) for ahead in range(horizon)])
-    return future.select("obs_date", "zone", F.col("leavers").alias("actual"), (F.col("level") * rhythm).alias("forecast"))
+    expected = F.col("level") * rhythm
+    return future.select("obs_date", "zone", F.col("leavers").alias("actual"), expected.alias("forecast"))

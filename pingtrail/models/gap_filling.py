@@ -43,7 +43,7 @@ def _all_hours(pings: DataFrame) -> DataFrame:
 
 
 def _situation() -> Column:
-    """A code, one of a few thousand, for which clues exist and agree, how near they are, and the time of day."""
+    """A 15-bit code for which clues exist and agree, how near they are, and the time of day."""
     facts = [F.col(clue).isNull() for clue in CLUES]
     facts += [F.col(one).eqNullSafe(F.col(other)) for one, other in itertools.combinations(CLUES, 2)]
     facts += [F.col(gap) <= hours for gap in ("since", "until") for hours in (1, 3)]
@@ -51,6 +51,16 @@ def _situation() -> Column:
     return sum(F.when(fact, 1 << position).otherwise(0) for position, fact in enumerate(facts))
 
 
+def _hit_rate(clue: str) -> Column:
+    """How often a clue is right, by Laplace's rule, which gives even odds when there is nothing to go by."""
+    return ((F.count_if(F.col(clue) == F.col("seen")) + 1) / (F.count("*") + 2)).alias(f"{clue}_rate")
+
+
+def _option(source: str, basis: str, confidence: Column) -> Column:
+    fields = F.struct(confidence.alias("confidence"), F.lit(basis).alias("basis"), F.col(source).alias("cvegeo"))
+    return F.when(F.col(source).isNotNull(), fields)
+
+
 def fill_gaps(pings: DataFrame) -> DataFrame:
     """A tract for each of the 24 hours of every date on which a device has a located ping.
 
@@ -62,15 +72,8 @@ def fill_gaps(pings: DataFrame) -> DataFrame:
     hours = hours.withColumns({name: F.expr(text) for name, text in (gaps | CLUES).items()})
     hours = materialize(hours.select(*DEVICE_DAY, "utc_hour", "seen", *CLUES, _situation().alias("situation")))
 
-    # Laplace's rule, which also gives the even odds for a situation that was never observed.
-    rates = [((F.count_if(F.col(clue) == F.col("seen")) + 1) / (F.count("*") + 2)).alias(f"{clue}_rate") for clue in CLUES]
-    record = hours.where(F.col("seen").isNotNull()).groupBy("situation").agg(*rates)
-
-    def option(source: str, basis: str, confidence: Column) -> Column:
-        fields = F.struct(confidence.alias("confidence"), F.lit(basis).alias("basis"), F.col(source).alias("cvegeo"))
-        return F.when(F.col(source).isNotNull(), fields)
-
-    guesses = [option(clue, clue, F.coalesce(f"{clue}_rate", F.lit(0.5))) for clue in CLUES]
-    choice = F.greatest(option("seen", "observed", F.lit(1.0)), *guesses)
+    record = hours.where(F.col("seen").isNotNull()).groupBy("situation").agg(*map(_hit_rate, CLUES))
+    guesses = [_option(clue, clue, F.coalesce(f"{clue}_rate", F.lit(0.5))) for clue in CLUES]
+    choice = F.greatest(_option("seen", "observed", F.lit(1.0)), *guesses)
     chosen = hours.join(F.broadcast(record), "situation", "left").withColumn("choice", choice)
     return chosen.select("obs_date", "caid", "utc_hour", "choice.cvegeo", "choice.basis", "choice.confidence")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
 from typing import NamedTuple
 
@@ -68,29 +69,41 @@ def survey_labels(survey: DataFrame, cutoff: date) -> DataFrame:
     return latest.select("caid", "answer.declared_mun", held_out.alias("held_out"))
 
 
-def _fit_log_odds(examples: DataFrame) -> Column:
-    """The log odds that a candidate is the home. Until both outcomes have been seen, the most pings win."""
-    if examples.select("label").distinct().count() < 2:
-        return F.log("pings")
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+def _fit_odds(examples: DataFrame) -> Column:
+    """The odds that a candidate is the home. Until both outcomes have been seen, its share of the pings."""
+    labelled = examples.withColumn("label", (F.col("zone") == F.col("declared_mun")).cast("double"))
+    if labelled.select("label").distinct().count() < 2:
+        return F.col("pings")
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(vectors)
-    return sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), model.intercept)
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    return F.exp(sum(terms, model.intercept))
+
+
+def _clearly_better(examples: DataFrame, score: Column, rival: Column) -> bool:
+    """A sign test: whether choosing by ``score`` is right for more devices, by two standard deviations."""
+    hit, rival_hit = ((highest_scoring("zone", by) == F.col("declared_mun")).cast("int") for by in (score, rival))
+    devices = examples.groupBy("caid", "declared_mun").agg((hit - rival_hit).alias("lead"))
+    wins, losses = devices.agg(F.count_if(F.col("lead") > 0), F.count_if(F.col("lead") < 0)).first()
+    return wins - losses > 2 * math.sqrt(wins + losses)
 
 
 def predict_homes(pings: DataFrame, survey: DataFrame, cutoff: date) -> HomePredictions:
     """Fit a logistic model on the labels given before ``cutoff``, and judge it on the others.
 
-    ``confidence`` leaves room for the home being none of the municipalities that the device was seen in.
+    The municipality with most pings is a hard rule to beat, and a model from a few hundred labels can do worse.
+    So the model only overrules it once the training labels clearly favour the model. It always gives the
+    ``confidence``, which leaves room for the home being none of the municipalities that the device was seen in.
     """
     candidates, labels = materialize(candidate_features(pings)), survey_labels(survey, cutoff)
-    examples = candidates.join(labels.where(~F.col("held_out")), "caid")
-    examples = examples.select(*FEATURES, (F.col("zone") == F.col("declared_mun")).cast("double").alias("label"))
-    scored = candidates.withColumn("odds", F.exp(_fit_log_odds(materialize(examples))))
-    homes = scored.groupBy("caid").agg(
-        highest_scoring("zone", F.col("odds")).alias("predicted_mun"),
-        (F.max("odds") / (1 + F.sum("odds"))).alias("confidence"),
-    )
+    examples = materialize(candidates.join(labels.where(~F.col("held_out")), "caid"))
+    odds = _fit_odds(examples)
+    score = odds if _clearly_better(examples, odds, F.col("pings")) else F.col("pings")
+    best = F.min(F.struct((-score).alias("rank"), "zone", odds.alias("odds")))
+    confidence = best["odds"] / (1 + F.sum(odds))
+    homes = candidates.groupBy("caid").agg(best["zone"].alias("predicted_mun"), confidence.alias("confidence"))
     homes = materialize(homes)
+
     correct = (F.col("predicted_mun") == F.col("declared_mun")).cast("double")
     devices, accuracy = homes.join(labels.where("held_out"), "caid").agg(F.count("*"), F.avg(correct)).first()
     log.info("Home model: accuracy %s on %d held-out devices", accuracy, devices)

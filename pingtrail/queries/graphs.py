@@ -7,7 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.functions.zones import MUNICIPALITY, TRACT, UNDERSCORE_MUNICIPALITY
-from pingtrail.graphs import centrality, cohesion, communities, components, paths
+from pingtrail.graphs import cohesion, communities, components, evolution, paths
+from pingtrail.graphs.betweenness import betweenness
+from pingtrail.graphs.pagerank import pagerank
 from pingtrail.operators.contacts import copresence_cells, eligible_homes, home_links
 from pingtrail.operators.homes import first_ping_homes
 from pingtrail.operators.tracks import moves
@@ -30,13 +32,13 @@ def _tract_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def od_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipalities ranked each day by their importance in the weighted travel network."""
-    ranks = centrality.pagerank(_municipal_graph(spark, data_dir, ["obs_date"]), ["obs_date"])
+    ranks = pagerank(_municipal_graph(spark, data_dir, ["obs_date"]), ["obs_date"])
     return ranks.withColumnRenamed("node", "municipio")
 
 
 def od_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipalities that bridge the travel network and would matter most in travel restrictions."""
-    return centrality.betweenness(_municipal_graph(spark, data_dir, [])).withColumnRenamed("node", "municipio")
+    return betweenness(_municipal_graph(spark, data_dir, [])).withColumnRenamed("node", "municipio")
 
 
 def od_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def functional_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 FUNCTIONAL_REGIONS_SQL = f"""
     WITH RECURSIVE links AS MATERIALIZED {sql.TRACT_LINKS},
     partners AS MATERIALIZED (
-        SELECT a, first(b ORDER BY weight DESC, b) AS b FROM (FROM links UNION ALL SELECT b, a, weight FROM links) GROUP BY a
+        SELECT a, first(b ORDER BY weight DESC, b) AS b
+        FROM (FROM links UNION ALL SELECT b, a, weight FROM links) GROUP BY a
     ),
     chain(cvegeo, stop) AS (FROM partners UNION SELECT cvegeo, b FROM chain JOIN partners ON stop = a),
     anchors AS (SELECT p.a AS stop FROM partners p JOIN partners q ON p.a = q.b AND p.b = q.a WHERE p.a < p.b)
@@ -93,7 +96,7 @@ def travel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the daily travel communities of municipalities appear, continue, split, merge or dissolve."""
     links = materialize(travel_links(moves(Dataset(spark, data_dir).pings(), MUNICIPALITY), ["obs_date"]))
-    return communities.community_events(communities.grow_communities(links, ["obs_date"]))
+    return evolution.community_events(communities.grow_communities(links, ["obs_date"]))
 
 
 def tract_clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
