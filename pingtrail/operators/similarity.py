@@ -108,7 +108,9 @@ def visitor_overlap(pings: DataFrame, min_visitors: int = 20, min_overlap: float
     overlap: shared visitors over visitors of either.
     """
     visitors = materialize(located(pings, TRACT).select("zone", F.xxhash64("caid").alias("device")).distinct())
-    tracts = visitors.groupBy("zone").agg(F.count("*").alias("size"), F.theta_sketch_agg("device", THETA_BITS).alias("sketch"))
+    tracts = visitors.groupBy("zone").agg(
+        F.count("*").alias("size"), F.theta_sketch_agg("device", THETA_BITS).alias("sketch")
+    )
     tracts = materialize(tracts.where(F.col("size") >= min_visitors).drop("size"))
     candidates = _minhash_candidates(visitors.join(broadcast_if_small(tracts.select("zone")), "zone", "left_semi"))
     sketched = candidates.join(tracts.toDF("tract1", "one"), "tract1").join(tracts.toDF("tract2", "other"), "tract2")

@@ -17,7 +17,7 @@ HOT_KEY_ROWS = 100_000
 SAMPLE_HITS = 100
 # Bounds the list of hot keys. A key that misses the list holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 20_000
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 # Members per side of a tile, so a tile yields about 65,000 pairs at most.
 TILE_MEMBERS = 256
 
@@ -65,7 +65,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies rows, whose small input Spark would coalesce."""
+    """Partition by ``keys`` for a step that is heavy for its input's size in bytes, which Spark would coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pingtrail.functions.clock import rounded_down
 from pingtrail.functions.zones import Zoning
 from pingtrail.operators.prepare import DEVICE_DAY, located
-from pingtrail.operators.skew import hot_keys
+from pingtrail.operators.skew import hot_keys, spread
 from pingtrail.sources.scratch import materialize
 
 SLICE_SECONDS = 60
@@ -66,7 +66,9 @@ class SlicedTracks:
         sliced = rows.withColumn("slice", rounded_down(SLICE_SECONDS))
         summaries = sliced.groupBy(*_SLICE).agg(summary.alias("summary"))
         carried = carry(F.col("summary"), Window.partitionBy(*DEVICE_DAY).orderBy("slice"))
-        return sliced.join(summaries.select(*_SLICE, carried.alias("carry")), _SLICE)
+        # The hint makes sure that the rows stay partitioned by slice, and not by track as the summaries are.
+        carries = summaries.select(*_SLICE, carried.alias("carry")).hint("shuffle_hash")
+        return spread(sliced, *_SLICE).join(carries, _SLICE)
 
 
 Tracks = WholeTracks | SlicedTracks

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pingtrail.sources.csv_files import DailyCsv
 from pingtrail.sources.days import Days
+from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.pings import PingSource
 from pingtrail.sources.scratch import scratch_scope
 
@@ -33,7 +34,7 @@ class RunReport:
     failed: list[date]
 
     def __str__(self) -> str:
-        return "; ".join(f"{outcome}: {Days.of(dates) if dates else 'none'}" for outcome, dates in vars(self).items())
+        return "; ".join(f"{outcome}: {Days.of(dates)}" for outcome, dates in vars(self).items())
 
 
 def _failing_dates(dates: Sequence[date], action: Callable[[Sequence[date]], None]) -> list[date]:
@@ -66,6 +67,7 @@ def backfill(
         with scratch_scope(source.spark):
             files.write(compute(source.read(Days.of(dates))), output, dates)
 
+    Folder(source.spark, output).create()
     finished = files.dates(source.spark, output, days)
     pending = sorted(set(source.dates(days)) - set(finished))
     failed = run_past_failures(pending, write)

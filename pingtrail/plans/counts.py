@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import dataclasses
 import functools
-import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +19,6 @@ from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.pings import Locations, PingSource
 from pingtrail.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class CountMethod:
@@ -58,7 +56,7 @@ COUNT_METHODS = {
 }
 
 # The folder tells the method, since older files of the 05:00 window carry the name of the 08:00 one.
-_ANY_COUNTS = dataclasses.replace(COUNT_METHODS["hybrid"].files, reads="conteo_home.*")
+_ANY_COUNTS = replace(COUNT_METHODS["hybrid"].files, reads="conteo_home.*")
 
 COMBINED_COUNTS = DailyCsv(
     "conteo_combinado",
@@ -131,12 +129,12 @@ def summarize_activation(
     """
     source, parts = PingSource(spark, pings), []
 
-    def summarize(group: Days) -> None:
-        parts.append(materialize(counts.activation_by_day(counts.first_activation(source.read(group), time_zone))))
+    def summary(group: Sequence[date]) -> DataFrame:
+        return counts.activation_by_day(counts.first_activation(source.read(Days.of(group)), time_zone))
 
     _, dates = source.select(days)
-    run_past_failures(dates, lambda group: summarize(Days.of(group)))
-    if not parts:
+    failed = run_past_failures(dates, lambda group: parts.append(materialize(summary(group))))
+    if failed and not parts:
         raise OSError(f"None of the dates {Days.of(dates)} could be read")
-    write_sheet(functools.reduce(DataFrame.unionByName, parts), output, ["fecha"])
+    write_sheet(functools.reduce(DataFrame.unionByName, parts or [summary([])]), output, ["fecha"])
     return csv_reader(spark).schema(ACTIVATION_SCHEMA).csv(output)

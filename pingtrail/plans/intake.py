@@ -30,22 +30,24 @@ QUARANTINE = ParquetTable(f"{PING_SCHEMA}, verdict string")
 _MERGE_AREA, _PREPARED = "_merging", "prepared"
 
 
-def _store(rows: DataFrame, output: str, dates: Sequence[date]) -> DataFrame:
+def _store(source: PingSource, rows: DataFrame, output: str, dates: Sequence[date]) -> DataFrame:
+    if Folder(source.spark, output).uri() in {Folder(source.spark, path).uri() for path in source.paths}:
+        raise ValueError(f"Writing to {output} would overwrite the input")
     write_pings(rows, output, dates)
-    return PingSource(rows.sparkSession, output).read(Days.of(dates))
+    return PingSource(source.spark, output).read(Days.of(dates))
 
 
 def store_pings(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> DataFrame:
     """Lay pings out under year=/month=/day= folders, so that later jobs read only the days they need."""
-    rows, dates = PingSource(spark, pings).select(days)
-    return _store(rows, output, dates)
+    source = PingSource(spark, pings)
+    rows, dates = source.select(days)
+    return _store(source, rows, output, dates)
 
 
 def extract_catalog(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> DataFrame:
     """Write every tract seen in the pings to todos_agebs.csv, which loads as an allow-list."""
-    rows, _ = PingSource(spark, pings).select(days)
     path = Folder(spark, output) / "todos_agebs.csv"
-    write_lookup(prepare.tract_catalog(rows), path)
+    write_lookup(prepare.tract_catalog(PingSource(spark, pings).require(days)), path)
     return read_allowlist(spark, path)
 
 
@@ -53,17 +55,19 @@ def extract_study_area(
     spark: SparkSession, pings: Locations, allowlist: str, output: str, days: Days = EVERY_DAY
 ) -> DataFrame:
     """Store the identified pings of the listed tracts as a smaller ping data set."""
-    rows, dates = PingSource(spark, pings).select(days)
+    source = PingSource(spark, pings)
+    rows, dates = source.select(days)
     inside = prepare.restrict_to_zones(rows.where(prepare.is_identified()), read_allowlist(spark, allowlist))
-    return _store(inside, output, dates)
+    return _store(source, inside, output, dates)
 
 
 def extract_sample(
     spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY, fraction: float = 0.1
 ) -> DataFrame:
     """Store the whole histories of a repeatable share of the devices as a trial data set."""
-    rows, dates = PingSource(spark, pings).select(days)
-    return _store(prepare.sample_devices(rows, fraction), output, dates)
+    source = PingSource(spark, pings)
+    rows, dates = source.select(days)
+    return _store(source, prepare.sample_devices(rows, fraction), output, dates)
 
 
 def validate_pings(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> DataFrame:
@@ -76,14 +80,14 @@ def validate_pings(spark: SparkSession, pings: Locations, output: str, days: Day
     rows, dates = source.select(days)
     judged = rows.withColumn("verdict", quality.verdict())
     sound = F.col("verdict") == quality.VALID
-    valid = _store(judged.where(sound), folder / "valid", dates).withColumn("verdict", F.lit(quality.VALID))
+    valid = _store(source, judged.where(sound), folder / "valid", dates).withColumn("verdict", F.lit(quality.VALID))
     rejected = QUARANTINE.publish(judged.where(~sound), folder / "quarantine", dates)
     return valid.unionByName(rejected).groupBy("obs_date", "verdict").agg(F.count("*").alias("num_rows"))
 
 
 def _swap_in_prepared_days(store: Folder) -> None:
     """Move the day folders of every fully prepared merge into place, also those that a stopped run left."""
-    for marker in store.glob(f"{_MERGE_AREA}/*/{_PREPARED}"):
+    for marker in store.glob(f"{_MERGE_AREA}-*/{_PREPARED}"):
         prepared = f"{marker.removesuffix(_PREPARED)}days/"
         for day in store.glob(prepared + DAY_FOLDER_GLOB):
             store.replace(day, day.removeprefix(prepared))

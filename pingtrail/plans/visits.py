@@ -72,14 +72,13 @@ def compute_visit_shares(
 
     A month that the chosen dates touch is computed from all of its stored days.
     """
-    months = [day for day in VISITS.dates(spark, network) if day in days]
-    if not months:
-        raise FileNotFoundError(f"No visit network in {network} matches the dates {days}")
+    dates = [day for day in VISITS.dates(spark, network) if day in days]
+    days.log_missing(dates, f"visits in {network}")
     labels, folder = read_cluster_map(spark, clusters, label_header), Folder(spark, output)
-    totals = materialize(visits.home_location_totals(VISITS.read(spark, network).where(BY_MONTH.holding(months))))
+    totals = materialize(visits.home_location_totals(VISITS.read(spark, network).where(BY_MONTH.holding(dates))))
     return VisitShares(
-        SHARES_BY_HOME.publish(visits.share_by_home(totals, labels), folder / "by_home", months),
-        SHARES_BY_CLUSTER.publish(visits.share_by_cluster(totals, labels, merge), folder / "by_cluster", months),
+        SHARES_BY_HOME.publish(visits.share_by_home(totals, labels), folder / "by_home", dates),
+        SHARES_BY_CLUSTER.publish(visits.share_by_cluster(totals, labels, merge), folder / "by_cluster", dates),
     )
 
 

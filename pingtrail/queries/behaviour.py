@@ -52,8 +52,10 @@ COMMUTING_MATRIX_SQL = f"""
         FROM {sql.BY_TRACT} GROUP BY caid, cvegeo
     )
     SELECT home, workplace, count(*) AS devices, count(*) / sum(count(*)) OVER (PARTITION BY home) AS share
-    FROM (SELECT caid, first(cvegeo ORDER BY nights DESC, cvegeo) AS home FROM habits WHERE nights > 0 GROUP BY caid)
-    JOIN (SELECT caid, first(cvegeo ORDER BY workdays DESC, cvegeo) AS workplace FROM habits WHERE workdays > 0 GROUP BY caid)
+    FROM (SELECT caid, first(cvegeo ORDER BY nights DESC, cvegeo) AS home
+          FROM habits WHERE nights > 0 GROUP BY caid)
+    JOIN (SELECT caid, first(cvegeo ORDER BY workdays DESC, cvegeo) AS workplace
+          FROM habits WHERE workdays > 0 GROUP BY caid)
     USING (caid) GROUP BY home, workplace"""
 
 
@@ -64,7 +66,8 @@ def hourly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOURLY_PRESENCE_SQL = f"""
     SELECT obs_date, CAST({sql.SECOND_OF_DAY} // 3600 AS INTEGER) AS utc_hour, place AS cve_mun_full,
-           count(DISTINCT caid) FILTER (place = home) AS residents, count(DISTINCT caid) FILTER (place <> home) AS visitors
+           count(DISTINCT caid) FILTER (place = home) AS residents,
+           count(DISTINCT caid) FILTER (place <> home) AS visitors
     FROM {sql.BY_MUNICIPALITY} JOIN {sql.first_homes(sql.BY_MUNICIPALITY)} USING (obs_date, caid)
     WHERE {sql.until(24)} GROUP BY ALL"""
 

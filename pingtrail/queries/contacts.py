@@ -72,7 +72,8 @@ def resident_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESIDENT_PINGS_SQL = f"""
-    SELECT obs_date, caid, utc_timestamp, cvegeo, home FROM {sql.IDENTIFIED} JOIN {sql.residents()} USING (obs_date, caid)"""
+    SELECT obs_date, caid, utc_timestamp, cvegeo, home
+    FROM {sql.IDENTIFIED} JOIN {sql.residents()} USING (obs_date, caid)"""
 
 
 def copresence_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +103,8 @@ def daily_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_NETWORKS_SQL = f"""
-    SELECT obs_date, home_rows, coalesce(links, 0) AS contact_rows, CAST(coalesce(weight, 0) AS BIGINT) AS contact_weight,
-           visit_rows, visit_pings
+    SELECT obs_date, home_rows, coalesce(links, 0) AS contact_rows,
+           CAST(coalesce(weight, 0) AS BIGINT) AS contact_weight, visit_rows, visit_pings
     FROM (
         SELECT obs_date, count(DISTINCT caid) AS home_rows, count(DISTINCT [caid, cvegeo]) AS visit_rows,
                count(cvegeo) AS visit_pings
@@ -117,7 +118,8 @@ def contact_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     network, output = scratch_path(spark, "contacts"), scratch_path(spark, "totals")
     CONTACTS.write(contacts.daily_contacts(copresence_cells(spark, data_dir)), network)
     dates = CONTACTS.dates(spark, network)
-    first, second = Days.of(day for day in dates if day < SECOND_LOAD), Days.of(day for day in dates if day >= SECOND_LOAD)
+    first = Days.of(day for day in dates if day < SECOND_LOAD)
+    second = Days.of(day for day in dates if day >= SECOND_LOAD)
     for days in (first, second, second):
         load_contact_totals(spark, network, output, days)
     return ContactTotals(spark, output).read()

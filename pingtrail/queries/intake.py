@@ -39,7 +39,7 @@ def ping_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the day folders hold per date and state, when read by day, month, range, list, or as a whole."""
     store = PingSource(spark, Dataset(spark, data_dir).export_day_folders())
     inventories = [
-        panel.state_inventory(store.read(Days.parse(days))).select(F.lit(name).alias("selection"), "*")
+        panel.state_inventory(store.require(Days.parse(days))).select(F.lit(name).alias("selection"), "*")
         for name, days in SELECTIONS.items()
     ]
     return functools.reduce(DataFrame.unionByName, inventories)
@@ -108,12 +108,12 @@ MUNICIPALITY_KEY_AUDIT_SQL = f"""
 
 def ping_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many regular and late pings per date were stored as sound, and how many set aside for which fault."""
-    data = Dataset(spark, data_dir)
-    regular, late = (
-        intake.validate_pings(spark, data.path(name), scratch_path(spark, name)).select(F.lit(name).alias("source"), "*")
-        for name in ("pings", "late_pings")
-    )
-    return regular.unionByName(late)
+
+    def validated(name: str) -> DataFrame:
+        verdicts = intake.validate_pings(spark, Dataset(spark, data_dir).path(name), scratch_path(spark, name))
+        return verdicts.select(F.lit(name).alias("source"), "*")
+
+    return validated("pings").unionByName(validated("late_pings"))
 
 
 PING_VALIDATION_SQL = f"""
@@ -163,7 +163,9 @@ def device_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEVICE_COUNT_ANOMALIES_SQL = f"""
     WITH seen AS (FROM {sql.located("cve_ent")}),
-    calendar AS (SELECT unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date FROM seen),
+    calendar AS (
+        SELECT unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date FROM seen
+    ),
     series AS (
         SELECT obs_date, cve_ent, count(DISTINCT caid) AS devices
         FROM (FROM calendar, (SELECT DISTINCT cve_ent FROM seen)) LEFT JOIN seen USING (obs_date, cve_ent) GROUP BY ALL

@@ -89,7 +89,8 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DEVICE_SESSIONS_SQL = f"""
     SELECT caid, start_ts, max(utc_timestamp) AS end_ts, count(*) AS num_pings, count(DISTINCT cvegeo) AS tracts
     FROM (
-        SELECT *, max(if(silence <= 1800, NULL, utc_timestamp)) OVER (PARTITION BY caid ORDER BY utc_timestamp) AS start_ts
+        SELECT *,
+               max(if(silence <= 1800, NULL, utc_timestamp)) OVER (PARTITION BY caid ORDER BY utc_timestamp) AS start_ts
         FROM (
             SELECT *, utc_timestamp - lag(utc_timestamp) OVER (PARTITION BY caid ORDER BY utc_timestamp) AS silence
             FROM {sql.IDENTIFIED} WHERE {sql.until(24)}

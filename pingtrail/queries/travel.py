@@ -113,8 +113,9 @@ OUTFLOW_VS_BASELINE_SQL = f"""
     WITH daily AS (
         SELECT obs_date, place, devices, coalesce(left_by, 0) AS moves_out, moves_out / devices AS rate
         FROM (SELECT obs_date, place, count(DISTINCT caid) AS devices FROM {sql.BY_UNDERSCORE} GROUP BY ALL)
-        LEFT JOIN (SELECT obs_date, origen AS place, count(*) AS left_by FROM {sql.moves(sql.BY_UNDERSCORE)} GROUP BY ALL)
-        USING (obs_date, place)
+        LEFT JOIN (
+            SELECT obs_date, origen AS place, count(*) AS left_by FROM {sql.moves(sql.BY_UNDERSCORE)} GROUP BY ALL
+        ) USING (obs_date, place)
     )
     SELECT d.obs_date, d.place AS municipio, d.devices, d.moves_out, d.rate / nullif(b.rate, 0) AS travel_index
     FROM daily d LEFT JOIN (FROM daily WHERE obs_date BETWEEN DATE '2020-03-15' AND DATE '2020-03-21') b
@@ -144,8 +145,9 @@ def od_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 OD_STATE_ROLLUP_SQL = f"""
     SELECT obs_date, from_state, to_state, count(*) AS moves, count(DISTINCT caid) AS devices
     FROM {sql.moves(sql.BY_MUNICIPALITY)}
-    GROUP BY GROUPING SETS ((obs_date, from_state, to_state), (obs_date, from_state), (obs_date), (from_state, to_state), ())
-    HAVING count(*) > 0"""
+    GROUP BY GROUPING SETS (
+        (obs_date, from_state, to_state), (obs_date, from_state), (obs_date), (from_state, to_state), ()
+    ) HAVING count(*) > 0"""
 
 
 def od_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +159,9 @@ OD_TOP_DESTINATIONS_SQL = f"""
     SELECT obs_month, origen,
            CAST(row_number() OVER (PARTITION BY obs_month, origen ORDER BY peso DESC, destino) AS INTEGER) AS dest_rank,
            destino, peso, peso / sum(peso) OVER (PARTITION BY obs_month, origen) AS share
-    FROM (SELECT {sql.MONTH} AS obs_month, origen, destino, count(*) AS peso FROM {sql.moves(sql.BY_TRACT)} GROUP BY ALL)
-    QUALIFY dest_rank <= 5"""
+    FROM (
+        SELECT {sql.MONTH} AS obs_month, origen, destino, count(*) AS peso FROM {sql.moves(sql.BY_TRACT)} GROUP BY ALL
+    ) QUALIFY dest_rank <= 5"""
 
 
 def od_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +178,8 @@ OD_NETWORK_SUMMARY_SQL = f"""
         SELECT *, lag(pairs) OVER (ORDER BY obs_date) AS earlier
         FROM (
             SELECT obs_date, len(list_distinct(list(origen) || list(destino))) AS nodes,
-                   CAST(sum(peso) AS BIGINT) AS moves, list([origen, destino]) AS pairs, list([destino, origen]) AS reversed
+                   CAST(sum(peso) AS BIGINT) AS moves,
+                   list([origen, destino]) AS pairs, list([destino, origen]) AS reversed
             FROM ({OD_MATRIX_SQL}) GROUP BY obs_date
         )
     )"""

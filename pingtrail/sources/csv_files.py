@@ -40,6 +40,8 @@ def write_sheet(frame: DataFrame, path: str, order_by: Sequence[str | Column]) -
     """Write a table with about a row per zone or per date as one sorted CSV file at ``path``."""
     parent, name = posixpath.split(path)
     folder = Folder(frame.sparkSession, parent or ".")
+    if folder.has_folder(name):
+        raise IsADirectoryError(f"{path} is a folder; give the path of a CSV file")
     with folder.staging() as staging:
         _csv_writer(frame.repartition(1).sortWithinPartitions(*order_by)).csv(folder / f"{staging}/sheet")
         (part,) = folder.entries(f"{staging}/sheet")
@@ -123,13 +125,12 @@ class DailyCsv:
         if not folder.has():
             raise FileNotFoundError(f"There is no folder {path}")
         files = [folder / name for name in self._finished(folder, days).values()]
-        rows = csv_reader(spark).schema(self.schema).option("enforceSchema", False).csv(files)
+        rows = csv_reader(spark).schema(self.schema).options(enforceSchema=False, mode="FAILFAST").csv(files)
         stamp = F.regexp_extract("_metadata.file_path", f"{_DATE_SUFFIX}(/[^/]+)?$", 1)
         return rows.select(F.replace(stamp, F.lit("_"), F.lit("-")).cast("date").alias("obs_date"), "*")
 
     def select(self, spark: SparkSession, path: str, days: Days) -> tuple[DataFrame, list[date]]:
-        """The rows and dates for a job to work on; fails if no chosen date has an output."""
+        """The rows and dates for a job to work on. Missing dates are logged and passed over."""
         dates = self.dates(spark, path, days)
-        if not dates:
-            raise FileNotFoundError(f"No {self.prefix} file in {path} matches the dates {days}")
+        days.log_missing(dates, f"files in {path}")
         return self.read(spark, path, days), dates

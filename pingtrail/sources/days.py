@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterable
+import logging
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 ONE_DAY = timedelta(days=1)
 
 
@@ -59,7 +62,7 @@ class Days:
     def __str__(self) -> str:
         if self.named is None:
             return "all"
-        return ",".join(str(start) if start == end else f"{start}..{end}" for start, end in self._spans())
+        return ",".join(str(start) if start == end else f"{start}..{end}" for start, end in self._spans()) or "none"
 
     def _spans(self) -> list[tuple[date, date]]:
         starts = sorted(day for day in self.named if day - ONE_DAY not in self.named)
@@ -82,6 +85,13 @@ class Days:
             return sorted(self.named - present)
         return Days.between(min(present), max(present)).absent_from(present) if present else []
 
+    def log_missing(self, present: Collection[date], what: str) -> None:
+        """Warn of the chosen dates for which there are no ``what``."""
+        if not present:
+            log.warning("No %s for the dates %s", what, self)
+        elif missing := self.absent_from(present):
+            log.warning("No %s for %s", what, Days.of(missing))
+
 
 EVERY_DAY = Days()
 

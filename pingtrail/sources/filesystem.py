@@ -45,6 +45,14 @@ class Folder:
         """Whether ``name``, or the folder itself, exists."""
         return self._files.exists(self._locate(name))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether ``name`` is a subfolder."""
+        return self._files.isDirectory(self._locate(name))
+
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was spelled."""
+        return self._files.makeQualified(self._locate("")).toString()
+
     def entries(self, name: str = "") -> list[Entry]:
         """What a subfolder holds, without the hidden names that Spark skips; nothing if it is missing."""
         if not self.has(name):
@@ -96,9 +104,9 @@ class Folder:
         self.move(source, target)
 
     @contextmanager
-    def staging(self, area: str = "_staging") -> Iterator[str]:
-        """Name a new hidden subfolder, and remove it once the block has run without an error."""
-        name = f"{area}/{unique_name()}"
+    def staging(self, prefix: str = "_staging") -> Iterator[str]:
+        """Make and name a new subfolder, and remove it once the block has run without an error."""
+        name = f"{prefix}-{unique_name()}"
         self.create(name)
         yield name
         self._files.delete(self._locate(name), True)

@@ -28,9 +28,13 @@ class Layout:
         return [level.partition("=")[0] for level in self.folder.split("/")]
 
 
+def _in_months_of(dates: Sequence[date]) -> Column:
+    return F.concat("year", "month").isin(sorted({f"{day:%Y%m}" for day in dates}))
+
+
 BY_DATE = Layout("obs_date=%Y-%m-%d", lambda dates: Days.of(dates).include(F.col("obs_date")))
 BY_DAY = Layout("year=%Y/month=%m/day=%d", lambda dates: Days.of(dates).include(date_from_parts()))
-BY_MONTH = Layout("year=%Y/month=%m", lambda dates: F.concat("year", "month").isin({f"{day:%Y%m}" for day in dates}))
+BY_MONTH = Layout("year=%Y/month=%m", _in_months_of)
 
 
 def column_names(schema: str) -> list[str]:

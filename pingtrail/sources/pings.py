@@ -7,7 +7,6 @@ plain Parquet table with an ``obs_date`` column. The date is never derived from
 from __future__ import annotations
 
 import functools
-import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
@@ -19,8 +18,6 @@ from pingtrail.sources.days import EVERY_DAY, Days, dates_in
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.parquet_tables import BY_DAY, ParquetTable, column_names
 
-log = logging.getLogger(__name__)
-
 REPORT_COLUMNS = ["caid", "utc_timestamp", "cve_ent", "cve_mun", "cvegeo"]
 PING_COLUMNS = [*REPORT_COLUMNS, "obs_date"]
 REPORT_SCHEMA = "caid string, utc_timestamp bigint, cve_ent string, cve_mun string, cvegeo string"
@@ -91,14 +88,18 @@ class PingSource:
         return functools.reduce(DataFrame.unionByName, (location.read(days) for location in self._locations))
 
     def select(self, days: Days) -> tuple[DataFrame, list[date]]:
-        """The rows and dates for a job to work on. Passes over missing dates, but fails if all are missing."""
+        """The rows and dates for a job to work on. Missing dates are logged and passed over."""
         dates = self.dates(days)
-        if not dates:
-            raise FileNotFoundError(f"No ping file in {', '.join(self.paths)} matches the dates {days}")
-        if missing := days.absent_from(dates):
-            log.warning("No pings for %s", Days.of(missing))
+        days.log_missing(dates, "pings")
         return self.read(days), dates
 
+    def require(self, days: Days) -> DataFrame:
+        """Like ``read``, but an error if no file matches any of the chosen dates."""
+        rows = self.read(days)
+        if not (rows.inputFiles() if days == EVERY_DAY else self.dates(days)):
+            raise FileNotFoundError(f"No ping file in {', '.join(self.paths)} matches the dates {days}")
+        return rows
+
     def require_columns(self) -> None:
         """Fail if a location lacks a ping column, which the declared schema would quietly fill with nulls."""
         for path in self.paths:

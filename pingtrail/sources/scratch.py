@@ -44,7 +44,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes once it is done, so that a long-running job does not pile it up."""
     folder = Folder(spark, _application_folder(spark))
-    with folder.staging("scopes") as name:
+    with folder.staging("scope") as name:
         token = _scope.set(folder / name)
         try:
             yield

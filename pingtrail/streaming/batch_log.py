@@ -26,7 +26,8 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Record a batch and return the dates that it touches."""
         writer = rows.select(*column_names(self._schema), F.lit(batch_id).alias("batch")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite", ["obs_date", "batch"])
+        writer = writer.partitionBy("obs_date", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, "overwrite")
         names = self._folder.glob(f"obs_date=*/batch={batch_id}")
         return [date.fromisoformat(name.split("/")[0].removeprefix("obs_date=")) for name in names]
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,21 +17,28 @@ from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.pings import PING_COLUMNS, PING_SCHEMA
 from pingtrail.sources.scratch import scratch_scope
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAM_DEFAULTS = {
+    # State grows with a day's pings, so it is kept off the heap, and without a lookup per row just to count it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for the watermark, so expired state can wait for the next batch that has pings.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Start queries with their state in RocksDB, since it grows with a day's pings, unless the session chose."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Let the queries started in a block take those ``STREAM_DEFAULTS`` that the session does not set itself."""
+    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STREAM_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -67,7 +75,7 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         folder, running = Folder(self.spark, output), []
         try:
-            with _state_off_heap(self.spark):
+            with _stream_defaults(self.spark):
                 for name, writer in writers.items():
                     running.append(writer.trigger(**trigger).start(checkpointLocation=folder / f"checkpoints/{name}"))
             while running:
@@ -86,6 +94,21 @@ class Feed:
         self.run(output, batches=rows.writeStream.outputMode("update").foreachBatch(apply_in_scope))
 
 
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows within each Arrow batch into one, with their number as ``copies``.
+
+    Streaming deduplication has no map-side step, so without this all copies of a row would go to one task.
+    """
+    columns = rows.columns
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*columns, "count_all"]).rename_columns([*columns, "copies"]).to_batches()
+
+    return rows.mapInArrow(fold, rows.withColumn("copies", F.lit(1).cast("long")).schema.toNullable())
+
+
 def replay(pings: DataFrame, inbox: str, deliveries: int = 3) -> Iterator[Feed]:
     """Deliver stored pings to ``inbox`` in date order, and yield the feed after each delivery.
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import earliest
 from pingtrail.functions.clock import UTC, date_parts, rounded_down
-from pingtrail.operators.contacts import BY_PINGS, MEETING, daily_contacts, eligible_homes, resident_pings, without_lone_cells
+from pingtrail.operators.contacts import (
+    BY_PINGS,
+    MEETING,
+    daily_contacts,
+    eligible_homes,
+    resident_pings,
+    without_lone_cells,
+)
 from pingtrail.operators.homes import first_ping_homes
 from pingtrail.operators.prepare import DEVICE_DAY, is_identified
 from pingtrail.operators.skew import broadcast_if_small
@@ -20,7 +27,7 @@ from pingtrail.sources.lookups import read_allowlist
 from pingtrail.sources.parquet_tables import BY_DATE, BY_DAY, ParquetTable
 from pingtrail.sources.pings import REPORT_COLUMNS, PingSource
 from pingtrail.streaming.batch_log import BatchLog
-from pingtrail.streaming.feed import Feed
+from pingtrail.streaming.feed import Feed, fold_copies
 from pingtrail.streaming.tables import TABLE, job_folder, revise_totals, upsert_updates
 
 LIVE_HOMES = ParquetTable("obs_date date, caid string, cvegeo string, first_ts bigint")
@@ -28,11 +35,14 @@ LIVE_COUNTS = ParquetTable("obs_date date, cve_mun_full string, num_dispositivos
 LIVE_EDGES = ParquetTable("obs_date date, origen string, destino string, peso bigint")
 LIVE_OCCUPANCY = ParquetTable("obs_date date, cvegeo string, start_ts bigint, num_pings bigint, devices bigint")
 
+_RESIDENT_SCHEMA = "obs_date date, caid string, cvegeo string"
+_CELL_SCHEMA = "obs_date date, bin bigint, cvegeo string, home string, count bigint"
+
 
 def stream_ingest(feed: Feed, output: str) -> DataFrame:
     """Land a feed in day folders (pings/), each ping once, and set those without id or time aside (quarantine/)."""
     folder, pings = Folder(feed.spark, output), feed.pings()
-    unique = feed.expiring(pings.where(is_identified())).dropDuplicates()
+    unique = feed.expiring(fold_copies(pings.where(is_identified())).drop("copies")).dropDuplicates()
     accepted = unique.withColumns(date_parts()).select(*REPORT_COLUMNS, *BY_DAY.columns).writeStream
     rejected = pings.where(~is_identified()).writeStream
     feed.run(
@@ -66,19 +76,19 @@ def stream_occupancy(
     feed: Feed, allowlist: str, output: str, window_seconds: int = 900, slide_seconds: int = 300
 ) -> DataFrame:
     """Keep the pings and the exact number of devices in each listed tract current, in sliding windows."""
+    if window_seconds % slide_seconds:
+        raise ValueError("The window must be a whole number of slides long")
     listed = broadcast_if_small(read_allowlist(feed.spark, allowlist))
-    pings = feed.expiring(feed.pings().where(is_identified()).join(listed, "cvegeo", "left_semi"))
-    starts = [rounded_down(slide_seconds) - back for back in range(0, window_seconds, slide_seconds)]
-    windowed = pings.withColumn("start_ts", F.explode(F.array(*starts)))
-    windowed = windowed.where(F.col("utc_timestamp") < F.col("start_ts") + window_seconds)
+    pings = feed.pings().where(is_identified()).join(listed, "cvegeo", "left_semi")
+    slots = fold_copies(pings.select(*DEVICE_DAY, "cvegeo", rounded_down(slide_seconds).alias("slot")))
+    starts = F.array(*(F.col("slot") - back for back in range(0, window_seconds, slide_seconds)))
+    reports = feed.expiring(slots).withColumn("start_ts", F.explode(starts)).drop("slot")
 
     # Streams have no distinct count. Instead a device adds a row without pings when it first enters a window.
     key = ["cvegeo", "start_ts", "obs_date"]
-    reports = windowed.select(*key, "filed_at", "caid")
-    events = reports.withColumn("entry", F.lit(False)).unionByName(reports.distinct().withColumn("entry", F.lit(True)))
-    occupancy = events.groupBy(*key, "filed_at").agg(
-        F.count_if(~F.col("entry")).alias("num_pings"), F.count_if("entry").alias("devices")
-    )
+    entries = reports.drop("copies").dropDuplicates().withColumn("copies", F.lit(0))
+    windows = reports.unionByName(entries).groupBy(*key, "filed_at")
+    occupancy = windows.agg(F.sum("copies").alias("num_pings"), F.count_if(F.col("copies") == 0).alias("devices"))
     return upsert_updates(feed, occupancy, key, LIVE_OCCUPANCY, output)
 
 
@@ -91,14 +101,15 @@ def stream_contacts(
     """
     folder = job_folder(feed, output)
     first_pings = BatchLog(feed.spark, folder / "first_pings", LIVE_HOMES.schema)
-    residents = BatchLog(feed.spark, folder / "residents", "obs_date date, caid string, cvegeo string")
-    cells = BatchLog(feed.spark, folder / "cells", "obs_date date, bin bigint, cvegeo string, home string, count bigint")
+    residents = BatchLog(feed.spark, folder / "residents", _RESIDENT_SCHEMA)
+    cells = BatchLog(feed.spark, folder / "cells", _CELL_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dates = first_pings.write(first_ping_homes(batch), batch_id)
         if opened := first_pings.first_seen_in(batch_id, dates):
-            candidates = first_pings.read(day - ONE_DAY for day in opened).withColumnRenamed("first_ts", "utc_timestamp")
-            homes = eligible_homes(first_ping_homes(candidates), min_residents)
+            day_before = first_pings.read(day - ONE_DAY for day in opened)
+            homes = first_ping_homes(day_before.withColumnRenamed("first_ts", "utc_timestamp"))
+            homes = eligible_homes(homes, min_residents)
             residents.write(homes.withColumn("obs_date", F.date_add("obs_date", 1)), batch_id)
         present = resident_pings(batch.where(F.col("cvegeo").isNotNull()), residents.read(dates))
         counted = present.withColumn("bin", rounded_down(bin_seconds)).groupBy(*MEETING, "home").count()

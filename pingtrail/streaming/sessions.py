@@ -20,6 +20,14 @@ _PARTS = "caid string, start_ts bigint, end_ts bigint, cvegeo string, num_pings
 _COMMITTED = "_committed"
 
 
+def _as_parts(pings: DataFrame) -> DataFrame:
+    """Each ping that lies within its own day as a session of no length."""
+    instant = F.col("utc_timestamp")
+    return pings.where(is_identified() & on_own_day()).select(
+        "caid", instant.alias("start_ts"), instant.alias("end_ts"), "cvegeo", F.lit(1).alias("num_pings")
+    )
+
+
 def _by_slot(parts: DataFrame, gap_seconds: int) -> DataFrame:
     """Sum up the parts that start in the same ``slot`` of one gap's length; they always share a session."""
     return parts.groupBy("caid", rounded_down(gap_seconds, "start_ts").alias("slot"), "cvegeo").agg(
@@ -54,15 +62,13 @@ def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFra
         parts = materialize(_by_slot(still_open.unionByName(batch), gap_seconds))
         latest = parts.agg(F.max("end_ts")).first()[0] or 0
         earliest_to_come = (latest // DAY - feed.open_days + 1) * DAY
-        sessions = _into_sessions(parts, gap_seconds).withColumn("open", F.col("end_ts") >= earliest_to_come - gap_seconds)
+        may_grow = F.col("end_ts") + gap_seconds >= earliest_to_come
+        sessions = _into_sessions(parts, gap_seconds).withColumn("open", may_grow)
         writer = sessions.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder / f"sessions/batch={batch_id}", "overwrite", "open")
         folder.write_text(f"sessions/batch={batch_id}/{_COMMITTED}")
 
-    instant = F.col("utc_timestamp")
-    pings = feed.pings().where(is_identified() & on_own_day())
-    singles = pings.select("caid", instant.alias("start_ts"), instant.alias("end_ts"), "cvegeo", F.lit(1).alias("num_pings"))
-    feed.run_batches(singles, output, apply)
+    feed.run_batches(_as_parts(feed.pings()), output, apply)
 
     batches = len(folder.glob(f"sessions/batch=*/{_COMMITTED}"))
     closed = [f"sessions/batch={number}/open=false" for number in range(batches)]
