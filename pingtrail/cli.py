@@ -100,6 +100,7 @@ OPTIONS = {
     "every": {"help": "keep running with a batch this often, such as '5 minutes', instead of stopping when caught up"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
     "open_days": {"help": "how many of the latest dates may still receive pings"},
+    "state_partitions": {"type": int, "help": "number of partitions of the state, fixed by the job's first run"},
     "window_seconds": {"help": "length of a window"},
     "slide_seconds": {"help": "time between the starts of two windows"},
     "gap_seconds": {"help": "longest silence within a session"},

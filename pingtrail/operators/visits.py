@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import earliest
-from pingtrail.functions.clock import date_parts
+from pingtrail.functions.clock import date_from_parts, date_parts
 from pingtrail.functions.zones import TRACT
 from pingtrail.operators.prepare import DEVICE_DAY, zoned
 from pingtrail.operators.skew import broadcast_if_small
@@ -30,7 +30,7 @@ def visit_network(pings: DataFrame, panel: DataFrame) -> DataFrame:
     Devices that the panel lacks drop out. The home tract counts as a visit, and pings without a tract give a
     row with a null location and 0 pings. Columns: ``year, month, day, caid, home, location, numpings``.
     """
-    homes = panel.select("caid", F.col("date").alias("obs_date"), F.col("ageb").alias("home"))
+    homes = panel.select("caid", date_from_parts().alias("obs_date"), F.col("ageb").alias("home"))
     return _as_visits(_tally(pings).join(homes, DEVICE_DAY))
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingtrail.operators import visits
 from pingtrail.operators.sketches import daily_visitor_sketches
@@ -59,6 +62,16 @@ def run_monthly_visits(
     return VISITS.publish(visits.visit_network(rows, panel), folder / "visits", dates)
 
 
+def _stored_visits(spark: SparkSession, network: str) -> tuple[DataFrame, list[date]]:
+    """The rows and dates of a visit network in month folders, or in a single file named ``*_yyyy_mm.parquet``."""
+    rows = VISITS.read(spark, network)
+    if named := re.search(r"_(\d{4})_(\d{2})\.parquet$", network):
+        year, month = named.groups()
+        month_days = sorted(Days.month(f"{year}-{month}").named)
+        return rows.withColumns({"year": F.lit(year), "month": F.lit(month)}), month_days
+    return rows, VISITS.dates(spark, network)
+
+
 def compute_visit_shares(
     spark: SparkSession,
     network: str,
@@ -72,10 +85,11 @@ def compute_visit_shares(
 
     A month that the chosen dates touch is computed from all of its stored days.
     """
-    dates = [day for day in VISITS.dates(spark, network) if day in days]
+    rows, stored_dates = _stored_visits(spark, network)
+    dates = [day for day in stored_dates if day in days]
     days.log_missing(dates, f"visits in {network}")
     labels, folder = read_cluster_map(spark, clusters, label_header), Folder(spark, output)
-    totals = materialize(visits.home_location_totals(VISITS.read(spark, network).where(BY_MONTH.holding(dates))))
+    totals = materialize(visits.home_location_totals(rows.where(BY_MONTH.holding(dates))))
     return VisitShares(
         SHARES_BY_HOME.publish(visits.share_by_home(totals, labels), folder / "by_home", dates),
         SHARES_BY_CLUSTER.publish(visits.share_by_cluster(totals, labels, merge), folder / "by_cluster", dates),

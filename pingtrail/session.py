@@ -6,10 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same stages again and again, more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(name: str = "pingtrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on its settings, the time zone included."""
-    builder = SparkSession.builder.appName(name)
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

@@ -19,7 +19,7 @@ def read_lookup(spark: SparkSession, path: str, headers: Sequence[str]) -> DataF
     found = [header.strip().lower() for header in sheet.columns]
     if lacking := [header for header in headers if header.lower() not in found]:
         raise ValueError(f"{path} has no column {', '.join(lacking)}")
-    # Picked by position, because a header may hold characters that a column reference cannot.
+    # Picked by position, because a header may hold characters that a column name cannot.
     sheet = sheet.toDF(*(f"field_{position}" for position in range(len(found))))
     return sheet.select([F.col(f"field_{found.index(header.lower())}").alias(header) for header in headers])
 

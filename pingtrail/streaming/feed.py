@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pingtrail.functions.clock import clock_instant
 from pingtrail.sources.days import dates_in
@@ -17,6 +18,9 @@ from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.pings import PING_COLUMNS, PING_SCHEMA
 from pingtrail.sources.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
+# These apply to the streaming jobs unless the session sets them itself.
 STREAM_DEFAULTS = {
     # State grows with a day's pings, so it is kept off the heap, and without a lookup per row just to count it.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,26 +31,47 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_POLL_SECONDS = 10
+
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started in a block take those ``STREAM_DEFAULTS`` that the session does not set itself."""
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended or one has failed, and warn of every batch that drops overdue rows."""
+    last_seen = dict.fromkeys(queries, -1)
+    while last_seen:
+        for query in list(last_seen):
+            ended = query.awaitTermination(_POLL_SECONDS)
+            for progress in query.recentProgress:
+                dropped = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if dropped and progress.batchId > last_seen[query]:
+                    log.warning("Batch %d dropped pings of dates that are no longer open", progress.batchId)
+                    last_seen[query] = progress.batchId
+            if ended:
+                del last_seen[query]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An ``inbox`` of Parquet files with pings, and the pace at which it is read.
+    """An ``inbox`` of Parquet files with pings, loose or in subfolders, and the pace at which it is read.
 
     With ``every`` (such as "5 minutes") a job keeps running; without, it takes what has arrived and returns.
-    A job keeps state for the latest ``open_days`` dates, and treats older dates as complete.
+    A job keeps state for the latest ``open_days`` dates, and treats older dates as complete. Its first run fixes
+    the number of ``state_partitions``, by default at the session's number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -54,10 +79,11 @@ class Feed:
     every: str | None = None
     files_per_batch: int | None = None
     open_days: int = 2
+    state_partitions: int | None = None
 
     def pings(self) -> DataFrame:
         """The stream of pings."""
-        reader = self.spark.readStream.schema(PING_SCHEMA)
+        reader = self.spark.readStream.schema(PING_SCHEMA).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox)
@@ -73,15 +99,17 @@ class Feed:
     def run(self, output: str, **writers: DataStreamWriter) -> None:
         """Run the named queries side by side, with their checkpoints in ``output``. If one fails, all stop."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        folder, running = Folder(self.spark, output), []
+        settings = {name: self.spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        folder, queries = Folder(self.spark, output), []
         try:
-            with _stream_defaults(self.spark):
+            with _with_settings(self.spark, settings):
                 for name, writer in writers.items():
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=folder / f"checkpoints/{name}"))
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=folder / f"checkpoints/{name}"))
+            _await_all(queries)
         finally:
-            for query in running:
+            for query in queries:
                 query.stop()
 
     def run_batches(self, rows: DataFrame, output: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -112,17 +140,18 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 def replay(pings: DataFrame, inbox: str, deliveries: int = 3) -> Iterator[Feed]:
     """Deliver stored pings to ``inbox`` in date order, and yield the feed after each delivery.
 
-    This brings a new streaming job up to date with history. Like a live feed, deliveries end in mid-date.
+    This brings a new streaming job up to date with history, with one state partition per core. As on a live feed,
+    deliveries end in mid-date.
     """
-    dates = dates_in(pings)
+    spark, dates = pings.sparkSession, dates_in(pings)
     cuts = [dates[len(dates) * part // deliveries] for part in range(1, deliveries)] if dates else []
     day, held_back = F.col("obs_date"), F.hash(*PING_COLUMNS) > 0
-    delivery = sum((((day > cut) | (day == cut) & held_back).cast("int") for cut in cuts), F.lit(0))
-    folder = Folder(pings.sparkSession, inbox)
+    past_cuts = [(day > cut) | ((day == cut) & held_back) for cut in cuts]
+    numbered = pings.withColumn("delivery", sum((past.cast("int") for past in past_cuts), F.lit(0)))
+    folder = Folder(spark, inbox)
     with folder.staging() as staging:
-        pings.withColumn("delivery", delivery).write.parquet(folder / f"{staging}/all", partitionBy="delivery")
+        numbered.write.parquet(folder / f"{staging}/all", partitionBy="delivery")
         for number in range(deliveries):
-            staged = f"{staging}/all/delivery={number}"
-            for file in folder.entries(staged):
-                folder.move(f"{staged}/{file.name}", f"{number:05d}-{file.name}")
-            yield Feed(pings.sparkSession, inbox)
+            if folder.has(staged := f"{staging}/all/delivery={number}"):
+                folder.move(staged, f"replay-{number:05d}")
+            yield Feed(spark, inbox, state_partitions=spark.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from pingtrail.cli import main
@@ -11,7 +12,22 @@ from pingtrail.plans.backfill import RunReport
 from pingtrail.sources.days import Days
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.pings import LATE_PING_SCHEMA, PingSource
-from tests.support import DAY1, DAY2, DAY3, DAY4, X, Y, Z, day_folders, files_under, frame, ping, rows_of, track
+from tests.support import (
+    DAY1,
+    DAY2,
+    DAY3,
+    DAY4,
+    X,
+    Y,
+    Z,
+    arrow_table,
+    day_folders,
+    files_under,
+    frame,
+    ping,
+    rows_of,
+    track,
+)
 
 FOUR_DAYS = Days.between(DAY1, DAY4)
 APRIL = date(2020, 4, 2)
@@ -125,6 +141,8 @@ def test_metrics_and_frames_pass_over_edge_files_without_rows(spark, pings, tmp_
     frames = travel.prepare_animation(spark, edges, str(output))
     assert rows_of(frames, "frame", "obs_date", "width") == [(0, DAY1, 0.1), (1, DAY3, 0.1)]
     assert (output / "nodes.csv").read_text() == "zone\n09_002\n09_003\n"
+    travel.prepare_animation(spark, edges, str(output), Days.of([DAY3]))
+    assert rows_of(travel.FRAMES.read(spark, str(output / "frames")), "frame", "obs_date") == [(0, DAY3)]
 
 
 def test_a_rerun_of_one_month_of_visits_leaves_the_others_alone(spark, tmp_path, output):
@@ -138,6 +156,17 @@ def test_a_rerun_of_one_month_of_visits_leaves_the_others_alone(spark, tmp_path,
     assert rows_of(from_panel) == rows_of(april)
 
 
+def test_a_panel_and_a_visit_network_can_be_single_files_from_other_tools(spark, pings, tmp_path, output):
+    panel, network = str(tmp_path / "panel.parquet"), str(tmp_path / "visits_2020_03.parquet")
+    all_text = homes.PANEL.schema.replace("date date", "date string")
+    pq.write_table(arrow_table([("2020-03-15", "2020", "03", "15", "a", Z)], all_text), panel)
+    visited = visits.build_visit_network(spark, pings, panel, str(output))
+    pq.write_table(visited.drop("year", "month").toArrow(), network)
+    (tmp_path / "clusters.csv").write_text(f"CVEGEO,cluster_label\n{Z},07\n")
+    shares = visits.compute_visit_shares(spark, network, str(tmp_path / "clusters.csv"), str(tmp_path / "shares"))
+    assert rows_of(shares.by_home) == [("2020", "03", Z, X, 2, "07", 1.0), ("2020", "03", Z, Y, 1, "07", 1.0)]
+
+
 def test_the_contact_network_uses_the_stored_homes_and_needs_them_for_every_date(spark, pings, tmp_path, output):
     (tmp_path / "homes").mkdir()
     (tmp_path / "homes" / homes.TRACT_HOMES.name(DAY1)).write_text(f"caid,cvegeo\na,{Z}\n")

@@ -72,6 +72,12 @@ def test_an_earlier_ping_corrects_the_home_and_state_of_closed_dates_expires(spa
     assert rows_of(state, "key.caid") == [("c",)]
 
 
+def test_a_ping_of_a_closed_date_is_not_dropped_in_silence(feed, output, caplog):
+    deliver(feed, [ping("a", 0, X, DAY4)], [ping("a", 0, X, DAY3)], [ping("a", 0, X, DAY2), ping("a", 1, X, DAY3)])
+    assert rows_of(jobs.stream_ingest(feed, output), "obs_date") == [(DAY3,), (DAY3,), (DAY4,)]
+    assert "Batch 2 dropped pings" in caplog.text
+
+
 def test_a_superseded_home_is_withdrawn_from_the_counts(feed, output, monkeypatch):
     deliver(feed, track("a", ("01:00", X), ("04:00", X)))
     assert rows_of(jobs.stream_counts(feed, output)) == [(DAY1, "09002", 1)]
@@ -119,7 +125,7 @@ def test_sessions_are_bridged_by_late_pings_and_cross_midnight(feed, output):
 def test_a_replay_keeps_dates_in_order_and_cuts_them_in_the_middle(spark, tmp_path):
     rows = [ping("a", second, X, DAY1 + timedelta(days=days)) for days in range(3) for second in range(40)]
     delivered = [
-        dict(rows_of(spark.read.parquet(feed.inbox).groupBy("obs_date").count()))
+        dict(rows_of(spark.read.parquet(feed.inbox, recursiveFileLookup=True).groupBy("obs_date").count()))
         for feed in replay(frame(spark, rows), str(tmp_path / "inbox"))
     ]
     assert [sorted(counts) for counts in delivered] == [[DAY1, DAY2], [DAY1, DAY2, DAY3], [DAY1, DAY2, DAY3]]
