@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import share_within
+from pingtrail.operators.pairs import summed_products, tiled_pairs
 from pingtrail.operators.prepare import DEVICE_DAY, is_identified
-from pingtrail.operators.skew import broadcast_if_small, join_lookup, tiled_pairs
+from pingtrail.operators.skew import broadcast_if_small, join_lookup
 from pingtrail.sources.scratch import materialize
 
 MEETING = ["cvegeo", "obs_date", "bin"]
 CONTACT = ["home1", "home2", "contact"]
 
+# From this many homes in a bin and tract, a matrix product is cheaper than listing their pairs.
+CROWDED_HOMES = 64
+
 
 @dataclass(frozen=True)
 class ContactRules:
@@ -95,7 +99,12 @@ def contact_pairs(cells: DataFrame) -> DataFrame:
 
 def daily_contacts(cells: DataFrame) -> DataFrame:
     """``contact_pairs`` summed over each date's bins: ``obs_date, home1, home2, contact, count``."""
-    return contact_pairs(cells).groupBy("obs_date", *CONTACT).agg(F.sum("count").alias("count"))
+    cells, crowded = materialize(_in_tracts(cells)), F.col("numhome") >= CROWDED_HOMES
+    weights = contact_pairs(cells.where(~crowded)).drop("bin")
+    if not cells.where(crowded).isEmpty():
+        products = summed_products(cells.where(crowded), ["cvegeo", "obs_date"], "home", "bin", "numdev")
+        weights = weights.unionByName(products.toDF("contact", "obs_date", "home1", "home2", "count"))
+    return weights.groupBy("obs_date", *CONTACT).agg(F.sum("count").alias("count"))
 
 
 def contact_network(pings: DataFrame, homes: DataFrame, rules: ContactRules = BY_PINGS) -> DataFrame:
@@ -105,7 +114,7 @@ def contact_network(pings: DataFrame, homes: DataFrame, rules: ContactRules = BY
 
 def home_links(cells: DataFrame) -> DataFrame:
     """The pairs of different homes, ``src < dst``, that meet anywhere on any date."""
-    pairs = contact_pairs(cells.where(F.col("numhome") > 1)).where(F.col("home1") > F.col("home2"))
+    pairs = daily_contacts(cells.where(F.col("numhome") > 1)).where(F.col("home1") > F.col("home2"))
     return pairs.select(F.col("home2").alias("src"), F.col("home1").alias("dst")).distinct()
 
 

@@ -1,22 +1,25 @@
-"""Which tracts are alike, found without comparing every tract with every other."""
+"""Home tracts whose residents visit the same places.
+
+A place links each home that visits it to all the others, so places are treated by how popular they are. The pairs
+of a quiet place are listed, and those of popular places come from matrix products. The most popular of all, the
+hubs, would link nearly every pair of homes: they stay out of the pairing and enter as a bit mask per home. The
+result is exact wherever these lines are drawn.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtrail.functions.zones import TRACT
-from pingtrail.operators.prepare import located
-from pingtrail.operators.skew import broadcast_if_small, tiled_pairs
+from pingtrail.operators.pairs import summed_products, tiled_pairs
+from pingtrail.operators.skew import broadcast_if_small
 from pingtrail.sources.scratch import materialize
 
 # Each hub takes one bit of a 64-bit mask.
 MAX_HUBS = 63
-
-# MinHash bands of two values each. A pair with an overlap of 0.3 shares a band 99.8% of the time.
-BANDS = 64
-# Theta sketches of 2**12 hashes: exact up to 4,096 visitors, with a standard error of 1.6% beyond.
-THETA_BITS = 12
+PLACES_PER_MATRIX = 1000
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -33,86 +36,70 @@ def _leading(rows: DataFrame, key: str, order: list[Column | str], count: int) -
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _with_hub_bits(places: DataFrame, hub_homes: int) -> DataFrame:
-    """Add ``bit``, the place's position among the hubs if it is one, and ``mask``, the home's set of hubs."""
-    popular = places.groupBy("location").count().where(F.col("count") >= hub_homes)
-    hubs = [row.location for row in popular.orderBy(F.desc("count"), "location").take(MAX_HUBS)]
-    position = F.nullif(F.array_position(F.lit(hubs).cast("array<string>"), F.col("location")), F.lit(0))
-    marked = places.withColumn("bit", F.call_function("shiftleft", F.lit(1).cast("long"), (position - 1).cast("int")))
-    return marked.withColumn("mask", F.coalesce(F.bit_or("bit").over(Window.partitionBy("home")), F.lit(0)))
+def _hub_bit(hubs: list[str]) -> Column:
+    """A location's bit in the mask of hubs; null if it is no hub."""
+    position = F.array_position(F.lit(hubs).cast("array<string>"), F.col("location")).cast("int") - 1
+    return F.get(F.lit([1 << bit for bit in range(len(hubs))]).cast("array<bigint>"), position)
+
 
+def _pairs_in_quiet_places(places: DataFrame) -> DataFrame:
+    pairs = tiled_pairs(places, ["location"], ["home"])
+    return pairs.select("first.home", "second.home", F.lit(1)).toDF("first", "second", "total")
 
-def _partners_through_small_places(places: DataFrame) -> DataFrame:
-    """The exact ``shared`` count of the homes that have a place other than a hub in common."""
-    pairs = tiled_pairs(places.where(F.col("bit").isNull()), ["location"], ["home", "mask"])
-    counted = pairs.where(F.col("first") != F.col("second")).groupBy("first", "second").count()
-    shared = F.col("count") + F.bit_count(F.col("own.mask").bitwiseAND(F.col("other.mask")))
-    return _both_ways(counted).select("own.home", F.col("other.home").alias("other_home"), shared.alias("shared"))
 
+def _pairs_in_popular_places(places: DataFrame, place_count: int) -> DataFrame:
+    matrix = F.pmod(F.hash("location"), F.lit(math.ceil(place_count / PLACES_PER_MATRIX)))
+    visited = places.withColumns({"matrix": matrix, "visits": F.lit(1)})
+    return summed_products(visited, ["matrix"], "home", "location", "visits").drop("matrix")
 
-def _partners_through_hubs(places: DataFrame, count: int) -> DataFrame:
-    """Each home's best partners if only hubs counted.
 
-    Homes with the same set of hubs are interchangeable here, and ties go to the smallest code. So the sets are
-    compared instead of the homes, and the first few homes of a set stand for it.
+def _best_pairs_in_hubs(places: DataFrame, count: int) -> DataFrame:
+    """Each home with the ``count`` partners that it would have if only hubs counted.
+
+    No other home can be among its best without sharing a further place. Homes with the same set of hubs are
+    interchangeable here, and ties go to the smallest code. So the sets are compared instead of the homes, and the
+    first few homes of a set stand for it.
     """
     with_itself = count + 1
-    in_hubs = places.where(F.col("bit").isNotNull())
-    homes = in_hubs.select("home", "mask").distinct()
-    delegates = _leading(homes, "mask", ["home"], with_itself)
-    sets = in_hubs.groupBy("bit", "mask").agg(F.min("home").alias("smallest"))
+    homes = materialize(places.groupBy("home").agg(F.bit_or("bit").alias("mask")))
+    sets = places.join(homes, "home").groupBy("bit", "mask").agg(F.min("home").alias("smallest"))
     common = F.col("first.mask").bitwiseAND(F.col("second.mask"))
     # Two sets meet once per common hub; the meeting at the lowest one is kept.
     meetings = tiled_pairs(sets, ["bit"], ["mask", "smallest"]).where(common.bitwiseAND(-common) == F.col("bit"))
     related = _both_ways(meetings.withColumn("shared", F.bit_count(common))).select("own.mask", "other", "shared")
-    nearest = _leading(related, "mask", [F.desc("shared"), "other.smallest"], with_itself).select(
-        "mask", F.col("other.mask").alias("other_mask"), "shared"
-    )
-    partners = nearest.join(delegates.select("home", "mask").toDF("other_home", "other_mask"), "other_mask")
-    partners = _leading(partners, "mask", [F.desc("shared"), "other_home"], with_itself)
-    others = homes.join(partners, "mask").where(F.col("home") != F.col("other_home"))
-    return others.select("home", "other_home", "shared")
+    nearest = _leading(related, "mask", [F.desc("shared"), "other.smallest"], with_itself)
+
+    delegates = _leading(homes, "mask", ["home"], with_itself).select("home", "mask").toDF("partner", "partner_mask")
+    partners = nearest.join(delegates, F.col("other.mask") == F.col("partner_mask"))
+    pairs = homes.join(_leading(partners, "mask", [F.desc("shared"), "partner"], with_itself), "mask")
+    return pairs.select(F.greatest("home", "partner").alias("first"), F.least("home", "partner").alias("second"))
 
 
-def shared_places(visits: DataFrame, count: int = 5, hub_homes: int = 1000) -> DataFrame:
+def shared_places(visits: DataFrame, count: int = 5, popular_from: int = 256) -> DataFrame:
     """For each home tract, the ``count`` others whose residents visit most of the same places.
 
-    A place that ``hub_homes`` or more homes visit would link each of them to all the others. Such hubs are kept
-    out of the pairing and enter as a bit mask per home. The result is exact wherever that line is drawn.
-    Columns: ``home, place_rank, other_home, shared, jaccard``.
-    """
-    places = materialize(visits.select("home", "location").dropna().distinct())
-    marked = materialize(_with_hub_bits(places, hub_homes))
-    candidates = _partners_through_small_places(marked).unionByName(_partners_through_hubs(marked, count))
-    scored = candidates.groupBy("home", "other_home").agg(F.max("shared").alias("shared"))
-    best = _leading(scored, "home", [F.desc("shared"), "other_home"], count)
-    sizes = broadcast_if_small(places.groupBy("home").count())
-    sized = best.join(sizes.toDF("home", "own"), "home").join(sizes.toDF("other_home", "other"), "other_home")
-    jaccard = F.col("shared") / (F.col("own") + F.col("other") - F.col("shared"))
-    return sized.select("home", F.col("rank").alias("place_rank"), "other_home", "shared", jaccard.alias("jaccard"))
-
-
-def _minhash_candidates(visitors: DataFrame) -> DataFrame:
-    """The pairs of tracts whose visitors have the same two smallest hashes in some band."""
-    banded = visitors.select("zone", "device", F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band"))
-    minima = [F.min(F.xxhash64("device", "band", F.lit(row))) for row in range(2)]
-    buckets = banded.groupBy("zone", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    pairs = tiled_pairs(buckets, ["bucket"], ["zone"]).where(F.col("first") != F.col("second"))
-    return pairs.select(F.col("second.zone").alias("tract1"), F.col("first.zone").alias("tract2")).distinct()
-
-
-def visitor_overlap(pings: DataFrame, min_visitors: int = 20, min_overlap: float = 0.2) -> DataFrame:
-    """Pairs of tracts, ``tract1 < tract2``, that are used by largely the same devices.
-
-    MinHash banding proposes the pairs, and a sketch of bounded size per tract then measures their ``jaccard``
-    overlap: shared visitors over visitors of either.
+    A place is popular if ``popular_from`` homes visit it. Columns: ``home, place_rank, other_home, shared, jaccard``.
     """
-    visitors = materialize(located(pings, TRACT).select("zone", F.xxhash64("caid").alias("device")).distinct())
-    tracts = visitors.groupBy("zone").agg(
-        F.count("*").alias("size"), F.theta_sketch_agg("device", THETA_BITS).alias("sketch")
-    )
-    tracts = materialize(tracts.where(F.col("size") >= min_visitors).drop("size"))
-    candidates = _minhash_candidates(visitors.join(broadcast_if_small(tracts.select("zone")), "zone", "left_semi"))
-    sketched = candidates.join(tracts.toDF("tract1", "one"), "tract1").join(tracts.toDF("tract2", "other"), "tract2")
-    both, either = (F.theta_sketch_estimate(merge("one", "other")) for merge in (F.theta_intersection, F.theta_union))
-    return sketched.select("tract1", "tract2", (both / either).alias("jaccard")).where(F.col("jaccard") >= min_overlap)
+    is_popular = F.count("*").over(Window.partitionBy("location")) >= popular_from
+    places = materialize(visits.select("home", "location").dropna().distinct().withColumn("popular", is_popular))
+    popularity = places.where("popular").groupBy("location").count()
+    hubs = [row.location for row in popularity.orderBy(F.desc("count"), "location").take(MAX_HUBS)]
+    places, in_hub = places.withColumn("bit", _hub_bit(hubs)), F.col("bit").isNotNull()
+
+    pairs = _pairs_in_quiet_places(places.where(~F.col("popular")))
+    if hubs:
+        pairs = pairs.unionByName(_best_pairs_in_hubs(places.where(in_hub), count).withColumn("total", F.lit(0)))
+    if others := popularity.count() - len(hubs):
+        pairs = pairs.unionByName(_pairs_in_popular_places(places.where(F.col("popular") & ~in_hub), others))
+    counted = pairs.where(F.col("first") != F.col("second")).groupBy("first", "second")
+    counted = _both_ways(counted.agg(F.sum("total").alias("outside_hubs")))
+
+    profiles = places.groupBy("home").agg(F.count("*"), F.coalesce(F.bit_or("bit"), F.lit(0)))
+    profiles = broadcast_if_small(profiles)
+    for role in ("own", "other"):
+        counted = counted.join(profiles.toDF(role, f"{role}_places", f"{role}_mask"), role)
+    shared = F.col("outside_hubs") + F.bit_count(F.col("own_mask").bitwiseAND(F.col("other_mask")))
+    best = _leading(counted.withColumn("shared", shared), "own", [F.desc("shared"), "other"], count)
+    jaccard = F.col("shared") / (F.col("own_places") + F.col("other_places") - F.col("shared"))
+    ranked = best.select("own", "rank", "other", "shared", jaccard)
+    return ranked.toDF("home", "place_rank", "other_home", "shared", "jaccard")

@@ -1,4 +1,4 @@
-"""Joins and pairings that stay spread over the cluster when one key holds much of the data.
+"""Joins that stay spread over the cluster when one key holds much of the data.
 
 A placeholder device id or a downtown tract can hold a third of all pings. The helpers here choose how work is
 laid out, never what is computed: each gives the same rows whichever way it takes.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with about this many rows is given special treatment. No single handset reports that often in a day.
@@ -18,8 +18,6 @@ SAMPLE_HITS = 100
 # Bounds the list of hot keys. A key that misses the list holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 20_000
 BROADCAST_BYTES = 64 * 1024 * 1024
-# Members per side of a tile, so a tile yields about 65,000 pairs at most.
-TILE_MEMBERS = 256
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -67,34 +65,3 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step that is heavy for its input's size in bytes, which Spark would coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: Sequence[str], together: Sequence[str] | None = None
-) -> DataFrame:
-    """The unordered pairs of each group's members, self-pairs included, as structs ``first >= second``.
-
-    This is for results that are defined on pairs of zones. ``members`` must be aggregated to one row per group
-    and zone; ``member`` names the zone column and any others to carry. A large group is cut into tiles of
-    bounded size that go to different tasks. Groups that are equal in the ``together`` columns share their
-    tasks, so that a sum over them shrinks the pairs before any is shuffled.
-    """
-    size = F.count("*").over(Window.partitionBy(*group))
-    # A power of two, so that groups of similar size put a pair in the same tile.
-    sides = F.pow(2, F.ceil(F.log2(F.ceil(size / TILE_MEMBERS)))).cast("int")
-    placed = members.select(*group, F.struct(*member).alias("member"), sides.alias("sides")).select(
-        *group,
-        "member",
-        F.pmod(F.hash(F.col("member")[member[0]]), F.col("sides")).alias("side"),
-        F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("facing"),
-    )
-    placed = placed.withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
-    tiles = spread(placed, *(together or group), "low", "high").groupBy(*group, "low", "high")
-    tiles = tiles.agg(
-        F.collect_list(F.when(F.col("side") == F.col("low"), F.col("member"))).alias("rows"),
-        F.collect_list(F.when(F.col("side") == F.col("high"), F.col("member"))).alias("columns"),
-    )
-    pairs = tiles.withColumn("one", F.explode("rows")).withColumn("other", F.explode("columns"))
-    return pairs.where((F.col("low") < F.col("high")) | (F.col("one") >= F.col("other"))).select(
-        *group, F.greatest("one", "other").alias("first"), F.least("one", "other").alias("second")
-    )

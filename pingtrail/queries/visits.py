@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingtrail.operators import similarity, sketches, visits
+from pingtrail.operators import overlap, similarity, sketches, visits
 from pingtrail.plans.visits import VISITS, VisitShares, compute_visit_shares, run_monthly_visits, sketch_visitors
 from pingtrail.queries import sql_parts as sql
 from pingtrail.sources.dataset import Dataset
@@ -146,4 +146,4 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of tracts that are used by largely the same devices."""
-    return similarity.visitor_overlap(Dataset(spark, data_dir).pings())
+    return overlap.visitor_overlap(Dataset(spark, data_dir).pings())

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from pingtrail.operators import skew
+from pingtrail.operators import contacts, pairs, skew
 from pingtrail.session import build_session
 from tests.odd_rows import TABLES, write_with_odd_rows
 
@@ -49,4 +49,6 @@ def as_if_huge(monkeypatch):
     """Make small data take the ways that are meant for hot keys, large lookups and crowded groups."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 30)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "TILE_MEMBERS", 2)
+    monkeypatch.setattr(pairs, "LISTED_SIDE", 2)
+    monkeypatch.setattr(pairs, "MATRIX_SIDE", 2)
+    monkeypatch.setattr(contacts, "CROWDED_HOMES", 3)

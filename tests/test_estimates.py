@@ -3,7 +3,7 @@
 import pytest
 
 from pingtrail.operators import prepare, sketches
-from pingtrail.operators.similarity import visitor_overlap
+from pingtrail.operators.overlap import visitor_overlap
 from pingtrail.queries import intake, travel, visits
 from pingtrail.queries import sql_parts as sql
 from tests.support import DAY1, DAY2, X, Y, Z, frame, ping, rows_of

@@ -1,20 +1,22 @@
 """Hot keys are spread out, and the plans of ordinary data stay lean."""
 
+import collections
 import itertools
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from pingtrail.functions.zones import TRACT
-from pingtrail.operators import skew
+from pingtrail.operators import pairs, skew
 from pingtrail.operators.homes import hybrid_homes
 from pingtrail.operators.similarity import shared_places
 from pingtrail.operators.tracks import moves
 from pingtrail.operators.visits import first_ping_visits
 from pingtrail.queries.catalog import sql_for
 from pingtrail.sources.dataset import Dataset
-from tests.support import DAY1, X, Y, assert_same_rows, frame, midnight, rows_of
+from tests.support import DAY1, DAY2, X, Y, assert_same_rows, frame, midnight, rows_of
 
 
 def physical_plan(result, capsys):
@@ -77,12 +79,27 @@ def test_tiles_yield_every_pair_once(spark):
         for name, numbers in groups.items()
         for low, high in itertools.combinations_with_replacement(numbers, 2)
     ]
-    assert_same_rows(rows_of(skew.tiled_pairs(members, ["name"], ["n"]), "name", "first.n", "second.n"), expected)
-
-
-@pytest.mark.parametrize("hub_homes", [2, 40])
-def test_shared_places_stay_exact_when_busy_places_become_hubs(spark, data_dir, duck, hub_homes):
-    result = shared_places(first_ping_visits(Dataset(spark, data_dir).pings()), hub_homes=hub_homes)
+    assert_same_rows(rows_of(pairs.tiled_pairs(members, ["name"], ["n"]), "name", "first.n", "second.n"), expected)
+
+
+@pytest.mark.parametrize("side", [3, 1024])
+def test_matrix_products_equal_the_sum_over_listed_pairs_even_beyond_53_bits(spark, monkeypatch, side):
+    monkeypatch.setattr(pairs, "MATRIX_SIDE", side)
+    chance = random.Random(3)
+    cells = chance.sample(list(itertools.product([DAY1, DAY2], ["", *"abcdefghijk😀"], range(6))), 70)
+    amounts = [(*cell, chance.choice([1, 2, 3, 999_999_937])) for cell in cells]
+    expected = collections.Counter()
+    for (day, one, slot, amount), other in itertools.product(amounts, repeat=2):
+        if (day, slot) == (other[0], other[2]) and one >= other[1]:
+            expected[day, one, other[1]] += amount * other[3]
+    table = frame(spark, amounts, "day date, home string, slot int, amount bigint")
+    found = pairs.summed_products(table, ["day"], "home", "slot", "amount")
+    assert_same_rows(rows_of(found), [(*key, total) for key, total in expected.items()])
+
+
+@pytest.mark.parametrize("popular_from", [2, 40])
+def test_shared_places_stay_exact_when_busy_places_become_hubs(spark, data_dir, duck, popular_from):
+    result = shared_places(first_ping_visits(Dataset(spark, data_dir).pings()), popular_from=popular_from)
     assert_same_rows(rows_of(result), duck.sql(sql_for("home_shared_places")).fetchall())
 
 

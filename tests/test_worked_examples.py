@@ -196,5 +196,6 @@ def test_contact_weights_exceed_32_bits(spark):
         [(DAY1, 0, X, X, 100_000), (DAY1, 0, X, Y, 300_000)],
         "obs_date date, bin int, cvegeo string, home string, numdev bigint",
     )
-    assert rows_of(contacts.daily_contacts(cells), "count") == [(10**10,), (3 * 10**10,), (9 * 10**10,)]
+    network = contacts.daily_contacts(contacts.without_lone_cells(cells))
+    assert rows_of(network, "count") == [(10**10,), (3 * 10**10,), (9 * 10**10,)]
     assert rows_of(contacts.hotspots(cells), "mixed_weight", "total_weight") == [(3 * 10**10, 13 * 10**10)]
