@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.operators.contacts import ContactRules
@@ -161,7 +162,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = _call(options.command, {**vars(options), "spark": build_session()})
-    except (OSError, ValueError) as error:
+    except (OSError, ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if options.command in SUMMARIZING:

@@ -82,6 +82,6 @@ def backfill(
 
 
 def with_run_number(rows: DataFrame, runs: Sequence[RunReport]) -> DataFrame:
-    """Add ``run``, the position from 1 of the run that wrote the row's date."""
-    wrote = [Days.of(report.written).include(F.col("obs_date")) for report in runs]
-    return rows.withColumn("run", F.array_position(F.array(*wrote), True).cast("int"))
+    """Add ``run``, the position from 1 of the last run that wrote the row's date."""
+    wrote = [F.when(Days.of(run.written).include(F.col("obs_date")), number) for number, run in enumerate(runs, 1)]
+    return rows.withColumn("run", F.coalesce(*reversed(wrote)))

@@ -132,11 +132,13 @@ COMPARE_HOME_METHODS_SQL = f"""
 
 
 def backfill_home_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A count folder filled by two backfills: the first release, then all other dates with late pings included."""
+    """A count folder after three backfills: the first release, the other dates with late pings, and an idle one."""
     data, output = Dataset(spark, data_dir), scratch_path(spark, "hybrid")
+    with_late = [data.path("pings"), data.path("late_pings")]
     runs = [
         backfill_counts(spark, data.path("pings"), output, FIRST_RELEASE),
-        backfill_counts(spark, [data.path("pings"), data.path("late_pings")], output),
+        backfill_counts(spark, with_late, output),
+        backfill_counts(spark, with_late, output),
     ]
     return with_run_number(COUNT_METHODS["hybrid"].files.read(spark, output), runs)
 

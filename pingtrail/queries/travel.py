@@ -41,9 +41,9 @@ OD_MATRIX_BARE_SQL = sql.daily_edges(sql.located("cve_mun"))
 
 
 def backfill_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two years of edge files, from a run that ends after the first month and a restart that does the rest."""
+    """Two years of edge files, from a run that ends after a month, a restart that does the rest, and an idle one."""
     pings, output = Dataset(spark, data_dir).day_folders(), scratch_path(spark, "od")
-    runs = [backfill_od(spark, pings, output, days) for days in (FIRST_RUN, SERIES)]
+    runs = [backfill_od(spark, pings, output, days) for days in (FIRST_RUN, SERIES, SERIES)]
     return with_run_number(OD_EDGES.read(spark, output), runs)
 
 

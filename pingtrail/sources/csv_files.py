@@ -24,6 +24,9 @@ _DATE_SUFFIX = r"_(\d{4}_\d{2}_\d{2})\.csv"
 # Spark reads "" as null unless the null marker is something else. This code point is not valid in text.
 _UNUSED_NULL_MARKER = "\uffff"
 
+# On a local disk Hadoop puts a checksum beside each file, and refuses to read the file once someone has edited it.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for RFC 4180 files with a header."""
@@ -31,7 +34,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _csv_writer(frame: DataFrame) -> DataFrameWriter:
-    return frame.write.options(
+    return frame.write.options(**_NO_LOCAL_CHECKSUMS).options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=0
     )
 

@@ -44,6 +44,20 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture
+def session_setting(spark):
+    """A function that changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make small data take the ways that are meant for hot keys, large lookups and crowded groups."""

@@ -42,14 +42,10 @@ def test_only_very_frequent_keys_are_hot(shared_id_pings):
     assert skew.hot_keys(shared_id_pings.where(~hot), ["caid", "obs_date"]) is None
 
 
-def test_the_track_of_a_shared_id_is_walked_by_many_tasks(spark, shared_id_pings):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        walked = moves(shared_id_pings, TRACT).withColumn("task", F.spark_partition_id()).where("caid = 'shared'")
-        loads = [count for _, count in rows_of(walked.groupBy("task").count())]
-    finally:
-        spark.conf.unset(setting)
+def test_the_track_of_a_shared_id_is_walked_by_many_tasks(shared_id_pings, session_setting):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    walked = moves(shared_id_pings, TRACT).withColumn("task", F.spark_partition_id()).where("caid = 'shared'")
+    loads = [count for _, count in rows_of(walked.groupBy("task").count())]
     assert max(loads) < sum(loads) / 4
 
 

@@ -62,6 +62,15 @@ def test_any_text_survives_the_daily_files(spark, tmp_path):
     assert_same_rows(rows_of(stored), rows)
 
 
+def test_the_devices_of_one_large_date_are_written_by_several_tasks(spark, tmp_path, session_setting):
+    session_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    homes = spark.range(50_000, numPartitions=8).selectExpr(
+        f"DATE '{DAY1}' AS obs_date", "md5(string(id)) AS caid", "'0042' AS cvegeo"
+    )
+    stored = TRACT_HOMES.publish(homes, str(tmp_path), [DAY1])
+    assert len(stored.inputFiles()) > 1 and stored.count() == 50_000
+
+
 def test_a_ranked_date_is_one_file_and_an_empty_date_a_header(spark, tmp_path):
     rows = [(DAY1, "01", "02", 3), (DAY1, "02", "01", 20), (DAY1, "01", "03", 3)]
     OD_EDGES.write(frame(spark, rows, EDGES), str(tmp_path), [DAY1, DAY2])
@@ -117,6 +126,13 @@ def test_a_written_catalog_loads_with_its_codes_intact(spark, tmp_path):
     assert_same_rows(rows_of(read_allowlist(spark, str(sheet))), codes)
 
 
+def test_a_written_catalog_can_be_edited_by_hand(spark, tmp_path):
+    sheet = tmp_path / "catalog.csv"
+    write_lookup(frame(spark, [(X,), (Y,)], "cvegeo string"), str(sheet))
+    sheet.write_text(sheet.read_text().replace(f"{X}\n", ""))
+    assert rows_of(read_allowlist(spark, str(sheet))) == [(Y,)]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     with scratch_scope(spark):
         (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
