@@ -16,14 +16,14 @@ from pingtrail.sources.scratch import materialize
 TURNS_PER_CHECKPOINT = 8
 
 
-def _contract(edges: DataFrame, joins: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace each ``node`` that ``joins`` lists by its ``community``, and add up the edges that become equal."""
-    renamed = with_ends(edges, joins, "community", by, "left")
+def _merge_nodes(edges: DataFrame, merges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace each ``node`` that ``merges`` lists by its ``community``, and add up the edges that become equal."""
+    renamed = with_ends(edges, merges, "community", by, "left")
     ends = [F.coalesce(f"{end}_community", end).alias(end) for end in ("src", "dst")]
     return renamed.groupBy(*ends, *by, "total").agg(F.sum("weight").alias("weight"))
 
 
-def _profitable_joins(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _profitable_merges(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merges, as ``node`` into ``community``, that can all be made at once and together raise modularity.
 
     Every community picks the larger neighbour to which it has most significantly more weight than chance would
@@ -59,15 +59,15 @@ def grow_communities(links: DataFrame, by: Sequence[str] = (), seeds: DataFrame
     than once.
     """
     edges, members = _edges_with_total(links, by), nodes_of(links, by).withColumn("community", F.col("node"))
-    joins = seeds
+    merges = seeds
     for turn in itertools.count(1):
-        if joins is not None:
-            edges, members = _contract(edges, joins, by), relabelled(members, joins, "community", by)
+        if merges is not None:
+            edges, members = _merge_nodes(edges, merges, by), relabelled(members, merges, "community", by)
         if turn % TURNS_PER_CHECKPOINT == 0:
             members = materialize(members)
         edges = materialize(edges)
-        joins = materialize(_profitable_joins(edges, by))
-        if joins.isEmpty():
+        merges = materialize(_profitable_merges(edges, by))
+        if merges.isEmpty():
             smallest = F.min("node").over(Window.partitionBy("community", *by))
             return materialize(members.select(*by, "node", smallest.alias("community")))
 

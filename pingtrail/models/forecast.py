@@ -13,7 +13,7 @@ from pingtrail.sources.scratch import materialize
 
 
 def _weekly_rhythm(totals: list[Row]) -> Column:
-    """A date's usual outflow relative to a weekday's, judged from the daily totals of all zones."""
+    """A date's usual outflow relative to a weekday's, estimated from the daily totals of all zones."""
     weekdays, weekends = ([row.leavers for row in totals if row.weekend == kind] for kind in (False, True))
     ratio = statistics.median(weekends) / statistics.median(weekdays) if weekdays and weekends else 1.0
     return F.when(is_weekend(), ratio).otherwise(1.0)

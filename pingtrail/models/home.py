@@ -89,7 +89,7 @@ def _clearly_better(examples: DataFrame, score: Column, rival: Column) -> bool:
 
 
 def predict_homes(pings: DataFrame, survey: DataFrame, cutoff: date) -> HomePredictions:
-    """Fit a logistic model on the labels given before ``cutoff``, and judge it on the others.
+    """Fit a logistic model on the labels given before ``cutoff``, and score it on the others.
 
     The municipality with most pings is a hard rule to beat, and a model from a few hundred labels can do worse.
     So the model only overrules it once the training labels clearly favour the model. It always gives the

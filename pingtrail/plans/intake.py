@@ -78,10 +78,10 @@ def validate_pings(spark: SparkSession, pings: Locations, output: str, days: Day
     source, folder = PingSource(spark, pings), Folder(spark, output)
     source.require_columns()
     rows, dates = source.select(days)
-    judged = rows.withColumn("verdict", quality.verdict())
+    checked = rows.withColumn("verdict", quality.verdict())
     sound = F.col("verdict") == quality.VALID
-    valid = _store(source, judged.where(sound), folder / "valid", dates).withColumn("verdict", F.lit(quality.VALID))
-    rejected = QUARANTINE.publish(judged.where(~sound), folder / "quarantine", dates)
+    valid = _store(source, checked.where(sound), folder / "valid", dates).withColumn("verdict", F.lit(quality.VALID))
+    rejected = QUARANTINE.publish(checked.where(~sound), folder / "quarantine", dates)
     return valid.unionByName(rejected).groupBy("obs_date", "verdict").agg(F.count("*").alias("num_rows"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ STREAM_DEFAULTS = {
 }
 
 _POLL_SECONDS = 10
+# Jobs that run in threads of one session take turns at changing its settings.
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -104,7 +107,7 @@ class Feed:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         folder, queries = Folder(self.spark, output), []
         try:
-            with _with_settings(self.spark, settings):
+            with _STARTING, _with_settings(self.spark, settings):
                 for name, writer in writers.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=folder / f"checkpoints/{name}"))
             _await_all(queries)

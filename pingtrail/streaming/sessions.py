@@ -6,7 +6,7 @@ sessions that are still open, so those can be read too, and a shared id is summe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.clock import DAY, on_own_day, rounded_down
@@ -47,18 +47,27 @@ def _into_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
     return merged.groupBy("caid", "start_ts", "end_ts", "cvegeo").agg(F.sum("num_pings").alias("num_pings"))
 
 
-def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame:
-    """Cut each device's pings into sessions that end after more than half an hour of silence.
+def _stored_parts(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:
+    return spark.read.schema(_PARTS).parquet(*(folder / name for name in names if folder.has(name)))
 
-    Returns ``caid, start_ts, end_ts, num_pings, tracts``, open sessions included. Sessions may cross midnight.
-    """
-    folder = Folder(feed.spark, output)
 
-    def stored(names: list[str]) -> DataFrame:
-        return feed.spark.read.schema(_PARTS).parquet(*(folder / name for name in names if folder.has(name)))
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """``caid, start_ts, end_ts, num_pings, tracts`` as of the job's last finished batch, open sessions included."""
+    folder = Folder(spark, output)
+    batches = len(folder.glob(f"sessions/batch=*/{_COMMITTED}"))
+    closed = [f"sessions/batch={number}/open=false" for number in range(batches)]
+    parts = _stored_parts(spark, folder, [*closed, f"sessions/batch={batches - 1}/open=true"])
+    return parts.groupBy("caid", "start_ts", "end_ts").agg(
+        F.sum("num_pings").alias("num_pings"), F.count("cvegeo").alias("tracts")
+    )
+
+
+def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame:
+    """Cut each device's pings into sessions that end after more than half an hour of silence, not at midnight."""
+    folder = Folder(feed.spark, output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        still_open = stored([f"sessions/batch={batch_id - 1}/open=true"])
+        still_open = _stored_parts(feed.spark, folder, [f"sessions/batch={batch_id - 1}/open=true"])
         parts = materialize(_by_slot(still_open.unionByName(batch), gap_seconds))
         latest = parts.agg(F.max("end_ts")).first()[0] or 0
         earliest_to_come = (latest // DAY - feed.open_days + 1) * DAY
@@ -69,8 +78,4 @@ def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFra
         folder.write_text(f"sessions/batch={batch_id}/{_COMMITTED}")
 
     feed.run_batches(_as_parts(feed.pings()), output, apply)
-
-    batches = len(folder.glob(f"sessions/batch=*/{_COMMITTED}"))
-    closed = [f"sessions/batch={number}/open=false" for number in range(batches)]
-    sessions = stored([*closed, f"sessions/batch={batches - 1}/open=true"]).groupBy("caid", "start_ts", "end_ts")
-    return sessions.agg(F.sum("num_pings").alias("num_pings"), F.count("cvegeo").alias("tracts"))
+    return read_sessions(feed.spark, output)

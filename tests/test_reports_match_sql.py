@@ -1,5 +1,7 @@
 """Every report that has a SQL statement gives the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pingtrail.queries.catalog import REPORTS, sql_for
@@ -23,21 +25,34 @@ SKEW_SENSITIVE = [
 ]
 
 
-def check(name, spark, data_dir, duck):
-    result, expected = REPORTS[name](spark, data_dir), duck.sql(sql_for(name))
-    assert result.columns == expected.columns
-    assert [DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == list(map(str, expected.types))
-    rows = rows_of(result)
+def run(name, spark, data_dir):
+    result = REPORTS[name](spark, data_dir)
+    return result.dtypes, rows_of(result)
+
+
+def check(dtypes, rows, expected):
+    assert [name for name, _ in dtypes] == expected.columns
+    assert [DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in dtypes] == list(map(str, expected.types))
     assert rows
     assert_same_rows(rows, expected.fetchall())
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected reports, run a few at a time, since on small data one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_report_matches_its_sql"]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name, spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in REPORTS if sql_for(name)])
-def test_report_matches_its_sql(name, spark, data_dir, duck):
-    check(name, spark, data_dir, duck)
+def test_report_matches_its_sql(name, running, duck):
+    check(*running[name].result(), duck.sql(sql_for(name)))
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
 @pytest.mark.usefixtures("as_if_huge")
 def test_report_is_the_same_when_hot_keys_are_split(name, spark, data_dir, duck):
-    check(name, spark, data_dir, duck)
+    check(*run(name, spark, data_dir), duck.sql(sql_for(name)))
