@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import share_within
+from pingtrail.operators.homes import first_ping_homes
 from pingtrail.operators.pairs import summed_products, tiled_pairs
 from pingtrail.operators.prepare import DEVICE_DAY, is_identified
 from pingtrail.operators.skew import broadcast_if_small, join_lookup
@@ -44,7 +45,7 @@ BY_DEVICES = ContactRules(bins=288, count_devices=True)
 
 def eligible_homes(homes: DataFrame, min_residents: int = BY_PINGS.min_residents) -> DataFrame:
     """The daily tract homes (``obs_date, caid, cvegeo``) of tracts with at least ``min_residents`` devices."""
-    homes = materialize(homes.where(F.col("cvegeo").isNotNull()).select("obs_date", "caid", "cvegeo"))
+    homes = materialize(homes.where(F.col("cvegeo").isNotNull()))
     tracts = homes.groupBy("obs_date", "cvegeo").count().where(F.col("count") >= min_residents).drop("count")
     return join_lookup(homes, materialize(tracts), ["obs_date", "cvegeo"], "left_semi").select(homes.columns)
 
@@ -62,21 +63,32 @@ def without_lone_cells(cells: DataFrame) -> DataFrame:
     return counted.where((F.col("numdev") > 1) | (F.col("numhome") > 1))
 
 
-def copresence_cells(pings: DataFrame, residents: DataFrame, rules: ContactRules = BY_PINGS) -> DataFrame:
+def copresence_cells(
+    pings: DataFrame, residents: DataFrame, rules: ContactRules = BY_PINGS, first_ts: str | None = None
+) -> DataFrame:
     """Which homes are present where and when: ``obs_date, bin, cvegeo, home, numdev, numhome``.
 
-    A date's bins start at the earliest ping of a resident, located or not, rather than at midnight.
+    A date's bins start at the earliest ping of a resident, located or not, rather than at midnight. Finding it
+    takes a pass over their pings, unless ``first_ts`` names a column of ``residents`` with each one's earliest.
     """
     kept = resident_pings(pings, residents)
-    kept = materialize(kept if rules.count_devices else kept.drop("caid"))
-    one_start_per_date = F.broadcast(kept.groupBy("obs_date").agg(F.min("utc_timestamp").alias("start")))
+    if first_ts:
+        one_start_per_date = residents.groupBy("obs_date").agg(F.min(first_ts).alias("start"))
+    else:
+        kept = materialize(kept if rules.count_devices else kept.drop("caid"))
+        one_start_per_date = kept.groupBy("obs_date").agg(F.min("utc_timestamp").alias("start"))
     elapsed = F.col("utc_timestamp") - F.col("start")
-    binned = kept.join(one_start_per_date, "obs_date").where(elapsed < rules.bins * rules.bin_seconds)
+    binned = kept.join(F.broadcast(one_start_per_date), "obs_date").where(elapsed < rules.bins * rules.bin_seconds)
     cells = binned.groupBy("obs_date", (elapsed / rules.bin_seconds).cast("int").alias("bin"), "cvegeo", "home")
     present = F.count_distinct("caid") if rules.count_devices else F.count("*")
     return without_lone_cells(cells.agg(present.alias("numdev")))
 
 
+def first_ping_cells(pings: DataFrame, rules: ContactRules = BY_PINGS) -> DataFrame:
+    """The ``copresence_cells`` for first-ping homes, without stored home files."""
+    return copresence_cells(pings, eligible_homes(first_ping_homes(pings), rules.min_residents), rules, "first_ts")
+
+
 def _in_tracts(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("cvegeo").isNotNull())
 
@@ -86,7 +98,7 @@ def contact_pairs(cells: DataFrame) -> DataFrame:
 
     ``count`` is the product of their ``numdev``, and its square for a home with itself.
     """
-    pairs = tiled_pairs(_in_tracts(cells), MEETING, ["home", "numdev"], together=["cvegeo", "obs_date"])
+    pairs = tiled_pairs(_in_tracts(cells), MEETING, ["home", "numdev"], together=["cvegeo", "obs_date"], size="numhome")
     return pairs.select(
         "obs_date",
         "bin",

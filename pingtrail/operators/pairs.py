@@ -35,17 +35,21 @@ def _on_tiles(members: DataFrame, zone: str) -> DataFrame:
 
 
 def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: Sequence[str], together: Sequence[str] | None = None
+    members: DataFrame,
+    group: Sequence[str],
+    member: Sequence[str],
+    together: Sequence[str] | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """The unordered pairs of each group's members, self-pairs included, as structs ``first >= second``.
 
     ``members`` has one row per group and zone; ``member`` names the zone column and any others to carry. Groups
     that are equal in the ``together`` columns share their tasks, so that a sum over them shrinks the pairs before
-    any is shuffled.
+    any is shuffled. ``size`` names a column with the group's size, if there is one already.
     """
-    size = F.count("*").over(Window.partitionBy(*group))
+    head_count = F.col(size) if size else F.count("*").over(Window.partitionBy(*group))
     # A power of two, so that groups of similar size put a pair in the same tile.
-    sides = F.pow(2, F.ceil(F.log2(F.ceil(size / LISTED_SIDE)))).cast("int")
+    sides = F.pow(2, F.ceil(F.log2(F.ceil(head_count / LISTED_SIDE)))).cast("int")
     placed = _on_tiles(members.select(*group, *member, sides.alias("sides")), member[0])
     tiles = spread(placed, *(together or group), *_TILE).groupBy(*group, *_TILE)
     tiles = tiles.agg(

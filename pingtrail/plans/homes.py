@@ -35,8 +35,9 @@ def publish_tract_homes(pings: DataFrame, output: str, dates: Sequence[date]) ->
 
 
 def _reported(homes: DataFrame, zone: str) -> DataFrame:
-    for day, devices, zones in sorted(home_summary(homes, zone).collect()):
-        log.info("%s: %d devices in %d homes", day, devices, zones)
+    if log.isEnabledFor(logging.INFO):
+        for day, devices, zones in sorted(home_summary(homes, zone).collect()):
+            log.info("%s: %d devices in %d homes", day, devices, zones)
     return homes
 
 

@@ -51,8 +51,7 @@ CONTACT_NETWORK_IN_ZONES_SQL = sql.contacts(sql.cells(sql.IN_STUDY_AREA))
 
 def contact_network_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily contact network counting devices rather than pings, over the full 24 hours."""
-    pings = Dataset(spark, data_dir).pings()
-    return contacts.contact_network(pings, first_ping_homes(pings), contacts.BY_DEVICES)
+    return contacts.daily_contacts(contacts.first_ping_cells(Dataset(spark, data_dir).pings(), contacts.BY_DEVICES))
 
 
 CONTACT_NETWORK_DEVICES_SQL = sql.contacts(sql.cells(bins=288, counted="DISTINCT caid"))
@@ -60,7 +59,7 @@ CONTACT_NETWORK_DEVICES_SQL = sql.contacts(sql.cells(bins=288, counted="DISTINCT
 
 def eligible_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that enter the contact network: those whose home tract has at least 50 devices that day."""
-    return contacts.eligible_homes(first_ping_homes(Dataset(spark, data_dir).pings()))
+    return contacts.eligible_homes(first_ping_homes(Dataset(spark, data_dir).pings()).drop("first_ts"))
 
 
 ELIGIBLE_HOMES_SQL = f"SELECT obs_date, caid, home AS cvegeo FROM {sql.residents()}"
@@ -78,7 +77,7 @@ RESIDENT_PINGS_SQL = f"""
 
 def copresence_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which home tracts are present in each tract in each five-minute bin."""
-    return contacts.copresence_cells(Dataset(spark, data_dir).pings(), eligible_homes(spark, data_dir))
+    return contacts.first_ping_cells(Dataset(spark, data_dir).pings())
 
 
 COPRESENCE_CELLS_SQL = f"""

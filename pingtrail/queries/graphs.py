@@ -120,5 +120,6 @@ def contact_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The densely mixing core of the contact network: each populated home tract's degree and core number."""
     pings = Dataset(spark, data_dir).pings()
     residents = eligible_homes(first_ping_homes(pings))
-    cores = cohesion.core_numbers(home_links(copresence_cells(pings, residents))).withColumnRenamed("node", "home")
+    links = home_links(copresence_cells(pings, residents, first_ts="first_ts"))
+    cores = cohesion.core_numbers(links).withColumnRenamed("node", "home")
     return residents.select("cvegeo").distinct().toDF("home").join(cores, "home", "left").fillna(0)
