@@ -15,7 +15,7 @@ from pingtrail.plans.backfill import RunReport
 from pingtrail.plans.homes import TRACT_HOMES, build_home_panel, publish_tract_homes, within_study_area
 from pingtrail.plans.visits import VISITS
 from pingtrail.sources.days import EVERY_DAY, Days
-from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.filesystem import Folder, unique_name
 from pingtrail.sources.parquet_tables import BY_DATE, ParquetTable
 from pingtrail.sources.pings import Locations, PingSource
 
@@ -70,8 +70,8 @@ class ContactTotals:
     def add(self, contacts: DataFrame, dates: Sequence[date]) -> None:
         """Write the next edition, which also includes ``contacts``, the daily networks of new ``dates``."""
         included = sorted([*self.dates(), *dates])
-        edition = f"edition-{len(included):06d}"
-        add_to_totals(self.read(), contacts).write.parquet(self._folder / edition, "overwrite")
+        edition = f"edition-{len(included):06d}-{unique_name()}"
+        add_to_totals(self.read(), contacts).write.parquet(self._folder / edition)
         self._folder.write_text(f"{edition}/_draft", "".join(f"{day}\n" for day in included))
         self._folder.move(f"{edition}/_draft", f"{edition}/{self._DATES}")
 

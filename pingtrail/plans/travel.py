@@ -57,12 +57,14 @@ def measure_nodes(spark: SparkSession, edges: str, output: str, days: Days = EVE
 def prepare_animation(spark: SparkSession, edges: str, output: str, days: Days = EVERY_DAY) -> DataFrame:
     """Write the frame-by-frame edge table (frames/) and the fixed node list (nodes.csv) for an animation.
 
-    Frames are numbered within a run, so a rerun replaces the whole animation.
+    Frames are numbered within a run, so a rerun into the same folder must cover all the dates that it holds.
     """
     rows, dates = OD_EDGES.select(spark, edges, days)
     folder = Folder(spark, output)
+    if others := set(FRAMES.dates(spark, folder / "frames")) - set(dates):
+        raise ValueError(f"{output} holds an animation that also covers {Days.of(others)}")
     write_sheet(travel.od_nodes(rows), folder / "nodes.csv", ["zone"])
-    return FRAMES.publish(travel.od_frames(rows), folder / "frames", dates + FRAMES.dates(spark, folder / "frames"))
+    return FRAMES.publish(travel.od_frames(rows), folder / "frames", dates)
 
 
 def release_od(

@@ -11,13 +11,14 @@ from pingtrail.operators.prepare import DEVICE_DAY, is_identified
 from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.parquet_tables import ParquetTable, column_names
-from pingtrail.sources.pings import PING_SCHEMA
 from pingtrail.sources.scratch import materialize
 from pingtrail.streaming.batch_log import BatchLog
 from pingtrail.streaming.feed import Feed
 
 TABLE = "table"
 
+_TRACK_SCHEMA = "caid string, utc_timestamp bigint, cve_ent string, cve_mun string, obs_date date"
+
 
 def job_folder(feed: Feed, output: str) -> Folder:
     """The job's output folder, with a table that can be read before the first ping has come."""
@@ -40,14 +41,14 @@ def upsert_updates(feed: Feed, updates: DataFrame, key: Sequence[str], table: Pa
 
 
 def revise_totals(feed: Feed, measure: Callable[[DataFrame], DataFrame], table: ParquetTable, output: str) -> DataFrame:
-    """Keep ``measure(pings)`` current, where it sums something over tracks into the table's last column.
+    """Keep ``measure(pings)`` current, where it sums something over municipal tracks into the table's last column.
 
     A ping that arrives out of order can change what its track added before. So for each track that a batch
     touches, the old contribution is withdrawn and the new one added; other tracks are not walked again. The pings
     lie in a table rather than in state per device, which a shared id would overflow.
     """
     folder = job_folder(feed, output)
-    history = BatchLog(feed.spark, folder / "pings", PING_SCHEMA)
+    history = BatchLog(feed.spark, folder / "tracks", _TRACK_SCHEMA)
     changes = BatchLog(feed.spark, folder / "changes", table.schema)
     *key, amount = column_names(table.schema)
 

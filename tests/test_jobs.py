@@ -141,8 +141,9 @@ def test_metrics_and_frames_pass_over_edge_files_without_rows(spark, pings, tmp_
     frames = travel.prepare_animation(spark, edges, str(output))
     assert rows_of(frames, "frame", "obs_date", "width") == [(0, DAY1, 0.1), (1, DAY3, 0.1)]
     assert (output / "nodes.csv").read_text() == "zone\n09_002\n09_003\n"
-    travel.prepare_animation(spark, edges, str(output), Days.of([DAY3]))
-    assert rows_of(travel.FRAMES.read(spark, str(output / "frames")), "frame", "obs_date") == [(0, DAY3)]
+    with pytest.raises(ValueError, match="also covers 2020-03-15"):
+        travel.prepare_animation(spark, edges, str(output), Days.of([DAY3]))
+    assert rows_of(travel.FRAMES.read(spark, str(output / "frames")), "frame", "obs_date") == [(0, DAY1), (1, DAY3)]
 
 
 def test_a_rerun_of_one_month_of_visits_leaves_the_others_alone(spark, tmp_path, output):
