@@ -105,7 +105,7 @@ OPTIONS = {
     "window_seconds": {"help": "length of a window"},
     "slide_seconds": {"help": "time between the starts of two windows"},
     "gap_seconds": {"help": "longest silence within a session"},
-    "name": {"choices": list(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": list(REPORTS), "metavar": "NAME", "help": "one of the reports below"},
     "data": {"help": "folder that holds pings.parquet and its companion tables"},
 }
 
@@ -140,6 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
         )
         options.set_defaults(command=command)
+        if command is report:
+            options.formatter_class = argparse.RawDescriptionHelpFormatter
+            options.epilog = "reports:" + "".join(f"\n  {name}\n      {run.__doc__}" for name, run in REPORTS.items())
         for parameter in _parameters(command):
             _add_option(options, parameter)
     return parser
