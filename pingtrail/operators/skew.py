@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # A key with about this many rows is given special treatment. No single handset reports that often in a day.
 HOT_KEY_ROWS = 100_000
@@ -31,12 +32,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in frequent)})")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
+    else:
+        content = F.octet_length(value) if isinstance(kind, (StringType, BinaryType)) else F.lit(0)
+    return 16 + F.coalesce(content, F.lit(0))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table``, uncompressed, is small enough to be sent to every executor."""
-    row_bytes = F.lit(16 * (len(table.columns) + 1))
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    row_bytes = sum((_value_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(16))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -48,9 +56,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with about one row per key, without sending a hot key to one task.
 
-    A lookup that is measured to be small is broadcast. Of a large one only the entries of hot keys are, and
-    the other rows are shuffled as usual. Both sides may be read more than once, so pass stored tables or
-    cheap views of them. ``how`` is an inner join or one of the left joins.
+    A lookup that is measured to be small is broadcast. Of a large one only the entries of hot keys are, which
+    are measured too, and the other rows are shuffled as usual. Both sides may be read more than once, so pass
+    stored tables or cheap views of them. ``how`` is an inner join or one of the left joins.
     """
     on = list(on)
     if fits_broadcast(lookup):
@@ -58,7 +66,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     hot = hot_keys(rows, on)
     if hot is None:
         return rows.join(lookup, on, how)
-    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), on, how)
+    in_place = rows.where(hot).join(broadcast_if_small(lookup.where(hot)), on, how)
     return rows.where(~hot).join(lookup, on, how).unionByName(in_place)
 
 

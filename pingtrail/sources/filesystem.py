@@ -75,14 +75,18 @@ class Folder:
         """Make a subfolder, with its parents."""
         self._files.mkdirs(self._locate(name))
 
-    def write_text(self, name: str, text: str = "") -> None:
-        """Write a small file, such as a marker or a lone header line."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file."""
         stream = self._files.create(self._locate(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str = "") -> None:
+        """Write a small text file, such as a marker or a lone header line."""
+        self.write_bytes(name, text.encode())
+
     def read_text(self, name: str) -> str:
         """Read a small file."""
         stream = self._files.open(self._locate(name))

@@ -28,7 +28,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder of this application's own, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = Folder(spark, _shared_folder(spark)).create_until_exit("pingtrail")
@@ -37,13 +38,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path whose contents last until the enclosing ``scratch_scope``, or else the application, ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{unique_name()}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{unique_name()}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes once it is done, so that a long-running job does not pile it up."""
-    folder = Folder(spark, _application_folder(spark))
+    folder = Folder(spark, application_folder(spark))
     with folder.staging("scope") as name:
         token = _scope.set(folder / name)
         try:
