@@ -28,10 +28,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def sample_tables():
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, sample_tables):
     """A copy of the sample tables with awkward rows mixed in."""
     folder = tmp_path_factory.mktemp("data")
-    write_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_with_odd_rows(sample_tables / "sf0.01", folder)
     return str(folder)
 
 
