@@ -54,4 +54,4 @@ def component_roots(links: DataFrame) -> DataFrame:
         shrunk = _moved_up(_moved_up(links, "high", parents), "low", parents).where(F.col("high") != F.col("low"))
         ends = F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")
         links = materialize(shrunk.select(*ends).distinct())
-    return links.toDF("node", "root") if roots is None else roots
+    return links.toDF("node", "root") if roots is None else roots.select("node", "root")

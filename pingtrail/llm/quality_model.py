@@ -62,7 +62,8 @@ def _labelled_lines(docs: DataFrame, labels: DataFrame, max_documents: int, max_
         return {"lines": pa.ListArray.from_arrays(lines.offsets, rows)}
 
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    verdicts = usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").cast("int").alias("good"))
+    worst = F.min("quality").cast("int").alias("good")
+    verdicts = usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(worst)
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = texts_of(docs).join(F.broadcast(sample), "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
     described = map_texts(texts, describe, "draw bigint, good int, lines array<binary>")

@@ -69,7 +69,7 @@ def _words_in_repeats(words: Column, window: int = 3) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def with_twin(runs: Column) -> Column:
-            return F.filter(ordered, lambda _, at: (runs[at] == F.get(runs, at - 1)) | (runs[at] == F.get(runs, at + 1)))
+            return F.filter(ordered, lambda _, at: runs[at].isin(F.get(runs, at - 1), F.get(runs, at + 1)))
 
         return let(F.transform(ordered, lambda run: F.substring_index(run, " ", window)), with_twin)
 

@@ -153,7 +153,8 @@ def fingerprint_links(distinct: DataFrame, rules: SimHashRules = SimHashRules())
 
 def fingerprint_groups(prints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Add ``component_id`` to stored ``doc_id, fingerprint`` rows: the smallest id that chains of links lead to."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
     roots = component_roots(fingerprint_links(distinct, rules)).withColumnRenamed("node", "fingerprint")
     rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("rows").alias("size"))
