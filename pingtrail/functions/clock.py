@@ -45,6 +45,11 @@ def utc_hour(instant: str = "utc_timestamp") -> Column:
     return (F.pmod(instant, F.lit(DAY)) / HOUR).cast("int")
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC date of an instant."""
+    return F.date_from_unix_date(F.floor(instant / DAY).cast("int"))
+
+
 def is_weekend() -> Column:
     """Whether ``obs_date`` is a Saturday or a Sunday."""
     return F.weekday("obs_date") >= 5

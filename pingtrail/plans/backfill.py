@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pingtrail.sources.csv_files import DailyCsv
 from pingtrail.sources.days import Days
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.pings import PingSource
+from pingtrail.sources.pings import MissingColumns, PingSource
 from pingtrail.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ class RunReport:
 def _failing_dates(dates: Sequence[date], action: Callable[[Sequence[date]], None]) -> list[date]:
     try:
         action(dates)
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, MissingColumns) as error:
         if len(dates) == 1:
             log.error("Could not process %s: %s", dates[0], " ".join(str(error).splitlines()[:2]))
             return list(dates)
@@ -58,18 +58,11 @@ def run_past_failures(dates: Sequence[date], action: Callable[[Sequence[date]],
     return [day for group in groups for day in _failing_dates(group, action)]
 
 
-def backfill(
-    source: PingSource, compute: Callable[[DataFrame], DataFrame], files: DailyCsv, output: str, days: Days
+def catch_up(
+    source: PingSource, finished: list[date], days: Days, write: Callable[[Sequence[date]], None]
 ) -> RunReport:
-    """Write ``compute(pings)`` for the chosen dates that have input but no finished output."""
-
-    def write(dates: Sequence[date]) -> None:
-        with scratch_scope(source.spark):
-            files.write(compute(source.read(Days.of(dates))), output, dates)
-
-    Folder(source.spark, output).create()
-    finished = files.dates(source.spark, output, days)
-    pending = sorted(set(source.dates(days)) - set(finished))
+    """Call ``write`` on the chosen dates that have input but are not ``finished``."""
+    pending = source.dates(days, but=set(finished))
     failed = run_past_failures(pending, write)
     report = RunReport(
         written=sorted(set(pending) - set(failed)),
@@ -77,10 +70,27 @@ def backfill(
         missing=days.absent_from(finished + pending),
         failed=failed,
     )
-    log.info("Backfill of %s: %s", output, report)
+    if report.missing:
+        log.warning("No pings for %s", Days.of(report.missing))
     return report
 
 
+def backfill(
+    source: PingSource, compute: Callable[[DataFrame], DataFrame], files: DailyCsv, output: str, days: Days
+) -> RunReport:
+    """Write ``compute(pings)`` for the chosen dates that have input but no finished output.
+
+    A date fails if one of its files is unreadable or lacks a column that ``compute`` uses.
+    """
+
+    def write(dates: Sequence[date]) -> None:
+        with scratch_scope(source.spark):
+            files.write(compute(source.read(Days.of(dates))), output, dates)
+
+    Folder(source.spark, output).create()
+    return catch_up(source, files.dates(source.spark, output, days), days, write)
+
+
 def with_run_number(rows: DataFrame, runs: Sequence[RunReport]) -> DataFrame:
     """Add ``run``, the position from 1 of the last run that wrote the row's date."""
     wrote = [F.when(Days.of(run.written).include(F.col("obs_date")), number) for number, run in enumerate(runs, 1)]

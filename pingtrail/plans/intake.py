@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail.operators import prepare, quality
+from pingtrail.plans.backfill import RunReport, catch_up
 from pingtrail.sources.days import EVERY_DAY, Days, dates_in
-from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.filesystem import SUCCESS_MARKER, Folder
 from pingtrail.sources.lookups import read_allowlist, write_lookup
-from pingtrail.sources.parquet_tables import ParquetTable
+from pingtrail.sources.parquet_tables import BY_DAY, ParquetTable
 from pingtrail.sources.pings import (
     DAY_FOLDER_GLOB,
     PING_SCHEMA,
@@ -30,9 +31,13 @@ QUARANTINE = ParquetTable(f"{PING_SCHEMA}, verdict string")
 _MERGE_AREA, _PREPARED = "_merging", "prepared"
 
 
-def _store(source: PingSource, rows: DataFrame, output: str, dates: Sequence[date]) -> DataFrame:
+def _refuse_input_as_output(source: PingSource, output: str) -> None:
     if Folder(source.spark, output).uri() in {Folder(source.spark, path).uri() for path in source.paths}:
         raise ValueError(f"Writing to {output} would overwrite the input")
+
+
+def _store(source: PingSource, rows: DataFrame, output: str, dates: Sequence[date]) -> DataFrame:
+    _refuse_input_as_output(source, output)
     write_pings(rows, output, dates)
     return PingSource(source.spark, output).read(Days.of(dates))
 
@@ -44,6 +49,30 @@ def store_pings(spark: SparkSession, pings: Locations, output: str, days: Days =
     return _store(source, rows, output, dates)
 
 
+def import_archive(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> RunReport:
+    """Copy an archive whose schemas have drifted into uniform day folders, skipping the dates that are finished.
+
+    Integer codes become text, and extra columns are left behind. A date with a file that is unreadable or lacks a
+    column fails as a whole, and a later run picks it up once it has been repaired.
+    """
+    source, store = PingSource(spark, pings), Folder(spark, output)
+    _refuse_input_as_output(source, output)
+
+    def write(dates: Sequence[date]) -> None:
+        rows = source.read(Days.of(dates), all_columns=True)
+        with store.staging() as staging:
+            write_pings(rows, store / f"{staging}/days")
+            for name in (day.strftime(BY_DAY.folder) for day in dates):
+                store.create(f"{staging}/days/{name}")
+                store.replace(f"{staging}/days/{name}", name)
+                store.write_text(f"{name}/{SUCCESS_MARKER}")
+
+    store.create()
+    stored = BY_DAY.partitions(store).items()
+    finished = {day for name, day in stored if day in days and store.has(f"{name}/{SUCCESS_MARKER}")}
+    return catch_up(source, sorted(finished), days, write)
+
+
 def extract_catalog(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> DataFrame:
     """Write every tract seen in the pings to todos_agebs.csv, which loads as an allow-list."""
     path = Folder(spark, output) / "todos_agebs.csv"
@@ -73,11 +102,10 @@ def extract_sample(
 def validate_pings(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> DataFrame:
     """Store sound pings under valid/ and the others, unchanged and with their verdict, under quarantine/.
 
-    Returns the number of stored rows per date and verdict.
+    Nothing is written if a file of the chosen dates lacks a column. Returns the stored rows per date and verdict.
     """
     source, folder = PingSource(spark, pings), Folder(spark, output)
-    source.require_columns()
-    rows, dates = source.select(days)
+    rows, dates = source.select(days, all_columns=True)
     checked = rows.withColumn("verdict", quality.verdict())
     sound = F.col("verdict") == quality.VALID
     valid = _store(source, checked.where(sound), folder / "valid", dates).withColumn("verdict", F.lit(quality.VALID))
@@ -89,11 +117,14 @@ def _swap_in_prepared_days(store: Folder) -> None:
     """Move the day folders of every fully prepared merge into place, also those that a stopped run left."""
     for marker in store.glob(f"{_MERGE_AREA}-*/{_PREPARED}"):
         prepared = f"{marker.removesuffix(_PREPARED)}days/"
-        for day in store.glob(prepared + DAY_FOLDER_GLOB):
-            store.replace(day, day.removeprefix(prepared))
+        stored = BY_DAY.partitions(store)
+        for name in (day.removeprefix(prepared) for day in store.glob(prepared + DAY_FOLDER_GLOB)):
+            for spelling in (other for other, day in stored.items() if day == BY_DAY.date_of(name)):
+                store.retire(spelling)
+            store.move(prepared + name, name)
 
 
-def merge_late_pings(spark: SparkSession, late: str, store: str) -> DataFrame:
+def merge_late_pings(spark: SparkSession, late: str, store: str, days: Days = EVERY_DAY) -> DataFrame:
     """Upsert late, resent and re-located pings into day folders, rewriting only the days they belong to.
 
     All new day folders are written aside before the first is swapped in, and a rerun first completes a swap
@@ -103,7 +134,7 @@ def merge_late_pings(spark: SparkSession, late: str, store: str) -> DataFrame:
     if folder.has(STREAM_LOG) or not all(entry.name.startswith("year=") for entry in folder.entries()):
         raise ValueError(f"{store} is not a batch store of day folders; copy it with store_pings first")
     _swap_in_prepared_days(folder)
-    versions = materialize(quality.latest_versions(read_late_pings(spark, late)))
+    versions = materialize(quality.latest_versions(read_late_pings(spark, late, days)))
     affected = PingSource(spark, store).read(Days.of(dates_in(versions)))
     applied = materialize(quality.with_replaces(versions, affected))
     with folder.staging(_MERGE_AREA) as staging:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -14,19 +15,24 @@ from pingtrail.sources.scratch import application_folder
 _PACKAGE = Path(__file__).resolve().parent
 _ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 _served_applications: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package's modules to all executors, once per application, by way of the shared folder."""
-    context = spark.sparkContext
-    # A package that was itself loaded from an archive came with --py-files, and the executors have it already.
-    if context.applicationId in _served_applications or not _PACKAGE.is_dir():
-        return
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, application_folder(spark))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
-    _served_applications.add(context.applicationId)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's modules to all executors, once per application, by way of the shared folder."""
+    context = spark.sparkContext
+    with _SHIPPING:
+        # A package that was itself loaded from an archive came with --py-files, and the executors have it already.
+        if context.applicationId not in _served_applications and _PACKAGE.is_dir():
+            folder = Folder(spark, application_folder(spark))
+            folder.write_bytes(_ARCHIVE, _zipped_modules())
+            context.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
+            _served_applications.add(context.applicationId)

@@ -21,8 +21,8 @@ from pingtrail.sources.parquet_tables import column_names
 
 _DATE_SUFFIX = r"_(\d{4}_\d{2}_\d{2})\.csv"
 
-# Spark reads "" as null unless the null marker is something else. This code point is not valid in text.
-_UNUSED_NULL_MARKER = "\uffff"
+# Spark reads "" as null unless the null marker is something else. These code points are not valid in text.
+_UNUSED_NULL_MARKER = "\uffff\ufffe\ufdd0 no value \ufdef\ufffe\uffff"
 
 # On a local disk Hadoop puts a checksum beside each file, and refuses to read the file once someone has edited it.
 _NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
@@ -80,7 +80,10 @@ class DailyCsv:
         folder = Folder(frame.sparkSession, path)
         with folder.staging() as staging:
             _csv_writer(rows).partitionBy("obs_date").csv(folder / f"{staging}/days")
+            earlier = self._finished(folder, EVERY_DAY) if self.reads else {}
             for day in dates:
+                if earlier.get(day, self.name(day)) != self.name(day):
+                    folder.retire(earlier[day])
                 self._move_into_place(folder, f"{staging}/days/obs_date={day}", self.name(day), columns)
 
     def publish(self, frame: DataFrame, path: str, dates: Sequence[date]) -> DataFrame:
@@ -122,6 +125,12 @@ class DailyCsv:
         """The chosen dates that have a finished output."""
         return sorted(self._finished(Folder(spark, path), days))
 
+    def withdraw(self, spark: SparkSession, path: str, days: Days) -> None:
+        """Retire the outputs of dates that a rerun has no input for any more."""
+        folder = Folder(spark, path)
+        for name in self._finished(folder, days).values():
+            folder.retire(name)
+
     def read(self, spark: SparkSession, path: str, days: Days = EVERY_DAY) -> DataFrame:
         """The rows of the chosen dates, with ``obs_date`` first. Other files and missing days are passed over."""
         folder = Folder(spark, path)

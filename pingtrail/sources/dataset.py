@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.lookups import write_lookup
-from pingtrail.sources.pings import DAY_FOLDER_GLOB, PingSource, write_pings
+from pingtrail.sources.pings import DAY_FOLDER_GLOB, PingLocation, PingSource, write_pings
 from pingtrail.sources.scratch import scratch_path
 
 SCHEMAS = {
@@ -21,23 +23,46 @@ SCHEMAS = {
 
 
 @dataclass(frozen=True)
+class Study:
+    """The folder of ``data`` that a report runs on, the ``days`` whose pings it sees, and the dates that it turns on.
+
+    Travel is compared with the week from ``baseline_week`` on, and an outbreak begins at midnight UTC of
+    ``outbreak_start``. No model learns from declared homes or from pings of the ``held_out`` dates or later.
+    """
+
+    data: str
+    days: Days = EVERY_DAY
+    baseline_week: date = date(2020, 3, 15)
+    outbreak_start: date = date(2020, 3, 15)
+    held_out_answers: date = date(2020, 3, 27)
+    held_out_pings: date = date(2020, 4, 1)
+
+
+# A plain folder stands for a study of all its dates.
+DataFolder = str | Study
+
+
 class Dataset:
     """Access to the tables of one folder, as DataFrames or in the file forms that jobs take."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: DataFolder) -> None:
+        self.spark, self.study = spark, folder if isinstance(folder, Study) else Study(folder)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return posixpath.join(self.folder, f"{name}.parquet")
+        return posixpath.join(self.study.data, f"{name}.parquet")
+
+    def location(self, name: str = "pings") -> PingLocation:
+        """A table of pings, limited to the study's dates."""
+        return PingLocation(self.path(name), self.study.days)
 
     def table(self, name: str) -> DataFrame:
         """A companion table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def pings(self) -> DataFrame:
-        """All pings."""
-        return PingSource(self.spark, self.path("pings")).read()
+        """The pings of the study's dates."""
+        return PingSource(self.spark, self.location()).read()
 
     def export_day_folders(self) -> str:
         """Lay the pings out in new day folders and return their location."""
@@ -45,10 +70,10 @@ class Dataset:
         write_pings(self.pings(), path)
         return path
 
-    def day_folders(self) -> str:
+    def day_folders(self) -> PingLocation:
         """The location of the pings in day folders, into which they are copied unless they already lie so."""
-        path = self.path("pings")
-        return path if Folder(self.spark, path).glob(DAY_FOLDER_GLOB) else self.export_day_folders()
+        in_folders = Folder(self.spark, self.path("pings")).glob(DAY_FOLDER_GLOB)
+        return self.location() if in_folders else PingLocation(self.export_day_folders())
 
     def export_sheet(self, name: str) -> str:
         """Write a tract lookup, with all its columns, as a new CSV sheet and return its location."""

@@ -59,6 +59,9 @@ class Days:
     def __contains__(self, day: date) -> bool:
         return self.named is None or day in self.named
 
+    def __and__(self, other: Days) -> Days:
+        return other if self.named is None else Days.of(day for day in self.named if day in other)
+
     def __str__(self) -> str:
         if self.named is None:
             return "all"
@@ -85,6 +88,13 @@ class Days:
             return sorted(self.named - present)
         return Days.between(min(present), max(present)).absent_from(present) if present else []
 
+    def left_empty(self, present: Collection[date]) -> Days:
+        """The chosen dates that are not ``present``. Of every date, these are the other days of the same months."""
+        if self.named is not None:
+            return Days(self.named.difference(present))
+        months = {day.isoformat()[:7] for day in present}
+        return Days.of(day for month in months for day in Days.month(month).absent_from(present))
+
     def log_missing(self, present: Collection[date], what: str) -> None:
         """Warn of the chosen dates for which there are no ``what``."""
         if not present:

@@ -101,10 +101,14 @@ class Folder:
         if self.has(target) or not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"Could not move {self / source} to {self / target}")
 
+    def retire(self, name: str) -> None:
+        """Take a file or folder out of use. It is kept under ``_superseded``, so that a bad run can be undone."""
+        self.move(name, f"_superseded/{name}/{unique_name()}")
+
     def replace(self, source: str, target: str) -> None:
-        """Put ``source`` in the place of ``target``. An earlier edition is kept under ``_superseded``."""
+        """Put ``source`` in the place of ``target``, whose earlier edition is retired."""
         if self.has(target):
-            self.move(target, f"_superseded/{target}/{unique_name()}")
+            self.retire(target)
         self.move(source, target)
 
     @contextmanager

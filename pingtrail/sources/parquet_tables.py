@@ -27,6 +27,18 @@ class Layout:
         """The partition columns."""
         return [level.partition("=")[0] for level in self.folder.split("/")]
 
+    def date_of(self, name: str) -> date | None:
+        """The date, or the first day of the month, that a partition's name spells, padded or not; else None."""
+        try:
+            return datetime.strptime(name, self.folder).date()
+        except ValueError:
+            return None
+
+    def partitions(self, table: Folder) -> dict[str, date]:
+        """The date of each partition of a stored table."""
+        names = table.glob("/".join(f"{column}=*" for column in self.columns))
+        return {name: day for name in names if (day := self.date_of(name))}
+
 
 def _in_months_of(dates: Sequence[date]) -> Column:
     return F.concat("year", "month").isin(sorted({f"{day:%Y%m}" for day in dates}))
@@ -81,5 +93,11 @@ class ParquetTable:
 
     def dates(self, spark: SparkSession, path: str) -> list[date]:
         """The dates, or the first days of the months, that have a partition."""
-        names = Folder(spark, path).glob("/".join(f"{column}=*" for column in self.layout.columns))
-        return sorted(datetime.strptime(name, self.layout.folder).date() for name in names)
+        return sorted(set(self.layout.partitions(Folder(spark, path)).values()))
+
+    def withdraw(self, spark: SparkSession, path: str, days: Days) -> None:
+        """Retire the partitions of dates that a rerun has no input for any more."""
+        folder = Folder(spark, path)
+        for name, day in self.layout.partitions(folder).items():
+            if day in days:
+                folder.retire(name)

@@ -1,14 +1,17 @@
 """The ping data set.
 
 A ping location is either a tree of ``year=/month=/day=`` folders, where a ping's date is its folder's, or a
-plain Parquet table with an ``obs_date`` column. The date is never derived from the ping's instant.
+plain Parquet table with an ``obs_date`` column. The date is never derived from the ping's instant. A date may have
+several folders, such as ``month=3`` beside ``month=03``. Folders whose names are no dates are reported and left out.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+import logging
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from pingtrail.functions.clock import date_from_parts, date_parts
 from pingtrail.sources.days import EVERY_DAY, Days, dates_in
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.parquet_tables import BY_DAY, ParquetTable, column_names
+from pingtrail.sources.ping_files import PingFiles, read_ping_files
+
+log = logging.getLogger(__name__)
 
 REPORT_COLUMNS = ["caid", "utc_timestamp", "cve_ent", "cve_mun", "cvegeo"]
 PING_COLUMNS = [*REPORT_COLUMNS, "obs_date"]
@@ -24,8 +30,6 @@ REPORT_SCHEMA = "caid string, utc_timestamp bigint, cve_ent string, cve_mun stri
 PING_SCHEMA = f"{REPORT_SCHEMA}, obs_date date"
 LATE_PING_SCHEMA = f"batch_id bigint, received_at timestamp, {PING_SCHEMA}"
 
-Locations = str | Sequence[str]
-
 # Pings mostly come in date order, so they are written as they lie rather than shuffled by date first.
 DAY_FOLDERS = ParquetTable(f"{REPORT_SCHEMA}, year string, month string, day string", BY_DAY, rebalance=False)
 DAY_FOLDER_GLOB = "year=*/month=*/day=*"
@@ -34,64 +38,97 @@ DAY_FOLDER_GLOB = "year=*/month=*/day=*"
 STREAM_LOG = "_spark_metadata"
 
 
+class MissingColumns(ValueError):
+    """Ping files lack a column that is required."""
+
+
+@dataclass(frozen=True)
+class PingLocation:
+    """A location of which only some ``days`` are to be seen."""
+
+    path: str
+    days: Days = EVERY_DAY
+
+
+Locations = str | PingLocation | Sequence[str | PingLocation]
+
+
 class _DayFolders:
-    def __init__(self, spark: SparkSession, root: Folder, names: list[str]) -> None:
+    def __init__(self, spark: SparkSession, root: Folder, names: list[str], days: Days) -> None:
         self._spark, self._root = spark, root
-        self._names = {datetime.strptime(name, BY_DAY.folder).date(): name for name in names}
+        dated = {name: BY_DAY.date_of(name) for name in names}
+        if strays := [name for name, day in dated.items() if day is None]:
+            log.warning("Passing over folders of %s that are no dates: %s", root.path, ", ".join(strays))
+        self._dates = {name: day for name, day in dated.items() if day and day in days}
 
-    def dates(self, days: Days) -> list[date]:
-        return [day for day, name in self._names.items() if day in days and self._root.holds_data(name)]
+    def dates(self, days: Days, but: Collection[date]) -> list[date]:
+        wanted = ((name, day) for name, day in self._dates.items() if day in days and day not in but)
+        return [day for name, day in wanted if self._root.holds_data(name)]
 
-    def read(self, days: Days) -> DataFrame:
-        reader = self._spark.read.schema(DAY_FOLDERS.schema)
-        if self._root.has(STREAM_LOG):
-            rows = reader.parquet(self._root.path).where(days.include(date_from_parts()))
-        else:
-            chosen = [self._root / name for day, name in self._names.items() if day in days]
-            rows = reader.option("basePath", self._root.path).parquet(*chosen)
-        return rows.select(*REPORT_COLUMNS, date_from_parts().alias("obs_date"))
+    def read(self, days: Days) -> PingFiles:
+        chosen = {self._root / name: day for name, day in self._dates.items() if day in days}
+        from_stream = self._root.has(STREAM_LOG)
+        paths = [self._root.path] if from_stream else sorted(chosen, key=chosen.get)
+        rows, lacking = read_ping_files(self._spark, DAY_FOLDERS.schema, paths, self._root.path)
+        if from_stream:
+            rows = rows.where(BY_DAY.holding(list(chosen.values())))
+        return PingFiles(rows.select(*REPORT_COLUMNS, date_from_parts().alias("obs_date")), lacking)
 
 
 class _PlainTable:
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._rows = spark.read.schema(PING_SCHEMA).parquet(path)
+    def __init__(self, spark: SparkSession, root: Folder, days: Days) -> None:
+        self._spark, self._root, self._days = spark, root, days
 
-    def dates(self, days: Days) -> list[date]:
-        return dates_in(self.read(days))
+    def _within(self, rows: DataFrame, days: Days) -> DataFrame:
+        return rows.where((self._days & days).include(F.col("obs_date")))
 
-    def read(self, days: Days) -> DataFrame:
-        return self._rows.where(days.include(F.col("obs_date")))
+    def dates(self, days: Days, but: Collection[date]) -> list[date]:
+        rows = self._spark.read.schema("obs_date date").parquet(self._root.path)
+        return [day for day in dates_in(self._within(rows, days)) if day not in but]
 
+    def read(self, days: Days) -> PingFiles:
+        base = self._root.path if self._root.has_folder("") else None
+        rows, lacking = read_ping_files(self._spark, PING_SCHEMA, [self._root.path], base)
+        return PingFiles(self._within(rows, days), lacking)
 
-def _open(spark: SparkSession, path: str) -> _DayFolders | _PlainTable:
-    root = Folder(spark, path)
+
+def _open(spark: SparkSession, location: PingLocation) -> _DayFolders | _PlainTable:
+    root = Folder(spark, location.path)
     if not root.has():
-        raise FileNotFoundError(f"There are no pings at {path}")
+        raise FileNotFoundError(f"There are no pings at {location.path}")
     names = root.glob(DAY_FOLDER_GLOB)
-    return _DayFolders(spark, root, names) if names else _PlainTable(spark, path)
+    return _DayFolders(spark, root, names, location.days) if names else _PlainTable(spark, root, location.days)
 
 
 class PingSource:
     """One or several ping locations, read as one table with a declared schema."""
 
-    def __init__(self, spark: SparkSession, paths: Locations) -> None:
-        self.spark = spark
-        self.paths = [paths] if isinstance(paths, str) else list(paths)
-        self._locations = [_open(spark, path) for path in self.paths]
+    def __init__(self, spark: SparkSession, locations: Locations) -> None:
+        given = [locations] if isinstance(locations, (str, PingLocation)) else locations
+        places = [PingLocation(place) if isinstance(place, str) else place for place in given]
+        self.spark, self.paths = spark, [place.path for place in places]
+        self._locations = [_open(spark, place) for place in places]
+
+    def dates(self, days: Days = EVERY_DAY, but: Collection[date] = ()) -> list[date]:
+        """The chosen dates that have input, ``but`` for some whose folders are not to be opened."""
+        return sorted({day for location in self._locations for day in location.dates(days, but)})
 
-    def dates(self, days: Days = EVERY_DAY) -> list[date]:
-        """The chosen dates that have input."""
-        return sorted({day for location in self._locations for day in location.dates(days)})
+    def read(self, days: Days = EVERY_DAY, all_columns: bool = False) -> DataFrame:
+        """Every row of the chosen dates. The files of other day folders are not even listed.
 
-    def read(self, days: Days = EVERY_DAY) -> DataFrame:
-        """Every row of the chosen dates. The files of other day folders are not even listed."""
-        return functools.reduce(DataFrame.unionByName, (location.read(days) for location in self._locations))
+        If a file lacks a column, a job that uses the column fails; with ``all_columns`` this call does.
+        """
+        parts = [location.read(days) for location in self._locations]
+        gaps = [f"{file} lacks the column {name}" for part in parts for name, file in part.lacking.items()]
+        if all_columns and gaps:
+            raise MissingColumns("; ".join(gaps))
+        return functools.reduce(DataFrame.unionByName, (part.rows for part in parts))
 
-    def select(self, days: Days) -> tuple[DataFrame, list[date]]:
+    def select(self, days: Days, all_columns: bool = False) -> tuple[DataFrame, list[date]]:
         """The rows and dates for a job to work on. Missing dates are logged and passed over."""
-        dates = self.dates(days)
+        rows, dates = self.read(days, all_columns), self.dates(days)
         days.log_missing(dates, "pings")
-        return self.read(days), dates
+        return rows, dates
 
     def require(self, days: Days) -> DataFrame:
         """Like ``read``, but an error if no file matches any of the chosen dates."""
@@ -100,26 +137,16 @@ class PingSource:
             raise FileNotFoundError(f"No ping file in {', '.join(self.paths)} matches the dates {days}")
         return rows
 
-    def require_columns(self) -> None:
-        """Fail if a location lacks a ping column, which the declared schema would quietly fill with nulls."""
-        for path in self.paths:
-            _require_columns(self.spark, path, PING_COLUMNS)
-
 
 def write_pings(pings: DataFrame, path: str, dates: Iterable[date] = ()) -> None:
     """Store pings under zero-padded day folders, replacing only the dates that they cover."""
     DAY_FOLDERS.write(pings.withColumns(date_parts()), path, dates)
 
 
-def read_late_pings(spark: SparkSession, path: str) -> DataFrame:
+def read_late_pings(spark: SparkSession, path: str, days: Days = EVERY_DAY) -> DataFrame:
     """Pings that came after their day was closed, with the ``batch_id`` and ``received_at`` of their delivery."""
-    _require_columns(spark, path, column_names(LATE_PING_SCHEMA))
-    return spark.read.schema(LATE_PING_SCHEMA).parquet(path)
-
-
-def _require_columns(spark: SparkSession, path: str, required: Sequence[str]) -> None:
-    present = {name.lower() for name in spark.read.parquet(path).columns}
-    if {"year", "month", "day"} <= present:
-        present.add("obs_date")
-    if lacking := [name for name in required if name not in present]:
-        raise ValueError(f"The pings at {path} lack the columns {', '.join(lacking)}")
+    base = path if Folder(spark, path).has_folder("") else None
+    rows, lacking = read_ping_files(spark, LATE_PING_SCHEMA, [path], base)
+    if lacking:
+        raise MissingColumns(f"The late pings at {path} lack the columns {', '.join(lacking)}")
+    return rows.select(column_names(LATE_PING_SCHEMA)).where(days.include(F.col("obs_date")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage of a loop and spares a result that is used twice from being computed twice.
     Unlike a row checkpoint, a Parquet table can be read by column and tells the planner its true size.
     """
-    path = scratch_path(frame.sparkSession, "table")
+    return _stored(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Scratchpad:
+    """The state of a loop: each table that it stores frees the one before, so a long loop takes no more room."""
+
+    def __init__(self) -> None:
+        self._held = ExitStack()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``. The table that the last call returned can no longer be read."""
+        spark, held = frame.sparkSession, ExitStack()
+        folder = Folder(spark, _scope.get() or application_folder(spark))
+        stored = _stored(frame, folder / f"{held.enter_context(folder.staging('turn'))}/table")
+        self.clear()
+        self._held = held
+        return stored
+
+    def clear(self) -> None:
+        """Free the table that is held."""
+        self._held.close()

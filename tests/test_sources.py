@@ -11,7 +11,7 @@ from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.lookups import read_allowlist, read_cluster_map, write_lookup
 from pingtrail.sources.parquet_tables import ParquetTable
 from pingtrail.sources.pings import PingSource
-from pingtrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
+from pingtrail.sources.scratch import CHECKPOINT_SETTING, Scratchpad, materialize, scratch_scope
 from tests.odd_rows import IDS
 from tests.support import DAY1, DAY2, DAY3, DAY4, X, Y, assert_same_rows, day_folders, files_under, frame, ping, rows_of
 
@@ -57,7 +57,7 @@ def test_a_selection_without_files_fails_clearly(spark, tmp_path):
 
 
 def test_any_text_survives_the_daily_files(spark, tmp_path):
-    rows = [(DAY1, caid, home) for caid in IDS for home in IDS]
+    rows = [(DAY1, caid, home) for caid in [*IDS, "\uffff"] for home in IDS]
     stored = TRACT_HOMES.publish(frame(spark, rows, f"obs_date date, {TRACT_HOMES.schema}"), str(tmp_path), [DAY1])
     assert_same_rows(rows_of(stored), rows)
 
@@ -140,3 +140,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spa
         stored = Path(file.removeprefix("file:"))
         assert stored.exists() and stored.is_relative_to(shared.removeprefix("file:"))
     assert not stored.exists()
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    pad = Scratchpad()
+    first = pad.keep(spark.range(3).coalesce(1))
+    (file,) = first.inputFiles()
+    second = pad.keep(first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(1,), (2,), (3,)] and not Path(file.removeprefix("file:")).exists()
