@@ -34,7 +34,7 @@ def located(pings: DataFrame, zoning: Zoning) -> DataFrame:
 
 def restrict_to_zones(pings: DataFrame, allowlist: DataFrame) -> DataFrame:
     """The pings whose tract is on the allow-list. Null and repeated entries have no effect."""
-    return join_lookup(pings, allowlist.select("cvegeo"), ["cvegeo"], "left_semi").select(pings.columns)
+    return join_lookup(pings, allowlist.select("cvegeo").distinct(), ["cvegeo"], "left_semi").select(pings.columns)
 
 
 def in_clock_window(pings: DataFrame, start_hour: int, end_hour: int, time_zone: str = UTC) -> DataFrame:

@@ -21,12 +21,18 @@ MAX_HOT_KEYS = 20_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def sampled(rows: DataFrame) -> tuple[DataFrame, float]:
+    """A small sample of ``rows``, and how many of its rows make a key hot."""
+    rate = min(1.0, SAMPLE_HITS / HOT_KEY_ROWS)
+    return rows.sample(fraction=rate, seed=0), HOT_KEY_ROWS * rate
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the keys that a sample of ``rows`` shows to be very frequent; None if there are none."""
     digest = f"xxhash64({', '.join(keys)})"
-    rate = min(1.0, SAMPLE_HITS / HOT_KEY_ROWS)
-    sampled = rows.select(*keys).sample(fraction=rate, seed=0).groupBy(F.expr(digest).alias("digest")).count()
-    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * rate).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    sample, hot_from = sampled(rows.select(*keys))
+    counts = sample.groupBy(F.expr(digest).alias("digest")).count()
+    frequent = counts.where(F.col("count") >= hot_from).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not frequent:
         return None
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in frequent)})")

@@ -1,24 +1,28 @@
 """Tracks: the pings of one device on one date, ordered by time and then by zone.
 
-An ordinary track is short, and one window over it does all per-device work in a single shuffle. The track of
-an id that many handsets share can be billions of pings long. Such tracks are cut into slices of a minute that
-are walked in parallel, each starting from a one-row summary of the slices before it.
+An ordinary track is short, and one window over it does all per-device work in a single shuffle. The track of an id
+that many handsets share can be billions of pings long. Such tracks are cut into slices at the instants of sampled
+pings, and the pings at a cut are also handed to the slice after it. Every slice thus knows the ping before its first,
+and all tracks, long and short, are still walked in one scan and one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pingtrail.functions.clock import rounded_down
 from pingtrail.functions.zones import Zoning
 from pingtrail.operators.prepare import DEVICE_DAY, located
-from pingtrail.operators.skew import hot_keys, spread
+from pingtrail.operators.skew import MAX_HOT_KEYS, join_lookup, sampled
 from pingtrail.sources.scratch import materialize
 
-SLICE_SECONDS = 60
+# A long track has at most this many cuts, one in each equal stretch of the time that it spans.
+CUTS = 256
+# If a stretch holds more than this share of a long track, its pings crowd into few seconds.
+CROWDED_SHARE = 0.1
 
 _ORDER = ["utc_timestamp", "zone"]
 _SLICE = [*DEVICE_DAY, "slice"]
@@ -35,6 +39,8 @@ def _so_far(keys: list[str]) -> WindowSpec:
 class WholeTracks:
     """Order-dependent columns for tracks that fit in a task."""
 
+    part = DEVICE_DAY
+
     def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, under each keyword's name, the preceding row's value of a column."""
         return rows.withColumns({name: F.lag(source).over(_in_order(DEVICE_DAY)) for name, source in columns.items()})
@@ -45,7 +51,9 @@ class WholeTracks:
 
 
 class SlicedTracks:
-    """The same columns as ``WholeTracks`` gives, for tracks of any length."""
+    """The same columns as ``WholeTracks`` gives, for rows that have a ``slice`` if their track is long."""
+
+    part = _SLICE
 
     def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, under each keyword's name, the preceding row's value of a column."""
@@ -59,20 +67,51 @@ class SlicedTracks:
         """Add the number of rows up to and including this one that meet ``condition``."""
         count = F.count_if(condition)
         sliced = self._with_carry(rows, count, lambda summary, slices: F.sum(summary).over(slices) - summary)
-        return sliced.select(*rows.columns, (F.col("carry") + count.over(_so_far(_SLICE))).alias(name))
+        return sliced.select(*rows.columns, (F.zeroifnull("carry") + count.over(_so_far(_SLICE))).alias(name))
 
     @staticmethod
     def _with_carry(rows: DataFrame, summary: Column, carry: Callable[[Column, WindowSpec], Column]) -> DataFrame:
-        sliced = rows.withColumn("slice", rounded_down(SLICE_SECONDS))
-        summaries = sliced.groupBy(*_SLICE).agg(summary.alias("summary"))
+        rows = materialize(rows)
+        summaries = rows.where(F.col("slice").isNotNull()).groupBy(*_SLICE).agg(summary.alias("summary"))
         carried = carry(F.col("summary"), Window.partitionBy(*DEVICE_DAY).orderBy("slice"))
-        # The hint makes sure that the rows stay partitioned by slice, and not by track as the summaries are.
-        carries = summaries.select(*_SLICE, carried.alias("carry")).hint("shuffle_hash")
-        return spread(sliced, *_SLICE).join(carries, _SLICE)
+        return join_lookup(rows, materialize(summaries.select(*_SLICE, carried.alias("carry"))), _SLICE, "left")
 
 
 Tracks = WholeTracks | SlicedTracks
 
+_STRETCH = f"int(least(greatest((utc_timestamp - span[0]) / (span[1] - span[0] + 1) * {CUTS}, 0), {CUTS - 1}))"
+_NO_CUT = 2**63 - 1
+
+
+def _long_tracks(points: DataFrame) -> pa.Table:
+    """A row of about 2 kB for each of a bounded number of tracks that a sample shows to be long.
+
+    ``cuts`` has, for each stretch of the track's ``span``, the first sampled instant in it or after it.
+    """
+    sample, hot_from = sampled(points.select(*DEVICE_DAY, "utc_timestamp"))
+    track = Window.partitionBy(*DEVICE_DAY)
+    hits = sample.withColumn("hits", F.count("*").over(track)).where(F.col("hits") >= hot_from)
+    spanned = hits.withColumn("span", F.expr("percentile_approx(double(utc_timestamp), array(0.01, 0.99))").over(track))
+    stretches = spanned.groupBy(*DEVICE_DAY, "hits", "span", F.expr(_STRETCH).alias("stretch"))
+    stretches = stretches.agg(F.min("utc_timestamp").alias("cut"), F.count("*").alias("load"))
+    tracks = stretches.groupBy(*DEVICE_DAY, "hits", "span").agg(
+        F.expr("sort_array(collect_list(struct(stretch, cut)))").alias("cuts"),
+        (F.max("load") > F.greatest(F.col("hits") * CROWDED_SHARE, F.lit(hot_from))).alias("crowded"),
+    )
+    cuts = F.expr(f"transform(sequence(0, {CUTS}), n -> nvl(get(filter(cuts, c -> c.stretch >= n), 0).cut, {_NO_CUT}))")
+    return tracks.withColumn("cuts", cuts).orderBy(F.desc("hits")).limit(MAX_HOT_KEYS).drop("hits").toArrow()
+
+
+def _in_slices(points: DataFrame, long_tracks: DataFrame) -> DataFrame:
+    """Add ``slice``, the cut that ends it (null for short tracks), and the ``handed_on`` copies of pings at a cut."""
+    placed = points.join(F.broadcast(long_tracks), DEVICE_DAY, "left").select(
+        *points.columns, F.expr(f"cuts[{_STRETCH}]").alias("cut"), F.expr(f"cuts[{_STRETCH} + 1]").alias("next_cut")
+    )
+    slices = F.expr("""
+        CASE WHEN utc_timestamp = cut AND cut < next_cut THEN array(cut, next_cut)
+             ELSE array(if(utc_timestamp <= cut, cut, next_cut)) END""")
+    return placed.select(*points.columns, F.posexplode(slices).alias("handed_on", "slice"))
+
 
 def along_tracks(points: DataFrame, walk: Callable[[DataFrame, Tracks], DataFrame]) -> DataFrame:
     """Apply ``walk``, which must treat each track on its own, to located pings.
@@ -81,17 +120,17 @@ def along_tracks(points: DataFrame, walk: Callable[[DataFrame, Tracks], DataFram
     ``copies``, the number of equal pings that the row stands for. Its second argument adds further columns
     that depend on the order.
     """
-
-    def walked(rows: DataFrame, tracks: Tracks) -> DataFrame:
-        return walk(tracks.with_previous(rows, previous_ts="utc_timestamp", previous_zone="zone"), tracks)
-
-    single = points.withColumn("copies", F.lit(1).cast("long"))
-    long_track = hot_keys(points, DEVICE_DAY)
-    if long_track is None:
-        return walked(single, WholeTracks())
-    # Folding equal pings leaves a slice with one row per second and zone at most.
-    folded = materialize(points.where(long_track).groupBy(*DEVICE_DAY, *_ORDER).agg(F.count("*").alias("copies")))
-    return walked(single.where(~long_track), WholeTracks()).unionByName(walked(folded, SlicedTracks()))
+    long_tracks, previous = _long_tracks(points), {"previous_ts": "utc_timestamp", "previous_zone": "zone"}
+    if any(long_tracks["crowded"].to_pylist()):
+        # No cut can part the pings of one second. Folding equal ones leaves a row per second and zone at most.
+        rows = points.groupBy(*DEVICE_DAY, *_ORDER).agg(F.count("*").alias("copies"))
+    else:
+        rows = points.withColumn("copies", F.lit(1).cast("long"))
+    if not long_tracks.num_rows:
+        return walk(WholeTracks().with_previous(rows, **previous), WholeTracks())
+    sliced = _in_slices(rows, points.sparkSession.createDataFrame(long_tracks))
+    steps = sliced.withColumns({name: F.lag(source).over(_in_order(_SLICE)) for name, source in previous.items()})
+    return walk(steps.where(F.col("handed_on") == 0).drop("handed_on"), SlicedTracks())
 
 
 def has_moved() -> Column:
@@ -99,7 +138,7 @@ def has_moved() -> Column:
     return F.col("previous_zone") != F.col("zone")
 
 
-def _as_moves(arrivals: DataFrame, *extra: str) -> DataFrame:
+def as_moves(arrivals: DataFrame, *extra: str) -> DataFrame:
     return arrivals.select(
         "obs_date",
         "caid",
@@ -116,14 +155,14 @@ def moves(pings: DataFrame, zoning: Zoning) -> DataFrame:
 
     Columns: ``obs_date, caid, origen, destino, left_ts, arrived_ts``. A move never joins two dates.
     """
-    return along_tracks(located(pings, zoning), lambda steps, _: _as_moves(steps.where(has_moved())))
+    return along_tracks(located(pings, zoning), lambda steps, _: as_moves(steps.where(has_moved())))
 
 
 def numbered_moves(pings: DataFrame, zoning: Zoning) -> DataFrame:
     """``moves`` with ``seq``, which numbers each track's moves from 1."""
 
     def walk(steps: DataFrame, tracks: Tracks) -> DataFrame:
-        return _as_moves(tracks.with_running_count(steps.where(has_moved()), "seq", F.lit(True)), "seq")
+        return as_moves(tracks.with_running_count(steps.where(has_moved()), "seq", F.lit(True)), "seq")
 
     return along_tracks(located(pings, zoning), walk)
 
@@ -147,13 +186,23 @@ def stays(pings: DataFrame, zoning: Zoning, min_seconds: int = 300) -> DataFrame
     separates its neighbours.
     """
 
-    def walk(steps: DataFrame, tracks: Tracks) -> DataFrame:
-        stretches = tracks.with_running_count(steps, "stretch", has_moved()).groupBy(*DEVICE_DAY, "stretch", "zone")
-        return stretches.agg(
-            F.min("utc_timestamp").alias("start_ts"),
-            F.max("utc_timestamp").alias("end_ts"),
-            F.sum("copies").alias("num_pings"),
+    def merged(pieces: DataFrame, within: list[str]) -> DataFrame:
+        return pieces.groupBy(*within, "stay", "zone").agg(
+            F.min("utc_timestamp").alias("utc_timestamp"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("copies").alias("copies"),
+            F.bool_or("arrives").alias("arrives"),
         )
 
-    lasting = along_tracks(located(pings, zoning), walk).where(F.col("end_ts") - F.col("start_ts") >= min_seconds)
-    return lasting.select("obs_date", "caid", "start_ts", "end_ts", F.col("zone").alias(zoning.column), "num_pings")
+    def walk(steps: DataFrame, tracks: Tracks) -> DataFrame:
+        number = F.count_if(has_moved()).over(_so_far(tracks.part))
+        pings = steps.withColumns({"end_ts": F.col("utc_timestamp"), "arrives": has_moved(), "stay": number})
+        pieces = merged(pings, tracks.part).drop("stay")
+        if tracks.part == DEVICE_DAY:
+            return pieces
+        return merged(tracks.with_running_count(pieces, "stay", F.col("arrives")), DEVICE_DAY)
+
+    found = along_tracks(located(pings, zoning), walk)
+    named = found.withColumnsRenamed({"utc_timestamp": "start_ts", "zone": zoning.column, "copies": "num_pings"})
+    lasting = named.where(F.col("end_ts") - F.col("start_ts") >= min_seconds)
+    return lasting.select("obs_date", "caid", "start_ts", "end_ts", zoning.column, "num_pings")

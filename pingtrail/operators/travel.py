@@ -140,9 +140,8 @@ def population_weighted(moves: DataFrame, homes: DataFrame, municipalities: Data
     inhabited = municipalities.where(F.col("population") > 0)
     panel = homes.groupBy("obs_date", "cve_mun_full").count().join(inhabited, "cve_mun_full")
     weights = panel.select("obs_date", "cve_mun_full", (F.col("population") / F.col("count")).alias("weight"))
-    weighted = join_lookup(homes, materialize(weights), ["obs_date", "cve_mun_full"])
-    # Counting per device first leaves a shared id with one row per edge, however often it moved.
-    per_device = od_matrix(moves, DEVICE_DAY).join(weighted, DEVICE_DAY, "left")
+    weighted = join_lookup(homes, materialize(weights), ["obs_date", "cve_mun_full"]).drop("cve_mun_full")
+    per_device = join_lookup(materialize(od_matrix(moves, DEVICE_DAY)), weighted, DEVICE_DAY, "left")
     return per_device.groupBy("obs_date", *EDGE).agg(
         F.sum("peso").alias("peso"), F.sum(F.col("peso") * F.coalesce("weight", F.lit(0.0))).alias("trips")
     )

@@ -50,6 +50,13 @@ def location_totals(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*MONTH, "location").agg(F.sum("numpings").alias("norm"))
 
 
+def pings_per_location(pings: DataFrame) -> DataFrame:
+    """The ``location_totals`` of all devices, for which neither homes nor the network are needed."""
+    month = F.trunc("obs_date", "month").alias("obs_date")
+    by_month = zoned(pings, TRACT).groupBy(month, F.col("zone").alias("location"))
+    return by_month.agg(F.count("zone").alias("norm")).withColumns(date_parts()).select(*MONTH, "location", "norm")
+
+
 def _with_norm_and_cluster(totals: DataFrame, clusters: DataFrame) -> DataFrame:
     # The norm is taken before the join, so a home with two labels is repeated but counted once.
     normed = totals.withColumn("norm", F.sum("numpings").over(Window.partitionBy("location", *MONTH)))
