@@ -2,84 +2,70 @@
 
 A sweep outwards from a source counts the shortest paths to every node. A sweep inwards then gives each node its
 credit: the shares of the source's shortest paths to all farther nodes that pass through it.
+
+Each task gets the adjacency lists and a share of the sources. That suits graphs of zones: 2,500 municipalities have
+at most 6 million edges, or 50 MB, however many pings they were drawn from.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.graphs.edges import nodes_of, with_ends
-from pingtrail.operators.skew import fits_broadcast, spread
+from pingtrail.operators.skew import spread
+from pingtrail.shipping import ship_package
 from pingtrail.sources.scratch import materialize
 
 SOURCES_PER_TASK = 64
-
-# Tables of node pairs compress so well that their size on disk would tempt the planner to broadcast them.
-_NO_BROADCAST = "merge"
-
-
-def _credit_within_tasks(steps: DataFrame, node_count: int) -> DataFrame:
-    """``id, credit`` for a graph that is small enough for every task to get a copy and sweep its own sources."""
-    shares = node_count // SOURCES_PER_TASK + 1
-
-    def sweep(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-        ids, (src, dst) = np.unique([edges["src_id"], edges["dst_id"]], return_inverse=True)
-        total = np.zeros(len(ids))
-        for source in range(key[0], len(ids), shares):
-            paths, credit, levels = np.zeros(len(ids)), np.zeros(len(ids)), []
-            paths[source] = 1
-            while len(onward := np.flatnonzero((paths > 0)[src] & (paths == 0)[dst])):
-                levels.append((src[onward], dst[onward]))
-                paths += np.bincount(dst[onward], paths[src[onward]], len(ids))
-            for near, far in reversed(levels[1:]):
-                credit += np.bincount(near, paths[near] / paths[far] * (1 + credit[far]), len(ids))
-            total += credit
-        return pd.DataFrame({"id": ids, "credit": total})
-
-    copies = steps.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    return spread(copies, "share").groupBy("share").applyInPandas(sweep, "id bigint, credit double")
-
-
-def _shortest_path_levels(sources: DataFrame, steps: DataFrame) -> list[DataFrame]:
-    """A table of ``source, id, paths`` per distance: the nodes that far away and their number of shortest paths."""
-    levels = []
-    level = sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("paths"))
-    while not level.isEmpty():
-        levels.append(level)
-        onward = spread(level, "source").join(steps, F.col("id") == F.col("src_id"))
-        reached = onward.groupBy("source", F.col("dst_id").alias("id")).agg(F.sum("paths").alias("paths"))
-        nearer = functools.reduce(DataFrame.union, levels)
-        level = materialize(reached.join(nearer.hint(_NO_BROADCAST), ["source", "id"], "left_anti"))
-    return levels
-
-
-def _with_credit(level: DataFrame, farther: DataFrame, steps: DataFrame) -> DataFrame:
-    handed = spread(farther, "source").join(steps, F.col("id") == F.col("dst_id"))
-    per_path = F.sum((1 + F.col("credit")) / F.col("paths")).alias("per_path")
-    received = handed.groupBy("source", F.col("src_id").alias("id")).agg(per_path)
-    credited = level.join(received.hint(_NO_BROADCAST), ["source", "id"], "left").fillna({"per_path": 0.0})
-    return materialize(credited.select(*level.columns, (F.col("paths") * F.col("per_path")).alias("credit")))
-
-
-def _credit_by_joins(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id, credit`` for a graph of any size, sweeping from all sources at once with one join per distance."""
-    inwards = _shortest_path_levels(nodes, steps)[:0:-1]
-    credited = [level.withColumn("credit", F.lit(0.0)) for level in (nodes, *inwards[:1])]
-    for level in inwards[1:]:
-        credited.append(_with_credit(level, credited[-1], steps))
-    return functools.reduce(DataFrame.union, (level.select("id", "credit") for level in credited))
+# A task needs about 50 bytes for each edge.
+MAX_EDGES = 20_000_000
+
+
+def _credit_from(source: int, offsets: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Each node's credit for one source. Node ``n`` leads to the ``targets`` between its ``offsets``."""
+    size = len(offsets) - 1
+    paths, credit, levels, frontier = np.zeros(size), np.zeros(size), [], np.array([source])
+    paths[source] = 1
+    while len(frontier):
+        degrees = offsets[frontier + 1] - offsets[frontier]
+        edges = np.repeat(offsets[frontier + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
+        onward = paths[targets[edges]] == 0
+        near, far = np.repeat(frontier, degrees)[onward], targets[edges[onward]]
+        reached = np.bincount(far, paths[near], size)
+        levels.append((near, far))
+        paths, frontier = paths + reached, np.flatnonzero(reached)
+    for near, far in reversed(levels[1:]):
+        credit += np.bincount(near, paths[near] / paths[far] * (1 + credit[far]), size)
+    return credit
+
+
+def _sweep(adjacency: pa.Table, shares: int) -> pa.Table:
+    adjacency = adjacency.sort_by("id").combine_chunks()
+    ids, lists = adjacency["id"].to_numpy(), adjacency["targets"].chunk(0)
+    offsets, targets = lists.offsets.to_numpy(), np.searchsorted(ids, lists.values.to_numpy())
+    sources = range(adjacency["share"][0].as_py(), len(ids), shares)
+    return pa.table({"id": ids, "credit": sum(_credit_from(source, offsets, targets) for source in sources)})
 
 
 def betweenness(edges: DataFrame) -> DataFrame:
     """``node, betweenness``: the mean share of shortest directed paths between other nodes that pass through it."""
+    ship_package(edges.sparkSession)
     edges = materialize(edges.select("src", "dst"))
+    if edges.count() > MAX_EDGES:
+        raise ValueError(f"Exact betweenness is for graphs of at most {MAX_EDGES:,} edges; use larger zones")
     nodes = materialize(nodes_of(edges).withColumn("id", F.monotonically_increasing_id()))
-    steps, count = materialize(with_ends(edges, nodes, "id").select("src_id", "dst_id")), nodes.count()
-    credits = _credit_within_tasks(steps, count) if fits_broadcast(steps) else _credit_by_joins(steps, nodes)
+    count = nodes.count()
+    shares = max(1, math.ceil(count / SOURCES_PER_TASK))
+
+    steps = with_ends(edges, nodes, "id").select(F.col("src_id").alias("id"), "dst_id")
+    lists = steps.unionByName(nodes.select("id"), allowMissingColumns=True).groupBy("id")
+    adjacency = lists.agg(F.collect_list("dst_id").alias("targets"))
+    copies = spread(adjacency.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))), "share")
+    credits = copies.groupBy("share").applyInArrow(lambda copy: _sweep(copy, shares), "id bigint, credit double")
     totals = credits.groupBy("id").agg((F.sum("credit") / max(1, (count - 1) * (count - 2))).alias("betweenness"))
     return nodes.join(totals, "id").drop("id")

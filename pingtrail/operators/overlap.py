@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.zones import TRACT
 from pingtrail.operators.pairs import tiled_pairs
 from pingtrail.operators.prepare import located
-from pingtrail.operators.skew import broadcast_if_small
+from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.scratch import materialize
 
-# MinHash bands of two values each. A pair with an overlap of 0.3 shares a band 99.8% of the time.
-BANDS = 64
+# A pair with an overlap of 0.3 shares a band 97% of the time if its tracts are small, and 99% if they are large.
+BANDS = 168
+MINIMA_PER_BAND = 3
 # Theta sketches of 2**12 hashes: exact up to 4,096 visitors, with a standard error of 1.6% beyond.
 THETA_BITS = 12
 
 
-def _minhash_candidates(visitors: DataFrame) -> DataFrame:
-    """The pairs of tracts whose visitors have the same two smallest hashes in some band."""
+def minhash_candidates(visitors: DataFrame, min_overlap: float) -> DataFrame:
+    """The pairs of tracts that agree on a band and whose numbers of visitors allow ``min_overlap``.
+
+    A band deals the devices into classes and takes the smallest hash of each. Tracts that agree on it therefore
+    share three different devices, so an id or two that is seen everywhere brings no tracts together.
+    """
     banded = visitors.select("zone", "device", F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band"))
-    minima = [F.min(F.xxhash64("device", "band", F.lit(row))) for row in range(2)]
-    buckets = banded.groupBy("zone", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    pairs = tiled_pairs(buckets, ["bucket"], ["zone"]).where(F.col("first") != F.col("second"))
-    return pairs.select(F.col("second.zone").alias("tract1"), F.col("first.zone").alias("tract2")).distinct()
+    hashed = banded.withColumn("hash", F.xxhash64("device", "band"))
+    classes = (F.pmod("hash", F.lit(MINIMA_PER_BAND)) == number for number in range(MINIMA_PER_BAND))
+    bucket = F.xxhash64(*(F.min(F.when(in_class, F.col("hash"))) for in_class in classes))
+    buckets = hashed.groupBy("zone", "band").agg(bucket.alias("bucket"), F.count("*").alias("size"))
+    # Nearly every bucket holds a single tract, and is dropped before any pairing.
+    shared = buckets.withColumn("tracts", F.count("*").over(Window.partitionBy("bucket"))).where(F.col("tracts") > 1)
+    pairs = tiled_pairs(shared, ["bucket"], ["zone", "size"], size="tracts").where(F.col("first") != F.col("second"))
+    alike = pairs.where(F.least("first.size", "second.size") / F.greatest("first.size", "second.size") >= min_overlap)
+    return alike.select(F.col("second.zone").alias("tract1"), F.col("first.zone").alias("tract2")).distinct()
 
 
 def visitor_overlap(pings: DataFrame, min_visitors: int = 20, min_overlap: float = 0.2) -> DataFrame:
@@ -37,7 +47,7 @@ def visitor_overlap(pings: DataFrame, min_visitors: int = 20, min_overlap: float
         F.count("*").alias("size"), F.theta_sketch_agg("device", THETA_BITS).alias("sketch")
     )
     tracts = materialize(tracts.where(F.col("size") >= min_visitors).drop("size"))
-    candidates = _minhash_candidates(visitors.join(broadcast_if_small(tracts.select("zone")), "zone", "left_semi"))
+    candidates = minhash_candidates(join_lookup(visitors, tracts.select("zone"), ["zone"], "left_semi"), min_overlap)
     sketched = candidates.join(tracts.toDF("tract1", "one"), "tract1").join(tracts.toDF("tract2", "other"), "tract2")
     both, either = (F.theta_sketch_estimate(merge("one", "other")) for merge in (F.theta_intersection, F.theta_union))
     return sketched.select("tract1", "tract2", (both / either).alias("jaccard")).where(F.col("jaccard") >= min_overlap)

@@ -20,10 +20,10 @@ from pingtrail.sources.scratch import materialize
 LISTED_SIDE = 256
 MATRIX_SIDE = 1024
 
-_TILE = ["low", "high"]
+TILE = ["low", "high"]
 
 
-def _on_tiles(members: DataFrame, zone: str) -> DataFrame:
+def on_tiles(members: DataFrame, zone: str) -> DataFrame:
     """Give each row its ``side``, one of the group's ``sides``, and copy it to every tile that has that side."""
     placed = members.select(
         "*",
@@ -50,8 +50,8 @@ def tiled_pairs(
     head_count = F.col(size) if size else F.count("*").over(Window.partitionBy(*group))
     # A power of two, so that groups of similar size put a pair in the same tile.
     sides = F.pow(2, F.ceil(F.log2(F.ceil(head_count / LISTED_SIDE)))).cast("int")
-    placed = _on_tiles(members.select(*group, *member, sides.alias("sides")), member[0])
-    tiles = spread(placed, *(together or group), *_TILE).groupBy(*group, *_TILE)
+    placed = on_tiles(members.select(*group, *member, sides.alias("sides")), member[0])
+    tiles = spread(placed, *(together or group), *TILE).groupBy(*group, *TILE)
     tiles = tiles.agg(
         F.collect_list(F.when(F.col("side") == F.col("low"), F.struct(*member))).alias("rows"),
         F.collect_list(F.when(F.col("side") == F.col("high"), F.struct(*member))).alias("columns"),
@@ -88,9 +88,9 @@ def summed_products(amounts: DataFrame, group: Sequence[str], zone: str, slot: s
         return pa.table({**keys, "one": names.take(one), "other": names.take(other), "total": totals})
 
     sizes = amounts.groupBy(*group).agg(F.ceil(F.count_distinct(zone) / MATRIX_SIDE).cast("int").alias("sides"))
-    placed = _on_tiles(join_lookup(amounts.select(*group, zone, slot, amount), materialize(sizes), group), zone)
+    placed = on_tiles(join_lookup(amounts.select(*group, zone, slot, amount), materialize(sizes), group), zone)
     schema = amounts.select(*group, zone, zone, F.col(amount).cast("long")).toDF(*group, "one", "other", "total").schema
-    pairs = spread(placed, *group, *_TILE).groupBy(*group, *_TILE).applyInArrow(multiply, schema)
+    pairs = spread(placed, *group, *TILE).groupBy(*group, *TILE).applyInArrow(multiply, schema)
     return pairs.select(
         *group, F.greatest("one", "other").alias("first"), F.least("one", "other").alias("second"), "total"
     )

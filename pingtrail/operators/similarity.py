@@ -1,105 +1,78 @@
 """Home tracts whose residents visit the same places.
 
-A place links each home that visits it to all the others, so places are treated by how popular they are. The pairs
-of a quiet place are listed, and those of popular places come from matrix products. The most popular of all, the
-hubs, would link nearly every pair of homes: they stay out of the pairing and enter as a bit mask per home. The
-result is exact wherever these lines are drawn.
+A busy place links nearly every home with every other, so pairs of homes are never listed. The homes are dealt onto
+sides of bounded size, and each two sides form a tile that gets all places of its homes. A tile counts the shared
+places by a matrix product and lets out only the best few partners of each home.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtrail.operators.pairs import summed_products, tiled_pairs
-from pingtrail.operators.skew import broadcast_if_small
+from pingtrail.operators import pairs
+from pingtrail.operators.skew import join_lookup, spread
+from pingtrail.shipping import ship_package
 from pingtrail.sources.scratch import materialize
 
-# Each hub takes one bit of a 64-bit mask.
-MAX_HUBS = 63
-PLACES_PER_MATRIX = 1000
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Turn each unordered pair ``first, second`` into the ordered ones ``own, other``."""
-    ways = [
-        F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
-        for own, other in (("first", "second"), ("second", "first"))
-    ]
-    return pairs.select("*", F.inline(F.array_distinct(F.array(*ways)))).drop("first", "second")
-
-
-def _leading(rows: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _hub_bit(hubs: list[str]) -> Column:
-    """A location's bit in the mask of hubs; null if it is no hub."""
-    position = F.array_position(F.lit(hubs).cast("array<string>"), F.col("location")).cast("int") - 1
-    return F.get(F.lit([1 << bit for bit in range(len(hubs))]).cast("array<bigint>"), position)
-
-
-def _pairs_in_quiet_places(places: DataFrame) -> DataFrame:
-    pairs = tiled_pairs(places, ["location"], ["home"])
-    return pairs.select("first.home", "second.home", F.lit(1)).toDF("first", "second", "total")
-
-
-def _pairs_in_popular_places(places: DataFrame, place_count: int) -> DataFrame:
-    matrix = F.pmod(F.hash("location"), F.lit(math.ceil(place_count / PLACES_PER_MATRIX)))
-    visited = places.withColumns({"matrix": matrix, "visits": F.lit(1)})
-    return summed_products(visited, ["matrix"], "home", "location", "visits").drop("matrix")
-
-
-def _best_pairs_in_hubs(places: DataFrame, count: int) -> DataFrame:
-    """Each home with the ``count`` partners that it would have if only hubs counted.
-
-    No other home can be among its best without sharing a further place. Homes with the same set of hubs are
-    interchangeable here, and ties go to the smallest code. So the sets are compared instead of the homes, and the
-    first few homes of a set stand for it.
-    """
-    with_itself = count + 1
-    homes = materialize(places.groupBy("home").agg(F.bit_or("bit").alias("mask")))
-    sets = places.join(homes, "home").groupBy("bit", "mask").agg(F.min("home").alias("smallest"))
-    common = F.col("first.mask").bitwiseAND(F.col("second.mask"))
-    # Two sets meet once per common hub; the meeting at the lowest one is kept.
-    meetings = tiled_pairs(sets, ["bit"], ["mask", "smallest"]).where(common.bitwiseAND(-common) == F.col("bit"))
-    related = _both_ways(meetings.withColumn("shared", F.bit_count(common))).select("own.mask", "other", "shared")
-    nearest = _leading(related, "mask", [F.desc("shared"), "other.smallest"], with_itself)
-
-    delegates = _leading(homes, "mask", ["home"], with_itself).select("home", "mask").toDF("partner", "partner_mask")
-    partners = nearest.join(delegates, F.col("other.mask") == F.col("partner_mask"))
-    pairs = homes.join(_leading(partners, "mask", [F.desc("shared"), "partner"], with_itself), "mask")
-    return pairs.select(F.greatest("home", "partner").alias("first"), F.least("home", "partner").alias("second"))
-
-
-def shared_places(visits: DataFrame, count: int = 5, popular_from: int = 256) -> DataFrame:
-    """For each home tract, the ``count`` others whose residents visit most of the same places.
-
-    A place is popular if ``popular_from`` homes visit it. Columns: ``home, place_rank, other_home, shared, jaccard``.
+# Besides its number of homes, these bound a side's pairs of a home and a place, and the width of one product.
+VISITS_PER_SIDE = 4_000_000
+PLACES_PER_PRODUCT = 4096
+
+
+def _shared_counts(places: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many places each of the homes ``rows`` has in common with each of the homes ``columns``."""
+    homes, visited = places.value_parent_indices().to_numpy(), places.flatten().to_numpy()
+    common = np.intersect1d(visited[np.isin(homes, rows)], visited[np.isin(homes, columns)])
+    useful = np.isin(visited, common)
+    homes, (product, slot) = homes[useful], np.divmod(np.searchsorted(common, visited[useful]), PLACES_PER_PRODUCT)
+    shared = np.zeros((len(rows), len(columns)), np.int64)
+    for number in range(math.ceil(len(common) / PLACES_PER_PRODUCT)):
+        matrix = np.zeros((len(places), min(len(common), PLACES_PER_PRODUCT)), np.float32)
+        matrix[homes[product == number], slot[product == number]] = 1
+        shared += (matrix[rows] @ matrix[columns].T).astype(np.int64)
+    return shared
+
+
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    tile = tile.sort_by("home").combine_chunks()
+    places, sides = tile["places"].chunk(0), tile["side"].to_numpy()
+    low, high = (np.flatnonzero(sides == tile[side][0].as_py()) for side in ("low", "high"))
+    shared = _shared_counts(places, low, high)
+    shared[low[:, None] == high] = 0
+
+    def leaders(own: np.ndarray, other: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        best = np.argsort(-counts, axis=1, kind="stable")[:, :count]
+        their_counts = np.take_along_axis(counts, best, axis=1)
+        return np.stack((np.repeat(own, best.shape[1]), other[best].ravel(), their_counts.ravel()))
+
+    views = [(low, high, shared)] if np.array_equal(low, high) else [(low, high, shared), (high, low, shared.T)]
+    found = np.hstack([leaders(*view) for view in views])
+    (own, other, counts), sizes = found[:, found[2] > 0], places.value_lengths().to_numpy()
+    jaccard = counts / (sizes[own] + sizes[other] - counts)
+    names = tile["home"]
+    return pa.table({"home": names.take(own), "other_home": names.take(other), "shared": counts, "jaccard": jaccard})
+
+
+def shared_places(visits: DataFrame, count: int = 5) -> DataFrame:
+    """For each home tract, the ``count`` others whose residents visit most of the same places; ties take the smallest.
+
+    Columns: ``home, place_rank, other_home, shared, jaccard``.
     """
-    is_popular = F.count("*").over(Window.partitionBy("location")) >= popular_from
-    places = materialize(visits.select("home", "location").dropna().distinct().withColumn("popular", is_popular))
-    popularity = places.where("popular").groupBy("location").count()
-    hubs = [row.location for row in popularity.orderBy(F.desc("count"), "location").take(MAX_HUBS)]
-    places, in_hub = places.withColumn("bit", _hub_bit(hubs)), F.col("bit").isNotNull()
-
-    pairs = _pairs_in_quiet_places(places.where(~F.col("popular")))
-    if hubs:
-        pairs = pairs.unionByName(_best_pairs_in_hubs(places.where(in_hub), count).withColumn("total", F.lit(0)))
-    if others := popularity.count() - len(hubs):
-        pairs = pairs.unionByName(_pairs_in_popular_places(places.where(F.col("popular") & ~in_hub), others))
-    counted = pairs.where(F.col("first") != F.col("second")).groupBy("first", "second")
-    counted = _both_ways(counted.agg(F.sum("total").alias("outside_hubs")))
-
-    profiles = places.groupBy("home").agg(F.count("*"), F.coalesce(F.bit_or("bit"), F.lit(0)))
-    profiles = broadcast_if_small(profiles)
-    for role in ("own", "other"):
-        counted = counted.join(profiles.toDF(role, f"{role}_places", f"{role}_mask"), role)
-    shared = F.col("outside_hubs") + F.bit_count(F.col("own_mask").bitwiseAND(F.col("other_mask")))
-    best = _leading(counted.withColumn("shared", shared), "own", [F.desc("shared"), "other"], count)
-    jaccard = F.col("shared") / (F.col("own_places") + F.col("other_places") - F.col("shared"))
-    ranked = best.select("own", "rank", "other", "shared", jaccard)
-    return ranked.toDF("home", "place_rank", "other_home", "shared", "jaccard")
+    ship_package(visits.sparkSession)
+    visited = materialize(visits.select("home", "location").dropna().distinct())
+    numbers = materialize(visited.select("location").distinct().withColumn("place", F.monotonically_increasing_id()))
+    homes = join_lookup(visited, numbers, ["location"]).groupBy("home").agg(F.collect_list("place").alias("places"))
+    home_count, visit_count = visited.agg(F.count_distinct("home"), F.count("*")).first()
+    sides = math.ceil(max(home_count / pairs.MATRIX_SIDE, visit_count / VISITS_PER_SIDE, 1))
+
+    tiles = spread(pairs.on_tiles(homes.withColumn("sides", F.lit(sides)), "home"), *pairs.TILE).groupBy(*pairs.TILE)
+    schema = "home string, other_home string, shared bigint, jaccard double"
+    leaders = tiles.applyInArrow(lambda tile: _best_in_tile(tile, count), schema)
+    rank = F.row_number().over(Window.partitionBy("home").orderBy(F.desc("shared"), "other_home"))
+    ranked = leaders.select("home", rank.alias("place_rank"), "other_home", "shared", "jaccard")
+    return ranked.where(F.col("place_rank") <= count)

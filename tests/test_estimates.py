@@ -3,7 +3,7 @@
 import pytest
 
 from pingtrail.operators import prepare, sketches
-from pingtrail.operators.overlap import visitor_overlap
+from pingtrail.operators.overlap import minhash_candidates, visitor_overlap
 from pingtrail.queries import intake, travel, visits
 from pingtrail.queries import sql_parts as sql
 from tests.support import DAY1, DAY2, X, Y, Z, frame, ping, rows_of
@@ -58,6 +58,18 @@ def test_visitor_overlap_of_tracts_that_outgrow_their_sketches(spark):
     assert rows_of(visitor_overlap(frame(spark, rows))) == [(X, Y, pytest.approx(1 / 3, abs=0.03))]
 
 
+def test_ids_that_are_seen_everywhere_make_no_candidates(spark):
+    visitors = spark.range(4000 * 20).selectExpr("string(id div 20) AS zone", "if(id % 20 < 2, id % 20, id) AS device")
+    assert minhash_candidates(visitors, 0.2).count() < 40
+
+
+def test_nearly_all_small_tracts_at_the_threshold_are_candidates(spark):
+    visitors = spark.range(1000 * 26).selectExpr(
+        "string(id div 26) AS zone", "if(id % 26 < 12, id - id % 52 + id % 26, id) AS device"
+    )
+    assert 0.95 * 500 <= minhash_candidates(visitors, 0.2).count() <= 500
+
+
 def test_the_sample_is_a_tenth_of_the_devices_with_their_whole_histories(spark, data_dir, duck):
     devices = duck.sql(f"SELECT caid, count(*), count(DISTINCT obs_date) FROM {sql.IDENTIFIED} GROUP BY 1").fetchall()
     chosen = rows_of(intake.device_panel_sample(spark, data_dir))

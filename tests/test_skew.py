@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingtrail.functions.zones import TRACT
-from pingtrail.operators import pairs, skew
+from pingtrail.operators import pairs, similarity, skew
 from pingtrail.operators.homes import hybrid_homes
 from pingtrail.operators.similarity import shared_places
 from pingtrail.operators.tracks import moves
-from pingtrail.operators.visits import first_ping_visits
+from pingtrail.operators.visits import first_ping_visits, pings_per_location
 from pingtrail.queries.catalog import sql_for
 from pingtrail.sources.dataset import Dataset
 from tests.support import DAY1, DAY2, X, Y, assert_same_rows, frame, midnight, rows_of
@@ -49,6 +49,24 @@ def test_the_track_of_a_shared_id_is_walked_by_many_tasks(shared_id_pings, sessi
     assert max(loads) < sum(loads) / 4
 
 
+def test_with_a_shared_id_one_scan_follows_the_sample(spark, shared_id_pings, tmp_path, monkeypatch, capsys):
+    shared_id_pings.write.parquet(str(tmp_path / "pings"))
+    stored = spark.read.parquet(str(tmp_path / "pings"))
+    homes = hybrid_homes(stored, TRACT)
+    plan = physical_plan(homes, capsys)
+    assert plan.count("FileScan") == 1 and homes.inputFiles() == stored.inputFiles()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*slice", plan)) == 1
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10**7)
+    assert rows_of(homes) == rows_of(hybrid_homes(stored, TRACT))
+
+
+def test_copies_of_one_ping_are_folded_before_they_are_shuffled(shared_id_pings, capsys):
+    stuck = F.when(F.col("caid") == "shared", midnight(DAY1)).otherwise(F.col("utc_timestamp"))
+    walked = moves(shared_id_pings.withColumn("utc_timestamp", stuck), TRACT)
+    assert re.search(r"HashAggregate\(keys=\[caid.*utc_timestamp", physical_plan(walked, capsys))
+    assert rows_of(walked.where("caid = 'shared'"), "origen", "destino") == [(X, Y)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_split_join_equals_a_plain_one(spark, how):
@@ -64,6 +82,16 @@ def test_long_values_count_towards_the_broadcast_limit(spark):
 
     assert skew.fits_broadcast(thousand_texts(1000))
     assert not skew.fits_broadcast(thousand_texts(skew.BROADCAST_BYTES // 1000))
+    assert not skew.fits_broadcast(thousand_texts(skew.BROADCAST_BYTES // 1000).selectExpr("array(struct(text)) AS t"))
+
+
+def test_the_entries_of_hot_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, session_setting, capsys):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 30)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    rows = spark.range(100).select((F.col("id") % 2).alias("id"))
+    assert "Broadcast" in physical_plan(skew.join_lookup(rows, spark.range(100), ["id"], "left_semi"), capsys)
+    assert "Broadcast" not in physical_plan(skew.join_lookup(rows, rows, ["id"], "left_semi"), capsys)
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -93,9 +121,11 @@ def test_matrix_products_equal_the_sum_over_listed_pairs_even_beyond_53_bits(spa
     assert_same_rows(rows_of(found), [(*key, total) for key, total in expected.items()])
 
 
-@pytest.mark.parametrize("popular_from", [2, 40])
-def test_shared_places_stay_exact_when_busy_places_become_hubs(spark, data_dir, duck, popular_from):
-    result = shared_places(first_ping_visits(Dataset(spark, data_dir).pings()), popular_from=popular_from)
+@pytest.mark.parametrize("homes, visits", [(100, 10**6), (10**6, 3000)])
+def test_shared_places_stay_exact_however_homes_are_tiled(spark, data_dir, duck, monkeypatch, homes, visits):
+    monkeypatch.setattr(pairs, "MATRIX_SIDE", homes)
+    monkeypatch.setattr(similarity, "VISITS_PER_SIDE", visits)
+    result = shared_places(first_ping_visits(Dataset(spark, data_dir).pings()))
     assert_same_rows(rows_of(result), duck.sql(sql_for("home_shared_places")).fetchall())
 
 
@@ -106,3 +136,7 @@ def test_homes_take_one_pruned_scan_and_one_shuffle(spark, data_dir, capsys):
     assert "cvegeo" not in plan
     assert re.search(r"PushedFilters: \[IsNotNull", plan)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_location_totals_take_one_shuffle(spark, data_dir, capsys):
+    assert physical_plan(pings_per_location(Dataset(spark, data_dir).pings()), capsys).count("Exchange") == 1
