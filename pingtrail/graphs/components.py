@@ -19,13 +19,13 @@ from pingtrail.sources.scratch import materialize
 def _smallest_upstream(edges: DataFrame, by: Sequence[str], symmetric: bool = False) -> DataFrame:
     """As ``value``, the smallest node from which each node can be reached, itself included."""
 
-    def with_shortcuts(_: DataFrame, labels: DataFrame) -> DataFrame:
+    def to_labels(labels: DataFrame) -> DataFrame:
         # A node hears straight from its label and, where edges go both ways, answers it. That folds up long chains.
         shortcuts = labels.select(*by, F.col("value").alias("src"), F.col("node").alias("dst"))
-        return edges.unionByName(both_directions(shortcuts) if symmetric else shortcuts)
+        return both_directions(shortcuts) if symmetric else shortcuts
 
     labels = nodes_of(edges, by).withColumn("value", F.col("node"))
-    return least_fixed_point(labels, edges, F.col("value"), by, with_shortcuts)
+    return least_fixed_point(labels, edges, F.col("value"), by, shortcuts=to_labels)
 
 
 def _with_size(members: DataFrame, by: Sequence[str]) -> DataFrame:

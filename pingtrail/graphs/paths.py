@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import share_within
+from pingtrail.functions.clock import DAY, rounded_down
 from pingtrail.graphs.edges import nodes_of
 from pingtrail.graphs.propagation import least_fixed_point
 from pingtrail.operators.skew import join_lookup
@@ -30,6 +31,19 @@ def effective_distance(edges: DataFrame) -> DataFrame:
     return distances.select("node", source.alias("source"), F.col("value").alias("distance"))
 
 
+def marked_departures(trips: DataFrame) -> DataFrame:
+    """One row per edge and instant of departure, with its number of ``trips`` and their first ``arrived_ts``.
+
+    A departure is ``beaten`` if one later that day on the same edge arrives no later, so that no chain needs it.
+    """
+    departures = trips.groupBy("src", "dst", "left_ts").agg(
+        F.min("arrived_ts").alias("arrived_ts"), F.count("*").alias("trips")
+    )
+    latest_first = Window.partitionBy("src", "dst", rounded_down(DAY, "left_ts")).orderBy(F.desc("left_ts"))
+    rival = F.min("arrived_ts").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return departures.withColumn("beaten", F.coalesce(rival <= F.col("arrived_ts"), F.lit(False)))
+
+
 def earliest_arrival(trips: DataFrame, start_ts: int) -> DataFrame:
     """``node, reached_ts`` along time-ordered chains of ``src, dst, left_ts, arrived_ts`` trips.
 
@@ -39,10 +53,12 @@ def earliest_arrival(trips: DataFrame, start_ts: int) -> DataFrame:
 
     def still_useful(remaining: DataFrame, reached: DataFrame) -> DataFrame:
         timed = join_lookup(remaining, reached.select(F.col("node").alias("dst"), "value"), ["dst"])
-        return materialize(timed.where(F.col("value").isNull() | (F.col("arrived_ts") < F.col("value"))).drop("value"))
+        return timed.where(F.col("value").isNull() | (F.col("arrived_ts") < F.col("value"))).drop("value")
 
-    trips = materialize(trips.select("src", "dst", "left_ts", "arrived_ts"))
-    source = _busiest_origin(trips, F.count("*"))
-    start = nodes_of(trips).withColumn("value", F.when(F.col("node") == source, F.lit(start_ts).cast("long")))
+    departures = materialize(marked_departures(trips))
+    source = _busiest_origin(departures, F.sum("trips"))
+    unbeaten = departures.where(~F.col("beaten")).drop("beaten", "trips")
+    start = nodes_of(unbeaten).withColumn("value", F.when(F.col("node") == source, F.lit(start_ts).cast("long")))
     offer = F.when(F.col("value") <= F.col("left_ts"), F.col("arrived_ts"))
-    return least_fixed_point(start, trips, offer, revise=still_useful).withColumnRenamed("value", "reached_ts")
+    reached = least_fixed_point(start, unbeaten.where(F.col("left_ts") >= start_ts), offer, prune=still_useful)
+    return reached.withColumnRenamed("value", "reached_ts")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.operators.skew import fits_broadcast
-from pingtrail.sources.scratch import materialize
+from pingtrail.sources.scratch import Scratchpad
 
 # Several hops share one Spark plan, which spreads the cost of storing the state.
 HOPS_PER_TURN = 4
@@ -19,28 +19,34 @@ def least_fixed_point(
     edges: DataFrame,
     offer: Column,
     by: Sequence[str] = (),
-    revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    prune: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    shortcuts: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Lower the ``value`` of each ``node`` (null: none yet) along stored ``edges`` until no value changes.
 
-    ``offer`` computes what an edge offers its ``dst`` from the edge's columns and the ``value`` of its ``src``.
-    Between turns ``revise(edges, values)`` may drop edges that are spent or add shortcuts.
+    ``offer`` computes what an edge offers its ``dst`` from the edge's columns and the ``value`` of its ``src``. An
+    edge makes an offer only when that value has just changed. Between turns ``prune(edges, values)`` may drop edges
+    that are spent, and ``shortcuts(values)`` may name further edges for the next turn.
     """
-    values = materialize(values)
-    small = fits_broadcast(values)
-    own = F.col("src") == F.col("dst")
-    loops = values.select(*by, F.col("node").alias("src"), F.col("node").alias("dst"))
+    state, remaining = Scratchpad(), Scratchpad()
+    values = state.keep(values.withColumn("changed", F.col("value").isNotNull()))
+    small, own = fits_broadcast(values), F.col("src") == F.col("dst")
     while True:
-        routes = edges.unionByName(loops, allowMissingColumns=True)
+        # A loop on each node carries its value over to the next hop.
+        standing = values.select(*by, F.col("node").alias("src"), F.col("node").alias("dst"))
+        if shortcuts:
+            standing = standing.unionByName(shortcuts(values))
+        routes = edges.unionByName(standing.withColumn("standing", F.lit(True)), allowMissingColumns=True)
         for _ in range(HOPS_PER_TURN):
-            senders = values.select(*by, F.col("node").alias("src"), "value")
-            offers = routes.join(F.broadcast(senders) if small else senders, [*by, "src"])
+            senders = values.withColumnRenamed("node", "src")
+            offers = routes.join(F.broadcast(senders) if small else senders, [*by, "src"]).where("changed OR standing")
+            least, before = F.min(F.when(own, F.col("value")).otherwise(offer)), F.min(F.when(own, F.col("value")))
             values = offers.groupBy(F.col("dst").alias("node"), *by).agg(
-                F.min(F.when(own, F.col("value")).otherwise(offer)).alias("value"),
-                F.min(F.when(own, F.col("value"))).alias("before"),
+                least.alias("value"), (~least.eqNullSafe(before)).alias("changed")
             )
-        values = materialize(values)
-        if values.where(~F.col("value").eqNullSafe(F.col("before"))).isEmpty():
-            return values.drop("before")
-        if revise:
-            edges = revise(edges, values)
+        values = state.keep(values)
+        if values.where("changed").isEmpty():
+            remaining.clear()
+            return values.drop("changed")
+        if prune:
+            edges = remaining.keep(prune(edges, values))

@@ -45,8 +45,8 @@ def test_betweenness_of_small_graphs(spark, edges):
     assert_same_rows(rows_of(betweenness(frame(spark, edges, EDGES))), brute_force.betweenness(edges).items())
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_betweenness_of_a_graph_too_large_to_copy_to_every_task(spark):
+def test_betweenness_with_the_sources_shared_among_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("pingtrail.graphs.betweenness.SOURCES_PER_TASK", 2)
     assert_same_rows(rows_of(betweenness(frame(spark, AWKWARD, EDGES))), brute_force.betweenness(AWKWARD).items())
 
 
@@ -84,6 +84,13 @@ def test_arrival_needs_trips_in_time_order(spark):
     assert dict(rows_of(found)) == {"s": 10, "a": 20, "b": 20, "c": 30, "d": None}
 
 
+def test_a_trip_is_beaten_by_one_that_leaves_later_and_arrives_no_later(spark):
+    trips = [("a", "b", 1, 9), ("a", "b", 2, 9), ("a", "b", 2, 20), ("a", "b", 3, 10), ("b", "a", 0, 99)]
+    marked = paths.marked_departures(frame(spark, trips, "src string, dst string, left_ts bigint, arrived_ts bigint"))
+    expected = [(0, 99, 1, False), (1, 9, 1, True), (2, 9, 2, False), (3, 10, 1, False)]
+    assert rows_of(marked, "left_ts", "arrived_ts", "trips", "beaten") == expected
+
+
 def test_earliest_arrival_in_tracts(spark, data_dir, duck):
     trips = duck.sql(f"SELECT origen, destino, left_ts, arrived_ts FROM {sql.moves(sql.BY_TRACT)}").fetchall()
     expected = brute_force.earliest_arrivals(trips, midnight(DAY1))
