@@ -31,6 +31,11 @@ def first_ping_homes(pings: DataFrame, zoning: Zoning = TRACT, skip_unlocated: b
     )
 
 
+def earliest_homes(homes: DataFrame) -> DataFrame:
+    """Merge the ``first_ping_homes`` (by tract) of several sets of pings into those of all the pings together."""
+    return first_ping_homes(homes.withColumnRenamed("first_ts", "utc_timestamp"))
+
+
 def _night_gap(end_hour: int, time_zone: str) -> Column:
     """The seconds since the previous ping if both lie in one zone and in the night, otherwise null."""
     stayed = (F.col("previous_zone") == F.col("zone")) & (F.col("previous_ts") >= clock_instant(0, time_zone))
@@ -173,3 +178,23 @@ def relocation_flows(usual: DataFrame, zone: str, min_days: int = 2) -> DataFram
     return flows.agg(F.count("*").alias("devices")).withColumn(
         "share", share_within("devices", "obs_month", "from_mun")
     )
+
+
+def as_periods(homes: DataFrame) -> DataFrame:
+    """Each date with a known home tract as a period: ``caid, valid_from, cvegeo, last_seen, num_days``."""
+    day = F.col("obs_date")
+    return homes.where(F.col("cvegeo").isNotNull()).select(
+        "caid", day.alias("valid_from"), "cvegeo", day.alias("last_seen"), F.lit(1).cast("long").alias("num_days")
+    )
+
+
+def join_periods(periods: DataFrame) -> DataFrame:
+    """Join a device's consecutive periods with the same home, and add ``valid_to``, on which its next one begins."""
+    in_order = Window.partitionBy("caid").orderBy("valid_from")
+    marked = periods.withColumn("moved", F.col("cvegeo") != F.lag("cvegeo").over(in_order))
+    joined = marked.withColumn("period", F.count_if("moved").over(in_order)).groupBy("caid", "period", "cvegeo").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("num_days").alias("num_days"),
+    )
+    return joined.withColumn("valid_to", F.lead("valid_from").over(in_order)).drop("period")

@@ -1,5 +1,9 @@
 """Structured Streaming jobs over a folder into which ping files are delivered.
 
-Dates must arrive in order; the pings of a date may come in any order and over any number of batches. Each job
-keeps its checkpoint in its output folder, and picks up after a stop without losing or doubling a ping.
+Pings may come in any order, for any date and over any number of batches: the result is always that of one batch
+with all of them. No date is ever closed, so neither an overdue ping nor one that is filed years ahead costs a row.
+That is why the jobs keep what they must remember in logs by date, and not in state that a watermark expires.
+
+A batch appends what it changes and rewrites nothing. Each job keeps its checkpoint in its output folder, and picks
+up after a stop without losing or doubling a ping.
 """

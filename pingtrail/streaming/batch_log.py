@@ -1,48 +1,82 @@
-"""What each micro-batch contributed, kept by date so that a date's results can be rebuilt at any time."""
+"""What a streaming job must remember of its earlier batches, stored so that a new batch reads only what it touches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingtrail.functions.clock import DAY, clock_instant
+from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.parquet_tables import column_names
+from pingtrail.sources.parquet_tables import BY_DATE, column_names
+from pingtrail.sources.scratch import materialize
+
+SLICE_SECONDS = 900
+DEVICE_BUCKETS = 1024
+
+
+def time_slice(instant: str = "utc_timestamp") -> Column:
+    """A number for the quarter of an hour within ``obs_date``. All earlier instants share one, as do all later ones."""
+    after_midnight = DAY // SLICE_SECONDS + 1
+    within = F.floor((F.col(instant).cast("double") - clock_instant(0)) / SLICE_SECONDS) + 1
+    return F.unix_date("obs_date") * (after_midnight + 1) + F.least(F.greatest(within, F.lit(0)), F.lit(after_midnight))
+
+
+def device_bucket() -> Column:
+    """One of a fixed number of buckets of devices."""
+    return F.pmod(F.xxhash64("caid"), F.lit(DEVICE_BUCKETS))
 
 
 class BatchLog:
-    """A Parquet table partitioned by ``obs_date`` and ``batch``.
+    """A Parquet table with a folder for each date and batch, whose files are sorted by a ``shelf``.
 
-    A batch that is run again overwrites its own partitions, so it never counts twice. Published tables are
-    rebuilt from the log and never from themselves, so a stop in the middle of publishing loses nothing.
+    The shelf is a ``time_slice`` or a ``device_bucket``. A lookup names the shelves that it needs, and Parquet skips
+    the pages of all others. A batch that is run again overwrites its own folders, so it never counts twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, shelf: Column) -> None:
+        self._spark, self._folder, self._schema, self._shelf = spark, Folder(spark, path), schema, shelf
+        self._columns = column_names(schema)
         self._folder.create()
 
-    def write(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Record a batch and return the dates that it touches."""
-        writer = rows.select(*column_names(self._schema), F.lit(batch_id).alias("batch")).write
-        writer = writer.partitionBy("obs_date", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, "overwrite")
+    def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[date]]:
+        """Record a batch, and return its rows as stored and their dates."""
+        shelved = rows.select(*self._columns, self._shelf.alias("shelf"), F.lit(batch_id).alias("batch"))
+        writer = shelved.sortWithinPartitions("obs_date", "batch", "shelf").write.partitionBy("obs_date", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
         names = self._folder.glob(f"obs_date=*/batch={batch_id}")
-        return [date.fromisoformat(name.split("/")[0].removeprefix("obs_date=")) for name in names]
-
-    def first_seen_in(self, batch_id: int, dates: Iterable[date]) -> list[date]:
-        """Those of ``dates`` to which no other batch has contributed."""
-        only = [f"batch={batch_id}"]
-        return [day for day in dates if [entry.name for entry in self._folder.entries(f"obs_date={day}")] == only]
-
-    def read(self, dates: Iterable[date]) -> DataFrame:
-        """All rows recorded for ``dates``, with their ``batch``."""
-        paths = [self._folder / f"obs_date={day}" for day in dates if self._folder.has(f"obs_date={day}")]
-        reader = self._spark.read.schema(f"{self._schema}, batch bigint").option("basePath", self._folder.path)
-        return reader.parquet(*paths)
-
-    def latest(self, dates: Iterable[date], key: Sequence[str]) -> DataFrame:
-        """For each ``key`` of ``dates``, the row from the last batch that recorded one."""
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
-        return self.read(dates).withColumn("age", age).where(F.col("age") == 1).drop("age", "batch")
+        return self._scan(names).select(self._columns), [BY_DATE.date_of(name.split("/")[0]) for name in names]
+
+    def dates(self) -> list[date]:
+        """The dates that have rows."""
+        return [BY_DATE.date_of(name) for name in self._folder.glob("obs_date=*")]
+
+    def begun_before(self, batch_id: int, dates: Iterable[date]) -> list[date]:
+        """Those of ``dates`` to which an earlier batch has contributed."""
+        listings = ((day, self._folder.entries(f"obs_date={day}")) for day in dates)
+        return [day for day, batches in listings if any(entry.name != f"batch={batch_id}" for entry in batches)]
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, shelf bigint, batch bigint")
+        present = (self._folder / name for name in names if self._folder.has(name))
+        return reader.option("basePath", self._folder.path).parquet(*present)
+
+    def before(self, batch_id: int, dates: Iterable[date], shelves: Iterable[int] | None = None) -> DataFrame:
+        """What the batches before ``batch_id`` recorded for ``dates``, on all shelves or on the given ones."""
+        rows = self._scan(f"obs_date={day}" for day in dates).where(F.col("batch") < batch_id)
+        if shelves is not None:
+            rows = rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
+        return rows.select(self._columns)
+
+    def related(self, rows: DataFrame, on: Sequence[str], batch_id: int, dates: Iterable[date]) -> DataFrame:
+        """The earlier rows that lie on the shelves of ``rows`` and match one of them ``on`` a key."""
+        begun = self.begun_before(batch_id, dates)
+        if not begun:
+            return self.before(batch_id, [], [])
+        keys = materialize(rows.where(BY_DATE.holding(begun)).select(*on, self._shelf.alias("shelf")).distinct())
+        # There are at most a thousand buckets, or a hundred slices for each date.
+        shelves = [row.shelf for row in keys.select("shelf").distinct().collect()]
+        return materialize(join_lookup(self.before(batch_id, begun, shelves), keys.select(*on), on, "left_semi"))

@@ -2,70 +2,25 @@
 
 from __future__ import annotations
 
-import logging
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from pingtrail.functions.clock import clock_instant
+from pingtrail.operators.prepare import is_identified
 from pingtrail.sources.days import dates_in
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.pings import PING_COLUMNS, PING_SCHEMA
 from pingtrail.sources.scratch import scratch_scope
 
-log = logging.getLogger(__name__)
+_POLL_SECONDS = 10
 
-# These apply to the streaming jobs unless the session sets them itself.
-STREAM_DEFAULTS = {
-    # State grows with a day's pings, so it is kept off the heap, and without a lookup per row just to count it.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result waits for the watermark, so expired state can wait for the next batch that has pings.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
-_POLL_SECONDS = 10
-# Jobs that run in threads of one session take turns at changing its settings.
-_STARTING = threading.Lock()
-
-
-@contextmanager
-def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block. A query keeps those that it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended or one has failed, and warn of every batch that drops overdue rows."""
-    last_seen = dict.fromkeys(queries, -1)
-    while last_seen:
-        for query in list(last_seen):
-            ended = query.awaitTermination(_POLL_SECONDS)
-            for progress in query.recentProgress:
-                dropped = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if dropped and progress.batchId > last_seen[query]:
-                    log.warning("Batch %d dropped pings of dates that are no longer open", progress.batchId)
-                    last_seen[query] = progress.batchId
-            if ended:
-                del last_seen[query]
+def is_usable() -> Column:
+    """Whether a ping says who and when, and is filed under a date that a folder can be named after."""
+    return is_identified() & F.coalesce(F.year("obs_date").between(1, 9999), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -73,16 +28,14 @@ class Feed:
     """An ``inbox`` of Parquet files with pings, loose or in subfolders, and the pace at which it is read.
 
     With ``every`` (such as "5 minutes") a job keeps running; without, it takes what has arrived and returns.
-    A job keeps state for the latest ``open_days`` dates, and treats older dates as complete. Its first run fixes
-    the number of ``state_partitions``, by default at the session's number of shuffle partitions.
+    A date's result is compacted once more than ``compact_after`` batches have touched it and that many have not.
     """
 
     spark: SparkSession
     inbox: str
     every: str | None = None
     files_per_batch: int | None = None
-    open_days: int = 2
-    state_partitions: int | None = None
+    compact_after: int = 8
 
     def pings(self) -> DataFrame:
         """The stream of pings."""
@@ -91,60 +44,37 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox)
 
-    def expiring(self, pings: DataFrame) -> DataFrame:
-        """Add ``filed_at``, the start of the ping's date, with a watermark that expires state keyed by it.
+    def usable_pings(self) -> DataFrame:
+        """The stream without the pings that the ingest job would set aside."""
+        return self.pings().where(is_usable())
+
+    def in_batches(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A query that calls ``apply(batch, batch_id)`` on new ``rows``. After a stop it may get a batch again."""
+
+        def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                apply(batch, batch_id)
 
-        The date drives the watermark because the instants are out of order and at times plain wrong.
-        """
-        filed = pings.withColumn("filed_at", F.timestamp_seconds(clock_instant(0)))
-        return filed.withWatermark("filed_at", f"{self.open_days} days")
+        return rows.writeStream.foreachBatch(apply_in_scope)
 
     def run(self, output: str, **writers: DataStreamWriter) -> None:
         """Run the named queries side by side, with their checkpoints in ``output``. If one fails, all stop."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        settings = {name: self.spark.conf.get(name, default) for name, default in STREAM_DEFAULTS.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        folder, queries = Folder(self.spark, output), []
+        folder, running = Folder(self.spark, output), []
         try:
-            with _STARTING, _with_settings(self.spark, settings):
-                for name, writer in writers.items():
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=folder / f"checkpoints/{name}"))
-            _await_all(queries)
+            for name, writer in writers.items():
+                running.append(writer.trigger(**trigger).start(checkpointLocation=folder / f"checkpoints/{name}"))
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
-    def run_batches(self, rows: DataFrame, output: str, apply: Callable[[DataFrame, int], None]) -> None:
-        """Call ``apply(batch, batch_id)`` on new or updated ``rows``. After a stop it may get a batch again."""
-
-        def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                apply(batch, batch_id)
-
-        self.run(output, batches=rows.writeStream.outputMode("update").foreachBatch(apply_in_scope))
-
-
-def fold_copies(rows: DataFrame) -> DataFrame:
-    """Merge the equal rows within each Arrow batch into one, with their number as ``copies``.
-
-    Streaming deduplication has no map-side step, so without this all copies of a row would go to one task.
-    """
-    columns = rows.columns
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*columns, "count_all"]).rename_columns([*columns, "copies"]).to_batches()
-
-    return rows.mapInArrow(fold, rows.withColumn("copies", F.lit(1).cast("long")).schema.toNullable())
-
 
 def replay(pings: DataFrame, inbox: str, deliveries: int = 3) -> Iterator[Feed]:
     """Deliver stored pings to ``inbox`` in date order, and yield the feed after each delivery.
 
-    This brings a new streaming job up to date with history, with one state partition per core. As on a live feed,
-    deliveries end in mid-date.
+    This brings a new streaming job up to date with history. As on a live feed, deliveries end in mid-date.
     """
     spark, dates = pings.sparkSession, dates_in(pings)
     cuts = [dates[len(dates) * part // deliveries] for part in range(1, deliveries)] if dates else []
@@ -157,4 +87,4 @@ def replay(pings: DataFrame, inbox: str, deliveries: int = 3) -> Iterator[Feed]:
         for number in range(deliveries):
             if folder.has(staged := f"{staging}/all/delivery={number}"):
                 folder.move(staged, f"replay-{number:05d}")
-            yield Feed(spark, inbox, state_partitions=spark.sparkContext.defaultParallelism)
+            yield Feed(spark, inbox)

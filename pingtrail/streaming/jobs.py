@@ -1,75 +1,97 @@
-"""The streaming jobs. Each returns its stored result once the feed has been worked off."""
+"""Live homes, resident counts, travel network and occupancy. Each job returns its table once the feed is worked off."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.functions.aggregates import earliest
-from pingtrail.functions.clock import UTC, date_parts, rounded_down
-from pingtrail.operators.contacts import (
-    BY_PINGS,
-    MEETING,
-    daily_contacts,
-    eligible_homes,
-    resident_pings,
-    without_lone_cells,
-)
-from pingtrail.operators.homes import first_ping_homes
-from pingtrail.operators.prepare import DEVICE_DAY, is_identified
-from pingtrail.operators.skew import broadcast_if_small
-from pingtrail.plans.contacts import CONTACTS
-from pingtrail.plans.counts import COUNT_METHODS
-from pingtrail.plans.travel import daily_edges
-from pingtrail.sources.days import ONE_DAY
+from pingtrail.functions.aggregates import earliest, highest_scoring
+from pingtrail.functions.clock import UTC, rounded_down
+from pingtrail.functions.zones import MUNICIPALITY, UNDERSCORE_MUNICIPALITY
+from pingtrail.operators.counts import count_homes
+from pingtrail.operators.homes import SHORT_NIGHT, earliest_homes, first_ping_homes
+from pingtrail.operators.prepare import DEVICE_DAY, in_clock_window, located, restrict_to_zones
+from pingtrail.operators.tracks import as_moves, has_moved
+from pingtrail.operators.travel import od_matrix
+from pingtrail.sources.days import dates_in
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.lookups import read_allowlist
-from pingtrail.sources.parquet_tables import BY_DATE, BY_DAY, ParquetTable
-from pingtrail.sources.pings import REPORT_COLUMNS, PingSource
-from pingtrail.streaming.batch_log import BatchLog
-from pingtrail.streaming.feed import Feed, fold_copies
-from pingtrail.streaming.tables import TABLE, job_folder, revise_totals, upsert_updates
-
-LIVE_HOMES = ParquetTable("obs_date date, caid string, cvegeo string, first_ts bigint")
-LIVE_COUNTS = ParquetTable("obs_date date, cve_mun_full string, num_dispositivos bigint")
-LIVE_EDGES = ParquetTable("obs_date date, origen string, destino string, peso bigint")
-LIVE_OCCUPANCY = ParquetTable("obs_date date, cvegeo string, start_ts bigint, num_pings bigint, devices bigint")
-
-_RESIDENT_SCHEMA = "obs_date date, caid string, cvegeo string"
-_CELL_SCHEMA = "obs_date date, bin bigint, cvegeo string, home string, count bigint"
-
-
-def stream_ingest(feed: Feed, output: str) -> DataFrame:
-    """Land a feed in day folders (pings/), each ping once, and set those without id or time aside (quarantine/)."""
-    folder, pings = Folder(feed.spark, output), feed.pings()
-    unique = feed.expiring(fold_copies(pings.where(is_identified())).drop("copies")).dropDuplicates()
-    accepted = unique.withColumns(date_parts()).select(*REPORT_COLUMNS, *BY_DAY.columns).writeStream
-    rejected = pings.where(~is_identified()).writeStream
-    feed.run(
-        output,
-        pings=accepted.format("parquet").partitionBy(*BY_DAY.columns).option("path", folder / "pings"),
-        quarantine=rejected.format("parquet").partitionBy(*BY_DATE.columns).option("path", folder / "quarantine"),
-    )
-    return PingSource(feed.spark, folder / "pings").read()
+from pingtrail.sources.scratch import materialize
+from pingtrail.streaming.batch_log import BatchLog, device_bucket, time_slice
+from pingtrail.streaming.feed import Feed
+from pingtrail.streaming.tables import LiveTable, revision, summed
+from pingtrail.streaming.tracks import TrackLog, not_later_than_known
+
+LIVE_HOMES = LiveTable("homes", "obs_date date, caid string, cvegeo string, first_ts bigint", earliest_homes)
+LIVE_COUNTS = LiveTable(
+    "counts",
+    "obs_date date, cve_mun_full string, num_dispositivos bigint",
+    lambda changes: summed(changes, "num_dispositivos"),
+)
+LIVE_EDGES = LiveTable(
+    "edges", "obs_date date, origen string, destino string, peso bigint", lambda changes: summed(changes, "peso")
+)
+LIVE_OCCUPANCY = LiveTable(
+    "occupancy",
+    "obs_date date, cvegeo string, start_ts bigint, num_pings bigint, devices bigint",
+    lambda changes: summed(changes, "num_pings", "devices"),
+)
+
+_EVIDENCE_SCHEMA = "caid string, obs_date date, zone string, dwell bigint, pairs bigint, first_ts bigint"
+_VISIT_SCHEMA = "caid string, obs_date date, cvegeo string, start_ts bigint, num_pings bigint"
 
 
 def stream_homes(feed: Feed, output: str) -> DataFrame:
     """Keep each device's daily home tract current, correcting it when an earlier ping turns up."""
-    tracks = feed.expiring(feed.pings().where(is_identified())).groupBy(*DEVICE_DAY, "filed_at")
-    homes = tracks.agg(earliest("cvegeo").alias("first")).select(
-        *DEVICE_DAY, F.col("first.code").alias("cvegeo"), F.col("first.utc_timestamp").alias("first_ts")
+    return LIVE_HOMES.follow(feed, feed.usable_pings(), output, lambda batch, _: first_ping_homes(batch))
+
+
+def _dwell(steps: DataFrame) -> DataFrame:
+    """Per device and zone, the ``pairs`` of consecutive pings there and the seconds of ``dwell`` between them."""
+    return steps.groupBy(*DEVICE_DAY, "zone").agg(
+        F.sum(F.when(~has_moved(), F.col("utc_timestamp") - F.col("previous_ts")).otherwise(0)).alias("dwell"),
+        (F.count_if(~has_moved()) + F.sum(F.col("copies") - 1)).alias("pairs"),
+    )
+
+
+def _residents(evidence: DataFrame) -> DataFrame:
+    zones = evidence.groupBy(*DEVICE_DAY, "zone").agg(
+        F.when(F.sum("pairs") > 0, F.sum("dwell")).alias("dwell"), F.min("first_ts").alias("utc_timestamp")
     )
-    return upsert_updates(feed, homes, DEVICE_DAY, LIVE_HOMES, output)
+    first = earliest("zone", among=F.col("utc_timestamp").isNotNull())["code"]
+    home = F.coalesce(highest_scoring("zone", F.col("dwell")), first).alias(MUNICIPALITY.column)
+    return count_homes(zones.groupBy(*DEVICE_DAY).agg(home), MUNICIPALITY.column)
 
 
 def stream_counts(feed: Feed, output: str, time_zone: str = UTC) -> DataFrame:
-    """Keep the daily residents per municipality current, by night dwell with the first ping as fallback."""
-    return revise_totals(feed, lambda rows: COUNT_METHODS["hybrid"].count(rows, time_zone), LIVE_COUNTS, output)
+    """Keep the daily residents per municipality current, by night dwell with the first ping as fallback.
+
+    Only night pings and first pings are remembered. Where they change a home, the old one is withdrawn.
+    """
+    nights = TrackLog(feed.spark, output)
+    evidence = BatchLog(feed.spark, Folder(feed.spark, output) / "logs/evidence", _EVIDENCE_SCHEMA, device_bucket())
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        night = in_clock_window(located(batch, MUNICIPALITY), 0, SHORT_NIGHT, time_zone)
+        dwell = nights.add(night, batch_id, _dwell, ["dwell", "pairs"])
+        firsts = first_ping_homes(batch, MUNICIPALITY, skip_unlocated=True)
+        firsts = materialize(firsts.withColumnRenamed(MUNICIPALITY.column, "zone"))
+        known = evidence.related(firsts, DEVICE_DAY, batch_id, dates_in(firsts))
+        news = not_later_than_known(firsts, known).unionByName(dwell, allowMissingColumns=True)
+        return revision(_residents, known, evidence.append(news, batch_id)[0], ["num_dispositivos"])
+
+    return LIVE_COUNTS.follow(feed, feed.usable_pings(), output, changes)
 
 
 def stream_od(feed: Feed, output: str) -> DataFrame:
     """Keep the daily origin-destination network current; a ping that falls between two others revises their move."""
-    return revise_totals(feed, daily_edges, LIVE_EDGES, output)
+    tracks = TrackLog(feed.spark, output)
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        points = located(batch, UNDERSCORE_MUNICIPALITY)
+        return tracks.add(points, batch_id, lambda steps: od_matrix(as_moves(steps.where(has_moved()))), ["peso"])
+
+    return LIVE_EDGES.follow(feed, feed.usable_pings(), output, changes)
 
 
 def stream_occupancy(
@@ -78,44 +100,16 @@ def stream_occupancy(
     """Keep the pings and the exact number of devices in each listed tract current, in sliding windows."""
     if window_seconds % slide_seconds:
         raise ValueError("The window must be a whole number of slides long")
-    listed = broadcast_if_small(read_allowlist(feed.spark, allowlist))
-    pings = feed.pings().where(is_identified()).join(listed, "cvegeo", "left_semi")
-    slots = fold_copies(pings.select(*DEVICE_DAY, "cvegeo", rounded_down(slide_seconds).alias("slot")))
-    starts = F.array(*(F.col("slot") - back for back in range(0, window_seconds, slide_seconds)))
-    reports = feed.expiring(slots).withColumn("start_ts", F.explode(starts)).drop("slot")
-
-    # Streams have no distinct count. Instead a device adds a row without pings when it first enters a window.
-    key = ["cvegeo", "start_ts", "obs_date"]
-    entries = reports.drop("copies").dropDuplicates().withColumn("copies", F.lit(0))
-    windows = reports.unionByName(entries).groupBy(*key, "filed_at")
-    occupancy = windows.agg(F.sum("copies").alias("num_pings"), F.count_if(F.col("copies") == 0).alias("devices"))
-    return upsert_updates(feed, occupancy, key, LIVE_OCCUPANCY, output)
-
-
-def stream_contacts(
-    feed: Feed, output: str, min_residents: int = BY_PINGS.min_residents, bin_seconds: int = BY_PINGS.bin_seconds
-) -> DataFrame:
-    """Accumulate each date's contact network, with the homes of the day before and bins that follow the clock.
-
-    Today's homes and earliest ping are not known until today is over, while yesterday's are settled.
-    """
-    folder = job_folder(feed, output)
-    first_pings = BatchLog(feed.spark, folder / "first_pings", LIVE_HOMES.schema)
-    residents = BatchLog(feed.spark, folder / "residents", _RESIDENT_SCHEMA)
-    cells = BatchLog(feed.spark, folder / "cells", _CELL_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = first_pings.write(first_ping_homes(batch), batch_id)
-        if opened := first_pings.first_seen_in(batch_id, dates):
-            day_before = first_pings.read(day - ONE_DAY for day in opened)
-            homes = first_ping_homes(day_before.withColumnRenamed("first_ts", "utc_timestamp"))
-            homes = eligible_homes(homes, min_residents)
-            residents.write(homes.withColumn("obs_date", F.date_add("obs_date", 1)), batch_id)
-        present = resident_pings(batch.where(F.col("cvegeo").isNotNull()), residents.read(dates))
-        counted = present.withColumn("bin", rounded_down(bin_seconds)).groupBy(*MEETING, "home").count()
-        if changed := cells.write(counted, batch_id):
-            so_far = cells.read(changed).groupBy(*MEETING, "home").agg(F.sum("count").alias("numdev"))
-            CONTACTS.write(daily_contacts(without_lone_cells(so_far)), folder / TABLE)
-
-    feed.run_batches(feed.pings().where(is_identified()), output, apply)
-    return CONTACTS.read(feed.spark, folder / TABLE)
+    listed, window = read_allowlist(feed.spark, allowlist), ["cvegeo", "start_ts", "obs_date"]
+    visits = BatchLog(feed.spark, Folder(feed.spark, output) / "logs/visits", _VISIT_SCHEMA, time_slice("start_ts"))
+    starts = F.array(*(rounded_down(slide_seconds) - back for back in range(0, window_seconds, slide_seconds)))
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        present = restrict_to_zones(batch, listed).withColumn("start_ts", F.explode(starts)).groupBy("caid", *window)
+        fresh, dates = visits.append(present.agg(F.count("*").alias("num_pings")), batch_id)
+        counted_before = visits.related(fresh, ["caid", *window], batch_id, dates).drop("num_pings").distinct()
+        corrections = counted_before.withColumns({"num_pings": F.lit(0), "devices": F.lit(-1)})
+        tally = fresh.withColumn("devices", F.lit(1)).unionByName(corrections)
+        return summed(tally.drop("caid"), "num_pings", "devices")
+
+    return LIVE_OCCUPANCY.follow(feed, feed.usable_pings(), output, changes)

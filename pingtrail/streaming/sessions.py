@@ -1,7 +1,8 @@
 """Activity sessions on a live feed.
 
-Spark's session windows show a session only once it has closed. Here every batch merges its pings into the
-sessions that are still open, so those can be read too, and a shared id is summed up before it is ordered.
+Spark's session windows show a session only once it has closed, and never reopen it. Here a batch appends its pings,
+summed up into short stretches, and stretches are chained into sessions when a date is compacted and when the table
+is read. So open sessions can be read too, and a ping that comes a week late still joins the two around it.
 """
 
 from __future__ import annotations
@@ -9,21 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingtrail.functions.clock import DAY, on_own_day, rounded_down
-from pingtrail.operators.prepare import is_identified
+from pingtrail.functions.clock import on_own_day, rounded_down, utc_date
+from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.scratch import materialize
 from pingtrail.streaming.feed import Feed
+from pingtrail.streaming.tables import LiveTable
 
+SESSIONS = "sessions"
 # A session is stored as one row per tract, so that distinct tracts can be counted after any merge.
-_PARTS = "caid string, start_ts bigint, end_ts bigint, cvegeo string, num_pings bigint"
-_COMMITTED = "_committed"
+_PARTS = "obs_date date, caid string, start_ts bigint, end_ts bigint, cvegeo string, num_pings bigint"
+_GAP_FILE = f"{SESSIONS}/_gap_seconds"
 
 
 def _as_parts(pings: DataFrame) -> DataFrame:
     """Each ping that lies within its own day as a session of no length."""
     instant = F.col("utc_timestamp")
-    return pings.where(is_identified() & on_own_day()).select(
+    return pings.where(on_own_day()).select(
         "caid", instant.alias("start_ts"), instant.alias("end_ts"), "cvegeo", F.lit(1).alias("num_pings")
     )
 
@@ -47,16 +49,17 @@ def _into_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
     return merged.groupBy("caid", "start_ts", "end_ts", "cvegeo").agg(F.sum("num_pings").alias("num_pings"))
 
 
-def _stored_parts(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:
-    return spark.read.schema(_PARTS).parquet(*(folder / name for name in names if folder.has(name)))
+def _dated(parts: DataFrame) -> DataFrame:
+    return parts.withColumn("obs_date", utc_date(F.col("start_ts")))
 
 
-def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """``caid, start_ts, end_ts, num_pings, tracts`` as of the job's last finished batch, open sessions included."""
-    folder = Folder(spark, output)
-    batches = len(folder.glob(f"sessions/batch=*/{_COMMITTED}"))
-    closed = [f"sessions/batch={number}/open=false" for number in range(batches)]
-    parts = _stored_parts(spark, folder, [*closed, f"sessions/batch={batches - 1}/open=true"])
+def _table(gap_seconds: int) -> LiveTable:
+    return LiveTable(SESSIONS, _PARTS, lambda parts: _dated(_into_sessions(_by_slot(parts, gap_seconds), gap_seconds)))
+
+
+def read_sessions(spark: SparkSession, output: str, days: Days = EVERY_DAY) -> DataFrame:
+    """``caid, start_ts, end_ts, num_pings, tracts`` of the pings of the chosen dates, open sessions included."""
+    parts = _table(int(Folder(spark, output).read_text(_GAP_FILE))).read(spark, output, days)
     return parts.groupBy("caid", "start_ts", "end_ts").agg(
         F.sum("num_pings").alias("num_pings"), F.count("cvegeo").alias("tracts")
     )
@@ -65,17 +68,10 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame:
     """Cut each device's pings into sessions that end after more than half an hour of silence, not at midnight."""
     folder = Folder(feed.spark, output)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        still_open = _stored_parts(feed.spark, folder, [f"sessions/batch={batch_id - 1}/open=true"])
-        parts = materialize(_by_slot(still_open.unionByName(batch), gap_seconds))
-        latest = parts.agg(F.max("end_ts")).first()[0] or 0
-        earliest_to_come = (latest // DAY - feed.open_days + 1) * DAY
-        may_grow = F.col("end_ts") + gap_seconds >= earliest_to_come
-        sessions = _into_sessions(parts, gap_seconds).withColumn("open", may_grow)
-        writer = sessions.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder / f"sessions/batch={batch_id}", "overwrite", "open")
-        folder.write_text(f"sessions/batch={batch_id}/{_COMMITTED}")
-
-    feed.run_batches(_as_parts(feed.pings()), output, apply)
+    if not folder.has("checkpoints"):
+        folder.write_text(_GAP_FILE, str(gap_seconds))
+    if (begun_with := int(folder.read_text(_GAP_FILE))) != gap_seconds:
+        raise ValueError(f"The sessions in {output} were begun with a gap of {begun_with} seconds")
+    parts = _as_parts(feed.usable_pings())
+    _table(gap_seconds).follow(feed, parts, output, lambda batch, _: _dated(_by_slot(batch, gap_seconds)))
     return read_sessions(feed.spark, output)

@@ -1,73 +1,96 @@
-"""Two ways to keep a stored table, ``table/`` in the job's output folder, current with a feed."""
+"""The result of a streaming job: a stored table to which each batch appends its changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingtrail.operators.prepare import DEVICE_DAY, is_identified
-from pingtrail.operators.skew import join_lookup
+from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.parquet_tables import ParquetTable, column_names
-from pingtrail.sources.scratch import materialize
-from pingtrail.streaming.batch_log import BatchLog
+from pingtrail.sources.parquet_tables import BY_DATE, column_names
 from pingtrail.streaming.feed import Feed
 
-TABLE = "table"
+_COMPACTED = "_compacted"
 
-_TRACK_SCHEMA = "caid string, utc_timestamp bigint, cve_ent string, cve_mun string, obs_date date"
 
+def summed(rows: DataFrame, *amounts: str) -> DataFrame:
+    """Add up ``amounts`` over the rows that are equal in all other columns, and drop those where all come to zero."""
+    totals = rows.groupBy(rows.drop(*amounts).columns).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    return totals.where(" OR ".join(f"{amount} != 0" for amount in amounts))
 
-def job_folder(feed: Feed, output: str) -> Folder:
-    """The job's output folder, with a table that can be read before the first ping has come."""
-    folder = Folder(feed.spark, output)
-    folder.create(TABLE)
-    return folder
 
+def revision(
+    measure: Callable[[DataFrame], DataFrame], earlier: DataFrame, fresh: DataFrame, amounts: Sequence[str]
+) -> DataFrame:
+    """By how much the ``amounts`` of ``measure`` change when ``fresh`` rows join the ``earlier`` ones."""
+    withdrawn = measure(earlier).withColumns({amount: -F.col(amount) for amount in amounts})
+    return summed(measure(fresh.unionByName(earlier)).unionByName(withdrawn), *amounts)
 
-def upsert_updates(feed: Feed, updates: DataFrame, key: Sequence[str], table: ParquetTable, output: str) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate by ``key``, rewriting only the dates that they touch."""
-    folder = job_folder(feed, output)
-    changes = BatchLog(feed.spark, folder / "changes", table.schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if dates := changes.write(batch, batch_id):
-            table.write(changes.latest(dates, key), folder / TABLE)
+@dataclass(frozen=True)
+class LiveTable:
+    """Changes by date and batch in the folder ``name`` of a job's output. ``merge`` makes current rows of them.
 
-    feed.run_batches(updates, output, apply)
-    return table.read(feed.spark, folder / TABLE)
-
-
-def revise_totals(feed: Feed, measure: Callable[[DataFrame], DataFrame], table: ParquetTable, output: str) -> DataFrame:
-    """Keep ``measure(pings)`` current, where it sums something over municipal tracks into the table's last column.
-
-    A ping that arrives out of order can change what its track added before. So for each track that a batch
-    touches, the old contribution is withdrawn and the new one added; other tracks are not walked again. The pings
-    lie in a table rather than in state per device, which a shared id would overflow.
+    Once many batches have touched a date and it has gone quiet, its changes are merged into a new generation, so a
+    settled date is as cheap to read as a plain table. A later ping just appends to that generation. Nothing is ever
+    rewritten, so the table can be read while the job runs. Older generations may be expired.
     """
-    folder = job_folder(feed, output)
-    history = BatchLog(feed.spark, folder / "tracks", _TRACK_SCHEMA)
-    changes = BatchLog(feed.spark, folder / "changes", table.schema)
-    *key, amount = column_names(table.schema)
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = history.write(batch, batch_id)
-        fresh = history.read(dates).where(F.col("batch") == batch_id)
-        if continued := set(dates) - set(history.first_seen_in(batch_id, dates)):
-            known = history.read(continued)
-            touched = materialize(known.where(F.col("batch") == batch_id).select(*DEVICE_DAY).distinct())
-            earlier = materialize(join_lookup(known.where(F.col("batch") < batch_id), touched, DEVICE_DAY, "left_semi"))
-            withdrawn = measure(earlier).withColumn(amount, -F.col(amount))
-            change = summed(measure(fresh.unionByName(earlier)).unionByName(withdrawn))
-        else:
-            change = measure(fresh)
-        changes.write(change, batch_id)
-        table.write(summed(changes.read(dates)), folder / TABLE, dates)
-
-    feed.run_batches(feed.pings().where(is_identified()), output, apply)
-    return table.read(feed.spark, folder / TABLE)
+
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def _folder(self, spark: SparkSession, output: str) -> Folder:
+        return Folder(spark, Folder(spark, output) / self.name)
+
+    @staticmethod
+    def _generations(folder: Folder) -> dict[date, int]:
+        """The current generation of each date that has been compacted; that of all others is 0."""
+        marked = (name.split("/") for name in folder.glob(f"obs_date=*/generation=*/{_COMPACTED}"))
+        return dict(sorted((BY_DATE.date_of(day), int(number.partition("=")[2])) for day, number, _ in marked))
+
+    def read(self, spark: SparkSession, output: str, days: Days = EVERY_DAY) -> DataFrame:
+        """The current rows of the chosen dates."""
+        folder = self._folder(spark, output)
+        generations, dates = self._generations(folder), map(BY_DATE.date_of, folder.glob("obs_date=*"))
+        paths = (folder / f"obs_date={day}/generation={generations.get(day, 0)}" for day in dates if day in days)
+        reader = spark.read.schema(f"{self.schema}, generation int, batch bigint").option("basePath", folder.path)
+        columns = column_names(self.schema)
+        return self.merge(reader.parquet(*paths).select(columns)).select(columns)
+
+    def _compact_quiet_dates(self, spark: SparkSession, output: str, batch_id: int, patience: int) -> None:
+        folder = self._folder(spark, output)
+        generations, last = self._generations(folder), batch_id - patience
+        for name in folder.glob(f"obs_date=*/generation=*/batch={last}"):
+            day = BY_DATE.date_of(name.split("/")[0])
+            current, following = (f"obs_date={day}/generation={generations.get(day, 0) + step}" for step in (0, 1))
+            batches = [int(entry.name.partition("=")[2]) for entry in folder.entries(current)]
+            if len(batches) > patience and max(batches) == last:
+                merged = self.read(spark, output, Days.of([day])).drop("obs_date")
+                merged.write.parquet(folder / f"{following}/batch={last}", "overwrite")
+                folder.write_text(f"{following}/{_COMPACTED}")
+
+    def _append(self, changes: DataFrame, folder: Folder, batch_id: int) -> None:
+        known = ", ".join(f"DATE '{day}', {number}" for day, number in self._generations(folder).items())
+        generation = F.expr(f"coalesce(map({known})[obs_date], 0)" if known else "0").alias("generation")
+        writer = changes.select(*column_names(self.schema), generation, F.lit(batch_id).alias("batch")).write
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("obs_date", "generation", "batch")
+        writer.parquet(folder.path, "overwrite")
+
+    def follow(
+        self, feed: Feed, rows: DataFrame, output: str, changes: Callable[[DataFrame, int], DataFrame]
+    ) -> DataFrame:
+        """Append ``changes(batch, batch_id)`` for each batch of ``rows``, and return the table when the feed ends."""
+        folder = self._folder(feed.spark, output)
+        folder.create()
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self._append(changes(batch, batch_id), folder, batch_id)
+            self._compact_quiet_dates(feed.spark, output, batch_id, feed.compact_after)
+
+        feed.run(output, batches=feed.in_batches(rows, apply))
+        return self.read(feed.spark, output)

@@ -1,19 +1,42 @@
 """The streaming jobs on pings that come out of order, with stops between and within batches."""
 
 import os
-from datetime import timedelta
+import random
+from datetime import date, datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pingtrail.sources.parquet_tables import ParquetTable
-from pingtrail.sources.pings import PING_SCHEMA
-from pingtrail.streaming import jobs
+from pingtrail.plans.intake import merge_late_pings
+from pingtrail.sources.days import Days
+from pingtrail.sources.pings import LATE_PING_SCHEMA, PING_SCHEMA
+from pingtrail.streaming import ingest, jobs
+from pingtrail.streaming.batch_log import BatchLog
+from pingtrail.streaming.contacts import stream_contacts
+from pingtrail.streaming.export import export_live, read_live
 from pingtrail.streaming.feed import Feed, replay
+from pingtrail.streaming.ingest import stream_ingest
 from pingtrail.streaming.sessions import stream_sessions
-from tests.support import DAY1, DAY2, DAY3, DAY4, X, Y, Z, arrow_table, frame, midnight, ping, rows_of, track
-
+from tests.support import (
+    DAY1,
+    DAY2,
+    DAY3,
+    DAY4,
+    X,
+    Y,
+    Z,
+    arrow_table,
+    files_under,
+    frame,
+    midnight,
+    ping,
+    rows_of,
+    track,
+)
+
+JOBS = ["ingest", "homes", "counts", "od", "occupancy", "contacts", "sessions"]
+NEXT_YEAR = date(2021, 3, 15)
 START = midnight(DAY1)
 
 
@@ -28,6 +51,21 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def job(request, tmp_path):
+    """One of the streaming jobs as a function of a feed and an output folder."""
+    (tmp_path / "area.csv").write_text(f"CVEGEO\n{X}\n{Y}\n")
+    return {
+        "ingest": stream_ingest,
+        "homes": jobs.stream_homes,
+        "counts": jobs.stream_counts,
+        "od": jobs.stream_od,
+        "occupancy": lambda feed, output: jobs.stream_occupancy(feed, str(tmp_path / "area.csv"), output),
+        "contacts": lambda feed, output: stream_contacts(feed, output, min_residents=2),
+        "sessions": stream_sessions,
+    }[request.param]
+
+
 def deliver(feed, *deliveries):
     """Put one file per delivery into the inbox, each later than the one before."""
     for rows in deliveries:
@@ -39,28 +77,32 @@ def deliver(feed, *deliveries):
 
 def crash_after_publishing(monkeypatch, job):
     """Run ``job`` until a batch has written all its output, and stop it before Spark records that batch as done."""
-    write = ParquetTable.write
+    in_batches = Feed.in_batches
+
+    def failing(feed, rows, apply):
+        def apply_and_fail(batch, batch_id):
+            apply(batch, batch_id)
+            raise OSError("power cut")
 
-    def write_and_fail(*arguments):
-        write(*arguments)
-        raise OSError("power cut")
+        return in_batches(feed, rows, apply_and_fail)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(ParquetTable, "write", write_and_fail)
+        patch.setattr(Feed, "in_batches", failing)
         job()
 
 
-def test_ingest_stores_each_ping_once_across_batches_and_restarts(spark, feed, output):
+def test_ingest_stores_each_ping_once_across_batches_and_restarts(spark, feed, output, monkeypatch):
     unlocated, anonymous = ping("a", 5, None), ping(None, 1, X)
     deliver(feed, [unlocated, unlocated, anonymous])
-    jobs.stream_ingest(feed, output)
+    stream_ingest(feed, output)
     deliver(feed, [unlocated, ping("a", 5, X), ping("a", 5, X, DAY2)])
-    assert rows_of(jobs.stream_ingest(feed, output)) == [ping("a", 5, X), ping("a", 5, X, DAY2), unlocated]
+    crash_after_publishing(monkeypatch, lambda: stream_ingest(feed, output))
+    assert rows_of(stream_ingest(feed, output)) == [ping("a", 5, X), ping("a", 5, X, DAY2), unlocated]
     assert os.path.isdir(f"{output}/pings/year=2020/month=03/day=16")
     assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [anonymous]
 
 
-def test_an_earlier_ping_corrects_the_home_and_state_of_closed_dates_expires(spark, feed, output, monkeypatch):
+def test_an_earlier_ping_corrects_the_home(feed, output, monkeypatch):
     deliver(feed, [ping("a", 50, X), ping("b", 50, X)])
     assert rows_of(jobs.stream_homes(feed, output), "caid", "cvegeo") == [("a", X), ("b", X)]
     deliver(feed, [ping("a", -10, None), ping("b", 60, Y), ping("c", 0, Z, DAY4)])
@@ -68,14 +110,66 @@ def test_an_earlier_ping_corrects_the_home_and_state_of_closed_dates_expires(spa
     expected = [(DAY1, "b", X, START + 50), (DAY4, "c", Z, midnight(DAY4)), (DAY1, "a", None, START - 10)]
     deliver(feed, [ping("c", 9, X, DAY4)])
     assert rows_of(jobs.stream_homes(feed, output)) == expected
-    state = spark.read.format("statestore").load(f"{output}/checkpoints/batches")
-    assert rows_of(state, "key.caid") == [("c",)]
 
 
-def test_a_ping_of_a_closed_date_is_not_dropped_in_silence(feed, output, caplog):
-    deliver(feed, [ping("a", 0, X, DAY4)], [ping("a", 0, X, DAY3)], [ping("a", 0, X, DAY2), ping("a", 1, X, DAY3)])
-    assert rows_of(jobs.stream_ingest(feed, output), "obs_date") == [(DAY3,), (DAY3,), (DAY4,)]
-    assert "Batch 2 dropped pings" in caplog.text
+def test_every_row_is_stored_or_set_aside_and_late_pings_can_be_merged_in(spark, feed, output, tmp_path):
+    stray, undated, overdue = ping("s", 0, X, NEXT_YEAR), (*ping("u", 0, X)[:-1], None), ping("a", 0, X)
+    regular = [ping("a", 0, X, day) for day in (DAY2, DAY3, DAY4)]
+    deliver(feed, [stray, undated], *([row] for row in regular), [overdue, regular[0]])
+    assert rows_of(stream_ingest(feed, output)) == [overdue, *regular, stray]
+    assert rows_of(spark.read.schema(PING_SCHEMA).parquet(f"{output}/quarantine")) == [undated]
+
+    relocated = ping("a", 0, Y)
+    late = frame(spark, [(1, datetime(2020, 3, 20, tzinfo=timezone.utc), *relocated)], LATE_PING_SCHEMA)
+    late.write.parquet(str(tmp_path / "late"))
+    merge_late_pings(spark, str(tmp_path / "late"), f"{output}/pings")
+    assert rows_of(stream_ingest(feed, output)) == [relocated, *regular, stray]
+
+
+@pytest.mark.parametrize("job", JOBS, indirect=True)
+def test_batches_in_any_order_equal_one_batch(spark, feed, output, tmp_path, job):
+    chance = random.Random(7)
+    seconds = [-5, 0, 1, 299, 300, 899, 900, 2700, 4500, 17_999, 18_000, 40_000, 86_399, 86_500]
+    rows = [
+        ping(chance.choice("abcdefgh"), chance.choice(seconds), chance.choice([X, X, Y, Z, None]), day)
+        for day in chance.choices([DAY1, DAY2, DAY3], k=210)
+    ]
+    deliver(feed, [ping("stray", 0, X, NEXT_YEAR), *rows[:70]], rows[70:140], [*rows[140:], *rows[:10]])
+    at_once = rows_of(job(Feed(spark, feed.inbox), str(tmp_path / "at-once")))
+    assert at_once and rows_of(job(feed, output)) == at_once
+
+
+@pytest.mark.parametrize("job", JOBS, indirect=True)
+def test_a_small_batch_neither_rereads_nor_rewrites_the_day(feed, output, monkeypatch, job):
+    chance, names = random.Random(8), ["shared"] * 150 + [str(number) for number in range(300)]
+    day = [ping(chance.choice(names), chance.randrange(86_400), chance.choice([X, Y]), DAY2) for _ in range(15_000)]
+    deliver(feed, [*(ping(name, 0, X) for name in names), *day])
+    job(feed, output)
+    stored, lookups = {name: time for name, time in files_under(output).items() if name.endswith(".parquet")}, []
+
+    def recorded(lookup):
+        return lambda *arguments: lookups.append(lookup(*arguments)) or lookups[-1]
+
+    monkeypatch.setattr(BatchLog, "before", recorded(BatchLog.before))
+    monkeypatch.setattr(ingest, "stored_around", recorded(ingest.stored_around))
+    deliver(feed, [ping(name, 7201, Y, DAY2) for name in ("shared", "7")])
+    job(feed, output)
+    assert stored.items() < files_under(output).items()
+    assert sum(rows.count() for rows in lookups) < len(day) / 10
+    for plan in (rows._jdf.queryExecution().executedPlan().toString() for rows in lookups if rows.inputFiles()):
+        assert "shelf," in plan.partition("PushedFilters")[2] or "OrEqual(utc_timestamp" in plan
+
+
+def test_a_quiet_date_is_compacted_and_can_still_be_corrected(spark, feed, output, tmp_path):
+    impatient = Feed(spark, feed.inbox, files_per_batch=1, compact_after=1)
+    deliver(feed, [ping("a", 50, X), ping("b", 50, X)], [ping("a", 40, Y)], [ping("a", 0, X, DAY2)])
+    jobs.stream_homes(impatient, output)
+    assert all("generation=1" in file for file in read_live(spark, output, Days.of([DAY1])).inputFiles())
+    deliver(feed, [ping("b", 10, Z)])
+    jobs.stream_homes(impatient, output)
+    export_live(spark, output, str(tmp_path / "plain"), Days.of([DAY1]))
+    exported = spark.read.parquet(str(tmp_path / "plain"))
+    assert rows_of(exported) == [(DAY1, "a", Y, START + 40), (DAY1, "b", Z, START + 10)]
 
 
 def test_a_superseded_home_is_withdrawn_from_the_counts(feed, output, monkeypatch):
@@ -102,12 +196,19 @@ def test_occupancy_counts_a_device_once_per_window_over_all_batches(feed, output
 
 def test_contacts_use_the_final_homes_of_the_day_before(feed, output, monkeypatch):
     deliver(feed, [ping("a", 50, Z), ping("b", 50, Y)])
-    assert jobs.stream_contacts(feed, output, min_residents=1).isEmpty()
+    assert stream_contacts(feed, output, min_residents=1).isEmpty()
     deliver(feed, [ping("a", 10, X), ping("a", 299, Z, DAY2), ping("new", 5, Z, DAY2)])
-    crash_after_publishing(monkeypatch, lambda: jobs.stream_contacts(feed, output, min_residents=1))
+    crash_after_publishing(monkeypatch, lambda: stream_contacts(feed, output, min_residents=1))
     deliver(feed, [ping("b", 0, Z, DAY2), ping("b", 300, Z, DAY2), *track("a", (1, Z), (2, Z), day=DAY4)])
     expected = [(DAY2, X, X, Z, 1), (DAY2, Y, X, Z, 1), (DAY2, Y, Y, Z, 1)]
-    assert rows_of(jobs.stream_contacts(feed, output, min_residents=1)) == expected
+    assert rows_of(stream_contacts(feed, output, min_residents=1)) == expected
+
+
+def test_a_straggler_of_the_day_before_revises_the_contacts_that_rest_on_it(feed, output):
+    deliver(feed, [ping("a", 50, X), ping("a", 0, Z, DAY2), ping("b", 1, Z, DAY2)])
+    assert stream_contacts(feed, output, min_residents=1).isEmpty()
+    deliver(feed, [ping("b", 50, Y), ping("a", 10, Y)])
+    assert rows_of(stream_contacts(feed, output, min_residents=1)) == [(DAY2, Y, Y, Z, 4)]
 
 
 def test_sessions_are_bridged_by_late_pings_and_cross_midnight(feed, output):
@@ -120,6 +221,10 @@ def test_sessions_are_bridged_by_late_pings_and_cross_midnight(feed, output):
         ("a", START + 86000, START + 87800, 2, 1),
         ("b", midnight(DAY4), midnight(DAY4) + 9, 2, 1),
     ]
+    deliver(feed, [ping("a", 4000, Z)])
+    assert rows_of(stream_sessions(feed, output))[0] == ("a", START, START + 5401, 5, 3)
+    with pytest.raises(ValueError, match="gap of 1800"):
+        stream_sessions(feed, output, gap_seconds=60)
 
 
 def test_a_replay_keeps_dates_in_order_and_cuts_them_in_the_middle(spark, tmp_path):
