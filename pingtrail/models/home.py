@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-import math
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +18,13 @@ from pingtrail.operators.homes import SHORT_NIGHT
 from pingtrail.operators.prepare import DEVICE_DAY, located
 from pingtrail.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # From 20:00 to midnight.
 EVENING_HOURS = (20, 24)
 FEATURES = ["pings", "days", "nights", "evenings", "workdays", "weekends", "day_starts", "day_ends"]
+# Before any label is seen, the log odds of being the home rise by this much from no pings to all of them.
+PRIOR_SLOPE = 6.0
+# The penalty on departing from that, which the labels share. It is about a standard normal prior on each weight.
+PRIOR_WEIGHT = 10.0
 
 
 class HomePredictions(NamedTuple):
@@ -47,7 +47,7 @@ def candidate_features(pings: DataFrame) -> DataFrame:
         F.max("utc_timestamp").alias("last_ts"),
     )
     day = Window.partitionBy(*DEVICE_DAY)
-    daily = daily.repartition("caid").withColumns(
+    daily = daily.withColumns(
         {
             "days": F.lit(True),
             "weekends": is_weekend(),
@@ -70,41 +70,30 @@ def survey_labels(survey: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _fit_odds(examples: DataFrame) -> Column:
-    """The odds that a candidate is the home. Until both outcomes have been seen, its share of the pings."""
-    labelled = examples.withColumn("label", (F.col("zone") == F.col("declared_mun")).cast("double"))
-    if labelled.select("label").distinct().count() < 2:
-        return F.col("pings")
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=0.01, tol=1e-5).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return F.exp(sum(terms, model.intercept))
-
-
-def _clearly_better(examples: DataFrame, score: Column, rival: Column) -> bool:
-    """A sign test: whether choosing by ``score`` is right for more devices, by two standard deviations."""
-    hit, rival_hit = ((highest_scoring("zone", by) == F.col("declared_mun")).cast("int") for by in (score, rival))
-    devices = examples.groupBy("caid", "declared_mun").agg((hit - rival_hit).alias("lead"))
-    wins, losses = devices.agg(F.count_if(F.col("lead") > 0), F.count_if(F.col("lead") < 0)).first()
-    return wins - losses > 2 * math.sqrt(wins + losses)
+    """The odds that a candidate is the home: a prior from its share of the pings, and what the labels add to it."""
+    prior, weights = PRIOR_SLOPE * (F.col("pings") - 0.5), [0.0] * len(FEATURES)
+    if count := examples.count():
+        is_home = (F.col("zone") == F.col("declared_mun")).cast("double")
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+        logistic = GeneralizedLinearRegression(
+            family="binomial", offsetCol="prior", fitIntercept=False, regParam=PRIOR_WEIGHT / count, tol=1e-3
+        )
+        weights = logistic.fit(vectors.withColumns({"label": is_home, "prior": prior})).coefficients
+    return F.exp(sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, weights)), prior))
 
 
 def predict_homes(pings: DataFrame, survey: DataFrame, cutoff: date) -> HomePredictions:
     """Fit a logistic model on the labels given before ``cutoff``, and score it on the others.
 
-    The municipality with most pings is a hard rule to beat, and a model from a few hundred labels can do worse.
-    So the model only overrules it once the training labels clearly favour the model. It always gives the
-    ``confidence``, which leaves room for the home being none of the municipalities that the device was seen in.
+    The municipality with most pings is a hard rule to beat, so the model starts from it and departs only as far as
+    the labels warrant. The ``confidence`` leaves room for the home being none of the municipalities that the device
+    was seen in.
     """
     candidates, labels = materialize(candidate_features(pings)), survey_labels(survey, cutoff)
-    examples = materialize(candidates.join(labels.where(~F.col("held_out")), "caid"))
-    odds = _fit_odds(examples)
-    score = odds if _clearly_better(examples, odds, F.col("pings")) else F.col("pings")
-    best = F.min(F.struct((-score).alias("rank"), "zone", odds.alias("odds")))
-    confidence = best["odds"] / (1 + F.sum(odds))
-    homes = candidates.groupBy("caid").agg(best["zone"].alias("predicted_mun"), confidence.alias("confidence"))
-    homes = materialize(homes)
+    odds = _fit_odds(materialize(candidates.join(labels.where(~F.col("held_out")), "caid")))
+    choice, confidence = highest_scoring("zone", odds), F.max(odds) / (1 + F.sum(odds))
+    homes = materialize(candidates.groupBy("caid").agg(choice.alias("predicted_mun"), confidence.alias("confidence")))
 
     correct = (F.col("predicted_mun") == F.col("declared_mun")).cast("double")
     devices, accuracy = homes.join(labels.where("held_out"), "caid").agg(F.count("*"), F.avg(correct)).first()
-    log.info("Home model: accuracy %s on %d held-out devices", accuracy, devices)
     return HomePredictions(homes, devices, accuracy)

@@ -12,9 +12,10 @@ from pingtrail.functions.clock import on_own_day, utc_hour
 from pingtrail.functions.zones import TRACT
 from pingtrail.models import activity, forecast, gap_filling, gravity, home, next_zone
 from pingtrail.operators.tracks import moves
+from pingtrail.plans.models import fit_home_model
 from pingtrail.queries import models as reports
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import SCHEMAS, Dataset
+from pingtrail.sources.dataset import SCHEMAS, Dataset, Study
 from tests.support import DAY1, DAY2, DAY3, X, Y, Z, assert_same_rows, frame, ping, rows_of, track
 
 MOVES = sql.moves(sql.BY_UNDERSCORE)
@@ -28,9 +29,9 @@ def answers(spark, *rows):
     return frame(spark, stamped, SCHEMAS["home_survey"])
 
 
-def test_the_home_model_is_as_accurate_as_the_busiest_municipality(spark, data_dir, duck):
+def test_the_home_model_is_as_accurate_as_the_busiest_municipality(spark, data_dir, duck, tmp_path):
     data = Dataset(spark, data_dir)
-    fitted = home.predict_homes(data.pings(), data.table("home_survey"), reports.HELD_OUT_ANSWERS)
+    homes = fit_home_model(spark, data.location(), data.path("home_survey"), str(tmp_path))
     tally = f"SELECT caid, place, count(*) AS n FROM {sql.BY_MUNICIPALITY} GROUP BY ALL"
     visited = dict(duck.sql(f"SELECT caid, list(place ORDER BY n DESC, place) FROM ({tally}) GROUP BY 1").fetchall())
     held_out = duck.sql("""
@@ -38,11 +39,13 @@ def test_the_home_model_is_as_accurate_as_the_busiest_municipality(spark, data_d
         WHERE declared_mun IS NOT NULL GROUP BY 1 HAVING max(answered_at) >= TIMESTAMPTZ '2020-03-27 00:00:00+00'""")
     truth = {caid: declared for caid, declared in held_out.fetchall() if caid in visited}
 
-    rows = rows_of(fitted.homes)
+    rows = rows_of(homes)
     assert [caid for caid, *_ in rows] == sorted(visited)
     assert all(predicted in visited[caid] and 0 <= confidence <= 1 for caid, predicted, confidence in rows)
     accuracy = statistics.mean(predicted == truth[caid] for caid, predicted, _ in rows if caid in truth)
-    assert (fitted.held_out_devices, fitted.held_out_accuracy) == (len(truth), pytest.approx(accuracy))
+    reported = (tmp_path / "accuracy.csv").read_text().splitlines()[1].split(",")
+    assert list(map(float, reported)) == [len(truth), pytest.approx(accuracy)]
+    assert any(predicted != visited[caid][0] for caid, predicted, _ in rows)
     assert accuracy >= statistics.mean(visited[caid][0] == truth[caid] for caid in truth)
 
 
@@ -110,7 +113,7 @@ def test_the_gravity_model_copes_with_too_few_pairs(spark, stops, expected):
 def test_next_zone_predictions_hit_as_often_as_the_most_frequent_destination(spark, data_dir, duck):
     history, later = collections.defaultdict(collections.Counter), collections.defaultdict(set)
     for day, caid, origen, destino in duck.sql(f"SELECT obs_date, caid, origen, destino FROM {MOVES}").fetchall():
-        if day < reports.HELD_OUT_PINGS:
+        if day < Study.held_out_pings:
             history[caid, origen][destino] += 1
             history[origen][destino] += 1
         else:
@@ -136,8 +139,8 @@ def test_next_zone_follows_own_habit_then_the_crowd_and_never_the_future(spark):
 
 def test_the_outflow_forecast_keeps_up_with_last_weeks_median(spark, data_dir, duck):
     outflow = dict(duck.sql(f"SELECT (obs_date, origen), count(DISTINCT caid) FROM {MOVES} GROUP BY 1").fetchall())
-    days = [reports.HELD_OUT_PINGS + timedelta(days=offset) for offset in range(-7, 5)]
-    zones = {zone for day, zone in outflow if day < reports.HELD_OUT_PINGS}
+    days = [Study.held_out_pings + timedelta(days=offset) for offset in range(-7, 5)]
+    zones = {zone for day, zone in outflow if day < Study.held_out_pings}
     rival = {zone: statistics.median(outflow.get((day, zone), 0) for day in days[:7]) for zone in zones}
 
     rows = rows_of(reports.outflow_forecast(spark, data_dir))
