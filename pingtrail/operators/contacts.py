@@ -130,11 +130,14 @@ def home_links(cells: DataFrame) -> DataFrame:
     return pairs.select(F.col("home2").alias("src"), F.col("home1").alias("dst")).distinct()
 
 
-def add_to_totals(totals: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Cumulative ``count, num_days, last_date`` per home pair and tract, after adding new daily ``contacts``."""
-    rows = contacts.select(*CONTACT, "count", F.lit(1).alias("num_days"), F.col("obs_date").alias("last_date"))
-    combined = rows.unionByName(totals)
-    return combined.groupBy(*CONTACT).agg(
+def as_totals(contacts: DataFrame) -> DataFrame:
+    """Daily ``contacts`` as totals of one day each."""
+    return contacts.select(*CONTACT, "count", F.lit(1).alias("num_days"), F.col("obs_date").alias("last_date"))
+
+
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """Cumulative ``count, num_days, last_date`` per home pair and tract, from the totals of separate dates."""
+    return totals.groupBy(*CONTACT).agg(
         F.sum("count").alias("count"), F.sum("num_days").alias("num_days"), F.max("last_date").alias("last_date")
     )
 

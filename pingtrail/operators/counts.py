@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingtrail.functions.aggregates import share_within
 from pingtrail.functions.clock import UTC, clock_instant
 from pingtrail.functions.zones import MUNICIPALITY, normalize_municipality_key
 from pingtrail.operators.prepare import DEVICE_DAY, located
@@ -65,3 +66,20 @@ def changed_counts(old: DataFrame, new: DataFrame, zone: str) -> DataFrame:
     )
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("old_count", "new_count")]
     return editions.groupBy("obs_date", zone).agg(*totals).where(F.col("old_count") != F.col("new_count"))
+
+
+def population_shift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Each date's municipal ``counts`` beside what the ``baseline`` counts lead one to expect.
+
+    ``expected`` is the municipality's share of all baseline counts times the date's total, so a panel that merely
+    shrinks shifts nothing. ``ratio`` is null where nothing was expected. A baseline municipality without devices on
+    a counted date has a row with 0.
+    """
+    zone, devices = MUNICIPALITY.column, "num_dispositivos"
+    usual = baseline.groupBy(zone).agg(F.sum(devices).alias("usual"))
+    dated = usual.withColumn("dates", counts.agg(F.collect_set("obs_date")).scalar())
+    each_date = dated.select(F.explode("dates").alias("obs_date"), zone, "usual")
+    rows = counts.unionByName(each_date, allowMissingColumns=True)
+    totals = rows.groupBy("obs_date", zone).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (devices, "usual")))
+    expected = F.sum(devices).over(Window.partitionBy("obs_date")) * F.zeroifnull(share_within("usual", "obs_date"))
+    return totals.withColumn("expected", expected).withColumn("ratio", F.try_divide(devices, "expected")).drop("usual")

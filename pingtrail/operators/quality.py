@@ -86,7 +86,11 @@ def lookup_audit(allowlist: DataFrame, clusters: DataFrame, pings: DataFrame) ->
 
 
 def municipality_key_audit(pings: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Every spelling of a state and municipality, the keys made from it, and whether the catalog knows it."""
+    """Every spelling of a state and municipality, the keys made from it, and whether the catalog knows it.
+
+    Reports join the catalog on ``cve_mun_full``, so they leave out the pings of a spelling that is not ``in_catalog``.
+    ``normalized_in_catalog`` shows where restoring a lost zero would mend that.
+    """
     spellings = pings.dropna(subset=list(MUNICIPALITY.needs)).groupBy(*MUNICIPALITY.needs)
     keyed = spellings.agg(F.count("*").alias("num_pings")).withColumns(
         {
@@ -95,9 +99,11 @@ def municipality_key_audit(pings: DataFrame, municipalities: DataFrame) -> DataF
             "normalized": normalize_municipality_key(MUNICIPALITY.code()),
         }
     )
-    catalog = municipalities.select(F.col("cve_mun_full").alias("normalized"), F.lit(True).alias("in_catalog"))
-    known = keyed.join(catalog, "normalized", "left").fillna({"in_catalog": False})
-    return known.select("cve_ent", "cve_mun", "cve_mun_full", "municipio", "normalized", "in_catalog", "num_pings")
+    flags = {"cve_mun_full": "in_catalog", "normalized": "normalized_in_catalog"}
+    for key, flag in flags.items():
+        catalog = municipalities.select(F.col("cve_mun_full").alias(key), F.lit(True).alias(flag))
+        keyed = keyed.join(catalog, key, "left").fillna({flag: False})
+    return keyed.select("cve_ent", "cve_mun", "cve_mun_full", "municipio", "normalized", *flags.values(), "num_pings")
 
 
 def device_count_anomalies(pings: DataFrame, history_days: int = 7, min_history: int = 3) -> DataFrame:

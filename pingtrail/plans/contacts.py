@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail.functions.clock import date_from_parts
-from pingtrail.operators.contacts import BY_PINGS, ContactRules, add_to_totals, contact_network
+from pingtrail.operators.contacts import BY_PINGS, ContactRules, as_totals, contact_network, merged_totals
 from pingtrail.operators.visits import visit_network
 from pingtrail.plans.backfill import RunReport
 from pingtrail.plans.homes import TRACT_HOMES, build_home_panel, publish_tract_homes, within_study_area
 from pingtrail.plans.visits import VISITS
 from pingtrail.sources.days import EVERY_DAY, Days
-from pingtrail.sources.filesystem import Folder, unique_name
+from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.ledger import Ledger
 from pingtrail.sources.parquet_tables import BY_DATE, ParquetTable
 from pingtrail.sources.pings import Locations, PingSource
 
@@ -43,37 +44,33 @@ def build_contact_network(
 
 
 class ContactTotals:
-    """The cumulative contact network, kept as numbered editions that each list the dates they include.
+    """The cumulative contact network, kept as a few runs of totals that are each named after the dates they include.
 
-    An edition counts once its list of dates is in place, which is the last step of a load. A stopped load
-    therefore leaves the previous edition in force.
+    A load adds a run of its own dates, into which it merges the latest runs as long as these are no longer than it.
+    So the runs halve in length, there are only logarithmically many, and old totals are seldom rewritten.
     """
 
     SCHEMA = "home1 string, home2 string, contact string, count bigint, num_days bigint, last_date date"
-    _DATES = "_loaded_dates.txt"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._folder = spark, Folder(spark, path)
-
-    def _current(self) -> list[str]:
-        return [marker.partition("/")[0] for marker in self._folder.glob(f"edition-*/{self._DATES}")[-1:]]
+        self._ledger = Ledger(spark, path)
 
     def dates(self) -> list[date]:
         """The dates that the totals include."""
-        listed = (self._folder.read_text(f"{edition}/{self._DATES}") for edition in self._current())
-        return [date.fromisoformat(line) for text in listed for line in text.split()]
+        return sorted(day for run in self._ledger.parts() for day in Days.parse(run).named)
 
     def read(self) -> DataFrame:
         """The totals in force; no rows before the first load."""
-        return self._spark.read.schema(self.SCHEMA).parquet(*(self._folder / edition for edition in self._current()))
+        return merged_totals(self._ledger.read(self.SCHEMA, self._ledger.parts().values()))
 
     def add(self, contacts: DataFrame, dates: Sequence[date]) -> None:
-        """Write the next edition, which also includes ``contacts``, the daily networks of new ``dates``."""
-        included = sorted([*self.dates(), *dates])
-        edition = f"edition-{len(included):06d}-{unique_name()}"
-        add_to_totals(self.read(), contacts).write.parquet(self._folder / edition)
-        self._folder.write_text(f"{edition}/_draft", "".join(f"{day}\n" for day in included))
-        self._folder.move(f"{edition}/_draft", f"{edition}/{self._DATES}")
+        """Add ``contacts``, the daily networks of new ``dates``. A stopped load leaves the earlier totals in force."""
+        runs, included, absorbed = list(self._ledger.parts().items()), set(dates), []
+        while runs and len(latest := Days.parse(runs[-1][0]).named) <= len(included):
+            included |= latest
+            absorbed.append(runs.pop()[1])
+        totals = merged_totals(as_totals(contacts).unionByName(self._ledger.read(self.SCHEMA, absorbed)))
+        self._ledger.commit({**dict(runs), str(Days.of(included)): self._ledger.write(totals)})
 
 
 def load_contact_totals(spark: SparkSession, network: str, output: str, days: Days = EVERY_DAY) -> RunReport:

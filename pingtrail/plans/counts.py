@@ -16,25 +16,42 @@ from pingtrail.operators.homes import LONG_NIGHT, SHORT_NIGHT, first_ping_homes,
 from pingtrail.plans.backfill import RunReport, backfill, run_past_failures
 from pingtrail.sources.csv_files import DailyCsv, csv_reader, write_sheet
 from pingtrail.sources.days import EVERY_DAY, Days
+from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.pings import Locations, PingSource
 from pingtrail.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class CountMethod:
-    """A way to choose homes, and the name of the files that its counts go to."""
+    """A way to choose homes, the name of the files that its counts go to, and any name that they once had."""
 
     prefix: str
     zoning: Zoning = MUNICIPALITY
     night_end: int | None = None
     first_ping: bool = True
     skip_unlocated: bool = True
+    former_prefix: str | None = None
 
     @property
     def files(self) -> DailyCsv:
         """The daily count files."""
         return DailyCsv(self.prefix, f"{self.zoning.column} string, num_dispositivos bigint", "num_dispositivos")
 
+    def files_in(self, spark: SparkSession, path: str) -> DailyCsv:
+        """Note in a folder that this method writes to it, and return the method's files there.
+
+        Files with the former name count as its own, unless the method that now has that name writes there too.
+        """
+        folder = Folder(spark, path)
+        if not folder.has(f"_holds_{self.prefix}"):
+            folder.write_text(f"_holds_{self.prefix}")
+        if self.former_prefix is None or folder.has(f"_holds_{self.former_prefix}"):
+            return self.files
+        former = replace(self.files, prefix=self.former_prefix).dates(spark, path)
+        if self.files.dates(spark, path, Days.of(former)):
+            return self.files
+        return replace(self.files, reads=f"{self.prefix}|{self.former_prefix}")
+
     def count(self, pings: DataFrame, time_zone: str = UTC) -> DataFrame:
         """The devices per date and home."""
         if self.night_end is None:
@@ -48,7 +65,9 @@ class CountMethod:
 COUNT_METHODS = {
     "hybrid": CountMethod("conteo_home", night_end=SHORT_NIGHT),
     "hybrid_00_08": CountMethod("conteo_home_hibrido_00_08", night_end=LONG_NIGHT),
-    "night_00_05": CountMethod("conteo_home_00_05", night_end=SHORT_NIGHT, first_ping=False),
+    "night_00_05": CountMethod(
+        "conteo_home_00_05", night_end=SHORT_NIGHT, first_ping=False, former_prefix="conteo_home_00_08"
+    ),
     "night_00_08": CountMethod("conteo_home_00_08", night_end=LONG_NIGHT, first_ping=False),
     "first_ping": CountMethod("conteo_home_primer_ping"),
     "first_ping_underscore": CountMethod("dispositivos_municipio", UNDERSCORE_MUNICIPALITY),
@@ -64,6 +83,11 @@ COMBINED_COUNTS = DailyCsv(
     "num_dispositivos_home_primero bigint",
     ranked_by="num_dispositivos_home_00_08",
 )
+POPULATION_SHIFT = DailyCsv(
+    "cambio_poblacion",
+    "cve_mun_full string, num_dispositivos bigint, expected double, ratio double",
+    ranked_by="num_dispositivos",
+)
 ACTIVATION_SCHEMA = f"fecha date, {counts.EARLY} bigint, {counts.LATE} bigint"
 
 
@@ -78,7 +102,7 @@ def count_residents(
     """Write the number of devices living in each municipality, one CSV file per date, largest first."""
     chosen = COUNT_METHODS[method]
     rows, dates = PingSource(spark, pings).select(days)
-    return chosen.files.publish(chosen.count(rows, time_zone), output, dates)
+    return chosen.files_in(spark, output).publish(chosen.count(rows, time_zone), output, dates)
 
 
 def backfill_counts(
@@ -91,19 +115,52 @@ def backfill_counts(
 ) -> RunReport:
     """Count residents for the dates that have no count file yet, going on past missing and failing ones."""
     chosen = COUNT_METHODS[method]
-    return backfill(PingSource(spark, pings), lambda rows: chosen.count(rows, time_zone), chosen.files, output, days)
+    source, files = PingSource(spark, pings), chosen.files_in(spark, output)
+    return backfill(source, lambda rows: chosen.count(rows, time_zone), files, output, days)
+
+
+def report_population_shift(
+    spark: SparkSession,
+    pings: Locations,
+    night_00_05: str,
+    output: str,
+    baseline: Days,
+    days: Days = EVERY_DAY,
+    time_zone: str = UTC,
+) -> DataFrame:
+    """Write which municipalities gained or lost night-time residents against a baseline, one CSV file per date.
+
+    The report covers the chosen dates, by default all after the baseline. It is built from the 05:00 count files:
+    those that exist are reused as they are, and only the pings of the other dates are read and counted.
+    """
+    if not baseline.named:
+        raise ValueError("The baseline must name its dates")
+    files = COUNT_METHODS["night_00_05"].files_in(spark, night_00_05)
+    if days == EVERY_DAY:
+        counted = files.dates(spark, night_00_05)
+        known = counted + PingSource(spark, pings).dates(but=set(counted))
+        days = Days.of(day for day in known + days.absent_from(known) if day > max(baseline.named))
+    backfill_counts(spark, pings, night_00_05, Days(baseline.named | days.named), "night_00_05", time_zone)
+    shift = counts.population_shift(files.read(spark, night_00_05, days), files.read(spark, night_00_05, baseline))
+    dates = files.dates(spark, night_00_05, days)
+    return POPULATION_SHIFT.publish(shift, output, dates)
 
 
 def restate_counts(
-    spark: SparkSession, pings: Locations, late: str, output: str, method: str = "first_ping", time_zone: str = UTC
+    spark: SparkSession,
+    pings: Locations,
+    late: Locations,
+    output: str,
+    method: str = "first_ping",
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Recount the dates that have late pings, replace their count files, and return the figures that changed."""
     chosen, deliveries = COUNT_METHODS[method], PingSource(spark, late)
-    dates = deliveries.dates()
+    dates, files = deliveries.dates(), chosen.files_in(spark, output)
     affected = Days.of(dates)
-    old = materialize(chosen.files.read(spark, output, affected))
+    old = materialize(files.read(spark, output, affected))
     rows = PingSource(spark, pings).read(affected).unionByName(deliveries.read())
-    new = chosen.files.publish(chosen.count(rows, time_zone), output, dates)
+    new = files.publish(chosen.count(rows, time_zone), output, dates)
     return counts.changed_counts(old, new, chosen.zoning.column)
 
 
@@ -132,7 +189,8 @@ def summarize_activation(
     def summary(group: Sequence[date]) -> DataFrame:
         return counts.activation_by_day(counts.first_activation(source.read(Days.of(group)), time_zone))
 
-    _, dates = source.select(days)
+    dates = source.dates(days)
+    days.log_missing(dates, "pings")
     failed = run_past_failures(dates, lambda group: parts.append(materialize(summary(group))))
     if failed and not parts:
         raise OSError(f"None of the dates {Days.of(dates)} could be read")

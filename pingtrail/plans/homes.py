@@ -13,6 +13,7 @@ from pingtrail.operators.homes import first_ping_homes, home_panel, home_summary
 from pingtrail.operators.prepare import restrict_to_zones
 from pingtrail.sources.csv_files import DailyCsv
 from pingtrail.sources.days import EVERY_DAY, Days
+from pingtrail.sources.filesystem import Folder, unique_name
 from pingtrail.sources.lookups import read_allowlist
 from pingtrail.sources.parquet_tables import BY_DAY, ParquetTable
 from pingtrail.sources.pings import Locations, PingSource
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 TRACT_HOMES = DailyCsv("HomeAssign_StartAGEB", "caid string, cvegeo string")
 MUNICIPALITY_HOMES = DailyCsv("HomeAssign_Municipio", "caid string, cve_mun string")
 PANEL = ParquetTable("date date, year string, month string, day string, caid string, ageb string", BY_DAY)
+SUMMARIES = "_summaries"
 
 
 def within_study_area(pings: DataFrame, allowlist: str | None) -> DataFrame:
@@ -34,31 +36,39 @@ def publish_tract_homes(pings: DataFrame, output: str, dates: Sequence[date]) ->
     return TRACT_HOMES.publish(first_ping_homes(pings), output, dates)
 
 
-def _reported(homes: DataFrame, zone: str) -> DataFrame:
-    if log.isEnabledFor(logging.INFO):
-        for day, devices, zones in sorted(home_summary(homes, zone).collect()):
-            log.info("%s: %d devices in %d homes", day, devices, zones)
+def _reported(homes: DataFrame, zone: str, output: str) -> DataFrame:
+    """Log the devices and distinct homes of each date, and keep them as a sheet of this run beside the home files."""
+    one_per_date = sorted(home_summary(homes, zone).collect())
+    sheet = "obs_date,devices,zones\n" + "".join(f"{day},{devices},{zones}\n" for day, devices, zones in one_per_date)
+    Folder(homes.sparkSession, output).write_text(f"{SUMMARIES}/{unique_name()}.csv", sheet)
+    for day, devices, zones in one_per_date:
+        log.info("%s: %d devices in %d homes", day, devices, zones)
     return homes
 
 
 def assign_tract_homes(
     spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY, allowlist: str | None = None
 ) -> DataFrame:
-    """Write each device's daily home tract, that of its first ping, and log devices and homes per date.
+    """Write each device's daily home tract, that of its first ping, and the devices and homes per date (_summaries/).
 
     With an allow-list only pings in listed tracts count, so a visitor from outside gets the tract of entry.
     """
     rows, dates = PingSource(spark, pings).select(days)
-    return _reported(publish_tract_homes(within_study_area(rows, allowlist), output, dates), "cvegeo")
+    return _reported(publish_tract_homes(within_study_area(rows, allowlist), output, dates), "cvegeo", output)
 
 
 def assign_municipality_homes(spark: SparkSession, pings: Locations, output: str, days: Days = EVERY_DAY) -> DataFrame:
-    """Write the bare municipality code of each device's first ping, and log devices and homes per date."""
+    """Write the bare municipality code of each device's first ping, and the devices and homes per date."""
     rows, dates = PingSource(spark, pings).select(days)
-    return _reported(MUNICIPALITY_HOMES.publish(first_ping_homes(rows, BARE_MUNICIPALITY), output, dates), "cve_mun")
+    homes = MUNICIPALITY_HOMES.publish(first_ping_homes(rows, BARE_MUNICIPALITY), output, dates)
+    return _reported(homes, "cve_mun", output)
 
 
 def build_home_panel(spark: SparkSession, homes: str, output: str, days: Days = EVERY_DAY) -> DataFrame:
-    """Stack the daily tract home files of a date range into a Parquet panel, one folder per month."""
+    """Stack the daily tract home files of a date range into a Parquet panel, one folder per month.
+
+    A chosen date that has no home file any more is taken out of the panel.
+    """
     rows, dates = TRACT_HOMES.select(spark, homes, days)
+    PANEL.withdraw(spark, output, days.left_empty(dates))
     return PANEL.publish(home_panel(rows), output, dates)

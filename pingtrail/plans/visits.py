@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pingtrail.operators import visits
 from pingtrail.operators.sketches import daily_visitor_sketches
-from pingtrail.plans.homes import PANEL, build_home_panel, publish_tract_homes, within_study_area
+from pingtrail.plans.homes import PANEL, TRACT_HOMES, build_home_panel, publish_tract_homes, within_study_area
 from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.lookups import CLUSTER_HEADER, read_cluster_map
@@ -45,6 +45,7 @@ def build_visit_network(
     """Write how often each device of a stored home panel pings in each tract, one folder per month."""
     rows, dates = PingSource(spark, pings).select(days)
     homes = PANEL.read(spark, panel).where(BY_DAY.holding(dates))
+    VISITS.withdraw(spark, output, days.left_empty(dates))
     return VISITS.publish(visits.visit_network(rows, homes), output, dates)
 
 
@@ -53,11 +54,14 @@ def run_monthly_visits(
 ) -> DataFrame:
     """Go from pings to daily homes (homes/), monthly panels (panel/) and the visit network (visits/).
 
-    An allow-list limits where homes may lie. The visits of those devices count wherever they are.
+    An allow-list limits where homes may lie. The visits of those devices count wherever they are. A rerun replaces
+    its months: a day of theirs that has no pings any more is taken out of all three outputs.
     """
     folder = Folder(spark, output)
     rows, dates = PingSource(spark, pings).select(days)
     publish_tract_homes(within_study_area(rows, allowlist), folder / "homes", dates)
+    for table, name in ((TRACT_HOMES, "homes"), (PANEL, "panel"), (VISITS, "visits")):
+        table.withdraw(spark, folder / name, days.left_empty(dates))
     panel = build_home_panel(spark, folder / "homes", folder / "panel", Days.of(dates))
     return VISITS.publish(visits.visit_network(rows, panel), folder / "visits", dates)
 
@@ -83,13 +87,17 @@ def compute_visit_shares(
 ) -> VisitShares:
     """Write the share of each tract's monthly pings by home tract (by_home/) and by cluster (by_cluster/).
 
-    A month that the chosen dates touch is computed from all of its stored days.
+    A month that the chosen dates touch is computed from all of its stored days, or withdrawn if it has none left.
     """
     rows, stored_dates = _stored_visits(spark, network)
-    dates = [day for day in stored_dates if day in days]
+    months = {day.replace(day=1) for day in (stored_dates if days.named is None else days.named)}
+    dates = [day for day in stored_dates if day.replace(day=1) in months]
     days.log_missing(dates, f"visits in {network}")
     labels, folder = read_cluster_map(spark, clusters, label_header), Folder(spark, output)
     totals = materialize(visits.home_location_totals(rows.where(BY_MONTH.holding(dates))))
+    emptied = Days.of(months - {day.replace(day=1) for day in dates})
+    SHARES_BY_HOME.withdraw(spark, folder / "by_home", emptied)
+    SHARES_BY_CLUSTER.withdraw(spark, folder / "by_cluster", emptied)
     return VisitShares(
         SHARES_BY_HOME.publish(visits.share_by_home(totals, labels), folder / "by_home", dates),
         SHARES_BY_CLUSTER.publish(visits.share_by_cluster(totals, labels, merge), folder / "by_cluster", dates),

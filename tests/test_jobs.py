@@ -7,7 +7,7 @@ import pytest
 
 from pingtrail.cli import main
 from pingtrail.operators.contacts import ContactRules
-from pingtrail.plans import contacts, counts, homes, intake, travel, visits
+from pingtrail.plans import contacts, counts, home_history, homes, intake, travel, visits
 from pingtrail.plans.backfill import RunReport
 from pingtrail.sources.days import Days
 from pingtrail.sources.filesystem import Folder
@@ -157,6 +157,23 @@ def test_a_rerun_of_one_month_of_visits_leaves_the_others_alone(spark, tmp_path,
     assert rows_of(from_panel) == rows_of(april)
 
 
+@pytest.mark.parametrize("days", [Days.month("2020-03"), Days()])
+def test_a_rerun_of_a_month_withdraws_a_day_that_has_no_pings_any_more(spark, tmp_path, output, days):
+    first = day_folders(spark, [*commute(DAY1), ping("b", 0, Z, DAY2), *commute(APRIL)], tmp_path / "first")
+    visits.run_monthly_visits(spark, first, str(output))
+    april = {name: time for name, time in files_under(output).items() if "month=04" in name or "2020_04" in name}
+    visits.run_monthly_visits(spark, day_folders(spark, commute(DAY1), tmp_path / "second"), str(output), days)
+
+    for table, name in ((homes.TRACT_HOMES, "homes"), (homes.PANEL, "panel"), (visits.VISITS, "visits")):
+        assert table.dates(spark, str(output / name)) == [DAY1, APRIL]
+    assert len(april) == 3 and april.items() <= files_under(output).items()
+    (tmp_path / "clusters.csv").write_text("CVEGEO,cluster_label\n")
+    shares = visits.compute_visit_shares(
+        spark, str(output / "visits"), str(tmp_path / "clusters.csv"), str(tmp_path / "shares"), Days.of([DAY2])
+    )
+    assert rows_of(shares.by_home, "month", "location") == [("03", X), ("03", Y)]
+
+
 def test_a_panel_and_a_visit_network_can_be_single_files_from_other_tools(spark, pings, tmp_path, output):
     panel, network = str(tmp_path / "panel.parquet"), str(tmp_path / "visits_2020_03.parquet")
     all_text = homes.PANEL.schema.replace("date date", "date string")
@@ -194,6 +211,68 @@ def test_contact_totals_take_each_date_once_and_survive_a_stopped_load(spark, tm
     assert rows_of(totals.read()) == [(Y, X, X, 3, 2, DAY2), (Z, Z, X, 5, 1, DAY2)]
 
 
+def test_a_small_load_of_contact_totals_writes_only_its_own_rows(spark, output):
+    totals, schema = contacts.ContactTotals(spark, str(output)), contacts.CONTACTS.schema
+    totals.add(frame(spark, [(day, str(n), X, X, 1) for day in (DAY1, DAY2) for n in range(100)], schema), [DAY1, DAY2])
+    before = files_under(output)
+    totals.add(frame(spark, [(DAY3, "7", X, X, 5)], schema), [DAY3])
+    added = [name for name in files_under(output).keys() - before.keys() if name.endswith(".parquet")]
+    assert sum(pq.read_metadata(output / name).num_rows for name in added) == 1
+    assert totals.read().count() == 100 and rows_of(totals.read().where("home1 = '7'")) == [("7", X, X, 7, 3, DAY3)]
+
+
+def test_late_pings_split_join_and_remove_periods_of_the_home_history(spark, tmp_path, output, monkeypatch):
+    def load(name, *rows):
+        return rows_of(home_history.load_home_history(spark, day_folders(spark, rows, tmp_path / name), str(output)))
+
+    march = [ping("split", 50, X, day) for day in (DAY1, DAY2, DAY3)] + [ping("gone", 50, X)]
+    march += [ping("joined", 50, tract, day) for tract, day in ((X, DAY1), (Y, DAY2), (X, DAY4))]
+    load("march", *march)
+    earlier = load("april", ping("joined", 50, X, APRIL))
+    assert ("joined", DAY4, None, X, APRIL, 2) in earlier and len(earlier) == 5
+
+    late = [ping("split", 10, Z, DAY2), ping("joined", 10, X, DAY2), ping("gone", 10, None), ping("split", 60, Y)]
+    fail_on_move(monkeypatch, 1)
+    with pytest.raises(KeyboardInterrupt):
+        load("stopped", *late)
+    assert rows_of(home_history.read_home_history(spark, str(output))) == earlier
+    assert load("late", *late) == [
+        ("split", DAY1, DAY2, X, DAY1, 1),
+        ("split", DAY2, DAY3, Z, DAY2, 1),
+        ("joined", DAY1, None, X, APRIL, 4),
+        ("split", DAY3, None, X, DAY3, 1),
+    ]
+    before = files_under(output)
+    load("replayed", *march, *late)
+    assert files_under(output) == before
+
+
+def test_the_devices_and_homes_of_each_date_are_reported_at_any_log_level(spark, pings, output, caplog):
+    caplog.set_level("ERROR", "pingtrail")
+    homes.assign_municipality_homes(spark, pings, str(output), Days.between(DAY1, DAY3))
+    (sheet,) = (output / "_summaries").glob("[!.]*.csv")
+    assert sheet.read_text() == "obs_date,devices,zones\n2020-03-15,1,1\n2020-03-17,1,1\n"
+
+
+@pytest.mark.usefixtures("broken_third_day")
+def test_the_population_shift_reuses_count_files_with_their_former_names(spark, pings, tmp_path, output):
+    (tmp_path / "counts").mkdir()
+    old_file = tmp_path / "counts/conteo_home_00_08_2020_03_17.csv"
+    old_file.write_text("cve_mun_full,num_dispositivos\n09003,3\n15002,1\n")
+    before, folder = files_under(tmp_path / "counts"), str(tmp_path / "counts")
+    shift = counts.report_population_shift(spark, pings, folder, str(output), Days.of([DAY3]), Days.of([DAY1, DAY2]))
+    expected = [("09003", 0, 0.75, 0.0), ("15002", 0, 0.25, 0.0), ("09002", 1, 0.0, None)]
+    assert rows_of(shift.drop("obs_date")) == expected
+    added = dict(files_under(tmp_path / "counts").items() - before.items())
+    assert list(added) == ["conteo_home_00_05_2020_03_15.csv"]
+    assert list(files_under(output)) == ["cambio_poblacion_2020_03_15.csv"]
+
+
+def test_files_of_the_longer_night_are_not_mistaken_for_those_of_the_shorter(spark, pings, output):
+    counts.count_residents(spark, pings, str(output), Days.of([DAY1]), method="night_00_08")
+    assert counts.backfill_counts(spark, pings, str(output), Days.of([DAY1]), method="night_00_05").written == [DAY1]
+
+
 @pytest.mark.parametrize("stop_at", [1, 2, 3])
 def test_a_merge_can_be_stopped_anywhere_and_rerun(spark, pings, tmp_path, monkeypatch, stop_at):
     late = late_delivery(spark, [ping("a", "02:00", Z), ping("b", 0, Y, DAY2), ping(None, 0, Y)], tmp_path / "late")
@@ -266,3 +345,17 @@ def test_the_command_line_passes_bundled_options_and_prints_the_summary(pings, o
 def test_the_exit_status_tells_of_failed_dates(pings, output, capsys):
     assert main(["backfill-od", "--pings", pings, "--output", str(output), "--days", "2020-03-17"]) == 1
     assert "failed: 2020-03-17" in capsys.readouterr().out
+
+
+def test_a_report_opens_only_the_chosen_days_and_takes_its_study_dates_as_options(spark, tmp_path, output):
+    day_folders(spark, [*commute(DAY1), *commute(DAY2), *commute(APRIL)], tmp_path / "pings.parquet")
+    # A corrupt file, made up for the test.
+    (tmp_path / "pings.parquet/year=2020/month=03/day=16/part-broken.parquet").write_text("not Parquet")
+
+    def report(name, *options):
+        assert main(["report", "--name", name, "--data", str(tmp_path), "--output", str(output / name), *options]) == 0
+        return spark.read.parquet(str(output / name))
+
+    assert rows_of(report("count_hybrid", "--days", "2020-03-15")) == [(DAY1, "09002", 1)]
+    indexed = report("outflow_vs_baseline", "--days", "2020-04", "--baseline-week", "2020-04-01")
+    assert rows_of(indexed, "obs_date", "travel_index") == [(APRIL, 1.0), (APRIL, None)]
