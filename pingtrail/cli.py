@@ -6,29 +6,33 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.operators.contacts import ContactRules
-from pingtrail.plans import contacts, counts, homes, intake, travel, visits
+from pingtrail.plans import contacts, counts, home_history, homes, intake, models, travel, visits
 from pingtrail.plans.backfill import RunReport
 from pingtrail.queries.catalog import REPORTS
 from pingtrail.session import build_session
+from pingtrail.sources.dataset import Study
 from pingtrail.sources.days import Days
-from pingtrail.streaming import jobs, sessions
+from pingtrail.streaming import export, ingest, jobs, sessions
+from pingtrail.streaming.contacts import stream_contacts
 from pingtrail.streaming.feed import Feed
 
 log = logging.getLogger("pingtrail")
 
 
-def report(spark: SparkSession, name: str, data: str, output: str) -> None:
+def report(spark: SparkSession, name: str, study: Study, output: str) -> None:
     """Run one of the ready-made reports on a data set folder and store its result as Parquet."""
-    REPORTS[name](spark, data).write.parquet(output)
+    REPORTS[name](spark, study).write.parquet(output)
 
 
 COMMANDS = [
     intake.store_pings,
+    intake.import_archive,
     intake.validate_pings,
     intake.merge_late_pings,
     intake.extract_catalog,
@@ -37,10 +41,13 @@ COMMANDS = [
     homes.assign_tract_homes,
     homes.assign_municipality_homes,
     homes.build_home_panel,
+    home_history.load_home_history,
+    models.fit_home_model,
     counts.count_residents,
     counts.backfill_counts,
     counts.restate_counts,
     counts.compare_counts,
+    counts.report_population_shift,
     counts.summarize_activation,
     travel.build_od_matrix,
     travel.backfill_od,
@@ -55,13 +62,14 @@ COMMANDS = [
     contacts.build_contact_network,
     contacts.load_contact_totals,
     contacts.run_daily_networks,
-    jobs.stream_ingest,
+    ingest.stream_ingest,
     jobs.stream_homes,
     jobs.stream_counts,
     jobs.stream_od,
     jobs.stream_occupancy,
-    jobs.stream_contacts,
+    stream_contacts,
     sessions.stream_sessions,
+    export.export_live,
     report,
 ]
 
@@ -69,7 +77,7 @@ COMMANDS = [
 SUMMARIZING = {intake.validate_pings, contacts.run_daily_networks}
 
 # Parameters that bundle several options.
-BUNDLES = {"rules": ContactRules, "feed": Feed}
+BUNDLES = {"rules": ContactRules, "feed": Feed, "study": Study}
 
 OPTIONS = {
     "pings": {"nargs": "+", "help": "ping locations: day folders, or Parquet tables with an obs_date column"},
@@ -91,6 +99,8 @@ OPTIONS = {
     "night_00_08": {"help": "folder of counts by night dwell until 08:00"},
     "night_00_05": {"help": "folder of counts by night dwell until 05:00"},
     "first_ping": {"help": "folder of counts by first ping"},
+    "baseline": {"type": Days.parse, "help": "the dates to compare with, written like --days"},
+    "survey": {"help": "Parquet table of the homes that owners have declared"},
     "bare_codes": {"help": "key municipalities by their number alone, as the earlier series does"},
     "min_devices": {"help": "fewest devices that a published figure may rest on"},
     "min_residents": {"help": "fewest devices that a home tract needs to take part"},
@@ -100,13 +110,17 @@ OPTIONS = {
     "inbox": {"help": "folder into which Parquet files of pings are delivered"},
     "every": {"help": "keep running with a batch this often, such as '5 minutes', instead of stopping when caught up"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
-    "open_days": {"help": "how many of the latest dates may still receive pings"},
-    "state_partitions": {"type": int, "help": "number of partitions of the state, fixed by the job's first run"},
+    "compact_after": {"help": "number of batches without a date's pings after which its result is compacted"},
+    "stream": {"help": "output folder of a streaming job"},
     "window_seconds": {"help": "length of a window"},
     "slide_seconds": {"help": "time between the starts of two windows"},
     "gap_seconds": {"help": "longest silence within a session"},
     "name": {"choices": list(REPORTS), "metavar": "NAME", "help": "one of the reports below"},
     "data": {"help": "folder that holds pings.parquet and its companion tables"},
+    "baseline_week": {"type": date.fromisoformat, "help": "first day of the week that travel is compared with"},
+    "outbreak_start": {"type": date.fromisoformat, "help": "the date on which an outbreak begins"},
+    "held_out_answers": {"type": date.fromisoformat, "help": "homes declared from this date on only test a model"},
+    "held_out_pings": {"type": date.fromisoformat, "help": "pings from this date on only test a model"},
 }
 
 

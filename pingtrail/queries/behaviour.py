@@ -8,10 +8,10 @@ from pingtrail.functions.zones import TRACT
 from pingtrail.operators import behaviour
 from pingtrail.operators.tracks import stays
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 
 
-def stay_at_home_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_at_home_index(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily share of each municipality's resident devices that never leave their home tract."""
     return behaviour.stay_at_home_index(Dataset(spark, data_dir).pings())
 
@@ -26,7 +26,7 @@ STAY_AT_HOME_INDEX_SQL = f"""
     ) GROUP BY ALL"""
 
 
-def stay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_episodes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily pings compressed into stays of at least five minutes in one tract."""
     return stays(Dataset(spark, data_dir).pings(), TRACT)
 
@@ -39,7 +39,7 @@ STAY_EPISODES_SQL = f"""
     ) GROUP BY obs_date, caid, cvegeo, island HAVING end_ts - start_ts >= 300"""
 
 
-def commuting_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def commuting_matrix(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The commuters between tracts, from each device's night tract and weekday work tract."""
     return behaviour.commuting_matrix(Dataset(spark, data_dir).pings())
 
@@ -59,7 +59,7 @@ COMMUTING_MATRIX_SQL = f"""
     USING (caid) GROUP BY home, workplace"""
 
 
-def hourly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_presence(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The residents and visitors present in each municipality in each hour."""
     return behaviour.hourly_presence(Dataset(spark, data_dir).pings())
 
@@ -72,7 +72,7 @@ HOURLY_PRESENCE_SQL = f"""
     WHERE {sql.until(24)} GROUP BY ALL"""
 
 
-def device_travel_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_travel_range(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's monthly radius of gyration and location entropy."""
     data = Dataset(spark, data_dir)
     return behaviour.travel_range(data.pings(), data.table("municipalities"))
@@ -85,7 +85,7 @@ DEVICE_TRAVEL_RANGE_SQL = f"""
     FROM {sql.BY_MUNICIPALITY} JOIN {sql.CENTRES} USING (place) GROUP BY 1, 2"""
 
 
-def device_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_exposure(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily exposure: how many other devices share its tract within five minutes."""
     return behaviour.device_exposure(Dataset(spark, data_dir).pings())
 

@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.queries import behaviour, contacts, counts, graphs, homes, intake, models, streams, travel, visits
+from pingtrail.sources.dataset import DataFolder
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, DataFolder], DataFrame]
 
 REPORTS: dict[str, Report] = {
     name: function

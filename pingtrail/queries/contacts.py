@@ -17,7 +17,7 @@ from pingtrail.plans.contacts import (
 )
 from pingtrail.plans.homes import publish_tract_homes, within_study_area
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.days import Days, dates_in
 from pingtrail.sources.scratch import scratch_path
 
@@ -29,10 +29,10 @@ def _from_home_files(data: Dataset, allowlist: str | None) -> DataFrame:
     pings, homes = data.pings(), scratch_path(data.spark, "homes")
     publish_tract_homes(within_study_area(pings, allowlist), homes, dates_in(pings))
     output = scratch_path(data.spark, "contacts")
-    return build_contact_network(data.spark, data.path("pings"), homes, output, allowlist=allowlist)
+    return build_contact_network(data.spark, data.location(), homes, output, allowlist=allowlist)
 
 
-def contact_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_network(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily network of which home tracts' residents share a tract within five minutes, and where."""
     return _from_home_files(Dataset(spark, data_dir), None)
 
@@ -40,7 +40,7 @@ def contact_network(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTACT_NETWORK_SQL = sql.contacts(sql.cells())
 
 
-def contact_network_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_network_in_zones(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily contact network with homes and meetings inside the study area only."""
     data = Dataset(spark, data_dir)
     return _from_home_files(data, data.export_sheet("zone_allowlist"))
@@ -49,7 +49,7 @@ def contact_network_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTACT_NETWORK_IN_ZONES_SQL = sql.contacts(sql.cells(sql.IN_STUDY_AREA))
 
 
-def contact_network_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_network_devices(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily contact network counting devices rather than pings, over the full 24 hours."""
     return contacts.daily_contacts(contacts.first_ping_cells(Dataset(spark, data_dir).pings(), contacts.BY_DEVICES))
 
@@ -57,7 +57,7 @@ def contact_network_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTACT_NETWORK_DEVICES_SQL = sql.contacts(sql.cells(bins=288, counted="DISTINCT caid"))
 
 
-def eligible_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_homes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices that enter the contact network: those whose home tract has at least 50 devices that day."""
     return contacts.eligible_homes(first_ping_homes(Dataset(spark, data_dir).pings()).drop("first_ts"))
 
@@ -65,7 +65,7 @@ def eligible_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 ELIGIBLE_HOMES_SQL = f"SELECT obs_date, caid, home AS cvegeo FROM {sql.residents()}"
 
 
-def resident_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+def resident_pings(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pings that the contact network is built from, each tagged with its device's home."""
     return contacts.resident_pings(Dataset(spark, data_dir).pings(), eligible_homes(spark, data_dir))
 
@@ -75,7 +75,7 @@ RESIDENT_PINGS_SQL = f"""
     FROM {sql.IDENTIFIED} JOIN {sql.residents()} USING (obs_date, caid)"""
 
 
-def copresence_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def copresence_cells(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which home tracts are present in each tract in each five-minute bin."""
     return contacts.first_ping_cells(Dataset(spark, data_dir).pings())
 
@@ -86,7 +86,7 @@ COPRESENCE_CELLS_SQL = f"""
     FROM {sql.cells()} QUALIFY numdev * numhome > 1"""
 
 
-def contact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_pairs(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The contact network bin by bin, for studies in which the time of a meeting matters."""
     return contacts.contact_pairs(copresence_cells(spark, data_dir))
 
@@ -96,9 +96,9 @@ CONTACT_PAIRS_SQL = f"""
     FROM {sql.meetings(sql.cells())}"""
 
 
-def daily_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_networks(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The size of the homes, contact network and visit network that one run stores for each day."""
-    return run_daily_networks(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "networks"))
+    return run_daily_networks(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "networks"))
 
 
 DAILY_NETWORKS_SQL = f"""
@@ -112,7 +112,7 @@ DAILY_NETWORKS_SQL = f"""
     USING (obs_date)"""
 
 
-def contact_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_totals_upsert(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The cumulative contact network after two loads and a replay of the second, which adds nothing."""
     network, output = scratch_path(spark, "contacts"), scratch_path(spark, "totals")
     CONTACTS.write(contacts.daily_contacts(copresence_cells(spark, data_dir)), network)
@@ -129,7 +129,7 @@ CONTACT_TOTALS_UPSERT_SQL = f"""
     FROM ({CONTACT_NETWORK_SQL}) GROUP BY ALL"""
 
 
-def cluster_contact_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_contact_mixing(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily mixing matrix between clusters of homes, as epidemic models need it."""
     return contacts.cluster_mixing(copresence_cells(spark, data_dir), Dataset(spark, data_dir).table("zone_clusters"))
 
@@ -144,7 +144,7 @@ CLUSTER_CONTACT_MIXING_SQL = f"""
     )"""
 
 
-def contact_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_hotspots(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each day's twenty tracts where residents of different home tracts meet most."""
     return contacts.hotspots(copresence_cells(spark, data_dir))
 

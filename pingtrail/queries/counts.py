@@ -15,7 +15,7 @@ from pingtrail.plans.counts import (
     summarize_activation,
 )
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.days import Days
 from pingtrail.sources.scratch import scratch_path
 
@@ -24,11 +24,11 @@ LOCAL_TIME_ZONE = "America/Mexico_City"
 FIRST_RELEASE = Days.between("2020-03-15", "2020-03-22")
 
 
-def _published_counts(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return count_residents(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, method), method=method)
+def _published_counts(spark: SparkSession, data_dir: DataFolder, method: str) -> DataFrame:
+    return count_residents(spark, Dataset(spark, data_dir).location(), scratch_path(spark, method), method=method)
 
 
-def count_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_hybrid(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices living in each municipality each day, by night dwell with the first ping as fallback."""
     return count_residents(spark, Dataset(spark, data_dir).day_folders(), scratch_path(spark, "hybrid"))
 
@@ -36,7 +36,7 @@ def count_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_HYBRID_SQL = sql.home_counts(sql.hybrid_homes(sql.BY_MUNICIPALITY))
 
 
-def count_hybrid_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_hybrid_local_time(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The hybrid counts with a night from midnight to 08:00 on the local clock, summer time included."""
     return COUNT_METHODS["hybrid_00_08"].count(Dataset(spark, data_dir).pings(), LOCAL_TIME_ZONE)
 
@@ -47,7 +47,7 @@ _LOCAL_NIGHT = f"""
 COUNT_HYBRID_LOCAL_TIME_SQL = sql.home_counts(sql.hybrid_homes(sql.BY_MUNICIPALITY, _LOCAL_NIGHT))
 
 
-def count_first_ping(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_first_ping(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices per day by the municipality of their first located ping."""
     return _published_counts(spark, data_dir, "first_ping")
 
@@ -55,7 +55,7 @@ def count_first_ping(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_FIRST_PING_SQL = sql.home_counts(sql.first_homes(sql.BY_MUNICIPALITY))
 
 
-def count_first_ping_underscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_first_ping_underscore(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The first-ping counts under the underscore key that the origin-destination files use."""
     return _published_counts(spark, data_dir, "first_ping_underscore")
 
@@ -63,7 +63,7 @@ def count_first_ping_underscore(spark: SparkSession, data_dir: str) -> DataFrame
 COUNT_FIRST_PING_UNDERSCORE_SQL = sql.home_counts(sql.first_homes(sql.BY_UNDERSCORE), "municipio")
 
 
-def count_first_ping_bare(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_first_ping_bare(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The first-ping counts by bare municipality code, with a null row for devices that start unlocated."""
     return _published_counts(spark, data_dir, "first_ping_bare")
 
@@ -71,7 +71,7 @@ def count_first_ping_bare(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_FIRST_PING_BARE_SQL = sql.home_counts(sql.first_homes(sql.placed("cve_mun")), "cve_mun")
 
 
-def count_night_00_05(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_night_00_05(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices per day by the municipality where they stayed longest before 05:00, without fallback."""
     return _published_counts(spark, data_dir, "night_00_05")
 
@@ -79,7 +79,7 @@ def count_night_00_05(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_NIGHT_00_05_SQL = sql.home_counts(sql.night_homes(sql.BY_MUNICIPALITY, sql.until(5)))
 
 
-def count_night_00_08(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_night_00_08(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices per day by the municipality where they stayed longest before 08:00, without fallback."""
     return _published_counts(spark, data_dir, "night_00_08")
 
@@ -87,7 +87,7 @@ def count_night_00_08(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_NIGHT_00_08_SQL = sql.home_counts(sql.night_homes(sql.BY_MUNICIPALITY, sql.until(8)))
 
 
-def first_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_activation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """When each device is first located each day, and whether that is before 08:00."""
     return counts.first_activation(Dataset(spark, data_dir).pings())
 
@@ -98,10 +98,10 @@ FIRST_ACTIVATION_SQL = f"""
     FROM {sql.BY_MUNICIPALITY} GROUP BY obs_date, caid"""
 
 
-def activation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_by_day(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices first seen before 08:00 and those first seen later, per day."""
     summary = f"{scratch_path(spark, 'activation')}/primer_ping_08.csv"
-    return summarize_activation(spark, Dataset(spark, data_dir).path("pings"), summary)
+    return summarize_activation(spark, Dataset(spark, data_dir).location(), summary)
 
 
 ACTIVATION_BY_DAY_SQL = f"""
@@ -110,11 +110,11 @@ ACTIVATION_BY_DAY_SQL = f"""
     FROM ({FIRST_ACTIVATION_SQL}) GROUP BY ALL"""
 
 
-def compare_home_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_home_methods(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The count files of the two night methods and the first-ping method, merged side by side."""
     folders = {method: scratch_path(spark, method) for method in ("night_00_08", "night_00_05", "first_ping")}
     for method, folder in folders.items():
-        count_residents(spark, Dataset(spark, data_dir).path("pings"), folder, method=method)
+        count_residents(spark, Dataset(spark, data_dir).location(), folder, method=method)
     return compare_counts(spark, **folders, output=scratch_path(spark, "combined"))
 
 
@@ -131,12 +131,12 @@ COMPARE_HOME_METHODS_SQL = f"""
     FROM counts WHERE obs_date IN (SELECT obs_date FROM counts WHERE night = 8) GROUP BY 1, 2"""
 
 
-def backfill_home_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_home_counts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A count folder after three backfills: the first release, the other dates with late pings, and an idle one."""
     data, output = Dataset(spark, data_dir), scratch_path(spark, "hybrid")
-    with_late = [data.path("pings"), data.path("late_pings")]
+    with_late = [data.location(), data.location("late_pings")]
     runs = [
-        backfill_counts(spark, data.path("pings"), output, FIRST_RELEASE),
+        backfill_counts(spark, data.location(), output, FIRST_RELEASE),
         backfill_counts(spark, with_late, output),
         backfill_counts(spark, with_late, output),
     ]
@@ -151,11 +151,11 @@ BACKFILL_HOME_COUNTS_SQL = f"""
     ANTI JOIN released USING (obs_date)"""
 
 
-def restate_home_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_home_counts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every published first-ping count that changes when the late deliveries are taken into account."""
     data, output = Dataset(spark, data_dir), scratch_path(spark, "first_ping")
-    count_residents(spark, data.path("pings"), output, method="first_ping")
-    return restate_counts(spark, data.path("pings"), data.path("late_pings"), output, method="first_ping")
+    count_residents(spark, data.location(), output, method="first_ping")
+    return restate_counts(spark, data.location(), data.location("late_pings"), output, method="first_ping")
 
 
 RESTATE_HOME_COUNTS_SQL = f"""
@@ -167,7 +167,7 @@ RESTATE_HOME_COUNTS_SQL = f"""
     WHERE old_count <> new_count"""
 
 
-def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_coverage(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The resident devices per thousand inhabitants of every municipality on every day."""
     data = Dataset(spark, data_dir)
     return panel.coverage(COUNT_METHODS["first_ping"].count(data.pings()), data.table("municipalities"))
@@ -181,7 +181,7 @@ PANEL_COVERAGE_SQL = f"""
     LEFT JOIN counts c USING (obs_date, cve_mun_full)"""
 
 
-def panel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_retention(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many devices keep reporting after their first day, to tell panel churn from real change."""
     return panel.retention(Dataset(spark, data_dir).pings())
 

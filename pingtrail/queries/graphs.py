@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import calendar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,32 +16,30 @@ from pingtrail.operators.tracks import moves
 from pingtrail.operators.travel import as_graph, od_matrix, travel_links
 from pingtrail.plans.travel import map_communities
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.scratch import materialize, scratch_path
 
-OUTBREAK_START = datetime(2020, 3, 15, tzinfo=timezone.utc)
 
-
-def _municipal_graph(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+def _municipal_graph(spark: SparkSession, data_dir: DataFolder, by: list[str]) -> DataFrame:
     return as_graph(od_matrix(moves(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY), by))
 
 
-def _tract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tract_links(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     return travel_links(moves(Dataset(spark, data_dir).pings(), TRACT))
 
 
-def od_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_pagerank(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The municipalities ranked each day by their importance in the weighted travel network."""
     ranks = pagerank(_municipal_graph(spark, data_dir, ["obs_date"]), ["obs_date"])
     return ranks.withColumnRenamed("node", "municipio")
 
 
-def od_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_betweenness(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The municipalities that bridge the travel network and would matter most in travel restrictions."""
     return betweenness(_municipal_graph(spark, data_dir, [])).withColumnRenamed("node", "municipio")
 
 
-def od_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_strong_components(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How the daily travel network splits into groups of municipalities that can all reach each other."""
     groups = components.strong_components(_municipal_graph(spark, data_dir, ["obs_date"]), ["obs_date"])
     return groups.withColumnRenamed("node", "municipio")
@@ -58,18 +56,19 @@ OD_STRONG_COMPONENTS_SQL = f"""
     FROM (FROM reach INTERSECT SELECT obs_date, b, a FROM reach) GROUP BY ALL"""
 
 
-def od_effective_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_effective_distance(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every municipality's effective distance from the busiest one, a predictor of outbreak arrival order."""
     return paths.effective_distance(_municipal_graph(spark, data_dir, [])).withColumnRenamed("node", "municipio")
 
 
-def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_arrival(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How soon something that starts in the busiest tract could reach each other one along observed moves."""
-    trips = as_graph(moves(Dataset(spark, data_dir).pings(), TRACT))
-    return paths.earliest_arrival(trips, int(OUTBREAK_START.timestamp())).withColumnRenamed("node", "cvegeo")
+    data = Dataset(spark, data_dir)
+    trips, start = as_graph(moves(data.pings(), TRACT)), calendar.timegm(data.study.outbreak_start.timetuple())
+    return paths.earliest_arrival(trips, start).withColumnRenamed("node", "cvegeo")
 
 
-def functional_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def functional_regions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The regions that arise when each tract is joined to its strongest travel partner."""
     regions = components.strongest_partner_regions(_tract_links(spark, data_dir))
     return regions.toDF("cvegeo", "region_id", "region_size")
@@ -87,19 +86,19 @@ FUNCTIONAL_REGIONS_SQL = f"""
     FROM chain JOIN anchors USING (stop)"""
 
 
-def travel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_communities(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A cluster map derived from the travel network itself, as an alternative to the hand-kept one."""
     sheet = f"{scratch_path(spark, 'communities')}/travel_communities.csv"
-    return map_communities(spark, Dataset(spark, data_dir).path("pings"), sheet).toDF("cvegeo", "community")
+    return map_communities(spark, Dataset(spark, data_dir).location(), sheet).toDF("cvegeo", "community")
 
 
-def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_evolution(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """When the daily travel communities of municipalities appear, continue, split, merge or dissolve."""
     links = materialize(travel_links(moves(Dataset(spark, data_dir).pings(), MUNICIPALITY), ["obs_date"]))
     return evolution.community_events(communities.grow_communities(links, ["obs_date"]))
 
 
-def tract_clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_clustering_coefficient(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How tightly knit each tract's travel partners are, by counting triangles."""
     return cohesion.clustering_coefficients(_tract_links(spark, data_dir)).withColumnRenamed("node", "cvegeo")
 
@@ -116,7 +115,7 @@ TRACT_CLUSTERING_COEFFICIENT_SQL = f"""
     LEFT JOIN (SELECT cvegeo, count(*) AS n FROM corners GROUP BY ALL) USING (cvegeo)"""
 
 
-def contact_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_core_numbers(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The densely mixing core of the contact network: each populated home tract's degree and core number."""
     pings = Dataset(spark, data_dir).pings()
     residents = eligible_homes(first_ping_homes(pings))

@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.functions.zones import MUNICIPALITY
 from pingtrail.operators import counts, homes
+from pingtrail.plans.home_history import load_home_history
 from pingtrail.plans.homes import assign_municipality_homes, assign_tract_homes, build_home_panel, publish_tract_homes
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
-from pingtrail.sources.days import dates_in
+from pingtrail.sources.dataset import DataFolder, Dataset
+from pingtrail.sources.days import Days, dates_in
+from pingtrail.sources.pings import PingSource
 from pingtrail.sources.scratch import scratch_path
 
+# The history of homes is first loaded with the dates before this one.
+SECOND_LOAD = date(2020, 4, 1)
+
 
-def home_first_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_first_tract(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily home tract, that of its first ping, as published in the daily home files."""
-    return assign_tract_homes(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "homes"))
+    return assign_tract_homes(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "homes"))
 
 
 HOME_FIRST_TRACT_SQL = f"SELECT obs_date, caid, home AS cvegeo FROM {sql.TRACT_HOMES}"
 
 
-def home_first_tract_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_first_tract_in_zones(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily home tract within the study area: the first listed tract that it pings in."""
     data = Dataset(spark, data_dir)
     allowlist = data.export_sheet("zone_allowlist")
-    return assign_tract_homes(spark, data.path("pings"), scratch_path(spark, "homes"), allowlist=allowlist)
+    return assign_tract_homes(spark, data.location(), scratch_path(spark, "homes"), allowlist=allowlist)
 
 
 HOME_FIRST_TRACT_IN_ZONES_SQL = f"""
     SELECT obs_date, caid, home AS cvegeo FROM {sql.first_homes(sql.placed("cvegeo", sql.IN_STUDY_AREA))}"""
 
 
-def home_first_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_first_municipality(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily home by the bare municipality code of its first ping."""
-    return assign_municipality_homes(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "homes"))
+    return assign_municipality_homes(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "homes"))
 
 
 HOME_FIRST_MUNICIPALITY_SQL = f"SELECT obs_date, caid, home AS cve_mun FROM {sql.first_homes(sql.placed('cve_mun'))}"
 
 
-def home_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_panel(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily home files stacked into monthly panels, the input of the visit network."""
     pings, home_files = Dataset(spark, data_dir).pings(), scratch_path(spark, "homes")
     publish_tract_homes(pings, home_files, dates_in(pings))
@@ -50,7 +57,7 @@ def home_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 HOME_PANEL_SQL = f"SELECT obs_date AS date, {sql.DATE_PARTS}, caid, home AS ageb FROM {sql.TRACT_HOMES}"
 
 
-def home_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_summary(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many devices and distinct homes each first-ping assignment finds per date."""
     data = Dataset(spark, data_dir)
     return homes.first_ping_summary(data.pings(), data.table("zone_allowlist"))
@@ -65,7 +72,7 @@ HOME_SUMMARY_SQL = f"""
     ) GROUP BY ALL"""
 
 
-def night_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def night_dwell_time(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How long each device stays in each municipality from midnight to 05:00 and to 08:00."""
     return homes.night_dwell(Dataset(spark, data_dir).pings())
 
@@ -78,7 +85,7 @@ NIGHT_DWELL_TIME_SQL = f"""
     )"""
 
 
-def home_night_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_night_dwell(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The municipality where each device stayed longest before 05:00, for studies that want no fallback."""
     return homes.night_homes(Dataset(spark, data_dir).pings())
 
@@ -87,7 +94,7 @@ HOME_NIGHT_DWELL_SQL = f"""
     SELECT obs_date, caid, home AS cve_mun_full FROM {sql.night_homes(sql.BY_MUNICIPALITY, sql.until(5))}"""
 
 
-def home_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_hybrid(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily home municipality, the rule that chose it, and when the device first appeared."""
     chosen = homes.hybrid_homes(Dataset(spark, data_dir).pings()).withColumnRenamed("first_ts", "primer_ping")
     return chosen.withColumn("grupo", counts.activation_group("primer_ping"))
@@ -99,7 +106,7 @@ HOME_HYBRID_SQL = f"""
     FROM {sql.hybrid_homes(sql.BY_MUNICIPALITY)}"""
 
 
-def home_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_method_agreement(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How often the first ping and the two night windows choose the same home for a device."""
     return homes.method_agreement(Dataset(spark, data_dir).pings())
 
@@ -114,7 +121,7 @@ HOME_METHOD_AGREEMENT_SQL = f"""
     GROUP BY obs_date"""
 
 
-def monthly_usual_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_usual_home(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """One usual home tract per device and month, with the number of dates that support it."""
     return homes.usual_homes(homes.first_ping_homes(Dataset(spark, data_dir).pings()), "cvegeo")
 
@@ -126,7 +133,7 @@ MONTHLY_USUAL_HOME_SQL = f"""
     GROUP BY ALL"""
 
 
-def home_relocation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_relocation_flows(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices whose usual home municipality stays or changes from one month to the next."""
     daily = homes.first_ping_homes(Dataset(spark, data_dir).pings(), MUNICIPALITY, skip_unlocated=True)
     return homes.relocation_flows(homes.usual_homes(daily, MUNICIPALITY.column), MUNICIPALITY.column)
@@ -145,3 +152,23 @@ HOME_RELOCATION_FLOWS_SQL = f"""
         SELECT strftime(b.began, '%Y-%m') AS obs_month, a.home AS from_mun, b.home AS to_mun, count(*) AS devices
         FROM usual a JOIN usual b ON a.caid = b.caid AND a.began + INTERVAL 1 MONTH = b.began GROUP BY ALL
     )"""
+
+
+def home_history(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """The periods in which each device had one home tract, after two regular loads and one of the late pings."""
+    data, history = Dataset(spark, data_dir), scratch_path(spark, "history")
+    dates = PingSource(spark, data.location()).dates()
+    load_home_history(spark, data.location(), history, Days.of(day for day in dates if day < SECOND_LOAD))
+    load_home_history(spark, data.location(), history, Days.of(day for day in dates if day >= SECOND_LOAD))
+    return load_home_history(spark, data.location("late_pings"), history)
+
+
+HOME_HISTORY_SQL = f"""
+    SELECT caid, min(obs_date) AS valid_from,
+           lead(min(obs_date)) OVER (PARTITION BY caid ORDER BY min(obs_date)) AS valid_to,
+           home AS cvegeo, max(obs_date) AS last_seen, count(*) AS num_days
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY caid ORDER BY obs_date)
+                  - row_number() OVER (PARTITION BY caid, home ORDER BY obs_date) AS island
+        FROM {sql.first_homes(sql.placed("cvegeo", sql.WITH_LATE))} WHERE home IS NOT NULL
+    ) GROUP BY caid, home, island"""

@@ -11,7 +11,7 @@ from pingtrail.operators import panel, quality
 from pingtrail.operators.prepare import is_identified
 from pingtrail.plans import intake
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.days import Days
 from pingtrail.sources.lookups import read_allowlist, read_cluster_map
 from pingtrail.sources.pings import PingSource
@@ -27,15 +27,15 @@ SELECTIONS = {
 }
 
 
-def tract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_catalog(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every tract seen in the pings, written as a sheet and loaded back as an allow-list."""
-    return intake.extract_catalog(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "catalog"))
+    return intake.extract_catalog(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "catalog"))
 
 
 TRACT_CATALOG_SQL = "SELECT DISTINCT cvegeo FROM pings WHERE cvegeo IS NOT NULL"
 
 
-def ping_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def ping_day_store(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """What the day folders hold per date and state, when read by day, month, range, list, or as a whole."""
     store = PingSource(spark, Dataset(spark, data_dir).export_day_folders())
     inventories = [
@@ -59,23 +59,23 @@ PING_DAY_STORE_SQL = f"""
     ) WHERE selection IS NOT NULL GROUP BY ALL"""
 
 
-def zone_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_filter(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pings of the study area, stored as a data set of their own."""
     data = Dataset(spark, data_dir)
     allowlist = data.export_sheet("zone_allowlist")
-    return intake.extract_study_area(spark, data.path("pings"), allowlist, scratch_path(spark, "study-area"))
+    return intake.extract_study_area(spark, data.location(), allowlist, scratch_path(spark, "study-area"))
 
 
 ZONE_FILTER_SQL = f"SELECT caid, utc_timestamp, cve_ent, cve_mun, cvegeo, obs_date FROM {sql.IN_STUDY_AREA}"
 
 
-def device_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_panel_sample(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pings and active days of each device in a stored, repeatable tenth of the devices."""
-    sample = intake.extract_sample(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "sample"))
+    sample = intake.extract_sample(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "sample"))
     return panel.device_activity(sample)
 
 
-def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_audit(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Repeated, conflicting, unused and unlisted tract codes in the allow-list and cluster sheets."""
     data = Dataset(spark, data_dir)
     allowlist = read_allowlist(spark, data.export_sheet("zone_allowlist"))
@@ -92,7 +92,7 @@ LOOKUP_AUDIT_SQL = """
     ) WHERE cvegeo IS NOT NULL GROUP BY ALL"""
 
 
-def municipality_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_key_audit(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every spelling of a municipality in the pings, the keys made from it, and whether the catalog knows it."""
     data = Dataset(spark, data_dir)
     return quality.municipality_key_audit(data.pings(), data.table("municipalities"))
@@ -101,16 +101,17 @@ def municipality_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 MUNICIPALITY_KEY_AUDIT_SQL = f"""
     SELECT cve_ent, cve_mun, {sql.FULL_KEY} AS cve_mun_full, {sql.UNDERSCORE_KEY} AS municipio,
            lpad({sql.FULL_KEY}, 5, '0') AS normalized,
-           lpad({sql.FULL_KEY}, 5, '0') IN (SELECT cve_mun_full FROM municipalities) AS in_catalog, num_pings
+           {sql.FULL_KEY} IN (SELECT cve_mun_full FROM municipalities) AS in_catalog,
+           lpad({sql.FULL_KEY}, 5, '0') IN (SELECT cve_mun_full FROM municipalities) AS normalized_in_catalog, num_pings
     FROM (SELECT cve_ent, cve_mun, count(*) AS num_pings FROM pings GROUP BY ALL)
     WHERE cve_ent IS NOT NULL AND cve_mun IS NOT NULL"""
 
 
-def ping_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ping_validation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many regular and late pings per date were stored as sound, and how many set aside for which fault."""
 
     def validated(name: str) -> DataFrame:
-        verdicts = intake.validate_pings(spark, Dataset(spark, data_dir).path(name), scratch_path(spark, name))
+        verdicts = intake.validate_pings(spark, Dataset(spark, data_dir).location(name), scratch_path(spark, name))
         return verdicts.select(F.lit(name).alias("source"), "*")
 
     return validated("pings").unionByName(validated("late_pings"))
@@ -130,11 +131,11 @@ PING_VALIDATION_SQL = f"""
     GROUP BY ALL"""
 
 
-def late_ping_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_ping_merge(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many pings per date and place were kept, replaced or inserted by merging in the late deliveries."""
     data = Dataset(spark, data_dir)
     store = data.export_day_folders()
-    applied = intake.merge_late_pings(spark, data.path("late_pings"), store)
+    applied = intake.merge_late_pings(spark, data.path("late_pings"), store, data.study.days)
     return quality.merge_summary(PingSource(spark, store).read().where(is_identified()), applied)
 
 
@@ -156,7 +157,7 @@ LATE_PING_MERGE_SQL = f"""
     ) GROUP BY ALL"""
 
 
-def device_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_count_anomalies(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Feed outages and surges: each state's daily devices against the median of the week before."""
     return quality.device_count_anomalies(Dataset(spark, data_dir).pings())
 
@@ -178,7 +179,7 @@ DEVICE_COUNT_ANOMALIES_SQL = f"""
     )"""
 
 
-def implausible_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def implausible_jumps(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The devices that change municipality at over 200 km/h, a sign of shared ids and faulty locations."""
     data = Dataset(spark, data_dir)
     return quality.implausible_jumps(data.pings(), data.table("municipalities"))

@@ -2,49 +2,48 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.functions.zones import MUNICIPALITY, UNDERSCORE_MUNICIPALITY
-from pingtrail.models import activity, forecast, gap_filling, gravity, home, next_zone
+from pingtrail.models import activity, forecast, gap_filling, gravity, next_zone
 from pingtrail.operators.tracks import moves
 from pingtrail.operators.travel import zone_outflow
-from pingtrail.sources.dataset import Dataset
-
-# Declared homes and pings from these dates on are held out: no model learns from them.
-HELD_OUT_ANSWERS = date(2020, 3, 27)
-HELD_OUT_PINGS = date(2020, 4, 1)
+from pingtrail.plans.models import fit_home_model
+from pingtrail.sources.dataset import DataFolder, Dataset
+from pingtrail.sources.scratch import scratch_path
 
 
-def home_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_model(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's home municipality as predicted by a model learnt from owners' declared homes."""
-    data = Dataset(spark, data_dir)
-    return home.predict_homes(data.pings(), data.table("home_survey"), HELD_OUT_ANSWERS).homes
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "home-model")
+    cutoff = data.study.held_out_answers
+    return fit_home_model(spark, data.location(), data.path("home_survey"), output, held_out_answers=cutoff)
 
 
-def tract_activity_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_activity_types(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The tracts sorted into four types, from residential (0) to daytime destination (3), by hourly rhythm."""
     return activity.activity_types(activity.hourly_profiles(Dataset(spark, data_dir).pings()))
 
 
-def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def gravity_model(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The travellers between municipalities beside the number that populations and distance lead one to expect."""
     data = Dataset(spark, data_dir)
     return gravity.gravity_model(moves(data.pings(), MUNICIPALITY), data.table("municipalities"))
 
 
-def next_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_zone_model(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Where each device is predicted to go from the municipalities that it leaves on the held-out days."""
-    return next_zone.predict_next_zone(moves(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY), HELD_OUT_PINGS)
+    data = Dataset(spark, data_dir)
+    return next_zone.predict_next_zone(moves(data.pings(), UNDERSCORE_MUNICIPALITY), data.study.held_out_pings)
 
 
-def outflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def outflow_forecast(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The forecast and the actual number of devices leaving each municipality on five held-out days."""
-    outflow = zone_outflow(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY)
-    return forecast.forecast_outflow(outflow, HELD_OUT_PINGS).withColumnRenamed("zone", "municipio")
+    data = Dataset(spark, data_dir)
+    outflow = zone_outflow(data.pings(), UNDERSCORE_MUNICIPALITY)
+    return forecast.forecast_outflow(outflow, data.study.held_out_pings).withColumnRenamed("zone", "municipio")
 
 
-def trajectory_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+def trajectory_gap_filling(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's observed or most likely tract for every hour of the days on which it reports."""
     return gap_filling.fill_gaps(Dataset(spark, data_dir).pings())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.operators.panel import state_inventory
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.scratch import scratch_path
 from pingtrail.streaming import jobs
 from pingtrail.streaming.feed import replay
@@ -25,7 +25,7 @@ def _replayed(data: Dataset, job: Callable[..., DataFrame], **options: str) -> D
     return final
 
 
-def stream_ping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ping_ingest(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pings and devices per date and state in the day folders that the feed has landed in, each ping once."""
     return state_inventory(_replayed(Dataset(spark, data_dir), jobs.stream_ingest)).drop("first_ts", "last_ts")
 
@@ -35,7 +35,7 @@ STREAM_PING_INGEST_SQL = f"""
     FROM (SELECT DISTINCT * FROM {sql.IDENTIFIED}) GROUP BY ALL"""
 
 
-def stream_home_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_home_tracts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The live table of each device's daily home tract."""
     return _replayed(Dataset(spark, data_dir), jobs.stream_homes)
 
@@ -43,7 +43,7 @@ def stream_home_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_HOME_TRACTS_SQL = f"SELECT obs_date, caid, home AS cvegeo, first_ts FROM {sql.TRACT_HOMES}"
 
 
-def stream_hybrid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hybrid_counts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The live daily resident counts per municipality."""
     return _replayed(Dataset(spark, data_dir), jobs.stream_counts)
 
@@ -51,7 +51,7 @@ def stream_hybrid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_HYBRID_COUNTS_SQL = sql.home_counts(sql.hybrid_homes(sql.BY_MUNICIPALITY))
 
 
-def stream_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_od_matrix(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The live daily origin-destination network."""
     return _replayed(Dataset(spark, data_dir), jobs.stream_od)
 
@@ -59,7 +59,7 @@ def stream_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_OD_MATRIX_SQL = sql.daily_edges(sql.BY_UNDERSCORE)
 
 
-def stream_tract_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tract_occupancy(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How crowded each tract of the study area is, in 15-minute windows that slide by five minutes."""
     data = Dataset(spark, data_dir)
     return _replayed(data, jobs.stream_occupancy, allowlist=data.export_sheet("zone_allowlist"))
@@ -70,7 +70,7 @@ STREAM_TRACT_OCCUPANCY_SQL = f"""
     FROM (SELECT *, {sql.CLOCK_BIN} - unnest([0, 300, 600]) AS start_ts FROM {sql.IN_STUDY_AREA}) GROUP BY ALL"""
 
 
-def stream_contact_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contact_network(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The live daily contact network, built on the homes of the day before."""
     return _replayed(Dataset(spark, data_dir), jobs.stream_contacts)
 
@@ -81,7 +81,7 @@ STREAM_CONTACT_NETWORK_SQL = sql.contacts(f"""(
 )""")
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_sessions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's activity sessions, which end after half an hour of silence."""
     return _replayed(Dataset(spark, data_dir), stream_sessions)
 

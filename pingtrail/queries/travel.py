@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.functions.zones import MUNICIPALITY, TRACT, UNDERSCORE_MUNICIPALITY
@@ -13,34 +11,32 @@ from pingtrail.operators.tracks import moves, numbered_moves
 from pingtrail.plans.backfill import with_run_number
 from pingtrail.plans.travel import OD_EDGES, backfill_od, build_od_matrix, measure_nodes, prepare_animation, release_od
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.days import Days
 from pingtrail.sources.scratch import scratch_path
 
 # The span of the long origin-destination series, and the part of it that its first run finished.
 SERIES = Days.between("2020-03-01", "2022-03-31")
 FIRST_RUN = Days.month("2020-03")
-# The first day of the last week before travel fell.
-BASELINE_WEEK = date(2020, 3, 15)
 
 
-def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_matrix(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily directed network of moves between municipalities, as published in the daily edge files."""
-    return build_od_matrix(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "od"))
+    return build_od_matrix(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "od"))
 
 
 OD_MATRIX_SQL = sql.daily_edges(sql.BY_UNDERSCORE)
 
 
-def od_matrix_bare(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_matrix_bare(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily network on bare municipality codes, comparable with the earlier series that ignores the state."""
-    return build_od_matrix(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "od"), bare_codes=True)
+    return build_od_matrix(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "od"), bare_codes=True)
 
 
 OD_MATRIX_BARE_SQL = sql.daily_edges(sql.located("cve_mun"))
 
 
-def backfill_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_od_matrix(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Two years of edge files, from a run that ends after a month, a restart that does the rest, and an idle one."""
     pings, output = Dataset(spark, data_dir).day_folders(), scratch_path(spark, "od")
     runs = [backfill_od(spark, pings, output, days) for days in (FIRST_RUN, SERIES, SERIES)]
@@ -52,13 +48,13 @@ BACKFILL_OD_MATRIX_SQL = f"""
     WHERE obs_date BETWEEN DATE '2020-03-01' AND DATE '2022-03-31'"""
 
 
-def _edge_files(spark: SparkSession, data_dir: str) -> str:
+def _edge_files(spark: SparkSession, data_dir: DataFolder) -> str:
     folder = scratch_path(spark, "od")
-    build_od_matrix(spark, Dataset(spark, data_dir).path("pings"), folder)
+    build_od_matrix(spark, Dataset(spark, data_dir).location(), folder)
     return folder
 
 
-def node_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_metrics(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each municipality's daily in- and out-degree and strength, from the daily edge files."""
     return measure_nodes(spark, _edge_files(spark, data_dir), scratch_path(spark, "metrics"))
 
@@ -74,7 +70,7 @@ NODE_METRICS_SQL = f"""
     USING (obs_date, cve_mun)"""
 
 
-def od_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_frames(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The frame-by-frame edge table behind an animation of the daily network."""
     return prepare_animation(spark, _edge_files(spark, data_dir), scratch_path(spark, "animation"))
 
@@ -84,7 +80,7 @@ OD_FRAMES_SQL = f"""
     FROM ({OD_MATRIX_SQL})"""
 
 
-def od_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_nodes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every municipality that is left or entered on any date: the fixed node list of the animation."""
     return travel.od_nodes(moves(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY))
 
@@ -92,7 +88,7 @@ def od_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 OD_NODES_SQL = f"SELECT DISTINCT unnest([origen, destino]) AS zone FROM ({OD_MATRIX_SQL})"
 
 
-def od_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_transitions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every device's moves between municipalities in order, with their times."""
     return numbered_moves(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY)
 
@@ -103,10 +99,11 @@ OD_TRANSITIONS_SQL = f"""
     FROM {sql.moves(sql.BY_UNDERSCORE)}"""
 
 
-def outflow_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def outflow_vs_baseline(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each municipality's daily outbound moves per device, against the same weekday of the baseline week."""
-    outflow = travel.zone_outflow(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY)
-    return travel.outflow_index(outflow, BASELINE_WEEK).drop("leavers").withColumnRenamed("zone", "municipio")
+    data = Dataset(spark, data_dir)
+    indexed = travel.outflow_index(travel.zone_outflow(data.pings(), UNDERSCORE_MUNICIPALITY), data.study.baseline_week)
+    return indexed.drop("leavers").withColumnRenamed("zone", "municipio")
 
 
 OUTFLOW_VS_BASELINE_SQL = f"""
@@ -122,7 +119,7 @@ OUTFLOW_VS_BASELINE_SQL = f"""
     ON d.place = b.place AND isodow(d.obs_date) = isodow(b.obs_date)"""
 
 
-def od_population_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_population_weighted(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily network scaled up from the device panel to the population."""
     data = Dataset(spark, data_dir)
     homes = first_ping_homes(data.pings(), MUNICIPALITY, skip_unlocated=True)
@@ -137,7 +134,7 @@ OD_POPULATION_WEIGHTED_SQL = f"""
     ) USING (obs_date, caid) GROUP BY ALL"""
 
 
-def od_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_state_rollup(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Moves and travellers between states, with daily and overall subtotals."""
     return travel.state_rollup(moves(Dataset(spark, data_dir).pings(), MUNICIPALITY))
 
@@ -150,7 +147,7 @@ OD_STATE_ROLLUP_SQL = f"""
     ) HAVING count(*) > 0"""
 
 
-def od_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_top_destinations(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each tract's five main destinations per month."""
     return travel.top_destinations(moves(Dataset(spark, data_dir).pings(), TRACT))
 
@@ -164,7 +161,7 @@ OD_TOP_DESTINATIONS_SQL = f"""
     ) QUALIFY dest_rank <= 5"""
 
 
-def od_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_network_summary(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The size, density, reciprocity and day-to-day turnover of the municipal network."""
     return travel.network_summary(travel.od_matrix(moves(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY)))
 
@@ -185,7 +182,7 @@ OD_NETWORK_SUMMARY_SQL = f"""
     )"""
 
 
-def od_tract_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_tract_hourly(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The tract-level matrix by hour of departure, for weekdays and weekends."""
     return travel.hourly_matrix(moves(Dataset(spark, data_dir).pings(), TRACT))
 
@@ -197,9 +194,9 @@ OD_TRACT_HOURLY_SQL = f"""
     FROM {sql.moves(sql.BY_TRACT)} GROUP BY ALL"""
 
 
-def od_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_public_release(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The daily flows as released to the public, every figure resting on at least ten devices."""
-    return release_od(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "release"))
+    return release_od(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "release"))
 
 
 OD_PUBLIC_RELEASE_SQL = f"""
@@ -211,7 +208,7 @@ OD_PUBLIC_RELEASE_SQL = f"""
     ) GROUP BY 1, 2, 3 HAVING devices >= 10"""
 
 
-def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_routes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The three-stop tract routes that at least five devices follow within a day."""
     return travel.frequent_routes(Dataset(spark, data_dir).pings(), TRACT)
 
@@ -222,12 +219,12 @@ FREQUENT_ROUTES_SQL = f"""
     WHERE stop3 IS NOT NULL GROUP BY ALL HAVING devices >= 5"""
 
 
-def approx_travel_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_travel_time_quantiles(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Estimates of the fast, typical and slow travel time between each pair of municipalities."""
     return travel.travel_time_quantiles(moves(Dataset(spark, data_dir).pings(), UNDERSCORE_MUNICIPALITY))
 
 
-def approx_heavy_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_corridors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The tract-to-tract corridors that carry at least a thousandth of all moves."""
     return travel.heavy_corridors(moves(Dataset(spark, data_dir).pings(), TRACT))
 

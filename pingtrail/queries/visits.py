@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingtrail.operators import overlap, similarity, sketches, visits
+from pingtrail.operators import overlap, privacy, similarity, sketches, visits
 from pingtrail.plans.visits import VISITS, VisitShares, compute_visit_shares, run_monthly_visits, sketch_visitors
 from pingtrail.queries import sql_parts as sql
-from pingtrail.sources.dataset import Dataset
+from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.scratch import scratch_path
 
 _PINGS_WITH_HOME = f"(FROM {sql.IDENTIFIED} JOIN {sql.TRACT_HOMES} USING (obs_date, caid))"
 
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _visits(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     return visits.first_ping_visits(Dataset(spark, data_dir).pings())
 
 
-def monthly_visit_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_visit_network(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each device's daily pings per tract with its home, built by way of home files and monthly panels."""
     return run_monthly_visits(spark, Dataset(spark, data_dir).day_folders(), scratch_path(spark, "visits"))
 
@@ -27,11 +27,11 @@ MONTHLY_VISIT_NETWORK_SQL = f"""
     FROM {_PINGS_WITH_HOME} GROUP BY ALL"""
 
 
-def monthly_visit_network_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_visit_network_in_zones(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The visit network of the devices whose home lies in the study area, wherever they go."""
     data = Dataset(spark, data_dir)
     allowlist = data.export_sheet("zone_allowlist")
-    return run_monthly_visits(spark, data.path("pings"), scratch_path(spark, "visits"), allowlist=allowlist)
+    return run_monthly_visits(spark, data.location(), scratch_path(spark, "visits"), allowlist=allowlist)
 
 
 MONTHLY_VISIT_NETWORK_IN_ZONES_SQL = f"""
@@ -40,7 +40,7 @@ MONTHLY_VISIT_NETWORK_IN_ZONES_SQL = f"""
     GROUP BY ALL"""
 
 
-def home_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_location_totals(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The month's pings per home tract and visited tract: the visit network without device ids."""
     return visits.home_location_totals(_visits(spark, data_dir))
 
@@ -50,9 +50,9 @@ HOME_LOCATION_TOTALS_SQL = f"""
     FROM ({MONTHLY_VISIT_NETWORK_SQL}) GROUP BY ALL"""
 
 
-def location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_totals(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pings that each tract receives in a month: the denominator of the visit shares."""
-    return visits.location_totals(_visits(spark, data_dir))
+    return visits.pings_per_location(Dataset(spark, data_dir).pings())
 
 
 LOCATION_TOTALS_SQL = f"""
@@ -67,13 +67,13 @@ _LABELLED_TOTALS = f"""(
 )"""
 
 
-def _stored_shares(spark: SparkSession, data_dir: str) -> VisitShares:
+def _stored_shares(spark: SparkSession, data_dir: DataFolder) -> VisitShares:
     network, clusters = scratch_path(spark, "visits"), Dataset(spark, data_dir).export_sheet("zone_clusters")
     VISITS.write(_visits(spark, data_dir), network)
     return compute_visit_shares(spark, network, clusters, scratch_path(spark, "shares"))
 
 
-def visit_share_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_share_by_home(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The share of each tract's monthly pings that comes from each home tract, with the home's cluster."""
     return _stored_shares(spark, data_dir).by_home
 
@@ -81,7 +81,7 @@ def visit_share_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
 VISIT_SHARE_BY_HOME_SQL = f"SELECT * EXCLUDE (norm), numpings / norm AS norm_numpings FROM {_LABELLED_TOTALS}"
 
 
-def visit_share_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_share_by_cluster(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The monthly shares by home cluster as in the established series, which adds up equal totals only."""
     return _stored_shares(spark, data_dir).by_cluster
 
@@ -92,7 +92,7 @@ VISIT_SHARE_BY_CLUSTER_SQL = f"""
     FROM {_LABELLED_TOTALS} t GROUP BY year, month, cluster, location, norm, t.numpings"""
 
 
-def visit_share_by_cluster_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_share_by_cluster_merged(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """One monthly share of each tract's pings per home cluster."""
     clusters = Dataset(spark, data_dir).table("zone_clusters")
     return visits.share_by_cluster(home_location_totals(spark, data_dir), clusters, merge=True)
@@ -104,7 +104,7 @@ VISIT_SHARE_BY_CLUSTER_MERGED_SQL = f"""
     FROM {_LABELLED_TOTALS} t GROUP BY ALL"""
 
 
-def location_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_catchment(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many pings each tract receives in a month, and how widely its visitors' homes are spread."""
     return visits.location_catchment(_visits(spark, data_dir))
 
@@ -120,7 +120,7 @@ LOCATION_CATCHMENT_SQL = f"""
     ) GROUP BY ALL"""
 
 
-def home_shared_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_shared_places(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """For each home tract, the five others whose residents visit most of the same places."""
     return similarity.shared_places(_visits(spark, data_dir))
 
@@ -138,12 +138,30 @@ HOME_SHARED_PLACES_SQL = f"""
     ) QUALIFY place_rank <= 5"""
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_visitors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Estimates of the distinct devices per tract by day, by month and overall, from stored daily sketches."""
-    stored = sketch_visitors(spark, Dataset(spark, data_dir).path("pings"), scratch_path(spark, "sketches"))
+    stored = sketch_visitors(spark, Dataset(spark, data_dir).location(), scratch_path(spark, "sketches"))
     return sketches.unique_visitors(stored)
 
 
-def approx_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_visitor_overlap(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pairs of tracts that are used by largely the same devices."""
     return overlap.visitor_overlap(Dataset(spark, data_dir).pings())
+
+
+def reidentification_risk(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """How many devices share each device's most visited tracts in a month; 1 means that they single it out."""
+    return privacy.anonymity_sets(Dataset(spark, data_dir).pings())
+
+
+REIDENTIFICATION_RISK_SQL = f"""
+    SELECT obs_month, caid, len(ranked) AS places,
+           count(*) OVER (PARTITION BY obs_month, ranked[1]) AS same_top1,
+           count(*) OVER (PARTITION BY obs_month, list_sort(ranked[:2])) AS same_top2,
+           count(*) OVER (PARTITION BY obs_month, list_sort(ranked[:3])) AS same_top3,
+           count(*) OVER (PARTITION BY obs_month, list_sort(ranked)) AS same_all
+    FROM (
+        SELECT obs_month, caid, list(cvegeo ORDER BY n DESC, cvegeo) AS ranked
+        FROM (SELECT {sql.MONTH} AS obs_month, caid, cvegeo, count(*) AS n FROM {sql.BY_TRACT} GROUP BY ALL)
+        GROUP BY ALL
+    )"""
