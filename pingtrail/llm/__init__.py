@@ -3,6 +3,7 @@
 Documents are rows with a whole-number ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - A null text counts as empty, and every text is processed whole, however long it is.
+- Bytes that are not UTF-8 are read as U+FFFD.
 - A repeated row is processed as often as it occurs, and a null ``doc_id`` is carried along as null.
 - Other columns are never read, so their names and values do not matter. Reports leave them out, and the
   functions that filter or rewrite documents return them unchanged.

@@ -60,15 +60,13 @@ def map_texts(texts: DataFrame, function: Callable[[pa.Array], Columns], schema:
     return map_partitions(texts, apply, schema)
 
 
-def text_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
-) -> Callable[[Column], Column]:
-    """``function``, which maps a slice of texts to as many values, as a function of a column."""
+def text_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """``function``, which maps a slice of texts and any further columns to one value per row, as a column function."""
     ship_package(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        runs = bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
-        return pa.concat_arrays([function(texts[run]) for run in runs])
+    def apply(*columns: pa.Array) -> pa.Array:
+        runs = bounded_runs(pc.binary_length(columns[0]).fill_null(0).to_numpy(), SLICE_BYTES)
+        return pa.concat_arrays([function(*(column[run] for column in columns)) for run in runs])
 
     return F.arrow_udf(apply, result_type)
 

@@ -18,9 +18,14 @@ MODEST_TASKS = 48
 MODEST_TASK_BYTES = 3 * 1024 * 1024
 
 
+def readable_text() -> Column:
+    """The document's text, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def whole_text() -> Column:
-    """The document's text, empty if it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``readable_text``, empty if it is null."""
+    return F.coalesce(readable_text(), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

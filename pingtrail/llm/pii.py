@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.llm.batches import Columns, map_texts
-from pingtrail.llm.documents import texts_of
+from pingtrail.llm.batches import Columns, map_texts, text_function
+from pingtrail.llm.documents import readable_text, spare_name, texts_of, whole_text
+from pingtrail.llm.spans import blank_out, with_text
 from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.scratch import materialize
 
@@ -141,13 +142,18 @@ def mentions_in(text: str) -> list[Mention]:
     return mentions
 
 
+def _row_key() -> Column:
+    """The same for repeated rows, and different for other texts under the same id or under none."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
+
+
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, mentions`` for each row. Values are hashed, so the table can be stored."""
+    """``doc_id, row_key, mentions`` for each row. A value is kept as a digest of 16 bytes."""
 
     def extract(texts: pa.Array) -> Columns:
         return {"mentions": [mentions_in(text) for text in texts.to_pylist()]}
 
-    texts = texts_of(docs).withColumn("row_key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    texts = texts_of(docs).withColumn("row_key", _row_key())
     found = map_texts(texts, extract, f"doc_id bigint, row_key string, mentions array<{_MENTION}>")
     hashed = F.transform("mentions", lambda mention: mention.withField("value", F.unhex(F.md5(mention["value"]))))
     return found.withColumn("mentions", hashed)
@@ -189,13 +195,7 @@ def bootstrap_identifiers(mentions: DataFrame, rules: Bootstrap = Bootstrap()) -
     return patterns, values
 
 
-def find_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFrame:
-    """``doc_id, spans`` for each row. A span has a ``start``, an ``end``, a ``kind``, a ``confidence`` and ``seed``.
-
-    All seeds are reported, and every occurrence of a discovered value, in whatever context. Spans are ordered by
-    start, end and kind. An empty or null text has none. Rows with the same id, or none, each get the spans of their
-    own text. The texts are read once and never shuffled.
-    """
+def _keyed_spans(docs: DataFrame, rules: Bootstrap) -> DataFrame:
     mentions = materialize(find_mentions(docs))
     _, values = bootstrap_identifiers(mentions, rules)
     candidates = mentions.select("row_key", F.inline("mentions")).where(F.col("kind").isNull()).drop("kind")
@@ -211,5 +211,33 @@ def find_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
             F.lit(True).alias("seed"),
         ),
     )
-    rows = join_lookup(mentions.select("doc_id", "row_key", seeds.alias("seeds")), materialize(found), ["row_key"], "left")
-    return rows.select("doc_id", F.sort_array(F.coalesce(F.concat("seeds", "discovered"), "seeds")).alias("spans"))
+    seeded = mentions.select("doc_id", "row_key", seeds.alias("seeds"))
+    rows = join_lookup(seeded, materialize(found), ["row_key"], "left")
+    spans = F.sort_array(F.coalesce(F.concat("seeds", "discovered"), "seeds"))
+    return rows.select("doc_id", "row_key", spans.alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFrame:
+    """``doc_id, spans`` for each row. A span has a ``start``, an ``end``, a ``kind``, a ``confidence`` and ``seed``.
+
+    All seeds are reported, and every occurrence of a discovered value, in whatever context. Spans are ordered by
+    start, end and kind. An empty or null text has none. Rows with the same id, or none, each get the spans of their
+    own text. The texts are read once and never shuffled.
+    """
+    return _keyed_spans(docs, rules).drop("row_key")
+
+
+def mask_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFrame:
+    """All rows of ``docs``, with its kind, such as ``[EMAIL]``, in the place of each span. A null text stays null."""
+
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        masked = [
+            text and blank_out(text, ((span["start"], span["end"], f"[{span['kind'].upper()}]") for span in own or ()))
+            for text, own in zip(texts.to_pylist(), spans.to_pylist())
+        ]
+        return pa.array(masked, texts.type)
+
+    key, spans = spare_name(docs, "row_key"), spare_name(docs, "spans")
+    found = _keyed_spans(docs, rules).where(F.size("spans") > 0).select("row_key", "spans").distinct()
+    marked = join_lookup(docs.withColumn(key, _row_key()), materialize(found.toDF(key, spans)), [key], "left")
+    return with_text(marked, text_function(docs.sparkSession, mask, "string")(readable_text(), spans)).drop(key, spans)

@@ -14,11 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pingtrail.llm.automata import SEPARATOR, Automaton
 from pingtrail.llm.batches import flat_bytes, map_texts, text_function
-from pingtrail.llm.documents import texts_of
+from pingtrail.llm.documents import readable_text, texts_of
 from pingtrail.llm.spans import blank_out, with_text
 
 PLACEHOLDER = "[REDACTED]"
@@ -130,4 +129,4 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, placeho
     """All rows of ``docs`` with each secret replaced. A lead such as ``password=`` stays, and so does a null text."""
     scanner = secret_scanner(tuple(rules))
     redacted = text_function(docs.sparkSession, lambda texts: scanner.redact(texts, placeholder), "string")
-    return with_text(docs, redacted(F.col("text").cast("string")))
+    return with_text(docs, redacted(readable_text()))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtrail.functions.clock import DAY
+from pingtrail.functions.clock import utc_date
 from pingtrail.llm.documents import spare_name
 from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.scratch import materialize
@@ -112,7 +112,7 @@ def _deciding_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _with_entry(captures: DataFrame, entries: DataFrame, name: str) -> DataFrame:
     url, day = spare_name(captures, "fetched_url"), spare_name(captures, "fetched_on")
-    fetched_on = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("fetched_at").cast("timestamp")) / DAY).cast("int"))
+    fetched_on = utc_date(F.unix_seconds(F.col("fetched_at").cast("timestamp")))
     keyed = captures.withColumns({url: F.col("url").cast("string"), day: fetched_on})
     decided = _deciding_entries(keyed.select(url, day).toDF("url", "day"), materialize(validity_intervals(entries)))
     return join_lookup(keyed, materialize(decided.toDF(url, day, name)), [url, day], "left").drop(url, day)

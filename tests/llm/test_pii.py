@@ -80,6 +80,16 @@ def test_odd_rows_each_get_the_spans_of_their_own_text(spark):
     assert pii.find_personal_data(odd_documents(spark, [])).isEmpty()
 
 
+def test_masking_changes_nothing_but_personal_data_and_lengths(spark):
+    def masked(text):
+        return text and text.replace("ann@mail.example.org", "[EMAIL]").replace("10.0.0.1", "[IP]")
+
+    overlapping = (11, "to 10.2.3.4@mail.example.org.")
+    expected = [*((doc_id, masked(text)) for doc_id, text in ODD_ROWS), (11, "to [IP].")]
+    result = pii.mask_personal_data(odd_documents(spark, [*ODD_ROWS, overlapping]))
+    assert rows_of(result) == rows_of(odd_documents(spark, expected))
+
+
 def test_the_report_on_the_sample_corpus(spark, corpus_dir, sample_texts):
     def expected(doc_id, text):
         spans = brute_force.personal_data(text)

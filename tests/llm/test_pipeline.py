@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from pingtrail.llm.corpus import read_corpus
 from tests.llm import brute_force
-from tests.llm.support import odd_documents
+from tests.llm.support import odd_documents, prose
 from tests.support import files_under, frame, rows_of
 
 
@@ -55,3 +55,10 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stag
     result, empty = stage(spark, docs, corpus_dir), stage(spark, odd_documents(spark, []), corpus_dir)
     assert rows_of(result) and not rows_of(empty)
     assert result.dtypes == empty.dtypes and (name == "packing" or result.dtypes == docs.dtypes)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_bytes_that_are_no_text(spark, corpus_dir, name, stage):
+    # A corrupt text, made up for the test.
+    corrupt = frame(spark, [(1, prose(1).encode() + b" caf\xc3 \xff end.")], "doc_id bigint, text binary")
+    assert rows_of(stage(spark, corrupt.selectExpr("doc_id", "string(text)"), corpus_dir), "doc_id") == [(1,)]
