@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +22,9 @@ from pingtrail.sources.scratch import materialize
 # From 20:00 to midnight.
 EVENING_HOURS = (20, 24)
 FEATURES = ["pings", "days", "nights", "evenings", "workdays", "weekends", "day_starts", "day_ends"]
-# Before any label is seen, the log odds of being the home rise by this much from no pings to all of them.
-PRIOR_SLOPE = 6.0
-# The penalty on departing from that, which the labels share. It is about a standard normal prior on each weight.
-PRIOR_WEIGHT = 10.0
+# The share of the pings always has at least this weight. All other weights have a standard normal prior.
+PING_WEIGHT = 6.0
+MAX_WEIGHT = 30.0
 
 
 class HomePredictions(NamedTuple):
@@ -69,29 +69,40 @@ def survey_labels(survey: DataFrame, cutoff: date) -> DataFrame:
     return latest.select("caid", "answer.declared_mun", held_out.alias("held_out"))
 
 
-def _fit_odds(examples: DataFrame) -> Column:
-    """The odds that a candidate is the home: a prior from its share of the pings, and what the labels add to it."""
-    prior, weights = PRIOR_SLOPE * (F.col("pings") - 0.5), [0.0] * len(FEATURES)
-    if count := examples.count():
-        is_home = (F.col("zone") == F.col("declared_mun")).cast("double")
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-        logistic = GeneralizedLinearRegression(
-            family="binomial", offsetCol="prior", fitIntercept=False, regParam=PRIOR_WEIGHT / count, tol=1e-3
-        )
-        weights = logistic.fit(vectors.withColumns({"label": is_home, "prior": prior})).coefficients
-    return F.exp(sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, weights)), prior))
+def _fit_weights(examples: DataFrame) -> list[float]:
+    """The weights of the ``FEATURES`` under which each declared home best outranks the device's other zones."""
+    is_home = F.col("zone") == F.col("declared_mun")
+    contests = examples.where(is_home).alias("home").join(examples.where(~is_home).alias("rival"), "caid")
+    leads = contests.selectExpr(*(f"home.{name} - rival.{name} AS {name}" for name in FEATURES))
+    # One contest is always there, that of a zone with all pings against one with none, so there is always a model.
+    leads = leads.union(examples.sparkSession.range(1).select(*(F.lit(float(name == "pings")) for name in FEATURES)))
+    both_sides = leads.withColumn("label", F.explode(F.lit([0.0, 1.0])))
+    sides = materialize(both_sides.withColumns({name: F.col(name) * (2 * F.col("label") - 1) for name in FEATURES}))
+    floors = [PING_WEIGHT if name == "pings" else -MAX_WEIGHT for name in FEATURES]
+    logistic = LogisticRegression(
+        regParam=2 / sides.count(),
+        tol=1e-4,
+        fitIntercept=False,
+        standardization=False,
+        lowerBoundsOnCoefficients=DenseMatrix(1, len(FEATURES), floors),
+        upperBoundsOnCoefficients=DenseMatrix(1, len(FEATURES), [MAX_WEIGHT] * len(FEATURES)),
+    )
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sides)
+    return logistic.fit(vectors).coefficients.toArray().tolist()
 
 
 def predict_homes(pings: DataFrame, survey: DataFrame, cutoff: date) -> HomePredictions:
-    """Fit a logistic model on the labels given before ``cutoff``, and score it on the others.
+    """Fit a logistic ranking model on the labels given before ``cutoff``, and score it on the others.
 
     The municipality with most pings is a hard rule to beat, so the model starts from it and departs only as far as
     the labels warrant. The ``confidence`` leaves room for the home being none of the municipalities that the device
-    was seen in.
+    was seen in, as often as that is so among the training devices.
     """
     candidates, labels = materialize(candidate_features(pings)), survey_labels(survey, cutoff)
-    odds = _fit_odds(materialize(candidates.join(labels.where(~F.col("held_out")), "caid")))
-    choice, confidence = highest_scoring("zone", odds), F.max(odds) / (1 + F.sum(odds))
+    examples = materialize(candidates.join(labels.where(~F.col("held_out")), "caid"))
+    odds = F.exp(sum(F.col(name) * weight for name, weight in zip(FEATURES, _fit_weights(examples))))
+    seen_at_home, surveyed = examples.selectExpr("count_if(zone = declared_mun)", "count(DISTINCT caid)").first()
+    choice, confidence = highest_scoring("zone", odds), F.max(odds) / F.sum(odds) * (seen_at_home + 1) / (surveyed + 2)
     homes = materialize(candidates.groupBy("caid").agg(choice.alias("predicted_mun"), confidence.alias("confidence")))
 
     correct = (F.col("predicted_mun") == F.col("declared_mun")).cast("double")
