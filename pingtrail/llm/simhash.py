@@ -131,8 +131,8 @@ def _star_links(searches: pa.RecordBatch, radius: int) -> Columns:
 def fingerprint_links(distinct: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """``high, low``: links that connect stored, distinct fingerprints just as all pairs within the radius would.
 
-    The nodes of each tree are the probes of that tree and of the earlier trees of its shard. Each such search is of
-    bounded size and goes to the task of its tree, so a crowded shard is shared among many tasks.
+    The trees of a shard stand in a ring, and the nodes of each are the probes of that tree and of the half ring after
+    it. Each such search is of bounded size and goes to the task of its tree, so a crowded shard is shared evenly.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -142,7 +142,7 @@ def fingerprint_links(distinct: DataFrame, rules: SimHashRules = SimHashRules())
                 yield _star_links(batch[run], rules.radius)
 
     trees, address = materialize(_shard_trees(distinct, rules)), [*_SHARD, "tree"]
-    targets = F.explode(F.sequence(F.lit(0).cast("long"), "tree")).alias("tree")
+    targets = F.expr("explode(transform(sequence(0, trees div 2), step -> (tree + step) % trees))").alias("tree")
     probes = spread(trees.select(*_SHARD, targets, F.col("values").alias("probes")), *address)
     searched = trees.select(*address, "values", "parents")
     if (trees.agg(F.sum(96 + 12 * F.size("parents"))).first()[0] or 0) <= TREE_BROADCAST_BYTES:
