@@ -37,6 +37,10 @@ class Feed:
     files_per_batch: int | None = None
     compact_after: int = 8
 
+    def __post_init__(self) -> None:
+        if self.compact_after < 1:
+            raise ValueError("A date can be compacted only after at least one batch without its pings")
+
     def pings(self) -> DataFrame:
         """The stream of pings."""
         reader = self.spark.readStream.schema(PING_SCHEMA).option("recursiveFileLookup", True)
