@@ -14,7 +14,9 @@ from pingtrail.queries import sql_parts as sql
 from pingtrail.sources.dataset import DataFolder, Dataset
 from pingtrail.sources.scratch import scratch_path
 from pingtrail.streaming import jobs
+from pingtrail.streaming.contacts import stream_contacts
 from pingtrail.streaming.feed import replay
+from pingtrail.streaming.ingest import stream_ingest
 from pingtrail.streaming.sessions import stream_sessions
 
 
@@ -27,7 +29,7 @@ def _replayed(data: Dataset, job: Callable[..., DataFrame], **options: str) -> D
 
 def stream_ping_ingest(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The pings and devices per date and state in the day folders that the feed has landed in, each ping once."""
-    return state_inventory(_replayed(Dataset(spark, data_dir), jobs.stream_ingest)).drop("first_ts", "last_ts")
+    return state_inventory(_replayed(Dataset(spark, data_dir), stream_ingest)).drop("first_ts", "last_ts")
 
 
 STREAM_PING_INGEST_SQL = f"""
@@ -72,7 +74,7 @@ STREAM_TRACT_OCCUPANCY_SQL = f"""
 
 def stream_contact_network(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The live daily contact network, built on the homes of the day before."""
-    return _replayed(Dataset(spark, data_dir), jobs.stream_contacts)
+    return _replayed(Dataset(spark, data_dir), stream_contacts)
 
 
 STREAM_CONTACT_NETWORK_SQL = sql.contacts(f"""(
