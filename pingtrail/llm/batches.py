@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from pingtrail.shipping import ship_package
 
 # Working arrays take a multiple of the bytes that they describe, so this bounds the memory of a task.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 Columns = Mapping[str, object]
 
@@ -46,15 +46,19 @@ def map_partitions(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            # Arrow would keep freed memory for itself, where numpy cannot use it.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
 
-def map_texts(texts: DataFrame, function: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def map_texts(
+    texts: DataFrame, function: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Put the columns that ``function`` makes of a slice of texts beside the other columns named in ``schema``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", slice_bytes):
             yield {**dict(zip(batch.column_names, batch.columns)), **function(batch["text"])}
 
     return map_partitions(texts, apply, schema)

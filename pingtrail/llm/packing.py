@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.llm.batches import SLICE_BYTES, Columns, cut_bytes, in_slices, map_partitions, offsets_of
+from pingtrail.llm.batches import Columns, cut_bytes, in_slices, map_partitions, offsets_of
 from pingtrail.llm.documents import tasks_for, texts_of
 from pingtrail.llm.tokenizer import document_encoder
-from pingtrail.llm.word_cache import TOKEN_ID
+from pingtrail.llm.word_cache import LOOKUP_BYTES, TOKEN_ID
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, n_tokens bigint, cost double, ids binary, "
@@ -108,7 +108,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     cost: AttentionCost = AttentionCost(),
-    pool_bytes: int = SLICE_BYTES,
+    pool_bytes: int = LOOKUP_BYTES,
 ) -> DataFrame:
     """One row per sequence, with its unpadded ``ids``, its ``cost`` and the ``pieces`` of documents that it holds.
 

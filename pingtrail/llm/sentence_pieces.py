@@ -20,7 +20,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from pingtrail.llm.batches import Columns, cut_bytes, flat_bytes, in_slices, map_partitions, map_texts
 from pingtrail.llm.documents import texts_of
-from pingtrail.llm.word_cache import WordCache, flat_ids, ids_from_lists, look_up_pairs
+from pingtrail.llm.word_cache import LOOKUP_BYTES, WordCache, flat_ids, ids_from_lists, look_up_pairs
 
 # The vocabulary's sign for a space. Here pieces are spelled with real spaces.
 SPACE_MARK = "▁"
@@ -189,7 +189,7 @@ def encode_documents(docs: DataFrame, model: bytes, round_trip: bool = False, ch
         return columns
 
     schema = "doc_id bigint, ids binary, decoded string" if round_trip else "doc_id bigint, ids binary"
-    return map_texts(texts_of(docs), encode, schema)
+    return map_texts(texts_of(docs), encode, schema, LOOKUP_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:

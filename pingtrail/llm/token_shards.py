@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingtrail.llm.batches import SLICE_BYTES, Columns, cut_bytes, in_slices, map_partitions, offsets_of
+from pingtrail.llm.batches import Columns, cut_bytes, in_slices, map_partitions, offsets_of
 from pingtrail.llm.documents import tasks_for, texts_of
 from pingtrail.llm.grammar import Grammar, compress
 from pingtrail.llm.tokenizer import document_encoder
+from pingtrail.llm.word_cache import LOOKUP_BYTES
 from pingtrail.operators.skew import broadcast_if_small
 from pingtrail.sources.filesystem import SUCCESS_MARKER, Folder
 
@@ -55,7 +56,7 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def write_token_shards(
-    docs: DataFrame, path: str, vocabulary: bytes, end_id: int, shard_bytes: int = SLICE_BYTES
+    docs: DataFrame, path: str, vocabulary: bytes, end_id: int, shard_bytes: int = LOOKUP_BYTES
 ) -> None:
     """Encode each document, append ``end_id``, and store the ids in a new store at ``path``.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections import deque
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -19,7 +20,10 @@ from pingtrail.llm.batches import bounded_runs, cut_bytes, flat_bytes, offsets_o
 
 TOKEN_ID = np.dtype("<u4")
 # The most that a worker remembers, words and ids together.
-CACHE_BYTES = 64 * 1024 * 1024
+CACHE_BYTES = 48 * 1024 * 1024
+_MAX_BATCHES = 256
+# Each lookup goes through the whole cache, so it should serve this much text.
+LOOKUP_BYTES = 4 * 1024 * 1024
 # New words become Python objects this many bytes at a time.
 _FRESH_BYTES = 8 * 1024
 
@@ -43,7 +47,7 @@ def ids_from_lists(lists: Sequence[Sequence[int]]) -> pa.Array:
 
 def look_up_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
     """The entry of a 256 by 256 ``table`` for each byte and the one after it."""
-    return table.take((data[:-1].astype(np.uint16) << 8) | data[1:])
+    return table.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
 
 
 class WordCache:
@@ -51,39 +55,35 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]) -> None:
         self._encode_words = encode_words
-        self._words = self._ids = pa.array([], pa.large_binary())
-        self._last_use = np.empty(0, np.int32)
-        self._calls = 0
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray) -> pa.Array:
         """The ids of each text of ``data``. ``word_starts`` has a flag for each byte, and one for the end."""
         word_starts[offsets] = True
         cuts = np.flatnonzero(word_starts)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary.cast(pa.binary())).take(words.indices))
         return cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        wanted = pc.index_in(self._words, words)
-        slots = np.full(len(words), -1)
-        slots[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
-        fresh = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(fresh))
-        runs = bounded_runs(pc.binary_length(fresh).to_numpy(), _FRESH_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._work_out(fresh[run]) for run in runs)])
-        self._words = pa.concat_arrays([self._words, fresh])
-        self._calls += 1
-        self._last_use = np.pad(self._last_use, (0, len(fresh)))
-        self._last_use[slots] = self._calls
-        ids = self._ids.take(slots)
-        self._make_room()
-        return ids
-
-    def _work_out(self, words: pa.Array) -> pa.Array:
-        return self._encode_words(words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-
-    def _make_room(self) -> None:
-        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            recent = np.argsort(-self._last_use, kind="stable")[: len(self._words) // 2]
-            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
-            self._last_use = self._last_use[recent]
+        places = pc.index_in(self._remembered["word"], words)
+        known_ids, known = self._remembered["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        fresh = np.delete(np.arange(len(words)), known)
+        learnt = self._work_out(words.take(fresh))
+        self._remember(learnt)
+        ids = pa.concat_arrays([*known_ids.chunks, learnt["ids"]]).cast(pa.large_binary())
+        return ids.take(np.argsort(np.concatenate((known, fresh))))
+
+    def _work_out(self, words: pa.Array) -> pa.RecordBatch:
+        runs = bounded_runs(pc.binary_length(words).to_numpy(), _FRESH_BYTES)
+        spelled = (words[run].cast(pa.string()).to_numpy(zero_copy_only=False).tolist() for run in runs)
+        ids = pa.chunked_array(list(map(self._encode_words, spelled)), pa.large_binary()).combine_chunks()
+        return pa.record_batch([words, ids.cast(pa.binary())], schema=self._remembered.schema)
+
+    def _remember(self, learnt: pa.RecordBatch) -> None:
+        """Add a batch of words without copying the earlier ones, and forget the oldest batches if need be."""
+        batches = deque([*self._remembered.to_batches(), learnt], _MAX_BATCHES)
+        size = sum(batch.nbytes for batch in batches)
+        while size > CACHE_BYTES:
+            size -= batches.popleft().nbytes
+        self._remembered = pa.Table.from_batches(batches, learnt.schema)
