@@ -11,7 +11,7 @@ A list is a table of dated entries:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.clock import utc_date
@@ -81,14 +81,18 @@ def _holds_on(day: Column) -> Column:
     return (F.col("valid_from") <= day) & F.coalesce(day < F.col("valid_to"), F.lit(True))
 
 
-def _deciding_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
-    """``url, day, entry`` for those ``url, day`` rows that an interval covers, with the most specific such interval."""
-    extent = intervals.agg(
+def _extent(intervals: DataFrame) -> Row:
+    """The most ``labels`` and ``segments`` that a target has, and the last ``period`` in which an interval begins."""
+    return intervals.agg(
         F.coalesce(F.max("host_depth"), F.lit(1)).alias("labels"),
         F.coalesce(F.max("path_depth"), F.lit(0)).alias("segments"),
         F.coalesce(F.max(_period(F.col("valid_from"))), F.lit(0)).alias("period"),
     ).first()
 
+
+def _deciding_entries(fetches: DataFrame, intervals: DataFrame, extent: Row) -> DataFrame:
+    """``stem, day, entry`` for the ``stem, day`` rows that an interval covers, with the most specific such interval."""
+
     # No interval begins after the list's last period, so that one stands for all later ones.
     def period(day: Column) -> Column:
         return F.least(_period(day), F.lit(extent.period))
@@ -96,26 +100,32 @@ def _deciding_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     spanned = F.sequence(period(F.col("valid_from")), period(F.date_sub("valid_to", 1)))
     by_period = intervals.withColumn("period", F.explode(spanned))
 
-    # A URL falls under each ending of its host with each beginning of its path, as deep as any target goes.
+    # A URL falls under each ending of its host with each beginning of its path.
     labels, segments = F.col("labels"), F.col("segments")
-    host_depths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(extent.labels)))
-    path_depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(extent.segments)))
-    parsed = fetches.withColumns(_address(F.col("url"))).where((F.size(labels) > 0) & F.col("day").isNotNull())
+    host_depths, path_depths = F.sequence(F.lit(1), F.size(labels)), F.sequence(F.lit(0), F.size(segments))
+    parsed = fetches.withColumns(_address(F.col("stem"))).where((F.size(labels) > 0) & F.col("day").isNotNull())
     cuts = parsed.withColumn("host_cut", F.explode(host_depths)).withColumn("path_cut", F.explode(path_depths))
     target = _target(F.slice(labels, -F.col("host_cut"), F.col("host_cut")), F.slice(segments, 1, F.col("path_cut")))
-    probes = cuts.select("url", "day", target.alias("target"), period(F.col("day")).alias("period"))
+    probes = cuts.select("stem", "day", target.alias("target"), period(F.col("day")).alias("period"))
 
     active = join_lookup(probes, by_period, ["target", "period"]).where(_holds_on(F.col("day")))
     entry = F.struct("host_depth", "path_depth", "target", "action", "category", "valid_from", "valid_to")
-    return active.groupBy("url", "day").agg(F.max(entry).alias("entry"))
+    return active.groupBy("stem", "day").agg(F.max(entry).alias("entry"))
 
 
 def _with_entry(captures: DataFrame, entries: DataFrame, name: str) -> DataFrame:
-    url, day = spare_name(captures, "fetched_url"), spare_name(captures, "fetched_on")
-    fetched_on = utc_date(F.unix_seconds(F.col("fetched_at").cast("timestamp")))
-    keyed = captures.withColumns({url: F.col("url").cast("string"), day: fetched_on})
-    decided = _deciding_entries(keyed.select(url, day).toDF("url", "day"), materialize(validity_intervals(entries)))
-    return join_lookup(keyed, materialize(decided.toDF(url, day, name)), [url, day], "left").drop(url, day)
+    """Add the deciding entry. It is sought once per date and stem, a URL cut to the depth of the deepest target."""
+    intervals, address = materialize(validity_intervals(entries)), _address(F.col("url").cast("string"))
+    extent, stem, day = _extent(intervals), spare_name(captures, "stem"), spare_name(captures, "fetched_on")
+    host = F.substring_index(F.concat_ws(".", address["labels"]), ".", -extent.labels)
+    keyed = captures.withColumns(
+        {
+            stem: _target(host, F.slice(address["segments"], 1, extent.segments)),
+            day: utc_date(F.unix_seconds(F.col("fetched_at").cast("timestamp"))),
+        }
+    )
+    decided = _deciding_entries(keyed.select(stem, day).toDF("stem", "day").distinct(), intervals, extent)
+    return join_lookup(keyed, materialize(decided.toDF(stem, day, name)), [stem, day], "left").drop(stem, day)
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
