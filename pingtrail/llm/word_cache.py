@@ -20,7 +20,7 @@ from pingtrail.llm.batches import bounded_runs, cut_bytes, flat_bytes, offsets_o
 
 TOKEN_ID = np.dtype("<u4")
 # The most that a worker remembers, words and ids together.
-CACHE_BYTES = 48 * 1024 * 1024
+CACHE_BYTES = 96 * 1024 * 1024
 _MAX_BATCHES = 256
 # Each lookup goes through the whole cache, so it should serve this much text.
 LOOKUP_BYTES = 4 * 1024 * 1024
