@@ -8,8 +8,9 @@ trees of its own shards. No link is missed, and equal fingerprints are sought on
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ TREE_BROADCAST_BYTES = 16 * 1024 * 1024
 # Bound the shingles, and the pairs of a probe and a node, that a task can have in its arrays at a time.
 _SLICE_SHINGLES = 250_000
 _SLICE_PAIRS = 1_000_000
+# Taking a fingerprint to one more shard is reckoned to cost as much as this many more nodes in its tree.
+_SHARD_COST = 50
 
 _SHARD = ["choice", "key"]
 _TREE_SCHEMA = "choice int, key bigint, tree bigint, trees bigint, values array<bigint>, parents array<int>"
@@ -37,9 +40,8 @@ _TREE_SCHEMA = "choice int, key bigint, tree bigint, trees bigint, values array<
 class SimHashRules:
     """Fingerprints of ``shingle_words``-word shingles link if they differ in at most ``radius`` bits.
 
-    The rest only lays out the work. ``key_blocks`` is the k above: at radius 4, two blocks give 15 choices with
-    keys of 21 bits, enough for a few billion fingerprints, and three give 35 choices of 27 bits. A shard is
-    split into trees of about ``tree_size`` nodes.
+    The rest only lays out the work. ``key_blocks`` is the least k above, which ``sized_for`` raises for a large
+    corpus. A shard is split into trees of about ``tree_size`` nodes.
     """
 
     shingle_words: int = 4
@@ -51,6 +53,20 @@ class SimHashRules:
         if min(self.shingle_words, self.key_blocks, self.tree_size) < 1 or not 0 <= self.radius <= 64 - self.key_blocks:
             raise ValueError(f"{self} cannot be applied to fingerprints of 64 bits")
 
+    def sized_for(self, fingerprints: int) -> SimHashRules:
+        """These rules with the k that takes the least work for so many distinct fingerprints. The links are the same.
+
+        With a fixed k, shards would fill up with unrelated fingerprints and the search would grow quadratically.
+        At radius 4, two blocks (15 choices, keys of 21 bits) serve up to about 180 million fingerprints, three
+        (35 choices, 27 bits) up to ten billion, and four (70 choices, 32 bits) up to 200 billion.
+        """
+
+        def work(blocks: int) -> float:
+            shards = 2 ** (64 * blocks / (self.radius + blocks))
+            return math.comb(self.radius + blocks, blocks) * (_SHARD_COST + fingerprints / shards)
+
+        return replace(self, key_blocks=min(range(self.key_blocks, 65 - self.radius), key=work))
+
     def masks(self) -> list[int]:
         """For each choice of blocks, the bits that it covers as a signed 64-bit number."""
         count = self.radius + self.key_blocks
@@ -141,7 +157,7 @@ def fingerprint_links(distinct: DataFrame, rules: SimHashRules = SimHashRules())
             for run in bounded_runs(nodes * probes, _SLICE_PAIRS):
                 yield _star_links(batch[run], rules.radius)
 
-    trees, address = materialize(_shard_trees(distinct, rules)), [*_SHARD, "tree"]
+    trees, address = materialize(_shard_trees(distinct, rules.sized_for(distinct.count()))), [*_SHARD, "tree"]
     targets = F.expr("explode(transform(sequence(0, trees div 2), step -> (tree + step) % trees))").alias("tree")
     probes = spread(trees.select(*_SHARD, targets, F.col("values").alias("probes")), *address)
     searched = trees.select(*address, "values", "parents")

@@ -55,14 +55,23 @@ def test_children_have_distinct_distances_and_a_search_skips_most_of_them(monkey
     assert sum(visits[1:]) < 200
 
 
-def test_fingerprints_within_the_radius_always_share_a_shard():
-    masks = SimHashRules().masks()
+def test_keys_grow_with_the_corpus_so_that_shards_stay_small():
+    assert [SimHashRules().sized_for(count).key_blocks for count in (0, 10**8, 10**9, 10**11)] == [2, 2, 3, 4]
+    for count in (10**power for power in range(13)):
+        bits = [(mask % 2**64).bit_count() for mask in SimHashRules().sized_for(count).masks()]
+        assert count / 2 ** min(bits) < 200
+
+
+@pytest.mark.parametrize("count", [0, 10**9, 10**11])
+def test_fingerprints_within_the_radius_always_share_a_shard(count):
+    masks = SimHashRules().sized_for(count).masks()
     for bits in itertools.combinations([*range(12), 62, 63], 4):
         assert any(mask & signed(sum(1 << bit for bit in bits)) == 0 for mask in masks)
 
 
 @pytest.mark.parametrize(
-    "rules, broadcast_bytes", [(SimHashRules(), 10**7), (SimHashRules(key_blocks=1, tree_size=8), -1)]
+    "rules, broadcast_bytes",
+    [(SimHashRules(), 10**7), (SimHashRules(key_blocks=1, tree_size=8), -1), (SimHashRules().sized_for(10**11), -1)],
 )
 def test_groups_are_those_of_all_pairs_however_shards_are_split(spark, monkeypatch, rules, broadcast_bytes):
     monkeypatch.setattr(simhash, "TREE_BROADCAST_BYTES", broadcast_bytes)
