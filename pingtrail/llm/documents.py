@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail.operators.skew import hot_keys
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A task gets at most this much text when a corpus is dealt out anew.
@@ -57,7 +59,21 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def tasks_for(texts: DataFrame) -> int:
+def _tasks_for(texts: DataFrame) -> int:
     """Measure a corpus and say how many partitions it should have. The cluster's size plays no part."""
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     return max(math.ceil(size / TASK_BYTES), min(MODEST_TASKS, math.ceil(size / MODEST_TASK_BYTES)))
+
+
+def deal_out(docs: DataFrame, by_range: bool = False) -> DataFrame:
+    """``doc_id, text, part`` in even parts: by a hash, or ``by_range`` so that ids rise from each part to the next.
+
+    A part is ordered by id, null first, and then by the XXH64 of the text. That hash also spreads the rows that
+    share an id or have none. Those of a very frequent id are told apart by their input partition too, since they
+    may all be the same row.
+    """
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+    keys, hot = ["doc_id", "text_hash"], hot_keys(texts, ["doc_id"])
+    salt = [] if hot is None else [F.when(hot, F.spark_partition_id())]
+    dealt = (texts.repartitionByRange if by_range else texts.repartition)(_tasks_for(texts), *keys, *salt)
+    return dealt.sortWithinPartitions(*keys, "text").select("doc_id", "text", F.spark_partition_id().alias("part"))

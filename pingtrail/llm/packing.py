@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.llm.batches import Columns, cut_bytes, in_slices, map_partitions, offsets_of
-from pingtrail.llm.documents import tasks_for, texts_of
+from pingtrail.llm.documents import deal_out
 from pingtrail.llm.tokenizer import document_encoder
 from pingtrail.llm.word_cache import LOOKUP_BYTES, TOKEN_ID
 
@@ -112,9 +112,9 @@ def pack_documents(
 ) -> DataFrame:
     """One row per sequence, with its unpadded ``ids``, its ``cost`` and the ``pieces`` of documents that it holds.
 
-    Documents are dealt out by a hash of their id, which mixes the sources, and packed in pools of ``pool_bytes`` of
-    text. A pool wastes less than one sequence. The result depends neither on how the input is partitioned nor on
-    the cluster, so a task that is run again makes the same sequences. Sequence ids are unique but not consecutive.
+    Documents are dealt out by a hash, which mixes the sources, and packed in pools of ``pool_bytes`` of text. A pool
+    wastes less than one sequence. A task that is run again makes the same sequences, and unless an id is repeated
+    very often they do not depend on how the input is partitioned. Sequence ids are unique but not consecutive.
 
     Every document ends with ``end_id``, so an empty or null text is one token, and a long one fills many sequences.
     A repeated row is packed as often as it occurs, and a null id stays null. An empty table gives no sequence.
@@ -131,11 +131,7 @@ def pack_documents(
             yield {"sequence_id": (pool["part"][0].as_py() << 32) + numbers, **sequences}
             made += len(numbers)
 
-    texts = texts_of(docs)
-    # Rows without an id are dealt out by their text, so that they do not all meet in one task.
-    dealt = texts.repartition(tasks_for(texts), F.coalesce("doc_id", F.xxhash64("text")))
-    ordered = dealt.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
-    return map_partitions(ordered, pack, SEQUENCE_SCHEMA)
+    return map_partitions(deal_out(docs), pack, SEQUENCE_SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingtrail.llm.batches import Columns, cut_bytes, in_slices, map_partitions, offsets_of
-from pingtrail.llm.documents import tasks_for, texts_of
+from pingtrail.llm.documents import deal_out
 from pingtrail.llm.grammar import Grammar, compress
 from pingtrail.llm.tokenizer import document_encoder
 from pingtrail.llm.word_cache import LOOKUP_BYTES
@@ -61,7 +61,7 @@ def write_token_shards(
     """Encode each document, append ``end_id``, and store the ids in a new store at ``path``.
 
     A shard takes ``shard_bytes`` of text, or one longer document. An empty or null text is just the end id. Rows
-    without an id come first, and rows with the same id follow one another in the order of their texts. An empty
+    without an id come first, and rows with the same id follow one another by the XXH64 of their texts. An empty
     table gives an empty store. The texts are shuffled once, into ranges of ids; token ids never are.
     """
 
@@ -82,10 +82,9 @@ def write_token_shards(
             }
             written += len(ids)
 
-    spark, texts = docs.sparkSession, texts_of(docs)
+    spark = docs.sparkSession
     store = Folder(spark, path)
-    ordered = texts.repartitionByRange(tasks_for(texts), "doc_id").sortWithinPartitions("doc_id", "text")
-    shards = map_partitions(ordered.withColumn("part", F.spark_partition_id()), into_shards, _SHARD_SCHEMA)
+    shards = map_partitions(deal_out(docs, by_range=True), into_shards, _SHARD_SCHEMA)
     shards.write.options(**_WRITE_OPTIONS).parquet(store / "shards")
 
     # One row per task that wrote, so a single window can add them up.

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
@@ -20,10 +21,14 @@ from tests.support import in_order, rows_of
 PHRASES = st.sampled_from([[0], [7], [7] * 5, [1, 2], [1, 2, 3], [2, 1, 2, 1], [70_000, 3]])
 
 
+def text_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+
 def stored_rows(rows, vocabulary):
     """``doc_id, start, n_tokens, ids`` as a store of ``rows`` should hold them."""
     library = Tokenizer.from_buffer(vocabulary)
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, text_hash(row[1])))
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for _, text in ordered]
     starts = itertools.accumulate(map(len, ids), initial=0)
     return [(doc_id, start, len(own), as_bytes(own)) for (doc_id, _), start, own in zip(ordered, starts, ids)]
