@@ -119,6 +119,21 @@ class Folder:
         yield name
         self._files.delete(self._locate(name), True)
 
+    @contextmanager
+    def replacing_partitions(self, depth: int) -> Iterator[str]:
+        """Name a place to write a table whose partitions, ``depth`` levels deep, then ``replace`` their namesakes."""
+        with self.staging() as staging:
+            yield f"{staging}/table"
+            self._take_over(f"{staging}/table", "", depth)
+
+    def _take_over(self, source: str, target: str, depth: int) -> None:
+        for entry in self.entries(source):
+            staged, place = (posixpath.join(parent, entry.name) for parent in (source, target))
+            if depth > 1 and self.has(place):
+                self._take_over(staged, place, depth - 1)
+            else:
+                self.replace(staged, place)
+
     def create_until_exit(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         name = f"{prefix}-{unique_name()}"

@@ -67,20 +67,20 @@ class ParquetTable:
     rebalance: bool = True
 
     def write(self, frame: DataFrame, path: str, dates: Iterable[date] = ()) -> None:
-        """Store ``frame``, replacing only the partitions that it covers.
+        """Store ``frame``, replacing only the partitions that it covers. Their earlier editions are retired.
 
         ``dates`` are the dates that were computed. One that has no rows any more is emptied, so that a rerun
         leaves no stale figures behind.
         """
         folder, keys = Folder(frame.sparkSession, path), self.layout.columns
-        partitions = {day.strftime(self.layout.folder) for day in dates} if folder.has() else set()
-        before = {partition: folder.entries(partition) for partition in partitions}
+        computed = {day.strftime(self.layout.folder) for day in dates} if folder.has() else set()
         rows = frame.select(column_names(self.schema))
         writer = (rows.hint("rebalance", *keys) if self.rebalance else rows).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", keys)
-        for partition, files in before.items():
-            if files and files == folder.entries(partition):
-                rows.drop(*keys).limit(0).write.parquet(folder / partition, "overwrite")
+        with folder.replacing_partitions(len(keys)) as staged:
+            writer.parquet(folder / staged, partitionBy=keys)
+            for partition in computed:
+                if folder.holds_data(partition) and not folder.has(f"{staged}/{partition}"):
+                    rows.drop(*keys).limit(0).write.parquet(folder / f"{staged}/{partition}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Load the table. The declared schema keeps the zero padding of partition values."""

@@ -34,7 +34,7 @@ class BatchLog:
     """A Parquet table with a folder for each date and batch, whose files are sorted by a ``shelf``.
 
     The shelf is a ``time_slice`` or a ``device_bucket``. A lookup names the shelves that it needs, and Parquet skips
-    the pages of all others. A batch that is run again overwrites its own folders, so it never counts twice.
+    the pages of all others. A batch that is run again replaces its own folders, so it never counts twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, shelf: Column) -> None:
@@ -46,7 +46,8 @@ class BatchLog:
         """Record a batch, and return its rows as stored and their dates."""
         shelved = rows.select(*self._columns, self._shelf.alias("shelf"), F.lit(batch_id).alias("batch"))
         writer = shelved.sortWithinPartitions("obs_date", "batch", "shelf").write.partitionBy("obs_date", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+        with self._folder.replacing_partitions(depth=2) as staged:
+            writer.parquet(self._folder / staged)
         names = self._folder.glob(f"obs_date=*/batch={batch_id}")
         return self._scan(names).select(self._columns), [BY_DATE.date_of(name.split("/")[0]) for name in names]
 

@@ -71,15 +71,16 @@ class LiveTable:
             batches = [int(entry.name.partition("=")[2]) for entry in folder.entries(current)]
             if len(batches) > patience and max(batches) == last:
                 merged = self.read(spark, output, Days.of([day])).drop("obs_date")
-                merged.write.parquet(folder / f"{following}/batch={last}", "overwrite")
+                with folder.replacing_partitions(depth=2) as staged:
+                    merged.write.parquet(folder / f"{staged}/{following}/batch={last}")
                 folder.write_text(f"{following}/{_COMPACTED}")
 
     def _append(self, changes: DataFrame, folder: Folder, batch_id: int) -> None:
         known = ", ".join(f"DATE '{day}', {number}" for day, number in self._generations(folder).items())
         generation = F.expr(f"coalesce(map({known})[obs_date], 0)" if known else "0").alias("generation")
         writer = changes.select(*column_names(self.schema), generation, F.lit(batch_id).alias("batch")).write
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("obs_date", "generation", "batch")
-        writer.parquet(folder.path, "overwrite")
+        with folder.replacing_partitions(depth=3) as staged:
+            writer.parquet(folder / staged, partitionBy=["obs_date", "generation", "batch"])
 
     def follow(
         self, feed: Feed, rows: DataFrame, output: str, changes: Callable[[DataFrame, int], DataFrame]

@@ -273,7 +273,7 @@ def test_files_of_the_longer_night_are_not_mistaken_for_those_of_the_shorter(spa
     assert counts.backfill_counts(spark, pings, str(output), Days.of([DAY1]), method="night_00_05").written == [DAY1]
 
 
-@pytest.mark.parametrize("stop_at", [1, 2, 3])
+@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
 def test_a_merge_can_be_stopped_anywhere_and_rerun(spark, pings, tmp_path, monkeypatch, stop_at):
     late = late_delivery(spark, [ping("a", "02:00", Z), ping("b", 0, Y, DAY2), ping(None, 0, Y)], tmp_path / "late")
     untouched = files_under(tmp_path / "pings/year=2020/month=03/day=17")

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pingtrail.plans.homes import TRACT_HOMES
 from pingtrail.plans.travel import OD_EDGES
@@ -110,6 +111,26 @@ def test_a_rerun_empties_a_partition_that_has_lost_its_rows(spark, tmp_path):
     assert rows_of(table.read(spark, str(tmp_path))) == [(DAY1, "a", "b", 1), (DAY3, "a", "b", 9)]
 
 
+def test_a_replaced_partition_is_kept_and_its_neighbours_are_untouched(spark, tmp_path):
+    april = ping("a", 0, X, date(2020, 4, 1))
+    day_folders(spark, [ping("a", 0, X), ping("a", 0, X, DAY2)], tmp_path)
+    untouched = files_under(tmp_path / "year=2020/month=03/day=15")
+    day_folders(spark, [ping("b", 0, Y, DAY2), april], tmp_path)
+    assert_same_rows(rows_of(PingSource(spark, str(tmp_path)).read()), [ping("a", 0, X), ping("b", 0, Y, DAY2), april])
+    assert files_under(tmp_path / "year=2020/month=03/day=15") == untouched
+    (earlier,) = (tmp_path / "_superseded/year=2020/month=03/day=16").iterdir()
+    assert rows_of(spark.read.parquet(str(earlier)), "caid", "cvegeo") == [("a", X)]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_superseded", "year=2020"]
+
+
+def test_a_failed_rerun_leaves_a_table_as_it_was(spark, tmp_path):
+    table, edges = ParquetTable(EDGES), frame(spark, [(DAY1, "a", "b", 1)], EDGES)
+    table.write(edges, str(tmp_path))
+    with pytest.raises(Exception, match="power cut"):
+        table.write(edges.withColumn("peso", F.raise_error("power cut").cast("long")), str(tmp_path), [DAY1])
+    assert rows_of(table.read(spark, str(tmp_path))) == [(DAY1, "a", "b", 1)]
+
+
 def test_sheets_are_read_by_header_whatever_else_they_hold(spark, tmp_path):
     sheet = tmp_path / "clusters.csv"
     sheet.write_text('\ufeffa.remark,Grupo,CveGeo\n"one, ""two""\nthree",01,0042\n,, 7\n')
