@@ -5,11 +5,14 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingtrail.graphs.blocks import with_block_count, within_blocks
 from pingtrail.graphs.components import connected_components
 from pingtrail.graphs.edges import both_directions, nodes_of, relabelled, with_ends, with_graph_total
+from pingtrail.graphs.louvain import block_communities
+from pingtrail.shipping import ship_package
 from pingtrail.sources.scratch import materialize
 
 # The memberships gather one join per turn and are stored after this many.
@@ -72,27 +75,41 @@ def grow_communities(links: DataFrame, by: Sequence[str] = (), seeds: DataFrame
             return materialize(members.select(*by, "node", smallest.alias("community")))
 
 
-def modularity(links: DataFrame, members: DataFrame) -> float:
-    """Newman's weighted modularity of the split ``node, community`` of one graph."""
-    edges = with_ends(_edges_with_total(links, ()), members, "community")
-    share = F.col("weight") / F.col("total")
-    inside = F.sum(F.when(F.col("src_community") == F.col("dst_community"), share).otherwise(0.0))
-    terms = edges.groupBy("src_community").agg((inside - F.sum(share) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0] or 0.0
+def communities_of_each(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``grow_communities`` for many graphs, such as one per date, started from the Louvain method in each block.
+
+    Joins are left with only the merges across the blocks of a large graph, which spares most of their turns.
+    """
+    ship_package(links.sparkSession)
+    links = materialize(links)
+    edges = with_block_count(_edges_with_total(links, by), by)
+    seeds = within_blocks(edges, by, block_communities, "node string, community string")
+    return grow_communities(links, by, materialize(seeds))
+
+
+def modularities(links: DataFrame, members: DataFrame, *splits: Column) -> list[float]:
+    """Newman's weighted modularity of one graph under each of ``splits``, which label the nodes in ``members``."""
+    edges = with_ends(both_directions(links), members.withColumn("labels", F.array(*splits)), "labels")
+    ends = edges.select("weight", "dst_labels", F.posexplode("src_labels").alias("split", "label"))
+    inside = F.when(F.get("dst_labels", "split") == F.col("label"), F.col("weight")).otherwise(0)
+    groups = ends.groupBy("split", "label").agg(F.sum(inside).alias("inside"), F.sum("weight").alias("volume"))
+    score = F.sum("inside") / F.sum("volume") - F.sum(F.col("volume") ** 2) / F.sum("volume") ** 2
+    scores = dict(groups.groupBy("split").agg(score).collect())
+    return [scores.get(split, 0.0) for split in range(len(splits))]
 
 
 def best_communities(links: DataFrame, prefix_lengths: Sequence[int] = ()) -> DataFrame:
     """``grow_communities``, at least as modular as grouping the nodes by each of the given code prefixes.
 
     Merging can end in a poor split. If an administrative grouping beats it, the communities are grown again from
-    that grouping's connected pieces, which can only improve on it.
+    the best such grouping's connected pieces, which can only improve on it.
     """
     links = materialize(links)
-    best = grow_communities(links)
-    score = modularity(links, best)
-    for length in prefix_lengths:
-        if modularity(links, best.withColumn("community", F.substring("node", 1, length))) > score + 1e-12:
-            pieces = connected_components(links.where(F.substring("src", 1, length) == F.substring("dst", 1, length)))
-            best = grow_communities(links, seeds=pieces.select("node", F.col("component").alias("community")))
-            score = modularity(links, best)
-    return best
+    grown = grow_communities(links)
+    groupings = (F.substring("node", 1, length) for length in prefix_lengths)
+    score, *rivals = modularities(links, grown, F.col("community"), *groupings)
+    best_rival, length = max(zip(rivals, prefix_lengths), default=(score, 0))
+    if best_rival <= score + 1e-12:
+        return grown
+    pieces = connected_components(links.where(F.substring("src", 1, length) == F.substring("dst", 1, length)))
+    return grow_communities(links, seeds=pieces.select("node", F.col("component").alias("community")))

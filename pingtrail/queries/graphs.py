@@ -17,7 +17,7 @@ from pingtrail.operators.travel import as_graph, od_matrix, travel_links
 from pingtrail.plans.travel import map_communities
 from pingtrail.queries import sql_parts as sql
 from pingtrail.sources.dataset import DataFolder, Dataset
-from pingtrail.sources.scratch import materialize, scratch_path
+from pingtrail.sources.scratch import scratch_path
 
 
 def _municipal_graph(spark: SparkSession, data_dir: DataFolder, by: list[str]) -> DataFrame:
@@ -94,8 +94,8 @@ def travel_communities(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
 
 def community_evolution(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """When the daily travel communities of municipalities appear, continue, split, merge or dissolve."""
-    links = materialize(travel_links(moves(Dataset(spark, data_dir).pings(), MUNICIPALITY), ["obs_date"]))
-    return evolution.community_events(communities.grow_communities(links, ["obs_date"]))
+    links = travel_links(moves(Dataset(spark, data_dir).pings(), MUNICIPALITY), ["obs_date"])
+    return evolution.community_events(communities.communities_of_each(links, ["obs_date"]))
 
 
 def tract_clustering_coefficient(spark: SparkSession, data_dir: DataFolder) -> DataFrame:

@@ -3,10 +3,13 @@
 import itertools
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pingtrail.graphs import blocks, cohesion, communities, components, evolution, paths
 from pingtrail.graphs.betweenness import betweenness
+from pingtrail.graphs.louvain import block_communities
 from pingtrail.graphs.pagerank import pagerank
 from pingtrail.queries import graphs as reports
 from pingtrail.queries import sql_parts as sql
@@ -134,6 +137,44 @@ def test_loosely_joined_cliques_are_told_apart_whatever_the_row_order(spark):
         assert dict(rows_of(communities.grow_communities(frame(spark, rows, EDGES)))) == expected
 
 
+def random_links(seed, names):
+    chance = random.Random(seed)
+    pairs = list(itertools.combinations(names, 2))
+    return [(*pair, chance.randint(1, 3)) for pair in chance.sample(pairs, chance.randint(len(names), 3 * len(names)))]
+
+
+def test_a_block_is_split_soundly_whatever_the_row_order():
+    for seed in range(40):
+        links = random_links(seed, ["", "É", *"abcdefghijklmnopqrstuvwxyz"])
+        edges = [*links, *((other, one, weight) for one, other, weight in links)]
+        block = pd.DataFrame(edges, columns=["src", "dst", "weight"]).assign(total=sum(edge[2] for edge in edges))
+        members = block_communities(block)
+        assert members.equals(block_communities(block.sample(frac=1, random_state=seed)))
+        assert_sound_communities(links, dict(zip(members["node"], members["community"])), [])
+
+
+@pytest.mark.parametrize("block_edges", [20, 1000])
+def test_each_date_has_sound_communities_in_one_block_or_several(spark, monkeypatch, block_edges):
+    monkeypatch.setattr(blocks, "BLOCK_EDGES", block_edges)
+    daily = {day: random_links(day.day, "abcdefghijklmnop") for day in (DAY1, DAY2)}
+    links = frame(spark, [(day, *link) for day in daily for link in daily[day]], f"obs_date date, {EDGES}")
+    members = rows_of(communities.communities_of_each(links, ["obs_date"]))
+    for day in daily:
+        assert_sound_communities(daily[day], {node: name for date, node, name in members if date == day}, [])
+
+
+def test_no_links_give_no_communities(spark):
+    assert communities.communities_of_each(frame(spark, [], f"obs_date date, {EDGES}"), ["obs_date"]).isEmpty()
+    assert communities.best_communities(frame(spark, [], EDGES), [1]).isEmpty()
+
+
+def test_several_splits_are_scored_at_once(spark):
+    links = frame(spark, clique(["a1", "a2", "a3"]) + clique(["b1", "b2", "b3"]) + [("a1", "b1", 2)], EDGES)
+    nodes = frame(spark, [(f"{area}{number}",) for area in "ab" for number in "123"], "node string")
+    splits = (F.substring("node", 1, length) for length in range(3))
+    assert communities.modularities(links, nodes, *splits) == pytest.approx([0, 1 / 4, -3 / 16])
+
+
 def test_communities_are_regrown_from_a_grouping_that_beats_them(spark):
     # Merging alone puts b2 with the two a's.
     links = [("a2", "a3", 1), ("a2", "b2", 1), ("b1", "b2", 2), ("b1", "b3", 1)]
