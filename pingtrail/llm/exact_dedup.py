@@ -82,10 +82,14 @@ def exact_duplicate_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFra
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Exactly one row of each group of ``exact_duplicate_groups``, even if the kept id is repeated or null."""
+    """Exactly one row of each group of ``exact_duplicate_groups``, even if the kept id is repeated or null.
+
+    Of spellings that tie on the id, the first by code point stays; a null text comes before an empty one.
+    """
     digest, keep_id, place = (spare_name(docs, name) for name in ("digest", "keep_id", "place"))
     winners = heavy_hitters(_stored_digests(docs), counters).select("digest", "keep_id").toDF(digest, keep_id)
     marked = docs.withColumn(digest, text_digest()).join(F.broadcast(winners), digest, "left")
     contenders = marked.where(F.col(keep_id).isNull() | (F.col(keep_id) == F.col("doc_id")))
-    ranked = contenders.withColumn(place, F.row_number().over(Window.partitionBy(digest).orderBy(F.desc("doc_id"))))
+    best_first = Window.partitionBy(digest).orderBy(F.desc("doc_id"), "text")
+    ranked = contenders.withColumn(place, F.row_number().over(best_first))
     return ranked.where(F.col(place) == 1).drop(digest, keep_id, place)

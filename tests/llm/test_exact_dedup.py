@@ -52,6 +52,13 @@ def test_groups_and_survivors_do_not_depend_on_which_digests_are_heavy(spark, co
     assert kept.columns == docs.columns and rows_of(kept) == rows_of(odd_documents(spark, survivors))
 
 
+def test_a_tie_on_the_id_is_settled_by_the_text_whatever_the_row_order(spark):
+    rows = [(1, "tie"), (1, "Tie"), (1, "tIE"), (None, "none"), (None, "NONE"), (2, ""), (2, None)]
+    for ordered in (rows, rows[::-1]):
+        kept = exact_dedup.drop_exact_duplicates(odd_documents(spark, ordered))
+        assert_same_rows(rows_of(kept, "doc_id", "text"), [(1, "Tie"), (None, "NONE"), (2, None)])
+
+
 def test_an_empty_table(spark):
     assert exact_dedup.exact_duplicate_groups(odd_documents(spark, [])).isEmpty()
 
