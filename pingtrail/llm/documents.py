@@ -30,6 +30,12 @@ def whole_text() -> Column:
     return F.coalesce(readable_text(), F.lit(""))
 
 
+def row_key() -> Column:
+    """16 bytes that are the same for repeated rows, and differ for other texts under the same id or under none."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit(""))
+    return F.unhex(F.md5(F.concat_ws(":", doc_id, whole_text())))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would compute it anew for each item that a lambda visits."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -19,11 +19,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.llm.batches import Columns, map_texts, text_function
-from pingtrail.llm.documents import readable_text, spare_name, texts_of, whole_text
+from pingtrail.llm.documents import readable_text, row_key, spare_name, texts_of
 from pingtrail.llm.spans import blank_out, with_text
 from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.scratch import materialize
@@ -142,19 +142,14 @@ def mentions_in(text: str) -> list[Mention]:
     return mentions
 
 
-def _row_key() -> Column:
-    """The same for repeated rows, and different for other texts under the same id or under none."""
-    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
-
-
 def find_mentions(docs: DataFrame) -> DataFrame:
     """``doc_id, row_key, mentions`` for each row. A value is kept as a digest of 16 bytes."""
 
     def extract(texts: pa.Array) -> Columns:
         return {"mentions": [mentions_in(text) for text in texts.to_pylist()]}
 
-    texts = texts_of(docs).withColumn("row_key", _row_key())
-    found = map_texts(texts, extract, f"doc_id bigint, row_key string, mentions array<{_MENTION}>")
+    texts = texts_of(docs).withColumn("row_key", row_key())
+    found = map_texts(texts, extract, f"doc_id bigint, row_key binary, mentions array<{_MENTION}>")
     hashed = F.transform("mentions", lambda mention: mention.withField("value", F.unhex(F.md5(mention["value"]))))
     return found.withColumn("mentions", hashed)
 
@@ -239,5 +234,5 @@ def mask_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
 
     key, spans = spare_name(docs, "row_key"), spare_name(docs, "spans")
     found = _keyed_spans(docs, rules).where(F.size("spans") > 0).select("row_key", "spans").distinct()
-    marked = join_lookup(docs.withColumn(key, _row_key()), materialize(found.toDF(key, spans)), [key], "left")
+    marked = join_lookup(docs.withColumn(key, row_key()), materialize(found.toDF(key, spans)), [key], "left")
     return with_text(marked, text_function(docs.sparkSession, mask, "string")(readable_text(), spans)).drop(key, spans)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pingtrail.llm.batches import Columns, bounded_runs, map_partitions, offsets_of, owners_of
 from pingtrail.llm.bk_trees import Forest
 from pingtrail.llm.components import component_roots, smallest_linked
-from pingtrail.llm.documents import ascii_lower, let, spare_name, texts_of, words_of
+from pingtrail.llm.documents import ascii_lower, let, row_key, spare_name, texts_of, words_of
 from pingtrail.operators.skew import join_lookup, spread
 from pingtrail.sources.scratch import materialize
 
@@ -100,17 +100,23 @@ def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SimHashRules.shingle_words) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit number), ignoring the case of A to Z. No words give zero."""
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``texts`` with a ``fingerprint`` instead of the text."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for run in bounded_runs(batch["hashes"].value_lengths().to_numpy(), _SLICE_SHINGLES):
-                yield {"doc_id": batch["doc_id"][run], "fingerprint": majority_bits(*_flat(batch["hashes"][run]))}
+                columns = {name: batch[name][run] for name in batch.column_names}
+                yield {**columns, "fingerprint": majority_bits(*_flat(columns["hashes"]))}
 
     hashes = let(words_of(ascii_lower(F.col("text"))), lambda words: _shingle_hashes(words, shingle_words))
-    shingled = texts_of(docs).select("doc_id", hashes.alias("hashes"))
-    return map_partitions(shingled, vote, "doc_id bigint, fingerprint bigint")
+    shingled = texts.withColumn("hashes", hashes).drop("text")
+    return map_partitions(shingled, vote, f"{texts.drop('text').schema.toDDL()}, fingerprint bigint")
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SimHashRules.shingle_words) -> DataFrame:
+    """``doc_id, fingerprint`` (a signed 64-bit number), ignoring the case of A to Z. No words give zero."""
+    return _fingerprinted(texts_of(docs), shingle_words)
 
 
 def _shard_trees(distinct: DataFrame, rules: SimHashRules) -> DataFrame:
@@ -167,17 +173,21 @@ def fingerprint_links(distinct: DataFrame, rules: SimHashRules = SimHashRules())
     return map_partitions(searches, search, "high bigint, low bigint")
 
 
-def fingerprint_groups(prints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
-    """Add ``component_id`` to stored ``doc_id, fingerprint`` rows: the smallest id that chains of links lead to."""
+def _leaders(prints: DataFrame, rank: Column, rules: SimHashRules) -> DataFrame:
+    """``fingerprint, leader`` for the groups of several stored rows. The leader is the least ``rank`` in the group."""
     copies = prints.groupBy("fingerprint")
-    distinct = materialize(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    distinct = materialize(copies.agg(F.min(rank).alias("first"), F.count("*").alias("rows")))
     roots = component_roots(fingerprint_links(distinct, rules)).withColumnRenamed("node", "fingerprint")
     rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("rows").alias("size"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("size"))
     shared = materialize(groups.where(F.col("size") > 1))
-    names = materialize(rooted.join(shared, "root").select("fingerprint", "component_id"))
-    named = join_lookup(prints, names, ["fingerprint"], "left")
-    return named.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return materialize(rooted.join(shared, "root").select("fingerprint", "leader"))
+
+
+def fingerprint_groups(prints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
+    """Add ``component_id`` to stored ``doc_id, fingerprint`` rows: the smallest id that chains of links lead to."""
+    named = join_lookup(prints, _leaders(prints, F.col("doc_id"), rules), ["fingerprint"], "left")
+    return named.select("doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
@@ -189,13 +199,24 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
     return fingerprint_groups(materialize(fingerprints(docs, rules.shingle_words)), rules)
 
 
+def _surplus_rows(docs: DataFrame, rules: SimHashRules) -> DataFrame:
+    """``row_key, leads`` for the rows that do not lead their group, and for those that lead it but are repeated."""
+    prints = materialize(_fingerprinted(texts_of(docs).withColumn("row_key", row_key()), rules.shingle_words))
+    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")
+    grouped = join_lookup(prints, _leaders(prints, rank, rules), ["fingerprint"])
+    counted = grouped.groupBy("row_key", (F.col("row_key") == F.col("leader.row_key")).alias("leads")).count()
+    return materialize(counted.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
+
+
 def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
-    """Keep the document with the smallest id of each of the ``near_duplicate_groups``.
+    """Exactly one row of each group of linked fingerprints: that with the smallest id.
 
-    Documents go by id: rows with the same id stay or go together, and rows without an id stay.
+    Each row is judged by its own text, also if it shares its id or has none. A row without an id stays only if none
+    in its group has one. Of texts that tie on the id, that with the smaller ``row_key`` stays, once if it is repeated.
     """
-    key = spare_name(docs, "key")
-    verdicts = near_duplicate_groups(docs, rules).groupBy(F.col("doc_id").alias(key))
-    copies = verdicts.agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy").select(key)
-    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
-    return join_lookup(keyed, materialize(copies), [key], "left_anti").drop(key)
+    key, surplus = spare_name(docs, "row_key"), _surplus_rows(docs, rules)
+    keyed, listed = docs.withColumn(key, row_key()), F.col("row_key").alias(key)
+    kept = join_lookup(keyed, surplus.select(listed), [key], "left_anti")
+    if not (repeated := surplus.where("leads").select(listed)).isEmpty():
+        kept = kept.union(join_lookup(keyed, repeated, [key], "left_semi").dropDuplicates([key]))
+    return kept.drop(key)

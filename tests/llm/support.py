@@ -10,7 +10,7 @@ FUNCTION_WORDS = "the of and to a in is that it for".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
     "digest", "Digest_", "keep_id", "place", "key", "copy", "kept", "score", "spans", "ids", "part", "fingerprint",
-    "component_id", "mentions", "n_words", "good", "a.b",
+    "component_id", "mentions", "n_words", "good", "row_key", "leads", "a.b",
 )
 ODD_SCHEMA = f"doc_id bigint, text string, n_chars bigint, {', '.join(f'`{name}` string' for name in CLASHING)}"
 

@@ -105,8 +105,20 @@ def test_odd_rows_and_a_hot_fingerprint(spark):
 def test_the_smallest_id_of_each_group_stays_with_all_its_columns(spark):
     original = prose(20, words=3000)
     rows = [*ODD_ROWS, (20, original), (21, f"{original} Thanks.")]
-    survivors = [row for row in rows if row[0] not in (2, 3, 6, 21)]
-    assert rows_of(simhash.drop_near_duplicates(odd_documents(spark, rows))) == rows_of(odd_documents(spark, survivors))
+    survivors = {row for row in rows if row[0] not in (2, 3, 6, 21) and row != (None, None)}
+    docs = odd_documents(spark, rows)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and rows_of(kept) == rows_of(odd_documents(spark, survivors))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_row_of_each_group_stays_when_ids_are_shared_or_missing(spark):
+    first, second, third, fourth = map(prose, range(4))
+    rows = [(1, first), (2, f"{first} "), (None, f" {first}"), *[(2, second)] * 40]
+    rows += [(doc_id, text + blank) for doc_id, text in ((3, third), (None, fourth)) for blank in ("", " ", "\n")]
+    kept = rows_of(simhash.drop_near_duplicates(odd_documents(spark, rows)), "doc_id", "text")
+    expected = [(1, first), (2, second), (3, third), (None, fourth)]
+    assert [(doc_id, text.strip()) for doc_id, text in kept] == in_order(expected)
 
 
 def test_the_report_on_the_sample_corpus(spark, corpus_dir, sample_texts):
