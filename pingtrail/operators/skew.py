@@ -1,4 +1,4 @@
-"""Joins that stay spread over the cluster when one key holds much of the data.
+"""Joins and groupings that stay spread over the cluster when one key holds much of the data.
 
 A placeholder device id or a downtown tract can hold a third of all pings. The helpers here choose how work is
 laid out, never what is computed: each gives the same rows whichever way it takes.
@@ -6,12 +6,15 @@ laid out, never what is computed: each gives the same rows whichever way it take
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from pingtrail.operators.chunks import in_device_runs
+
 # A key with about this many rows is given special treatment. No single handset reports that often in a day.
 HOT_KEY_ROWS = 100_000
 # How many sampled rows a key of that size is expected to show; this sets the sampling rate.
@@ -19,6 +22,10 @@ SAMPLE_HITS = 100
 # Bounds the list of hot keys. A key that misses the list holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 20_000
 BROADCAST_BYTES = 64 * 1024 * 1024
+# About as many pings as a task can sort and group in a few hundred MB.
+TASK_ROWS = 500_000
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def sampled(rows: DataFrame) -> tuple[DataFrame, float]:
@@ -27,15 +34,52 @@ def sampled(rows: DataFrame) -> tuple[DataFrame, float]:
     return rows.sample(fraction=rate, seed=0), HOT_KEY_ROWS * rate
 
 
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _among(digest: str, frequent: Sequence[Row]) -> Column | None:
+    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in frequent)})") if frequent else None
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the keys that a sample of ``rows`` shows to be very frequent; None if there are none."""
-    digest = f"xxhash64({', '.join(keys)})"
+    digest = _digest(keys)
     sample, hot_from = sampled(rows.select(*keys))
     counts = sample.groupBy(F.expr(digest).alias("digest")).count()
     frequent = counts.where(F.col("count") >= hot_from).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not frequent:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in frequent)})")
+    return _among(digest, frequent)
+
+
+def _size_and_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[float, Column | None]:
+    """About how many ``rows`` there are, and their ``hot_keys``, from one sample."""
+    digest = _digest(keys)
+    sample, hot_from = sampled(rows.select(F.expr(digest).alias("digest")))
+    counts = sample.rollup("digest").count().where(F.col("count") >= hot_from)
+    frequent = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    size = frequent[0]["count"] * HOT_KEY_ROWS / hot_from if frequent else 0
+    return size, _among(digest, [row for row in frequent if row.digest is not None])
+
+
+def _gathered(pings: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Partition about ``size`` pings by ``keys`` into tasks that do not grow with the input."""
+    if size <= TASK_ROWS:
+        return pings.repartition(*keys)
+    tasks = max(math.ceil(size / TASK_ROWS), pings.sparkSession.sparkContext.defaultParallelism)
+    return in_device_runs(pings).repartition(tasks, *keys)
+
+
+def per_key(pings: DataFrame, keys: Sequence[str], work: Step, hot_work: Step | None = None) -> DataFrame:
+    """Apply ``work``, whose groups and windows must all include ``keys``, to rows with a ``caid`` in one shuffle.
+
+    The rows are shuffled before they are grouped: where most groups have a row or two, grouping first saves nothing
+    and spills. The rows of hot keys would crowd a task, so they go as they lie to ``hot_work``, or else to ``work``.
+    ``pings`` is read more than once, and all of its columns are shuffled.
+    """
+    size, hot = _size_and_hot_keys(pings, keys)
+    if hot is None:
+        return work(_gathered(pings, keys, size))
+    return work(_gathered(pings.where(~hot), keys, size)).unionByName((hot_work or work)(pings.where(hot)))
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from pingtrail.functions.clock import date_from_parts
 from pingtrail.sources.days import Days
-from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.filesystem import Folder, unique_name
+
+# Device ids are most of the bytes of a table, and Snappy, Spark's default, does not shrink them.
+CODEC = "zstd"
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,25 @@ BY_DAY = Layout("year=%Y/month=%m/day=%d", lambda dates: Days.of(dates).include(
 BY_MONTH = Layout("year=%Y/month=%m", _in_months_of)
 
 
+def written_unsorted(frame: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write whose tasks keep a file open per folder rather than sort and spill.
+
+    Beyond a month of day folders Spark sorts the rest. The setting is made in a copy of the session, since
+    changing it under a write of another thread would break that write.
+    """
+    spark, view = frame.sparkSession, "rows_" + unique_name().replace("-", "_")
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set(_OPEN_FILES_SETTING, max(_OPEN_FILES, int(spark.conf.get(_OPEN_FILES_SETTING))))
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def column_names(schema: str) -> list[str]:
     """The column names of a schema written as DDL."""
     return StructType.fromDDL(schema).fieldNames()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pingtrail.operators.prepare import is_identified
 from pingtrail.sources.days import dates_in
 from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.parquet_tables import CODEC, written_unsorted
 from pingtrail.sources.pings import PING_COLUMNS, PING_SCHEMA
 from pingtrail.sources.scratch import scratch_scope
 
@@ -87,7 +88,7 @@ def replay(pings: DataFrame, inbox: str, deliveries: int = 3) -> Iterator[Feed]:
     numbered = pings.withColumn("delivery", sum((past.cast("int") for past in past_cuts), F.lit(0)))
     folder = Folder(spark, inbox)
     with folder.staging() as staging:
-        numbered.write.parquet(folder / f"{staging}/all", partitionBy="delivery")
+        written_unsorted(numbered).write.parquet(folder / f"{staging}/all", partitionBy="delivery", compression=CODEC)
         for number in range(deliveries):
             if folder.has(staged := f"{staging}/all/delivery={number}"):
                 folder.move(staged, f"replay-{number:05d}")

@@ -1,7 +1,7 @@
 """Activity sessions on a live feed.
 
-Spark's session windows show a session only once it has closed, and never reopen it. Here a batch appends its pings,
-summed up into short stretches, and stretches are chained into sessions when a date is compacted and when the table
+Spark's session windows show a session only once it has closed, and never reopen it. Here a batch appends the sessions
+that its own pings form on each date, and these parts are chained further when a date is compacted and when the table
 is read. So open sessions can be read too, and a ping that comes a week late still joins the two around it.
 """
 
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.clock import on_own_day, rounded_down, utc_date
+from pingtrail.operators.prepare import DEVICE_DAY
+from pingtrail.operators.skew import Step, broadcast_if_small, per_key
 from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.scratch import materialize
 from pingtrail.streaming.feed import Feed
 from pingtrail.streaming.tables import LiveTable
 
@@ -23,46 +26,73 @@ _GAP_FILE = f"{SESSIONS}/_gap_seconds"
 
 
 def _as_parts(pings: DataFrame) -> DataFrame:
-    """Each ping that lies within its own day as a session of no length."""
+    """Each ping as a session of no length."""
     instant = F.col("utc_timestamp")
-    return pings.where(on_own_day()).select(
-        "caid", instant.alias("start_ts"), instant.alias("end_ts"), "cvegeo", F.lit(1).alias("num_pings")
+    return pings.select(
+        *DEVICE_DAY, instant.alias("start_ts"), instant.alias("end_ts"), "cvegeo", F.lit(1).alias("num_pings")
     )
 
 
-def _by_slot(parts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sum up the parts that start in the same ``slot`` of one gap's length; they always share a session."""
-    return parts.groupBy("caid", rounded_down(gap_seconds, "start_ts").alias("slot"), "cvegeo").agg(
-        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("num_pings").alias("num_pings")
+def _spanned(parts: DataFrame, within: list[str], gap_seconds: int) -> DataFrame:
+    """Give each part the start and end of its session, which lasts while no silence exceeds ``gap_seconds``."""
+    in_order = Window.partitionBy(*within).orderBy("start_ts")
+    silence = F.col("start_ts") - F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("breaks", silence > gap_seconds).withColumn("session", F.count_if("breaks").over(in_order))
+    session = Window.partitionBy(*within, "session")
+    return parts.withColumns({"start_ts": F.min("start_ts").over(session), "end_ts": F.max("end_ts").over(session)})
+
+
+def _spanned_by_slot(parts: DataFrame, within: list[str], gap_seconds: int) -> DataFrame:
+    """``_spanned`` for shared ids: parts that start in one slot of a gap's length always share a session."""
+    slotted = parts.withColumn("slot", rounded_down(gap_seconds, "start_ts"))
+    slots = slotted.groupBy(*within, "slot").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
+    spans = broadcast_if_small(materialize(_spanned(slots, within, gap_seconds)))
+    return slotted.drop("start_ts", "end_ts").join(spans, [*within, "slot"])
+
+
+def _by_tract(spanned: DataFrame, within: list[str]) -> DataFrame:
+    return spanned.groupBy(*within, "start_ts", "end_ts", "cvegeo").agg(F.sum("num_pings").alias("num_pings"))
+
+
+def _daily_parts(pings: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that ``pings`` form within each date."""
+    return per_key(
+        pings.select(*DEVICE_DAY, "utc_timestamp", "cvegeo"),
+        DEVICE_DAY,
+        lambda ordinary: _by_tract(_spanned(_as_parts(ordinary), DEVICE_DAY, gap_seconds), DEVICE_DAY),
+        lambda shared: _by_tract(_spanned_by_slot(_as_parts(shared), DEVICE_DAY, gap_seconds), DEVICE_DAY),
     )
 
 
-def _into_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Chain each device's slots while the silence between them is at most ``gap_seconds``."""
-    slots = parts.groupBy("caid", "slot").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
-    in_order = Window.partitionBy("caid").orderBy("slot")
-    silence = F.col("start_ts") - F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slots = slots.withColumn("breaks", silence > gap_seconds).withColumn("session", F.count_if("breaks").over(in_order))
-    session = Window.partitionBy("caid", "session")
-    spans = slots.withColumns({"start_ts": F.min("start_ts").over(session), "end_ts": F.max("end_ts").over(session)})
-    merged = parts.drop("start_ts", "end_ts").join(spans, ["caid", "slot"])
-    return merged.groupBy("caid", "start_ts", "end_ts", "cvegeo").agg(F.sum("num_pings").alias("num_pings"))
+def _into_sessions(parts: DataFrame, gap_seconds: int, finish: Step) -> DataFrame:
+    """Chain each device's parts over all dates, and ``finish`` the rows per session and tract in the same shuffle."""
+    device = ["caid"]
+    return per_key(
+        parts.drop("obs_date"),
+        device,
+        lambda ordinary: finish(_by_tract(_spanned(ordinary, device, gap_seconds), device)),
+        lambda shared: finish(_by_tract(_spanned_by_slot(shared, device, gap_seconds), device)),
+    )
 
 
 def _dated(parts: DataFrame) -> DataFrame:
     return parts.withColumn("obs_date", utc_date(F.col("start_ts")))
 
 
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("caid", "start_ts", "end_ts").agg(
+        F.sum("num_pings").alias("num_pings"), F.count("cvegeo").alias("tracts")
+    )
+
+
 def _table(gap_seconds: int) -> LiveTable:
-    return LiveTable(SESSIONS, _PARTS, lambda parts: _dated(_into_sessions(_by_slot(parts, gap_seconds), gap_seconds)))
+    return LiveTable(SESSIONS, _PARTS, lambda parts: _into_sessions(parts, gap_seconds, _dated))
 
 
 def read_sessions(spark: SparkSession, output: str, days: Days = EVERY_DAY) -> DataFrame:
     """``caid, start_ts, end_ts, num_pings, tracts`` of the pings of the chosen dates, open sessions included."""
-    parts = _table(int(Folder(spark, output).read_text(_GAP_FILE))).read(spark, output, days)
-    return parts.groupBy("caid", "start_ts", "end_ts").agg(
-        F.sum("num_pings").alias("num_pings"), F.count("cvegeo").alias("tracts")
-    )
+    gap_seconds = int(Folder(spark, output).read_text(_GAP_FILE))
+    return _into_sessions(_table(gap_seconds).unmerged(spark, output, days), gap_seconds, _totals)
 
 
 def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame:
@@ -72,6 +102,6 @@ def stream_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFra
         folder.write_text(_GAP_FILE, str(gap_seconds))
     if (begun_with := int(folder.read_text(_GAP_FILE))) != gap_seconds:
         raise ValueError(f"The sessions in {output} were begun with a gap of {begun_with} seconds")
-    parts = _as_parts(feed.usable_pings())
-    _table(gap_seconds).follow(feed, parts, output, lambda batch, _: _dated(_by_slot(batch, gap_seconds)))
+    pings = feed.usable_pings().where(on_own_day())
+    _table(gap_seconds).follow(feed, pings, output, lambda batch, _: _daily_parts(batch, gap_seconds))
     return read_sessions(feed.spark, output)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pingtrail.sources.days import EVERY_DAY, Days
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.parquet_tables import BY_DATE, column_names
+from pingtrail.sources.parquet_tables import BY_DATE, CODEC, column_names
 from pingtrail.streaming.feed import Feed
 
 _COMPACTED = "_compacted"
@@ -53,14 +53,17 @@ class LiveTable:
         marked = (name.split("/") for name in folder.glob(f"obs_date=*/generation=*/{_COMPACTED}"))
         return dict(sorted((BY_DATE.date_of(day), int(number.partition("=")[2])) for day, number, _ in marked))
 
-    def read(self, spark: SparkSession, output: str, days: Days = EVERY_DAY) -> DataFrame:
-        """The current rows of the chosen dates."""
+    def unmerged(self, spark: SparkSession, output: str, days: Days = EVERY_DAY) -> DataFrame:
+        """The changes that make up the current rows of the chosen dates."""
         folder = self._folder(spark, output)
         generations, dates = self._generations(folder), map(BY_DATE.date_of, folder.glob("obs_date=*"))
         paths = (folder / f"obs_date={day}/generation={generations.get(day, 0)}" for day in dates if day in days)
         reader = spark.read.schema(f"{self.schema}, generation int, batch bigint").option("basePath", folder.path)
-        columns = column_names(self.schema)
-        return self.merge(reader.parquet(*paths).select(columns)).select(columns)
+        return reader.parquet(*paths).select(column_names(self.schema))
+
+    def read(self, spark: SparkSession, output: str, days: Days = EVERY_DAY) -> DataFrame:
+        """The current rows of the chosen dates."""
+        return self.merge(self.unmerged(spark, output, days)).select(column_names(self.schema))
 
     def _compact_quiet_dates(self, spark: SparkSession, output: str, batch_id: int, patience: int) -> None:
         folder = self._folder(spark, output)
@@ -72,7 +75,7 @@ class LiveTable:
             if len(batches) > patience and max(batches) == last:
                 merged = self.read(spark, output, Days.of([day])).drop("obs_date")
                 with folder.replacing_partitions(depth=2) as staged:
-                    merged.write.parquet(folder / f"{staged}/{following}/batch={last}")
+                    merged.write.parquet(folder / f"{staged}/{following}/batch={last}", compression=CODEC)
                 folder.write_text(f"{following}/{_COMPACTED}")
 
     def _append(self, changes: DataFrame, folder: Folder, batch_id: int) -> None:
@@ -80,7 +83,7 @@ class LiveTable:
         generation = F.expr(f"coalesce(map({known})[obs_date], 0)" if known else "0").alias("generation")
         writer = changes.select(*column_names(self.schema), generation, F.lit(batch_id).alias("batch")).write
         with folder.replacing_partitions(depth=3) as staged:
-            writer.parquet(folder / staged, partitionBy=["obs_date", "generation", "batch"])
+            writer.parquet(folder / staged, partitionBy=["obs_date", "generation", "batch"], compression=CODEC)
 
     def follow(
         self, feed: Feed, rows: DataFrame, output: str, changes: Callable[[DataFrame, int], DataFrame]
