@@ -120,6 +120,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.where(~hot).join(lookup, on, how).unionByName(in_place)
 
 
+def join_to_pings(pings: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``join_lookup`` for as many rows as there are pings, which are shuffled as in ``per_key``."""
+    on = list(on)
+    if fits_broadcast(lookup):
+        return pings.join(F.broadcast(lookup), on)
+    size, hot = _size_and_hot_keys(pings, on)
+    if hot is None:
+        return _gathered(pings, on, size).join(lookup, on)
+    in_place = pings.where(hot).join(broadcast_if_small(lookup.where(hot)), on)
+    return _gathered(pings.where(~hot), on, size).join(lookup, on).unionByName(in_place)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step that is heavy for its input's size in bytes, which Spark would coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -53,17 +53,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and return it as a stored table.
+def materialize(frame: DataFrame, codec: str | None = None) -> DataFrame:
+    """Compute ``frame`` now and return it as a stored table, compressed with ``codec`` if one is given.
 
     This cuts the lineage of a loop and spares a result that is used twice from being computed twice.
     Unlike a row checkpoint, a Parquet table can be read by column and tells the planner its true size.
     """
-    return _stored(frame, scratch_path(frame.sparkSession, "table"))
+    return _stored(frame, scratch_path(frame.sparkSession, "table"), codec)
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _stored(frame: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    frame.write.parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pingtrail.functions.clock import DAY, clock_instant
 from pingtrail.operators.skew import join_lookup
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.parquet_tables import BY_DATE, column_names
+from pingtrail.sources.parquet_tables import BY_DATE, CODEC, column_names
 from pingtrail.sources.scratch import materialize
 
 SLICE_SECONDS = 900
@@ -47,7 +47,7 @@ class BatchLog:
         shelved = rows.select(*self._columns, self._shelf.alias("shelf"), F.lit(batch_id).alias("batch"))
         writer = shelved.sortWithinPartitions("obs_date", "batch", "shelf").write.partitionBy("obs_date", "batch")
         with self._folder.replacing_partitions(depth=2) as staged:
-            writer.parquet(self._folder / staged)
+            writer.parquet(self._folder / staged, compression=CODEC)
         names = self._folder.glob(f"obs_date=*/batch={batch_id}")
         return self._scan(names).select(self._columns), [BY_DATE.date_of(name.split("/")[0]) for name in names]
 

@@ -16,10 +16,11 @@ from pingtrail.functions.clock import rounded_down
 from pingtrail.operators.contacts import BY_PINGS, MEETING, daily_contacts, eligible_homes, without_lone_cells
 from pingtrail.operators.homes import earliest_homes, first_ping_homes
 from pingtrail.operators.prepare import DEVICE_DAY
-from pingtrail.operators.skew import join_lookup
+from pingtrail.operators.skew import join_to_pings, per_key
 from pingtrail.plans.contacts import CONTACTS
 from pingtrail.sources.days import ONE_DAY, dates_in
 from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.parquet_tables import CODEC
 from pingtrail.sources.scratch import materialize
 from pingtrail.streaming.batch_log import BatchLog, device_bucket, time_slice
 from pingtrail.streaming.feed import Feed
@@ -35,9 +36,15 @@ _RESIDENT_SCHEMA = "caid string, obs_date date, home string, weight bigint"
 _CELL_SCHEMA = "obs_date date, bin bigint, cvegeo string, home string, numdev bigint"
 
 
+def _presence(pings: DataFrame, bin_seconds: int) -> DataFrame:
+    in_tracts = pings.where(F.col("cvegeo").isNotNull())
+    binned = in_tracts.select(*DEVICE_DAY, rounded_down(bin_seconds).alias("bin"), "cvegeo")
+    return per_key(binned, DEVICE_DAY, lambda rows: rows.groupBy(binned.columns).count())
+
+
 def _cells(presence: DataFrame, residents: DataFrame) -> DataFrame:
     counted = (F.col("count") * F.col("weight")).alias("numdev")
-    return join_lookup(presence, residents, DEVICE_DAY).select(*MEETING, "home", counted)
+    return join_to_pings(presence, residents, DEVICE_DAY).select(*MEETING, "home", counted)
 
 
 def _contacts(cells: DataFrame) -> DataFrame:
@@ -60,16 +67,18 @@ def stream_contacts(
             return before
         homes = earliest_homes(first_pings.before(batch_id + 1, [day - ONE_DAY for day in dates]))
         now = eligible_homes(homes, min_residents).select(
-            "caid", F.date_add("obs_date", 1).alias("obs_date"), F.col("cvegeo").alias("home"), F.lit(1).alias("weight")
+            "caid",
+            F.date_add("obs_date", 1).alias("obs_date"),
+            F.col("cvegeo").alias("home"),
+            F.lit(1).cast("long").alias("weight"),
         )
-        return summed(now.unionByName(before), "weight")
+        return summed(now.unionByName(before), "weight") if residents.begun_before(batch_id, dates) else now
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        firsts = materialize(first_ping_homes(batch))
+        firsts = materialize(first_ping_homes(batch), CODEC)
         known = first_pings.related(firsts, DEVICE_DAY, batch_id, dates_in(firsts))
         _, rehomed = first_pings.append(not_later_than_known(firsts, known), batch_id)
-        binned = batch.where(F.col("cvegeo").isNotNull()).withColumn("bin", rounded_down(bin_seconds))
-        arrivals, dates = presence.append(binned.groupBy(*DEVICE_DAY, "bin", "cvegeo").count(), batch_id)
+        arrivals, dates = presence.append(_presence(batch, bin_seconds), batch_id)
 
         opened = set(dates) - set(presence.begun_before(batch_id, dates))
         stale = [day for day in presence.dates() if day > date.min and (day in opened or day - ONE_DAY in rehomed)]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pingtrail.operators.prepare import DEVICE_DAY
 from pingtrail.operators.tracks import along_tracks
+from pingtrail.sources.days import dates_in
 from pingtrail.sources.filesystem import Folder
+from pingtrail.sources.parquet_tables import BY_DATE
 from pingtrail.streaming.batch_log import BatchLog, device_bucket, time_slice
 from pingtrail.streaming.tables import revision
 
@@ -56,6 +58,10 @@ class TrackLog:
 
 def not_later_than_known(firsts: DataFrame, known: DataFrame) -> DataFrame:
     """Those of a batch's ``firsts`` that may be their device's first ping, given the ``first_ts`` of ``known`` rows."""
+    begun = dates_in(known)
+    if not begun:
+        return firsts
     earliest = known.groupBy(*DEVICE_DAY).agg(F.min("first_ts").alias("known_ts"))
-    compared = firsts.join(earliest, DEVICE_DAY, "left")
-    return compared.where(F.col("first_ts") == F.least("first_ts", "known_ts")).drop("known_ts")
+    compared = firsts.where(BY_DATE.holding(begun)).join(earliest, DEVICE_DAY, "left")
+    not_later = compared.where(F.col("first_ts") == F.least("first_ts", "known_ts")).drop("known_ts")
+    return firsts.where(~BY_DATE.holding(begun)).unionByName(not_later)

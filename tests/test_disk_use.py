@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from pingtrail.operators import chunks, skew
 from pingtrail.sources.pings import PING_SCHEMA
+from pingtrail.streaming.contacts import stream_contacts
 from pingtrail.streaming.feed import Feed, replay
 from pingtrail.streaming.sessions import stream_sessions
 from tests.support import DAY1, DAY2, X, Y, Z, arrow_table, frame, in_order, ping, rows_of
@@ -80,3 +81,8 @@ def test_a_replay_sorts_no_pings_and_leaves_the_session_as_it_is(spark, tmp_path
     assert rows_of(delivered) == in_order(some_pings())
     assert all(".zstd." in name for name in delivered.inputFiles())
     assert int(written("inbox").sparkSession.conf.get(OPEN_FILES)) > 3 and spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_presence_is_counted_after_its_shuffle(feed, at_both_sizes, written):
+    at_both_sizes(lambda output: stream_contacts(feed, output, min_residents=2))
+    assert "Aggregate" not in before_shuffle(plan_of(written("presence")))
