@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.clock import date_parts
+from pingtrail.operators.prepare import DEVICE_DAY
+from pingtrail.operators.skew import per_key
 from pingtrail.sources.days import Days
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.parquet_tables import BY_DATE, BY_DAY
+from pingtrail.sources.parquet_tables import BY_DATE, BY_DAY, CODEC
 from pingtrail.sources.pings import DAY_FOLDER_GLOB, PING_COLUMNS, REPORT_COLUMNS, PingSource
 from pingtrail.streaming.batch_log import time_slice
 from pingtrail.streaming.feed import Feed, is_usable
@@ -22,6 +24,16 @@ def stored_around(batch: DataFrame, store: str) -> DataFrame:
     return PingSource(batch.sparkSession, store).read(dates).where(covered or "false")
 
 
+def _lacking(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct pings of ``batch`` that are not among the ``known`` ones; null equals null."""
+
+    def unknown(pings: DataFrame) -> DataFrame:
+        return pings.groupBy(PING_COLUMNS).agg(F.bool_or("known").alias("known")).where(~F.col("known")).drop("known")
+
+    both = batch.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+    return per_key(both, DEVICE_DAY, unknown)
+
+
 def stream_ingest(feed: Feed, output: str) -> DataFrame:
     """Land a feed in day folders (pings/), each ping once, and set those without id, time or date aside (quarantine/).
 
@@ -33,12 +45,10 @@ def stream_ingest(feed: Feed, output: str) -> DataFrame:
     store.create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = stored_around(batch, store.path).alias("known")
-        same = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in PING_COLUMNS))
-        fresh = batch.distinct().alias("arrived").join(known, same, "left_anti").withColumns(date_parts())
+        fresh = _lacking(batch, stored_around(batch, store.path)).withColumns(date_parts())
         ordered = fresh.select(*REPORT_COLUMNS, *BY_DAY.columns).sortWithinPartitions(*BY_DAY.columns, "utc_timestamp")
         with store.staging() as staging:
-            ordered.write.parquet(store / f"{staging}/days", partitionBy=BY_DAY.columns)
+            ordered.write.parquet(store / f"{staging}/days", partitionBy=BY_DAY.columns, compression=CODEC)
             for file in store.glob(f"{staging}/days/{DAY_FOLDER_GLOB}/part-*"):
                 store.move(file, file.removeprefix(f"{staging}/days/"))
 

@@ -10,6 +10,7 @@ from pingtrail.operators import chunks, skew
 from pingtrail.sources.pings import PING_SCHEMA
 from pingtrail.streaming.contacts import stream_contacts
 from pingtrail.streaming.feed import Feed, replay
+from pingtrail.streaming.ingest import stream_ingest
 from pingtrail.streaming.sessions import stream_sessions
 from tests.support import DAY1, DAY2, X, Y, Z, arrow_table, frame, in_order, ping, rows_of
 
@@ -86,3 +87,9 @@ def test_a_replay_sorts_no_pings_and_leaves_the_session_as_it_is(spark, tmp_path
 def test_presence_is_counted_after_its_shuffle(feed, at_both_sizes, written):
     at_both_sizes(lambda output: stream_contacts(feed, output, min_residents=2))
     assert "Aggregate" not in before_shuffle(plan_of(written("presence")))
+
+
+def test_ingest_drops_repeats_and_stored_pings_in_one_shuffle(feed, at_both_sizes, written):
+    at_both_sizes(lambda output: stream_ingest(feed, output))
+    plan = plan_of(written("pings"))
+    assert "Join" not in plan and "Aggregate" not in before_shuffle(plan)
