@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingtrail.operators.chunks import in_device_runs
 from pingtrail.operators.prepare import DEVICE_DAY
+from pingtrail.operators.skew import per_key
 from pingtrail.operators.tracks import along_tracks
 from pingtrail.sources.days import dates_in
 from pingtrail.sources.filesystem import Folder
@@ -46,14 +48,15 @@ class TrackLog:
         The steps between the ends of untouched slices are not real ones, but they are the same with and without
         the batch, so they cancel out.
         """
-        fresh, dates = self._points.append(points, batch_id)
-        self._ends.append(_slice_ends(fresh), batch_id)
+        # Files of whole tracks name each device once, and are cheap to shuffle again.
+        fresh, dates = self._points.append(per_key(points, DEVICE_DAY, lambda tracks: tracks), batch_id)
+        self._ends.append(per_key(fresh, DEVICE_DAY, _slice_ends), batch_id)
         within, around = (log.related(fresh, DEVICE_DAY, batch_id, dates) for log in (self._points, self._ends))
 
         def walked(rows: DataFrame) -> DataFrame:
             return along_tracks(rows, lambda steps, _: measure(steps))
 
-        return revision(walked, within.unionByName(around), fresh, amounts)
+        return revision(walked, within.unionByName(around), in_device_runs(fresh), amounts)
 
 
 def not_later_than_known(firsts: DataFrame, known: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from pingtrail.operators import chunks, skew
 from pingtrail.sources.pings import PING_SCHEMA
+from pingtrail.streaming import jobs
 from pingtrail.streaming.contacts import stream_contacts
 from pingtrail.streaming.feed import Feed, replay
 from pingtrail.streaming.ingest import stream_ingest
@@ -93,3 +94,9 @@ def test_ingest_drops_repeats_and_stored_pings_in_one_shuffle(feed, at_both_size
     at_both_sizes(lambda output: stream_ingest(feed, output))
     plan = plan_of(written("pings"))
     assert "Join" not in plan and "Aggregate" not in before_shuffle(plan)
+
+
+def test_tracks_are_sorted_for_their_logs_only_after_the_shuffle(feed, at_both_sizes, written):
+    at_both_sizes(lambda output: jobs.stream_od(feed, output))
+    for log in ("points", "slice_ends"):
+        assert "Sort" not in before_shuffle(plan_of(written(log)))
