@@ -16,6 +16,7 @@ from pingtrail.operators.travel import od_matrix
 from pingtrail.sources.days import dates_in
 from pingtrail.sources.filesystem import Folder
 from pingtrail.sources.lookups import read_allowlist
+from pingtrail.sources.parquet_tables import CODEC
 from pingtrail.sources.scratch import materialize
 from pingtrail.streaming.batch_log import BatchLog, device_bucket, time_slice
 from pingtrail.streaming.feed import Feed
@@ -55,7 +56,8 @@ def _dwell(steps: DataFrame) -> DataFrame:
 
 
 def _residents(evidence: DataFrame) -> DataFrame:
-    zones = evidence.groupBy(*DEVICE_DAY, "zone").agg(
+    # A batch adds about a row per device and zone, so even a shared id fits a task and one shuffle serves both sums.
+    zones = evidence.repartition(*DEVICE_DAY).groupBy(*DEVICE_DAY, "zone").agg(
         F.when(F.sum("pairs") > 0, F.sum("dwell")).alias("dwell"), F.min("first_ts").alias("utc_timestamp")
     )
     first = earliest("zone", among=F.col("utc_timestamp").isNotNull())["code"]
@@ -75,7 +77,7 @@ def stream_counts(feed: Feed, output: str, time_zone: str = UTC) -> DataFrame:
         night = in_clock_window(located(batch, MUNICIPALITY), 0, SHORT_NIGHT, time_zone)
         dwell = nights.add(night, batch_id, _dwell, ["dwell", "pairs"])
         firsts = first_ping_homes(batch, MUNICIPALITY, skip_unlocated=True)
-        firsts = materialize(firsts.withColumnRenamed(MUNICIPALITY.column, "zone"))
+        firsts = materialize(firsts.withColumnRenamed(MUNICIPALITY.column, "zone"), CODEC)
         known = evidence.related(firsts, DEVICE_DAY, batch_id, dates_in(firsts))
         news = not_later_than_known(firsts, known).unionByName(dwell, allowMissingColumns=True)
         return revision(_residents, known, evidence.append(news, batch_id)[0], ["num_dispositivos"])

@@ -1,6 +1,7 @@
 """Jobs over all pings shuffle them once and sort none before that, and give the same rows however they lie."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,3 +101,8 @@ def test_tracks_are_sorted_for_their_logs_only_after_the_shuffle(feed, at_both_s
     at_both_sizes(lambda output: jobs.stream_od(feed, output))
     for log in ("points", "slice_ends"):
         assert "Sort" not in before_shuffle(plan_of(written(log)))
+
+
+def test_dwell_is_summed_and_homes_are_chosen_in_one_shuffle(feed, at_both_sizes, written):
+    at_both_sizes(lambda output: jobs.stream_counts(feed, output))
+    assert not re.search(r"Exchange hashpartitioning\(caid.*zone", plan_of(written("counts")))
