@@ -11,7 +11,7 @@ from pingtrail.functions.zones import MUNICIPALITY, TRACT, municipality_of_tract
 from pingtrail.operators.geography import centres
 from pingtrail.operators.homes import SHORT_NIGHT
 from pingtrail.operators.prepare import DEVICE_DAY, located
-from pingtrail.operators.skew import broadcast_if_small, join_lookup
+from pingtrail.operators.skew import broadcast_if_small, join_lookup, per_key
 from pingtrail.sources.scratch import materialize
 
 # From 09:00 to just before 17:00.
@@ -90,13 +90,24 @@ def travel_range(pings: DataFrame, municipalities: DataFrame) -> DataFrame:
 def device_exposure(pings: DataFrame, bin_seconds: int = 300) -> DataFrame:
     """How many other devices share a device's tract and time bin: the date's sum (``exposure``) and ``peak``.
 
-    Each cell is counted once and the count handed back to its devices, so no two devices are ever paired.
+    Each cell is counted once and the count handed back to its devices, so no two devices are ever paired. A tract's
+    day goes to one task, which sums up most of a device's cells at once. A busy tract is spread by cell, and a cell
+    that is itself too large for a task is counted apart.
     """
     cell = ["zone", "bin", "obs_date"]
-    present = located(pings, TRACT).withColumn("bin", rounded_down(bin_seconds)).select("caid", *cell)
-    present = materialize(present.distinct())
-    crowds = present.groupBy(*cell).agg((F.count("*") - 1).alias("company")).where(F.col("company") > 0)
-    exposed = join_lookup(present, materialize(crowds), cell, "left").fillna({"company": 0})
+
+    def counted_in_place(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("company", F.count("*").over(Window.partitionBy(*cell)) - 1)
+
+    def counted_apart(rows: DataFrame) -> DataFrame:
+        present = materialize(rows.distinct())
+        return join_lookup(present, materialize(present.groupBy(*cell).agg((F.count("*") - 1).alias("company"))), cell)
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return per_key(rows, cell, counted_in_place, counted_apart)
+
+    binned = located(pings, TRACT).withColumn("bin", rounded_down(bin_seconds)).select("caid", *cell)
+    exposed = per_key(binned, ["zone", "obs_date"], counted_in_place, by_cell)
     return exposed.groupBy("obs_date", "caid").agg(
         F.count("*").alias("cells"), F.sum("company").alias("exposure"), F.max("company").alias("peak")
     )

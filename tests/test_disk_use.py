@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pingtrail.operators import chunks, skew
+from pingtrail.operators.behaviour import device_exposure
 from pingtrail.sources.pings import PING_SCHEMA
 from pingtrail.streaming import jobs
 from pingtrail.streaming.contacts import stream_contacts
@@ -106,3 +107,8 @@ def test_tracks_are_sorted_for_their_logs_only_after_the_shuffle(feed, at_both_s
 def test_dwell_is_summed_and_homes_are_chosen_in_one_shuffle(feed, at_both_sizes, written):
     at_both_sizes(lambda output: jobs.stream_counts(feed, output))
     assert not re.search(r"Exchange hashpartitioning\(caid.*zone", plan_of(written("counts")))
+
+
+def test_exposure_takes_one_scan_and_no_join(spark, feed, at_both_sizes):
+    plan = at_both_sizes(lambda _: device_exposure(spark.read.parquet(feed.inbox)))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2 and "Join" not in plan
