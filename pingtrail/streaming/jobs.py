@@ -11,6 +11,7 @@ from pingtrail.functions.zones import MUNICIPALITY, UNDERSCORE_MUNICIPALITY
 from pingtrail.operators.counts import count_homes
 from pingtrail.operators.homes import SHORT_NIGHT, earliest_homes, first_ping_homes
 from pingtrail.operators.prepare import DEVICE_DAY, in_clock_window, located, restrict_to_zones
+from pingtrail.operators.skew import per_key
 from pingtrail.operators.tracks import as_moves, has_moved
 from pingtrail.operators.travel import od_matrix
 from pingtrail.sources.days import dates_in
@@ -106,9 +107,15 @@ def stream_occupancy(
     visits = BatchLog(feed.spark, Folder(feed.spark, output) / "logs/visits", _VISIT_SCHEMA, time_slice("start_ts"))
     starts = F.array(*(rounded_down(slide_seconds) - back for back in range(0, window_seconds, slide_seconds)))
 
+    def in_windows(pings: DataFrame) -> DataFrame:
+        present = pings.withColumn("start_ts", F.explode(starts)).groupBy("caid", *window)
+        return present.agg(F.count("*").alias("num_pings"))
+
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        present = restrict_to_zones(batch, listed).withColumn("start_ts", F.explode(starts)).groupBy("caid", *window)
-        fresh, dates = visits.append(present.agg(F.count("*").alias("num_pings")), batch_id)
+        # A ping is copied into its windows only after the shuffle. Busy tracts are spread by device.
+        pings = restrict_to_zones(batch, listed).select(*DEVICE_DAY, "utc_timestamp", "cvegeo")
+        present = per_key(pings, ["cvegeo", "obs_date"], in_windows, lambda busy: per_key(busy, DEVICE_DAY, in_windows))
+        fresh, dates = visits.append(present, batch_id)
         counted_before = visits.related(fresh, ["caid", *window], batch_id, dates).drop("num_pings").distinct()
         corrections = counted_before.withColumns({"num_pings": F.lit(0), "devices": F.lit(-1)})
         tally = fresh.withColumn("devices", F.lit(1)).unionByName(corrections)

@@ -112,3 +112,10 @@ def test_dwell_is_summed_and_homes_are_chosen_in_one_shuffle(feed, at_both_sizes
 def test_exposure_takes_one_scan_and_no_join(spark, feed, at_both_sizes):
     plan = at_both_sizes(lambda _: device_exposure(spark.read.parquet(feed.inbox)))
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2 and "Join" not in plan
+
+
+def test_a_ping_is_copied_into_its_windows_after_the_shuffle(feed, at_both_sizes, written, tmp_path):
+    (tmp_path / "area.csv").write_text(f"CVEGEO\n{X}\n{Y}\n")
+    at_both_sizes(lambda output: jobs.stream_occupancy(feed, str(tmp_path / "area.csv"), output))
+    plan = plan_of(written("visits"))
+    assert plan.index("Generate") < plan.index("Exchange")
