@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.aggregates import earliest, highest_scoring, share_within
 from pingtrail.functions.clock import UTC, between_hours, clock_instant, date_parts, month_label
 from pingtrail.functions.zones import MUNICIPALITY, TRACT, Zoning
+from pingtrail.operators.chunks import picked_in_chunks
 from pingtrail.operators.prepare import DEVICE_DAY, in_clock_window, is_identified, located, zoned
 from pingtrail.operators.skew import join_lookup
 from pingtrail.operators.tracks import along_tracks
@@ -19,13 +23,27 @@ SHORT_NIGHT = 5
 LONG_NIGHT = 8
 
 
+def _first_in_chunks(points: DataFrame) -> DataFrame:
+    """Each device's earliest point of a date in each chunk. Spark sorts all rows that it takes the ``earliest`` of."""
+    keys = DEVICE_DAY
+
+    def firsts(chunk: pa.Table) -> pa.Array:
+        # Arrow orders text by its bytes and puts nulls last, as ``earliest`` does.
+        order = pc.sort_indices(chunk, [("utc_timestamp", "ascending"), ("zone", "ascending")])
+        ranked = chunk.select(keys).take(order).append_column("rank", pa.array(np.arange(len(order))))
+        best = ranked.group_by(keys, use_threads=False).aggregate([("rank", "min")])
+        return order.take(best["rank_min"].combine_chunks())
+
+    return picked_in_chunks(points, firsts)
+
+
 def first_ping_homes(pings: DataFrame, zoning: Zoning = TRACT, skip_unlocated: bool = False) -> DataFrame:
     """Each device's zone at its earliest ping of the date, as ``obs_date, caid, <zone>, first_ts``.
 
     A ping without a zone can be the earliest, and gives a null home, unless ``skip_unlocated`` is set.
     """
     points = located(pings, zoning) if skip_unlocated else zoned(pings, zoning)
-    firsts = points.groupBy(*DEVICE_DAY).agg(earliest("zone").alias("first"))
+    firsts = _first_in_chunks(points).groupBy(*DEVICE_DAY).agg(earliest("zone").alias("first"))
     return firsts.select(
         "obs_date", "caid", F.col("first.code").alias(zoning.column), F.col("first.utc_timestamp").alias("first_ts")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from pingtrail.operators import chunks, skew
 from pingtrail.operators.behaviour import device_exposure
+from pingtrail.operators.homes import first_ping_homes
 from pingtrail.sources.pings import PING_SCHEMA
 from pingtrail.streaming import jobs
 from pingtrail.streaming.contacts import stream_contacts
@@ -119,3 +120,12 @@ def test_a_ping_is_copied_into_its_windows_after_the_shuffle(feed, at_both_sizes
     at_both_sizes(lambda output: jobs.stream_occupancy(feed, str(tmp_path / "area.csv"), output))
     plan = plan_of(written("visits"))
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_first_pings_are_picked_before_anything_is_sorted(spark, feed, at_both_sizes):
+    pings, expected = spark.read.parquet(feed.inbox), {}
+    for caid, instant, _, _, tract, day in sorted(some_pings(), key=lambda row: (row[1], not row[4], row[4] or "")):
+        expected.setdefault((day, caid), (day, caid, tract, instant))
+    plan = at_both_sizes(lambda _: first_ping_homes(pings))
+    assert rows_of(first_ping_homes(pings)) == in_order(expected.values())
+    assert "MapInArrow" in plan.rpartition("Sort")[2]
