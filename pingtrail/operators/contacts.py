@@ -15,7 +15,8 @@ from pingtrail.functions.aggregates import share_within
 from pingtrail.operators.homes import first_ping_homes
 from pingtrail.operators.pairs import summed_products, tiled_pairs
 from pingtrail.operators.prepare import DEVICE_DAY, is_identified
-from pingtrail.operators.skew import broadcast_if_small, join_lookup
+from pingtrail.operators.skew import broadcast_if_small, join_lookup, join_to_pings
+from pingtrail.sources.parquet_tables import CODEC
 from pingtrail.sources.scratch import materialize
 
 MEETING = ["cvegeo", "obs_date", "bin"]
@@ -45,7 +46,7 @@ BY_DEVICES = ContactRules(bins=288, count_devices=True)
 
 def eligible_homes(homes: DataFrame, min_residents: int = BY_PINGS.min_residents) -> DataFrame:
     """The daily tract homes (``obs_date, caid, cvegeo``) of tracts with at least ``min_residents`` devices."""
-    homes = materialize(homes.where(F.col("cvegeo").isNotNull()))
+    homes = materialize(homes.where(F.col("cvegeo").isNotNull()), CODEC)
     tracts = homes.groupBy("obs_date", "cvegeo").count().where(F.col("count") >= min_residents).drop("count")
     return join_lookup(homes, materialize(tracts), ["obs_date", "cvegeo"], "left_semi").select(homes.columns)
 
@@ -53,7 +54,7 @@ def eligible_homes(homes: DataFrame, min_residents: int = BY_PINGS.min_residents
 def resident_pings(pings: DataFrame, residents: DataFrame) -> DataFrame:
     """The pings of ``residents``, as ``obs_date, caid, utc_timestamp, cvegeo, home``."""
     reports = pings.where(is_identified()).select(*DEVICE_DAY, "utc_timestamp", "cvegeo")
-    tagged = join_lookup(reports, residents.select(*DEVICE_DAY, F.col("cvegeo").alias("home")), DEVICE_DAY)
+    tagged = join_to_pings(reports, residents.select(*DEVICE_DAY, F.col("cvegeo").alias("home")), DEVICE_DAY)
     return tagged.select("obs_date", "caid", "utc_timestamp", "cvegeo", "home")
 
 
@@ -75,7 +76,7 @@ def copresence_cells(
     if first_ts:
         one_start_per_date = residents.groupBy("obs_date").agg(F.min(first_ts).alias("start"))
     else:
-        kept = materialize(kept if rules.count_devices else kept.drop("caid"))
+        kept = materialize(kept if rules.count_devices else kept.drop("caid"), CODEC)
         one_start_per_date = kept.groupBy("obs_date").agg(F.min("utc_timestamp").alias("start"))
     elapsed = F.col("utc_timestamp") - F.col("start")
     binned = kept.join(F.broadcast(one_start_per_date), "obs_date").where(elapsed < rules.bins * rules.bin_seconds)

@@ -69,17 +69,20 @@ def _gathered(pings: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
     return in_device_runs(pings).repartition(tasks, *keys)
 
 
-def per_key(pings: DataFrame, keys: Sequence[str], work: Step, hot_work: Step | None = None) -> DataFrame:
+def per_key(
+    pings: DataFrame, keys: Sequence[str], work: Step, hot_work: Step | None = None, weight: float = 1.0
+) -> DataFrame:
     """Apply ``work``, whose groups and windows must all include ``keys``, to rows with a ``caid`` in one shuffle.
 
     The rows are shuffled before they are grouped: where most groups have a row or two, grouping first saves nothing
     and spills. The rows of hot keys would crowd a task, so they go as they lie to ``hot_work``, or else to ``work``.
-    ``pings`` is read more than once, and all of its columns are shuffled.
+    ``pings`` is read more than once, and all of its columns are shuffled. Work that needs only a fraction of the
+    usual memory per row gives that as its ``weight``, and gets fewer, larger tasks.
     """
     size, hot = _size_and_hot_keys(pings, keys)
     if hot is None:
-        return work(_gathered(pings, keys, size))
-    return work(_gathered(pings.where(~hot), keys, size)).unionByName((hot_work or work)(pings.where(hot)))
+        return work(_gathered(pings, keys, size * weight))
+    return work(_gathered(pings.where(~hot), keys, size * weight)).unionByName((hot_work or work)(pings.where(hot)))
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

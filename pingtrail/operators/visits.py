@@ -9,7 +9,8 @@ from pingtrail.functions.aggregates import earliest
 from pingtrail.functions.clock import date_from_parts, date_parts
 from pingtrail.functions.zones import TRACT
 from pingtrail.operators.prepare import DEVICE_DAY, zoned
-from pingtrail.operators.skew import broadcast_if_small
+from pingtrail.operators.skew import broadcast_if_small, per_key
+from pingtrail.sources.scratch import materialize
 
 MONTH = ["year", "month"]
 
@@ -31,7 +32,18 @@ def visit_network(pings: DataFrame, panel: DataFrame) -> DataFrame:
     row with a null location and 0 pings. Columns: ``year, month, day, caid, home, location, numpings``.
     """
     homes = panel.select("caid", date_from_parts().alias("obs_date"), F.col("ageb").alias("home"))
-    return _as_visits(_tally(pings).join(homes, DEVICE_DAY))
+
+    def counted(points: DataFrame) -> DataFrame:
+        return points.groupBy(*DEVICE_DAY, F.col("zone").alias("location")).agg(F.count("zone").alias("numpings"))
+
+    visits = per_key(
+        zoned(pings, TRACT).drop("utc_timestamp"),
+        DEVICE_DAY,
+        lambda ordinary: counted(ordinary).join(homes, DEVICE_DAY),
+        lambda shared: broadcast_if_small(materialize(counted(shared))).join(homes, DEVICE_DAY),
+        weight=0.25,
+    )
+    return _as_visits(visits)
 
 
 def first_ping_visits(pings: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 TRACT_HOMES = DailyCsv("HomeAssign_StartAGEB", "caid string, cvegeo string")
 MUNICIPALITY_HOMES = DailyCsv("HomeAssign_Municipio", "caid string, cve_mun string")
-PANEL = ParquetTable("date date, year string, month string, day string, caid string, ageb string", BY_DAY)
+# The home files that it is stacked from already lie by date.
+PANEL = ParquetTable(
+    "date date, year string, month string, day string, caid string, ageb string", BY_DAY, rebalance=False
+)
 SUMMARIES = "_summaries"
 
 

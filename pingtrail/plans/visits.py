@@ -19,8 +19,11 @@ from pingtrail.sources.parquet_tables import BY_DAY, BY_MONTH, ParquetTable
 from pingtrail.sources.pings import Locations, PingSource
 from pingtrail.sources.scratch import materialize
 
+# Visits come evenly spread out of a shuffle by device, and are too many to shuffle once more.
 VISITS = ParquetTable(
-    "year string, month string, day string, caid string, home string, location string, numpings bigint", BY_DAY
+    "year string, month string, day string, caid string, home string, location string, numpings bigint",
+    BY_DAY,
+    rebalance=False,
 )
 SHARES_BY_HOME = ParquetTable(
     "year string, month string, home string, location string, numpings bigint, cluster string, norm_numpings double",

@@ -102,7 +102,7 @@ class ParquetTable:
         rows = frame.select(column_names(self.schema))
         writer = (rows.hint("rebalance", *keys) if self.rebalance else rows).write
         with folder.replacing_partitions(len(keys)) as staged:
-            writer.parquet(folder / staged, partitionBy=keys)
+            writer.parquet(folder / staged, partitionBy=keys, compression=CODEC)
             for partition in computed:
                 if folder.holds_data(partition) and not folder.has(f"{staged}/{partition}"):
                     rows.drop(*keys).limit(0).write.parquet(folder / f"{staged}/{partition}")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from pingtrail.operators import chunks, skew
 from pingtrail.operators.behaviour import device_exposure
+from pingtrail.operators.contacts import ContactRules
 from pingtrail.operators.homes import first_ping_homes
+from pingtrail.plans.contacts import run_daily_networks
 from pingtrail.sources.pings import PING_SCHEMA
 from pingtrail.streaming import jobs
 from pingtrail.streaming.contacts import stream_contacts
@@ -129,3 +131,12 @@ def test_first_pings_are_picked_before_anything_is_sorted(spark, feed, at_both_s
     plan = at_both_sizes(lambda _: first_ping_homes(pings))
     assert rows_of(first_ping_homes(pings)) == in_order(expected.values())
     assert "MapInArrow" in plan.rpartition("Sort")[2]
+
+
+def test_the_visit_network_shuffles_pings_and_panel_once_each(spark, feed, at_both_sizes, written):
+    at_both_sizes(lambda output: run_daily_networks(spark, feed.inbox, output, rules=ContactRules(min_residents=2)))
+    assert "Exchange" not in plan_of(written("panel"))
+    # Until it has run, a plan also shows a pruning subquery that Spark then drops.
+    written("visits").collect()
+    as_run = plan_of(written("visits")).partition("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in as_run and as_run.count("Exchange") == 2
