@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pingtrail.functions.clock import date_from_parts, date_parts
 from pingtrail.sources.days import EVERY_DAY, Days, dates_in
 from pingtrail.sources.filesystem import Folder
-from pingtrail.sources.parquet_tables import BY_DAY, ParquetTable, column_names
+from pingtrail.sources.parquet_tables import BY_DAY, ParquetTable, column_names, written_unsorted
 from pingtrail.sources.ping_files import PingFiles, read_ping_files
 
 log = logging.getLogger(__name__)
@@ -140,7 +140,7 @@ class PingSource:
 
 def write_pings(pings: DataFrame, path: str, dates: Iterable[date] = ()) -> None:
     """Store pings under zero-padded day folders, replacing only the dates that they cover."""
-    DAY_FOLDERS.write(pings.withColumns(date_parts()), path, dates)
+    DAY_FOLDERS.write(written_unsorted(pings.withColumns(date_parts())), path, dates)
 
 
 def read_late_pings(spark: SparkSession, path: str, days: Days = EVERY_DAY) -> DataFrame:

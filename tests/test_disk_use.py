@@ -12,7 +12,7 @@ from pingtrail.operators.behaviour import device_exposure
 from pingtrail.operators.contacts import ContactRules
 from pingtrail.operators.homes import first_ping_homes
 from pingtrail.plans.contacts import run_daily_networks
-from pingtrail.sources.pings import PING_SCHEMA
+from pingtrail.sources.pings import PING_SCHEMA, PingSource, write_pings
 from pingtrail.streaming import jobs
 from pingtrail.streaming.contacts import stream_contacts
 from pingtrail.streaming.feed import Feed, replay
@@ -140,3 +140,9 @@ def test_the_visit_network_shuffles_pings_and_panel_once_each(spark, feed, at_bo
     written("visits").collect()
     as_run = plan_of(written("visits")).partition("== Initial Plan ==")[0]
     assert "isFinalPlan=true" in as_run and as_run.count("Exchange") == 2
+
+
+def test_a_month_of_day_folders_is_written_without_a_sort(spark, tmp_path, written):
+    write_pings(frame(spark, some_pings()), str(tmp_path / "pings"))
+    assert rows_of(PingSource(spark, str(tmp_path / "pings")).read()) == in_order(some_pings())
+    assert int(written("pings").sparkSession.conf.get(OPEN_FILES)) > 31 and spark.conf.get(OPEN_FILES) == "0"
